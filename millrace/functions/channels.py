@@ -28,8 +28,8 @@ UNTAGGED_CAMPAIGN = "(not set)"
 
 # The characters with the Unicode property White_Space; Spark's own trim removes only blanks.
 WHITE_SPACE = (
-    "\t\n\v\f\r \u0085             "
-    "    　"
+    "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 
@@ -58,10 +58,10 @@ def source_medium(source: ColumnOrName, medium: ColumnOrName) -> Column:
     return F.lower(F.concat_ws(" / ", F.coalesce(source, F.lit("direct")), F.coalesce(medium, F.lit("none"))))
 
 
-def group_bit(group: ColumnOrName) -> Column:
+def group_bit(group: ColumnOrName = "channel_group") -> Column:
     """One bit per channel group, so that a set of groups is an integer and `bit_or` is its union."""
-    name = as_column(group)
-    return F.coalesce(*(F.when(name == known, 1 << place) for place, known in enumerate(GROUPS)))
+    place = F.array_position(F.lit(list(GROUPS)), as_column(group)).cast("int")
+    return F.call_function("shiftleft", F.lit(1), place - 1)
 
 
 def group_and_all(group: ColumnOrName = "channel_group") -> Column:

@@ -51,3 +51,7 @@ def months_apart(later_month: ColumnOrName, earlier_month: ColumnOrName) -> Colu
 def iso_weekday(day: ColumnOrName) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(day) + 1
+
+
+def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    return F.unix_seconds(later) - F.unix_seconds(earlier)

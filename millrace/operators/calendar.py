@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def days_between(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
-    """One row for each day from `first` through `last`."""
+def days_between(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """One row for each `day` from `first` through `last`."""
     offsets = spark.range(0, (last - first).days + 1, numPartitions=1)
-    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
+    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
 
 
 def fill_missing_days(

@@ -1,60 +1,87 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, 2020)."""
+"""Connected components by randomised contraction (after Boegeholz, Brand and Todor, 2020)."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from math import ceil
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.skew import lookup_join
 from millrace.sources.scratch import materialise
 
+EDGES_PER_TASK = 250_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each node of `edges` (node, neighbour), a `component` that exactly its connected nodes share.
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For each node that `edges` (node, neighbour: bigint) link to another, its `component`.
 
-    In every pass each node takes the name of the lowest-hashing node among itself and its neighbours,
-    and edges inside a name vanish. That shrinks any graph by a constant factor, so even one long chain
-    needs only logarithmically many passes. Every pass is stored, which keeps plans short and lets a
-    lost executor redo one pass instead of all.
+    In every pass, each task joins up the edges it holds and names their nodes after the connected
+    node that hashes lowest. Edges are then renamed, and those inside one name vanish. That shrinks any
+    graph by a constant factor, so even one long chain needs only logarithmically many passes. Every
+    pass is stored, which keeps plans short and lets a lost executor redo one pass instead of all.
     """
     renamings = []
-    edges = materialise(_both_ways(edges), "edges")
-    while not edges.isEmpty():
-        renaming = materialise(_choose_names(edges, seed=len(renamings)), "renaming")
-        renamings.append(renaming)
-        edges = materialise(_contract(edges, renaming), "edges")
-
-    if not renamings:
-        return edges.select("node", F.col("neighbour").alias("component"))
+    while True:
+        edges = materialise(_simplified(edges), "edges")
+        tasks = max(1, ceil(edges.count() / edges_per_task))
+        renamings.append(materialise(_choose_names(edges, tasks, seed=len(renamings)), "renaming"))
+        if tasks == 1:
+            break
+        edges = _renamed(edges, renamings[-1])
+
     components = renamings.pop()
     while renamings:
-        components = materialise(_compose(renamings.pop(), components), "components")
+        components = materialise(_composed(renamings.pop(), components), "components")
     return components
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    forth = F.struct("node", "neighbour")
-    back = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    return edges.where("node != neighbour").select(F.inline(F.array(forth, back))).distinct()
+def _simplified(edges: DataFrame) -> DataFrame:
+    ordered = edges.selectExpr("least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour")
+    return ordered.where("node != neighbour").distinct()
+
+
+def _choose_names(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+    # Ranges keep the edges of a node together, yet split those of a node with too many.
+    proposals = edges.repartitionByRange(tasks, "node", "neighbour").mapInPandas(
+        partial(_propose_names, seed=seed), "node bigint, component bigint, draw bigint"
+    )
+    return proposals.groupBy("node").agg(F.min_by("component", "draw").alias("component"))
+
 
+def _propose_names(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
+    ends = np.concatenate([np.empty(0, np.int64), *(batch.to_numpy().ravel() for batch in batches)])
+    draws, first_seen, places = np.unique(
+        pd.util.hash_array(pd.util.hash_array(ends) + seed).view(np.int64), return_index=True, return_inverse=True
+    )
+    nodes = ends[first_seen]
+    roots = _lowest_connected(len(nodes), places[0::2], places[1::2])
+    yield pd.DataFrame({"node": nodes, "component": nodes[roots], "draw": draws[roots]})
 
-def _choose_names(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str):
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("name"))
 
-    chosen = F.min(F.least(ranked("node"), ranked("neighbour")))
-    return edges.groupBy("node").agg(chosen["name"].alias("component"))
+def _lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of the numbers below `size`, the lowest that the pairs (one, other) connect it to."""
+    roots = np.arange(size)
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one][apart], roots[other][apart]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
 
 
-def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+def _renamed(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     def rename_and_turn(pairs: DataFrame) -> DataFrame:
-        renamed = lookup_join(pairs, renaming, ["node"])
-        return renamed.select(F.col("neighbour").alias("node"), F.col("component").alias("neighbour"))
+        return lookup_join(pairs, renaming, ["node"]).selectExpr("neighbour AS node", "component AS neighbour")
 
-    return rename_and_turn(rename_and_turn(edges)).where("node != neighbour").distinct()
+    return rename_and_turn(rename_and_turn(edges).distinct())
 
 
-def _compose(renaming: DataFrame, later: DataFrame) -> DataFrame:
-    later = later.select(F.col("node").alias("component"), F.col("component").alias("final"))
+def _composed(renaming: DataFrame, later: DataFrame) -> DataFrame:
+    later = later.selectExpr("node AS component", "component AS final")
     followed = lookup_join(renaming, later, ["component"], "left")
     return followed.select("node", F.coalesce("final", "component").alias("component"))

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName
+from millrace.operators.frames import fits_broadcast
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
-    """The first row of each key in the given order. Null keys count as equal.
+    """The first row of each key in the given order. Null keys count as equal, and nulls sort first.
 
     Spark plans this as a group limit on both sides of the shuffle: each map task sends one row per
     key, so a key with any number of copies costs its reducer one row per map task.
@@ -25,5 +24,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) ->
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A left, semi or anti join in which null equals null; the keys are those of `left`."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same_keys = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
+    same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose keys are in `wanted`, and the others too unless they can be shed without a shuffle.
+
+    Use it before grouping by those keys. Beyond the broadcast threshold, a semi join would shuffle as
+    much as the grouping does, and without combining the rows of a heavy key first.
+    """
+    if not fits_broadcast(wanted):
+        return rows
+    return join_null_safe(rows, F.broadcast(wanted), wanted.columns, "left_semi")

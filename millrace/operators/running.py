@@ -1,11 +1,9 @@
 """Running aggregates over the earlier or later rows of a key, without giving any key to one task.
 
 A plain window would sort all sessions of a robot or a shared browser in a single task. Here a heavy
-key's n rows are cut into about sqrt(n) slices of time. Each slice is a window partition of its own,
-and what came before it is carried in from a second window over one summary row per slice. Light keys
-are not cut and need no summary, so nearly all rows pass through just one shuffle.
-
-The input is read three times (to count, to summarise, to scan), so pass a stored table.
+key's rows are cut into slices at its markers, which follow the rows and not the clock, so bursts are
+cut too. Each slice is a window partition of its own, and what came before it is carried in from a
+second window over one summary row per slice. Light keys are not cut, and every row is shuffled once.
 """
 
 from __future__ import annotations
@@ -18,10 +16,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName, as_column
 from millrace.functions.measures import or_zero
-from millrace.operators.skew import KEY_ROWS, heavy_keys
+from millrace.operators.skew import pick_markers
 
-# Added to every result: it rises in scan order within a heavy key and is null for a light one.
-# Grouping the result by the keys and this column needs no further shuffle.
+# Added to every result: it rises with the order within a heavy key and is 0 for a light one.
+# Grouping the result by the key and this column needs no further shuffle.
 SLICE = "slice_no"
 
 
@@ -31,75 +29,74 @@ class Running:
 
     value: Column
     fold: Callable[[ColumnOrName], Column]
-    merge: Callable[[Column, Column], Column]
+    merge: Callable[[ColumnOrName, ColumnOrName], Column]
 
 
-def total(value: ColumnOrName) -> Running:
-    """The sum so far, 0 at first."""
-    return Running(as_column(value), F.sum, lambda one, other: or_zero(one) + or_zero(other))
+def count_of(condition: ColumnOrName) -> Running:
+    """The number of rows so far that meet a condition."""
+    return Running(as_column(condition).cast("int"), F.sum, lambda one, other: or_zero(one) + or_zero(other))
 
 
 def highest(value: ColumnOrName) -> Running:
-    """The greatest value so far, null at first. With a struct that starts with the time: the latest."""
+    """The greatest value so far, null at first. With a struct that starts with the order: the latest."""
     return Running(as_column(value), F.max, F.greatest)
 
 
 def lowest(value: ColumnOrName) -> Running:
-    """The least value so far, null at first. With a struct that starts with the time: the earliest."""
+    """The least value so far, null at first. With a struct that starts with the order: the earliest."""
     return Running(as_column(value), F.min, F.least)
 
 
-def look_back(
-    rows: DataFrame, keys: Sequence[str], time: ColumnOrName, tie_break: str | None, **aggregates: Running
-) -> DataFrame:
+def look_back(rows: DataFrame, key: str, order: Sequence[str], **aggregates: Running) -> DataFrame:
     """Add one column per aggregate, covering the rows of the same key that come before each row.
 
-    `time` is a non-null number. Rows with equal times are ordered by `tie_break`; without one they do
-    not see each other, and `time` must be a whole number.
+    `key` and `order` must be non-null and together identify a row. The input is read more than once,
+    so pass a stored table.
     """
-    ties = [] if tie_break is None else [F.asc(tie_break)]
-    return _scan(rows, list(keys), as_column(time), ties, aggregates)
+    return _scan(rows, key, order, F.asc, aggregates)
 
 
-def look_ahead(
-    rows: DataFrame, keys: Sequence[str], time: ColumnOrName, tie_break: str | None, **aggregates: Running
-) -> DataFrame:
+def look_ahead(rows: DataFrame, key: str, order: Sequence[str], **aggregates: Running) -> DataFrame:
     """Like `look_back`, for the rows that come after each row."""
-    ties = [] if tie_break is None else [F.desc(tie_break)]
-    return _scan(rows, list(keys), -as_column(time), ties, aggregates)
+    return _scan(rows, key, order, F.desc, aggregates)
 
 
 def _scan(
-    rows: DataFrame, keys: list[str], position: Column, ties: list[Column], aggregates: Mapping[str, Running]
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    direction: Callable[[str], Column],
+    aggregates: Mapping[str, Running],
 ) -> DataFrame:
-    sliced = _cut_into_slices(rows.withColumn("_position", position), keys)
-
-    summaries = (
-        sliced.where(F.col(SLICE).isNotNull())
-        .groupBy(*keys, SLICE)
-        .agg(*(running.fold(running.value).alias(name) for name, running in aggregates.items()))
-    )
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summaries.select(
-        *keys,
-        SLICE,
-        *(running.fold(name).over(earlier_slices).alias(f"_carried_{name}") for name, running in aggregates.items()),
+    markers, most_cuts = pick_markers(rows.select(key, *order))
+    cuts = markers.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+    with_cuts = rows.join(F.broadcast(cuts.where("size(_cuts) > 1")), key, "left")
+    sliced = _number_slices(with_cuts, order, most_cuts)
+
+    passed = (Window.unboundedPreceding, -1)
+    passed_slices = Window.partitionBy(key).orderBy(direction(SLICE)).rowsBetween(*passed)
+    passed_rows = Window.partitionBy(key, SLICE).orderBy(*map(direction, order)).rowsBetween(*passed)
+
+    # One row per slice of a heavy key: fewer than twice as many as there are markers.
+    carried = (
+        sliced.where("_cuts IS NOT NULL")
+        .groupBy(key, SLICE)
+        .agg(*(each.fold(each.value).alias(name) for name, each in aggregates.items()))
+        .select(key, SLICE, *(each.fold(name).over(passed_slices).alias(f"_{name}") for name, each in aggregates.items()))
     )
-
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy("_position", *ties)
-    frame = in_slice.rowsBetween if ties else in_slice.rangeBetween
-    earlier_rows = frame(Window.unboundedPreceding, -1)
-    scanned = sliced.withColumns(
-        {name: running.fold(running.value).over(earlier_rows) for name, running in aggregates.items()}
+    scanned = sliced.select(
+        *rows.columns, SLICE, *(each.fold(each.value).over(passed_rows).alias(name) for name, each in aggregates.items())
     )
-    return scanned.join(carried, [*keys, SLICE], "left").select(
-        *rows.columns,
-        SLICE,
-        *(running.merge(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, running in aggregates.items()),
+    return scanned.join(F.broadcast(carried), [key, SLICE], "left").select(
+        *rows.columns, SLICE, *(each.merge(f"_{name}", name).alias(name) for name, each in aggregates.items())
     )
 
 
-def _cut_into_slices(rows: DataFrame, keys: list[str]) -> DataFrame:
-    spans = heavy_keys(rows, keys, F.min("_position").alias("_low"), F.max("_position").alias("_high"))
-    along = F.try_divide(F.col("_position") - F.col("_low"), F.col("_high") - F.col("_low"))
-    return rows.join(spans, keys, "left").select(*rows.columns, F.floor(along * F.sqrt(KEY_ROWS)).alias(SLICE))
+def _number_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Count the cuts at or before each row by a binary search, unrolled so that it is generated code."""
+    position = f"struct({', '.join(order)})"
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for power in reversed(range(most_cuts.bit_length())):
+        further = f"{SLICE} + {2**power}"
+        rows = rows.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) <= {position}, {further}, {SLICE})"))
+    return rows

@@ -1,53 +1,55 @@
-"""Finding heavy keys, and joining in spite of them."""
+"""Finding heavy keys, and joining in spite of them.
+
+Heavy keys are found from markers: about one row in every few thousand, picked by hash. A key with m
+markers is dealt out over m tasks. Markers only decide where rows are processed, never whether.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HEAVY_KEY_ROWS_SETTING = "spark.millrace.heavyKeyRows"
-DEFAULT_HEAVY_KEY_ROWS = 4_096
-
-# At most this many keys are split, which bounds their broadcast. Any further key is handled whole
-# and exactly like a light one; it cannot hold more than one ten-thousandth of the rows.
-MOST_SPLIT_KEYS = 10_000
-
-KEY_ROWS = "_key_rows"
+from millrace.operators.frames import fits_broadcast
+from millrace.sources.scratch import materialise
 
+ROWS_PER_MARKER_SETTING = "spark.millrace.rowsPerMarker"
+DEFAULT_ROWS_PER_MARKER = 4_096
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It is the file size for a stored table and errs high after joins."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+# Markers are broadcast, so in a large table they lie further apart and never exceed this number.
+MOST_MARKERS = 65_535
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
-    """The keys with the most rows, their row count and any further aggregates, ready to broadcast.
+def pick_markers(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The markers among the rows of a stored table, and an upper bound of their number.
 
-    The answer is the same every time it is computed, so separate branches of a plan agree on it.
+    This needs no shuffle of the table, and gives the same rows every time it is computed, so separate
+    branches of a plan and retried tasks agree.
     """
-    threshold = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
-    counted = rows.groupBy(*keys).agg(F.count("*").alias(KEY_ROWS), *details)
-    heaviest = counted.where(F.col(KEY_ROWS) > threshold).orderBy(F.desc(KEY_ROWS), *keys)
-    return F.broadcast(heaviest.limit(MOST_SPLIT_KEYS))
+    row_count = rows.count()
+    least_spacing = int(rows.sparkSession.conf.get(ROWS_PER_MARKER_SETTING, str(DEFAULT_ROWS_PER_MARKER)))
+    spacing = max(least_spacing, 2 * row_count // MOST_MARKERS)
+    bound = min(MOST_MARKERS, 2 * (row_count // spacing) + 7)
+    draw = F.xxhash64(*rows.columns)
+    lowest_draws = rows.where(draw <= 2**64 // spacing - 2**63 - 1)
+    return lowest_draws.orderBy(draw, *rows.columns).limit(bound), bound
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, whose keys may be heavy, to a `lookup` with few rows per key (inner, left or semi).
+    """An inner or left join of `rows`, whose keys may be heavy, to a `lookup` with one row per key.
 
-    A lookup within the session's broadcast threshold is broadcast. Otherwise the n rows of a heavy key
-    are dealt out over sqrt(n) salts and only that key's lookup rows are repeated. That reads `rows`
-    twice, so pass a stored table.
+    A lookup within the session's broadcast threshold is broadcast. Otherwise the rows of a heavy key
+    are salted, and only that key's lookup row is repeated for each salt.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(lookup) <= threshold:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-
-    heavy = heavy_keys(rows, keys)
-    salts = F.coalesce(F.ceil(F.sqrt(KEY_ROWS)), F.lit(1))
-    dealt = rows.join(heavy, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    repeated = lookup.join(heavy, list(keys), "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
-    )
-    return dealt.drop(KEY_ROWS).join(repeated.drop(KEY_ROWS), [*keys, "_salt"], how).drop("_salt")
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    rows = materialise(rows, "join")
+    markers, _ = pick_markers(rows)
+    heavy = F.broadcast(markers.groupBy(*keys).agg(F.count("*").alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(heavy, keys, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    repeated = lookup.join(heavy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,13 +15,11 @@ _EVERYWHERE = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine the fixed cost per task outweighs the work, and a year of day folders is listed
-# faster in a loop than by a job.
+# On one machine the fixed cost of many small tasks outweighs their work.
 _ON_ONE_MACHINE = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 
@@ -32,3 +31,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if master.startswith("local"):
             builder = builder.config(map=_ON_ONE_MACHINE)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one setting of the session for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -12,10 +12,14 @@ from millrace.errors import SchemaMismatch
 
 @dataclass(frozen=True)
 class Export:
-    """An input table: one Parquet file, or a folder of them that may be partitioned."""
+    """An input table: one Parquet file, or a folder of them that may be partitioned.
+
+    `arrival_day` is an SQL expression that sorts rows by the day on which they were delivered.
+    """
 
     name: str
     schema: str
+    arrival_day: str = "NULL"
 
     def path(self, source_dir: str) -> str:
         return f"{source_dir}/{self.name}.parquet"
@@ -44,12 +48,10 @@ class Export:
             raise SchemaMismatch(f"{self.name}: {'; '.join(wrong)}")
         return rows.select(*declared)
 
-    def stream(self, spark: SparkSession, inbox: str, batch_bytes: int | None = None) -> DataFrame:
-        """The files that arrive in `inbox`, in batches of about `batch_bytes` at most."""
-        reader = spark.readStream.schema(self.schema)
-        if batch_bytes is not None:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(inbox)
+    def stream(self, spark: SparkSession, inbox: str, batch_bytes: int) -> DataFrame:
+        """The files that arrive anywhere below `inbox`, in batches of about `batch_bytes` at most."""
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 _SESSION_SCHEMA = """
@@ -72,19 +74,20 @@ _SESSION_SCHEMA = """
 """
 
 # The daily session export: one row per visit and day, delivered in one shard per day.
-WEB_SESSIONS = Export("web_sessions", _SESSION_SCHEMA)
+WEB_SESSIONS = Export("web_sessions", _SESSION_SCHEMA, arrival_day="shard_suffix")
 
 # Whole shards that were exported again with corrections.
 RESTATED_SESSIONS = Export("restated_sessions", _SESSION_SCHEMA)
 
 # Billing lines, several per day and channel.
-AD_SPEND = Export("ad_spend", "spend_date date, channel string, daily_spend_usd double")
+AD_SPEND = Export("ad_spend", "spend_date date, channel string, daily_spend_usd double", arrival_day="spend_date")
 
 # The ad networks' reports per ad group and day, which they may send again with other values.
 CAMPAIGN_SPEND = Export(
     "campaign_spend",
     "ad_group_id bigint, spend_date date, campaign_name string, channel string, spend_usd double,"
     " reported_at timestamp",
+    arrival_day="date(reported_at)",
 )
 
 # The whole campaign list as it stood on each extract date.
@@ -92,6 +95,7 @@ CAMPAIGN_EXTRACTS = Export(
     "campaign_extracts",
     "campaign_name string, channel string, owner string, budget_tier string, updated_at timestamp,"
     " extract_date date",
+    arrival_day="extract_date",
 )
 
 # The current campaign list, as the lines of its hand-kept CSV files.

@@ -11,18 +11,17 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path_of(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.path = self._fs.makeQualified(self._path_of(path)).toString()
+        self._jvm = spark._jvm
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._fs = self._hadoop.Path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._fs.makeQualified(self._hadoop.Path(path)).toString()
 
     def names(self, pattern: str) -> list[str]:
-        """The paths below this folder that match a glob pattern, relative to it."""
-        return [self._relative(status) for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The match that sorts last, without fetching the others."""
-        matches = self._matches(pattern)
-        return self._relative(matches[len(matches) - 1]) if len(matches) else None
+        """The sorted paths below this folder that match a glob pattern, relative to it."""
+        paths = self._hadoop.FileUtil.stat2Paths(self._fs.globStatus(self._child(pattern)))
+        # Fetched as one text, "{path,path}", because every call into the JVM takes its time.
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(name[:-1] for name in listing.split(f"{self.path}/")[1:])
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -45,6 +44,13 @@ class Folder:
         self._fs.delete(draft, False)
         return False
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder another path below this folder."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._child(name), target):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
     def make_temporary(self, prefix: str) -> str:
         """Make a new subfolder that is removed again when this Spark application ends."""
         made = self._child(f"{prefix}-{uuid.uuid4().hex}")
@@ -53,11 +59,4 @@ class Folder:
         return made.toString()
 
     def _child(self, name: str):
-        return self._path_of(f"{self.path}/{name}")
-
-    def _matches(self, pattern: str):
-        found = self._fs.globStatus(self._child(pattern))
-        return [] if found is None else found
-
-    def _relative(self, status) -> str:
-        return status.getPath().toString().removeprefix(f"{self.path}/")
+        return self._hadoop.Path(f"{self.path}/{name}")

@@ -20,7 +20,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        latest = self._folder.last_name("[0-9]*.json")
+        latest = max(self._folder.names("[0-9]*.json"), default=None)
         self._number = int(latest.removesuffix(".json")) if latest else 0
         self.state: dict[str, Any] = json.loads(self._folder.read_text(latest)) if latest else {}
 

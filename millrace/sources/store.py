@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,24 +19,27 @@ from pyspark.sql.types import StructType
 
 from millrace.errors import MissingTable
 from millrace.functions import ColumnOrName, as_column
-from millrace.operators.skew import estimated_bytes
+from millrace.operators.frames import estimated_bytes
+from millrace.session import setting
 from millrace.sources.folders import Folder
 from millrace.sources.journal import Journal
+from millrace.sources.scratch import scratch_folder
 
 # Values of a partition column as text, with None for the null partition.
 Partitions = Collection[str | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ONE_TASK_BYTES = 64 * 1024 * 1024
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and layout.
 
-    `partition_by` is a date, integer or boolean column. Rows are sorted by `cluster_by` within each
-    file, so that filters on it can skip row groups. `summary` says that the number of rows per
-    partition is small whatever the size of the input.
+    The values of `partition_by` must be fit for a folder name as they are. Rows are sorted by
+    `cluster_by` within each file, so that filters on it can skip row groups. `summary` says that the
+    number of rows per partition is small whatever the size of the input.
     """
 
     name: str
@@ -54,6 +57,11 @@ class TableStore:
         self._journal = Journal(spark, f"{self._root.path}/_journal")
         self._tables: dict[str, dict[str, Any]] = dict(self._journal.state.get("tables", {}))
 
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> TableStore:
+        """An empty store that lasts as long as the Spark application."""
+        return cls(spark, scratch_folder(spark, "store"))
+
     @property
     def notes(self) -> dict[str, Any]:
         """What earlier commits recorded beside the tables, such as the last stream batch applied."""
@@ -71,14 +79,14 @@ class TableStore:
         if not self.has(table):
             raise MissingTable(f"{table.name} has not been published in {self._root.path}")
         schema = StructType.fromJson(self._tables[table.name]["schema"])
-        folders = self.folders(table)
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        folders = [f for f in self.folders(table) if partitions is None or _partition_of(f) in partitions]
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema.simpleString())))).limit(0)
         base = f"{self._root.path}/{table.name}"
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
+        # Left alone, Spark starts one task per folder just to list it.
+        with setting(self.spark, _LISTING_TASKS_SETTING, self.spark.sparkContext.defaultParallelism):
+            return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
 
     def declare(self, table: Table, like: DataFrame) -> None:
         """Make the table exist, empty and with the columns of `like`, unless it does already."""
@@ -100,15 +108,18 @@ class TableStore:
         """Publish all writes, and the notes, in one step."""
         self._journal.record(tables=dict(self._tables), notes={**self.notes, **notes})
 
+    def publish(self, table: Table, rows: DataFrame) -> None:
+        """Replace one table and commit."""
+        self.replace(table, rows)
+        self.commit()
+
     def unused_folders(self) -> list[str]:
         """Loads that no table uses any more, for a retention job to remove once no job is running."""
         used = {f"{name}/{f.split('/')[0]}" for name, entry in self._tables.items() for f in entry["folders"]}
         return [f"{self._root.path}/{load}" for load in self._root.names("*/load=*") if load not in used]
 
     def _add(self, table: Table, rows: DataFrame, kept: list[str]) -> None:
-        if kept:
-            rows = rows.select(*(field["name"] for field in self._tables[table.name]["schema"]["fields"]))
-        load = f"load={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        load = f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         target = Folder(self.spark, f"{self._root.path}/{table.name}/{load}")
         if table.partition_by is None:
             clustered = rows.sortWithinPartitions(*table.cluster_by) if table.cluster_by else rows
@@ -134,15 +145,14 @@ def arranged_for_writing(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def partitions_of(rows: DataFrame, value: ColumnOrName) -> set[str | None]:
-    """The distinct values of a partition column. There are as many as the table has folders at most."""
+    """The distinct values of a partition column: one per day, week or month, however many rows."""
     return {row[0] for row in rows.select(as_column(value).cast("string")).distinct().collect()}
 
 
-def in_partitions(value: ColumnOrName, partitions: Partitions) -> Column:
+def in_partitions(name: str, partitions: Partitions) -> Column:
     """A filter for rows that are not stored in such partitions but belong to them."""
-    named = sorted(partition for partition in partitions if partition is not None)
-    matches = as_column(value).cast("string").isin(named)
-    return matches | as_column(value).isNull() if None in partitions else matches
+    matches = F.col(name).isin(sorted(partition for partition in partitions if partition is not None))
+    return matches | F.isnull(name) if None in partitions else matches
 
 
 def _partition_of(folder: str) -> str | None:
