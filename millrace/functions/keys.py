@@ -8,19 +8,25 @@ from pyspark.sql import functions as F
 from millrace.functions import ColumnOrName, as_column
 
 
-def _digest(*parts: ColumnOrName) -> Column:
-    return F.md5(F.concat(*(as_column(part).cast("string") for part in parts)))
+def key_text(*parts: ColumnOrName) -> Column:
+    """The text that a key is the MD5 digest of. It tells keys apart just as well, and costs less."""
+    return F.concat(*(as_column(part).cast("string") for part in parts))
 
 
 def session_key(visitor: ColumnOrName, visit_id: ColumnOrName) -> Column:
     """The parts are joined without a separator, so ('12', 345) and ('123', 45) share a key."""
-    return _digest(visitor, visit_id)
+    return F.md5(key_text(visitor, visit_id))
 
 
 def channel_date_key(day: ColumnOrName, group: ColumnOrName) -> Column:
-    return _digest(day, group)
+    return F.md5(key_text(day, group))
 
 
 def version_id(name: ColumnOrName, valid_from: ColumnOrName) -> Column:
     """Identifies a version by what it is, so a rebuilt history has the same ids in any time zone."""
-    return _digest(F.unix_micros(valid_from), F.lit("|"), name)
+    return F.md5(key_text(F.unix_micros(valid_from), F.lit("|"), name))
+
+
+def draw(*parts: ColumnOrName) -> Column:
+    """A number spread evenly from 0 up to 1 that depends on the parts alone, so retried tasks agree on it."""
+    return F.shiftrightunsigned(F.xxhash64(*parts), 11) / 2.0**53

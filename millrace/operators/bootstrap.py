@@ -8,14 +8,20 @@ work grows with the number of different values and not with the number of rows.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VALUES_PER_BUCKET = 1_024
 MOST_BUCKETS = 1_024
 
+# The task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def resampled_sums(
     counts: DataFrame, group: str, replicates: int, seed: int = 0, values_per_bucket: int = VALUES_PER_BUCKET

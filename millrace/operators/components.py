@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from millrace.sources.scratch import materialise
 
 EDGES_PER_TASK = 250_000
 
+# The task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each node that `edges` (node, neighbour: bigint) link to another, its `component`.
@@ -76,12 +81,13 @@ def _lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarr
 
 def _renamed(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     def rename_and_turn(pairs: DataFrame) -> DataFrame:
-        return lookup_join(pairs, renaming, ["node"]).selectExpr("neighbour AS node", "component AS neighbour")
+        named = lookup_join(pairs, renaming, "node", pairs.columns)
+        return named.selectExpr("neighbour AS node", "component AS neighbour")
 
-    return rename_and_turn(rename_and_turn(edges).distinct())
+    return rename_and_turn(materialise(rename_and_turn(edges).distinct(), "edges"))
 
 
 def _composed(renaming: DataFrame, later: DataFrame) -> DataFrame:
     later = later.selectExpr("node AS component", "component AS final")
-    followed = lookup_join(renaming, later, ["component"], "left")
+    followed = lookup_join(renaming, later, "component", ["node"], "left")
     return followed.select("node", F.coalesce("final", "component").alias("component"))

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName
-from millrace.operators.frames import fits_broadcast
+
+# Keys are broadcast as hashes of 8 bytes, so this many take 32 MB however long their texts are.
+MOST_BROADCAST_KEYS = 4_000_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
@@ -28,12 +30,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, most_keys: int = MOST_BROADCAST_KEYS) -> DataFrame:
     """All rows whose keys are in `wanted`, and the others too unless they can be shed without a shuffle.
 
-    Use it before grouping by those keys. Beyond the broadcast threshold, a semi join would shuffle as
+    Use it before grouping by those keys. With too many keys to broadcast, a semi join would shuffle as
     much as the grouping does, and without combining the rows of a heavy key first.
     """
-    if not fits_broadcast(wanted):
+    if wanted.count() > most_keys:
         return rows
-    return join_null_safe(rows, F.broadcast(wanted), wanted.columns, "left_semi")
+    fingerprint = F.xxhash64(*wanted.columns)
+    return rows.join(F.broadcast(wanted.select(fingerprint.alias("_key"))), fingerprint == F.col("_key"), "left_semi")

@@ -1,4 +1,4 @@
-"""Making, combining and sizing DataFrames."""
+"""Making and combining DataFrames."""
 
 from __future__ import annotations
 
@@ -21,14 +21,3 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
 def stacked(*frames: DataFrame) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It is the file size for a stored table and errs high after joins."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold

@@ -1,9 +1,9 @@
 """Running aggregates over the earlier or later rows of a key, without giving any key to one task.
 
-A plain window would sort all sessions of a robot or a shared browser in a single task. Here a heavy
-key's rows are cut into slices at its markers, which follow the rows and not the clock, so bursts are
-cut too. Each slice is a window partition of its own, and what came before it is carried in from a
-second window over one summary row per slice. Light keys are not cut, and every row is shuffled once.
+A plain window would sort all sessions of a robot or a shared browser in a single task. Here the rows of
+heavy keys are cut into slices by range partitioning, which follows the rows and not the clock, so bursts
+are cut too. Each slice is a window partition of its own, and what came before it is carried in from a
+second window over one summary row per slice. Light keys are not cut.
 """
 
 from __future__ import annotations
@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName, as_column
 from millrace.functions.measures import or_zero
-from millrace.operators.skew import pick_markers
+from millrace.operators.skew import heavy_keys, shuffle_tasks
+from millrace.sources.scratch import materialise
 
 # Added to every result: it rises with the order within a heavy key and is 0 for a light one.
 # Grouping the result by the key and this column needs no further shuffle.
 SLICE = "slice_no"
 
+_SLICES_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Running:
@@ -50,8 +53,8 @@ def lowest(value: ColumnOrName) -> Running:
 def look_back(rows: DataFrame, key: str, order: Sequence[str], **aggregates: Running) -> DataFrame:
     """Add one column per aggregate, covering the rows of the same key that come before each row.
 
-    `key` and `order` must be non-null and together identify a row. The input is read more than once,
-    so pass a stored table.
+    `key` and `order` must be non-null and together identify a row; `order` should end with an id. The
+    rows of heavy keys are stored on the way, so select only the columns that are needed.
     """
     return _scan(rows, key, order, F.asc, aggregates)
 
@@ -68,35 +71,31 @@ def _scan(
     direction: Callable[[str], Column],
     aggregates: Mapping[str, Running],
 ) -> DataFrame:
-    markers, most_cuts = pick_markers(rows.select(key, *order))
-    cuts = markers.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-    with_cuts = rows.join(F.broadcast(cuts.where("size(_cuts) > 1")), key, "left")
-    sliced = _number_slices(with_cuts, order, most_cuts)
+    passed = Window.rowsBetween(Window.unboundedPreceding, -1)
+
+    def scanned(placed: DataFrame, *stretch: str) -> DataFrame:
+        passed_rows = passed.partitionBy(*stretch).orderBy(*map(direction, order))
+        return placed.withColumns({name: each.fold(each.value).over(passed_rows) for name, each in aggregates.items()})
+
+    uncut = rows.withColumn(SLICE, F.lit(0))
+    heavy = heavy_keys(rows, key, identity=(key, order[-1]))
+    if not heavy:
+        return scanned(uncut, key)
 
-    passed = (Window.unboundedPreceding, -1)
-    passed_slices = Window.partitionBy(key).orderBy(direction(SLICE)).rowsBetween(*passed)
-    passed_rows = Window.partitionBy(key, SLICE).orderBy(*map(direction, order)).rowsBetween(*passed)
+    is_heavy = F.col(key).isin(heavy)
+    ranges = rows.where(is_heavy).repartitionByRange(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), key, *order)
+    # Stored, because the bounds of the ranges are sampled and both uses below must see the same slices.
+    sliced = materialise(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")
 
-    # One row per slice of a heavy key: fewer than twice as many as there are markers.
+    # At most one row per range plus one per heavy key, so the number of tasks bounds this broadcast.
+    passed_slices = passed.partitionBy(key).orderBy(direction(SLICE))
     carried = (
-        sliced.where("_cuts IS NOT NULL")
-        .groupBy(key, SLICE)
-        .agg(*(each.fold(each.value).alias(name) for name, each in aggregates.items()))
-        .select(key, SLICE, *(each.fold(name).over(passed_slices).alias(f"_{name}") for name, each in aggregates.items()))
+        sliced.groupBy(key, SLICE)
+        .agg(*(each.fold(each.value).alias(f"_{name}") for name, each in aggregates.items()))
+        .withColumns({f"_{name}": each.fold(f"_{name}").over(passed_slices) for name, each in aggregates.items()})
     )
-    scanned = sliced.select(
-        *rows.columns, SLICE, *(each.fold(each.value).over(passed_rows).alias(name) for name, each in aggregates.items())
+    return (
+        scanned(uncut.where(~is_heavy).union(sliced), key, SLICE)
+        .join(F.broadcast(carried), [key, SLICE], "left")
+        .select(*uncut.columns, *(each.merge(f"_{name}", name).alias(name) for name, each in aggregates.items()))
     )
-    return scanned.join(F.broadcast(carried), [key, SLICE], "left").select(
-        *rows.columns, SLICE, *(each.merge(f"_{name}", name).alias(name) for name, each in aggregates.items())
-    )
-
-
-def _number_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Count the cuts at or before each row by a binary search, unrolled so that it is generated code."""
-    position = f"struct({', '.join(order)})"
-    rows = rows.withColumn(SLICE, F.lit(0))
-    for power in reversed(range(most_cuts.bit_length())):
-        further = f"{SLICE} + {2**power}"
-        rows = rows.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) <= {position}, {further}, {SLICE})"))
-    return rows

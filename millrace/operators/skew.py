@@ -1,55 +1,54 @@
-"""Finding heavy keys, and joining in spite of them.
+"""Finding the keys that are too heavy for one task, and joining in spite of them.
 
-Heavy keys are found from markers: about one row in every few thousand, picked by hash. A key with m
-markers is dealt out over m tasks. Markers only decide where rows are processed, never whether.
+Heavy keys are estimated from a sample. It decides only where rows are processed, never whether.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.frames import fits_broadcast
-from millrace.sources.scratch import materialise
+from millrace.functions.keys import draw
 
-ROWS_PER_MARKER_SETTING = "spark.millrace.rowsPerMarker"
-DEFAULT_ROWS_PER_MARKER = 4_096
+# A key with fewer rows than this is left in one task, however large its share.
+LEAST_HEAVY_ROWS_SETTING = "spark.millrace.leastHeavyRows"
+DEFAULT_LEAST_HEAVY_ROWS = 20_000
 
-# Markers are broadcast, so in a large table they lie further apart and never exceed this number.
-MOST_MARKERS = 65_535
+_LEAST_SAMPLED_ROWS = 50
 
 
-def pick_markers(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The markers among the rows of a stored table, and an upper bound of their number.
+def shuffle_tasks(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
-    This needs no shuffle of the table, and gives the same rows every time it is computed, so separate
-    branches of a plan and retried tasks agree.
+
+def heavy_keys(rows: DataFrame, key: str, identity: Sequence[str]) -> list[object]:
+    """The non-null keys with more rows than half an average task, so at most twice as many as there are tasks.
+
+    Rows are sampled by a hash of the `identity` columns, which should tell a key's rows apart. Spark
+    moves that filter ahead of a deduplication by the same columns, so the search is one narrow scan.
     """
-    row_count = rows.count()
-    least_spacing = int(rows.sparkSession.conf.get(ROWS_PER_MARKER_SETTING, str(DEFAULT_ROWS_PER_MARKER)))
-    spacing = max(least_spacing, 2 * row_count // MOST_MARKERS)
-    bound = min(MOST_MARKERS, 2 * (row_count // spacing) + 7)
-    draw = F.xxhash64(*rows.columns)
-    lowest_draws = rows.where(draw <= 2**64 // spacing - 2**63 - 1)
-    return lowest_draws.orderBy(draw, *rows.columns).limit(bound), bound
+    spark = rows.sparkSession
+    most_keys = 2 * shuffle_tasks(spark)
+    least_rows = int(spark.conf.get(LEAST_HEAVY_ROWS_SETTING, str(DEFAULT_LEAST_HEAVY_ROWS)))
+    rate = _LEAST_SAMPLED_ROWS / max(least_rows, _LEAST_SAMPLED_ROWS)
+    sizes = rows.where(draw(*identity) < rate).rollup(key).count()
+    largest = sizes.where(f"count >= {least_rows * rate}").orderBy(F.desc("count")).take(most_keys + 1)
+    # The rollup's grand total is the largest of all.
+    return [value for value, size in largest if value is not None and size * most_keys > largest[0]["count"]]
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, identity: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join of `rows`, whose keys may be heavy, to a `lookup` with one row per key.
 
-    A lookup within the session's broadcast threshold is broadcast. Otherwise the rows of a heavy key
-    are salted, and only that key's lookup row is repeated for each salt.
+    The rows of a heavy key are salted by their `identity`, and only its lookup row is repeated for each
+    salt. Whether to broadcast is left to Spark, which measures the lookup at run time.
     """
-    keys = list(keys)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-
-    rows = materialise(rows, "join")
-    markers, _ = pick_markers(rows)
-    heavy = F.broadcast(markers.groupBy(*keys).agg(F.count("*").alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(heavy, keys, "left").withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = lookup.join(heavy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    heavy = heavy_keys(rows, key, identity)
+    if not heavy:
+        return rows.join(lookup, key, how)
+    salts = F.when(F.col(key).isin(heavy), 4 * shuffle_tasks(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*identity), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")

@@ -10,7 +10,6 @@ from millrace.functions.dates import SECONDS_PER_DAY, seconds_between
 from millrace.functions.measures import sum_usd
 from millrace.operators.running import highest, look_back
 from millrace.plans.layers.sessions import IN_ORDER, VISITOR, read_complete_sessions
-from millrace.sources.scratch import materialise
 
 LOOKBACK_SECONDS = 30 * SECONDS_PER_DAY
 UNASSISTED = "(none)"
@@ -34,7 +33,7 @@ def count_assists(sessions: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS)
         f"latest_{no}": highest(F.when(touched_group == group, F.col("session_start"))) for no, group in enumerate(GROUPS)
     }
     order = ("session_start", "is_touch", "visit_id")
-    conversions = look_back(materialise(rows, "touches"), VISITOR, order, **latest).where("NOT is_touch")
+    conversions = look_back(rows, VISITOR, order, **latest).where("NOT is_touch")
 
     leads = F.map_from_arrays(F.lit(list(GROUPS)), F.array(*(seconds_between(name, "session_start") for name in latest)))
     assists = conversions.select(

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from millrace.operators.running import count_of, highest, look_ahead, look_back, lowest
 from millrace.plans.layers.sessions import IN_ORDER, VISITOR
-from millrace.sources.scratch import materialise
 
 JOURNEY = (VISITOR, "journey_no")
 
 
 def with_journey(sessions: DataFrame, *kept: str) -> DataFrame:
     """Each complete session with its `journey_no` and the `previous_group` in that journey, null at its start."""
-    touches = materialise(sessions.select(VISITOR, *IN_ORDER, "channel_group", "converts", *kept), "touches")
+    touches = sessions.select(VISITOR, *IN_ORDER, "channel_group", "converts", *kept)
     leads_on = F.when(~F.col("converts"), F.col("channel_group")).alias("group")
     placed = look_back(
         touches, VISITOR, IN_ORDER, journey_no=count_of("converts"), previous=highest(F.struct(*IN_ORDER, leads_on))
@@ -25,7 +24,7 @@ def with_journey(sessions: DataFrame, *kept: str) -> DataFrame:
 def with_conversion(sessions: DataFrame) -> DataFrame:
     """The complete sessions of converting journeys, each with the `conversion` that ends its journey."""
     outcome = (*IN_ORDER, "purchase_count", "session_revenue_usd")
-    touches = materialise(sessions.select(VISITOR, *outcome, "channel_group", "converts"), "touches")
+    touches = sessions.select(VISITOR, *outcome, "channel_group", "converts")
     own = F.when(F.col("converts"), F.struct(*outcome))
     followed = look_ahead(touches, VISITOR, IN_ORDER, conversion=lowest(own))
     return followed.withColumn("conversion", F.coalesce(own, "conversion")).where("conversion IS NOT NULL")

@@ -21,9 +21,9 @@ def link_visitors(export: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> tu
     """
     links = materialise(export.select(VISITOR, "account_id").dropna().distinct(), "links")
     anchors = links.groupBy(VISITOR).agg(F.min("account_id").alias("node"))
-    edges = lookup_join(links, anchors, [VISITOR]).selectExpr("node", "account_id AS neighbour")
+    edges = lookup_join(links, anchors, VISITOR, links.columns).selectExpr("node", "account_id AS neighbour")
     components = connected_components(edges, edges_per_task)
-    members = lookup_join(anchors, components, ["node"], "left")
+    members = lookup_join(anchors, components, "node", [VISITOR], "left")
     return (
         members.select(VISITOR, F.coalesce("component", "node").alias("component")),
         components.groupBy("component").agg(F.count("*").alias("person_accounts")),
@@ -42,8 +42,8 @@ def persons_of(export: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataF
         F.count("*").alias("person_visitors"),
         sum_usd("revenue_usd").alias("person_revenue_usd"),
     )
-    persons = materialise(totals.join(accounts, "component", "left").fillna({"person_accounts": 1}), "persons")
-    together = lookup_join(signed_in, persons, ["component"]).select(
+    persons = totals.join(accounts, "component", "left").fillna({"person_accounts": 1})
+    together = lookup_join(signed_in, persons, "component", [VISITOR]).select(
         VISITOR, "person_id", "person_visitors", "person_accounts", "person_revenue_usd"
     )
     alone = visitors.where("component IS NULL").selectExpr(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import SECONDS_PER_DAY, seconds_between
 from millrace.operators.running import look_ahead, lowest
 from millrace.plans.layers.sessions import IN_ORDER, VISIT, VISITOR, read_complete_sessions
-from millrace.sources.scratch import materialise
 
 RECOVERY_SECONDS = 7 * SECONDS_PER_DAY
 
@@ -22,7 +21,7 @@ def abandoned_carts(sessions: DataFrame, recovery_seconds: int = RECOVERY_SECOND
         .select(*described, "converts", "session_revenue_usd")
     )
     purchase = F.when(F.col("converts"), F.struct(*IN_ORDER, "channel_group", "session_revenue_usd"))
-    followed = look_ahead(materialise(carts_and_purchases, "carts"), VISITOR, IN_ORDER, next_purchase=lowest(purchase))
+    followed = look_ahead(carts_and_purchases, VISITOR, IN_ORDER, next_purchase=lowest(purchase))
 
     in_time = seconds_between("session_start", "next_purchase.session_start") <= recovery_seconds
     return (

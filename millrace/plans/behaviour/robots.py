@@ -20,13 +20,11 @@ LEAST_HITS = 200
 
 def busy_days(raw: DataFrame, least_sessions: int = LEAST_SESSIONS, least_hits: int = LEAST_HITS) -> DataFrame:
     """The visitors and days that reach either limit, with their share of the day and their shortest pause."""
-    sessions = complete(sessions_of(raw, hit_count().alias("hit_count")))
     order = ("activity_date", *IN_ORDER)
-    sessions = materialise(
-        sessions.withColumnRenamed("session_date", "activity_date").select(
-            VISITOR, *order, "hit_count", "session_revenue_usd", group_bit().alias("group_bit")
-        ),
-        "sessions",
+    sessions = (
+        complete(sessions_of(raw, hit_count().alias("hit_count")))
+        .withColumnRenamed("session_date", "activity_date")
+        .select(VISITOR, *order, "hit_count", "session_revenue_usd", group_bit().alias("group_bit"))
     )
     paced = look_back(sessions, VISITOR, order, previous=highest(F.struct("activity_date", "session_start")))
     same_day = F.expr("previous.activity_date = activity_date")
@@ -37,10 +35,14 @@ def busy_days(raw: DataFrame, least_sessions: int = LEAST_SESSIONS, least_hits:
         sum_usd("session_revenue_usd").alias("revenue_usd"),
         F.min(F.when(same_day, seconds_between("previous.session_start", "session_start"))).alias("shortest_gap"),
     )
-    busy = visitor_days.where((F.col("sessions") >= least_sessions) | (F.col("hit_count") >= least_hits))
+    # The other visitors matter only for the day's total, so they shrink to one row per day.
+    is_busy = (F.col("sessions") >= least_sessions) | (F.col("hit_count") >= least_hits)
+    parts = visitor_days.groupBy("activity_date", F.when(is_busy, F.struct(*visitor_days.columns)).alias("busy"))
+    parts = materialise(parts.agg(F.sum("sessions").alias("sessions")), "visitor-days")
+    busy = parts.where("busy IS NOT NULL").select("busy.*")
 
     # One row per day of the calendar.
-    days = sessions.groupBy("activity_date").agg(F.count("*").alias("day_sessions"))
+    days = parts.groupBy("activity_date").agg(F.sum("sessions").alias("day_sessions"))
     return busy.join(F.broadcast(days), "activity_date").selectExpr(
         *busy.drop("shortest_gap").columns,
         "sessions / day_sessions AS share_of_day",

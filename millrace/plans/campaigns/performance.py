@@ -12,7 +12,7 @@ from millrace.operators.skew import lookup_join
 from millrace.plans.campaigns.history import versions_of
 from millrace.plans.campaigns.spend_reports import read_current_reports
 from millrace.plans.layers.facts import set_against_spend
-from millrace.plans.layers.sessions import VISITOR, read_complete_sessions, sales
+from millrace.plans.layers.sessions import VISIT, VISITOR, read_complete_sessions, sales
 from millrace.sources.exports import CAMPAIGN_EXTRACTS
 
 
@@ -30,10 +30,10 @@ def credit_owners(sessions: DataFrame, history: DataFrame) -> DataFrame:
     """
     version = F.struct("valid_from", "valid_to", "owner", "budget_tier")
     timelines = history.groupBy("campaign_name").agg(F.collect_list(version).alias("versions"))
-    visits = tagged_sessions(sessions).select("campaign_name", "session_start", "purchase_count", "session_revenue_usd")
+    visits = lookup_join(tagged_sessions(sessions), timelines, "campaign_name", VISIT, "left")
     start = F.col("session_start")
     in_force = F.filter("versions", lambda v: (v.valid_from <= start) & (v.valid_to.isNull() | (start < v.valid_to)))
-    matched = lookup_join(visits, timelines, ["campaign_name"], "left").withColumn("version", F.get(in_force, 0))
+    matched = visits.withColumn("version", F.get(in_force, 0))
     status = (
         F.when(F.isnotnull("version"), "matched")
         .when(F.isnotnull("versions"), "before_first_version")

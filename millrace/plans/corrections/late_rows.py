@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.dedupe import first_per_key
 from millrace.operators.upsert import displaced_by, find_winners, swap_rows
-from millrace.plans.layers.sessions import VISIT, flatten, with_channel
+from millrace.plans.layers.raw import came_on_time
+from millrace.plans.layers.sessions import VISIT, earliest_per_visit, flatten, with_channel
 from millrace.sources.exports import WEB_SESSIONS
 from millrace.sources.store import Table, TableStore
 
@@ -17,7 +17,7 @@ MERGED_SESSIONS = Table("merged_sessions", partition_by="session_date", cluster_
 
 def build_sessions(store: TableStore, raw: DataFrame) -> None:
     """Replace the table with the sessions of `raw`."""
-    sessions = first_per_key(flatten(raw), VISIT, "session_start")
+    sessions = earliest_per_visit(flatten(raw))
     store.publish(MERGED_SESSIONS, sessions.withColumn("outcome", F.lit("unchanged")))
 
 
@@ -35,10 +35,9 @@ def incremental_session_merge(spark: SparkSession, source_dir: str) -> DataFrame
     """The session table built from the rows that came on time, after the others were merged in twice."""
     store = TableStore.temporary(spark)
     export = WEB_SESSIONS.read(spark, source_dir)
-    on_time = F.expr("shard_suffix <=> date_text")
-    build_sessions(store, export.where(on_time))
+    build_sessions(store, export.where(came_on_time()))
     for _ in range(2):
-        merge_late_rows(store, export.where(~on_time))
+        merge_late_rows(store, export.where(~came_on_time()))
     return with_channel(store.read(MERGED_SESSIONS)).select(
         *VISIT, "session_date", "session_start", "channel_group", "purchase_count", "session_revenue_usd", "outcome"
     )

@@ -49,10 +49,10 @@ def session_changes(raw: DataFrame, replaced: Column, restated: DataFrame, compa
     The structs `before` and `after` hold the compared columns, and are null where there is no session.
     Both are chosen in one aggregation, so the two states are never joined.
     """
-    touched = stacked(raw.where(replaced).select(*VISIT), restated.select(*VISIT)).distinct()
+    touched = stacked(raw.where(replaced).select(*VISIT), restated.select(*VISIT))
     known = flatten(raw, "revision", F.lit(True).alias("is_before"), (~replaced).alias("is_after"))
     arriving = flatten(restated, "revision", F.lit(False).alias("is_before"), F.lit(True).alias("is_after"))
-    rows = with_channel(stacked(narrow_to_keys(known, materialise(touched, "visits")), arriving))
+    rows = with_channel(stacked(narrow_to_keys(known, touched), arriving))
 
     ranked = F.struct("session_start", -F.col("revision"), F.struct(*compared).alias("session"))
     visits = rows.groupBy(*VISIT).agg(

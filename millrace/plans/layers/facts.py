@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.keys import channel_date_key
+from millrace.functions.keys import channel_date_key, key_text
 from millrace.functions.measures import cost_per_acquisition, ratio, return_on_ad_spend, sum_usd
-from millrace.plans.layers.sessions import read_sessions, sales
+from millrace.plans.layers.sessions import VISIT, read_sessions, sales
 from millrace.plans.layers.spend import read_spend
 from millrace.sources.store import Partitions, Table, TableStore, in_partitions
 
 DAY_AND_GROUP = ["activity_date", "channel_group"]
 
-CHANNEL_PERFORMANCE = Table("channel_performance", "activity_date", cluster_by=("channel_group",), summary=True)
-CONVERSION_FUNNEL = Table("conversion_funnel", "activity_date", cluster_by=("channel_group",), summary=True)
+CHANNEL_PERFORMANCE = Table("channel_performance", "activity_date", cluster_by=("channel_group",))
+CONVERSION_FUNNEL = Table("conversion_funnel", "activity_date", cluster_by=("channel_group",))
 
 
 def daily_spend(spend: DataFrame) -> DataFrame:
@@ -37,11 +37,12 @@ def performance_fact(sessions: DataFrame, spend: DataFrame, keys_are_unique: boo
     Sessions are distinct session keys. Once a data test has shown that `keys_are_unique`, they can be
     counted without being shuffled.
     """
+    key = key_text(*VISIT) if set(VISIT) <= set(sessions.columns) else "session_key"
     count_sessions = F.count if keys_are_unique else F.count_distinct
     activity = (
         sessions.withColumnRenamed("session_date", "activity_date")
         .groupBy(*DAY_AND_GROUP)
-        .agg(count_sessions("session_key").alias("sessions"), F.count_distinct("user_pseudo_id").alias("users"), *sales())
+        .agg(count_sessions(key).alias("sessions"), F.count_distinct("user_pseudo_id").alias("users"), *sales())
     )
     return _keyed(set_against_spend(activity, daily_spend(spend), DAY_AND_GROUP))
 

@@ -6,6 +6,8 @@ earliest start, a null start first; its other rows are dropped with their hits a
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,43 +64,27 @@ _CHANNEL_VIEW_COLUMNS = (
 
 def flatten(raw: DataFrame, *also: ColumnOrName) -> DataFrame:
     """Each export or raw row as flat, typed columns. Spark reads only those that a job goes on to use."""
-    return raw.select(
-        *VISIT,
-        parse_day("date_text").alias("session_date"),
-        F.timestamp_seconds("visit_start_time").alias("session_start"),
-        "channel_grouping",
-        "device.device_category",
-        "device.operating_system",
-        F.expr("traffic_source.source AS traffic_source_source"),
-        F.expr("traffic_source.medium AS traffic_source_medium"),
-        F.expr("traffic_source.campaign AS traffic_source_campaign"),
-        (or_zero("totals.transaction_revenue") / MICROS_PER_USD).alias("session_revenue_usd"),
-        or_zero("totals.transactions").alias("purchase_count"),
-        count_actions(VIEW).alias("view_item_count"),
-        count_actions(CART).alias("add_to_cart_count"),
-        count_actions(CHECKOUT).alias("begin_checkout_count"),
-        *also,
-    )
+    return raw.select(*_flat_columns(), *also)
 
 
 def with_keys(flat: DataFrame) -> DataFrame:
     """Add the identifiers under which the published tables know a session and its visitor."""
-    return flat.withColumns({"session_key": session_key(*VISIT), "user_pseudo_id": F.col(VISITOR)})
+    return flat.withColumns(_key_columns())
 
 
 def with_channel(flat: DataFrame) -> DataFrame:
     """Add the `source / medium` label and the channel group to flat or staged rows."""
-    return flat.withColumns(
-        {
-            "channel": source_medium("traffic_source_source", "traffic_source_medium"),
-            "channel_group": session_group("channel_grouping"),
-        }
-    )
+    return flat.withColumns(_channel_columns())
+
+
+def earliest_per_visit(flat: DataFrame) -> DataFrame:
+    """The flat rows that are sessions. Sorting by the visit id first spares most comparisons of text."""
+    return first_per_key(flat, ("visit_id", VISITOR), "session_start")
 
 
 def sessions_of(raw: DataFrame, *also: ColumnOrName) -> DataFrame:
     """One flat row per visit, with keys and channel. `also` is evaluated on raw rows, before the shuffle."""
-    return with_channel(with_keys(first_per_key(flatten(raw, *also), VISIT, "session_start")))
+    return with_channel(with_keys(earliest_per_visit(flatten(raw, *also))))
 
 
 def complete(sessions: DataFrame) -> DataFrame:
@@ -107,6 +93,7 @@ def complete(sessions: DataFrame) -> DataFrame:
     return sessions.where(known).withColumn("converts", F.expr("purchase_count > 0"))
 
 
+@cache
 def sales() -> tuple[Column, Column]:
     """The aggregates `purchases` and `revenue_usd` of a group of sessions."""
     return F.sum("purchase_count").alias("purchases"), sum_usd("session_revenue_usd").alias("revenue_usd")
@@ -146,3 +133,34 @@ def sessions_with_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The view that gives each staged session its label and its channel group."""
     channel_view(as_staged(read_sessions(spark, source_dir))).createOrReplaceTempView(CHANNEL_VIEW)
     return spark.table(CHANNEL_VIEW)
+
+
+# Nearly every job and every stream batch needs these columns. They are built once, since each node of
+# an expression is a call into the JVM.
+@cache
+def _flat_columns() -> tuple[Column, ...]:
+    return (
+        *map(F.col, VISIT),
+        parse_day("date_text").alias("session_date"),
+        F.timestamp_seconds("visit_start_time").alias("session_start"),
+        *map(F.col, ("channel_grouping", "device.device_category", "device.operating_system")),
+        *(F.col(f"traffic_source.{name}").alias(f"traffic_source_{name}") for name in ("source", "medium", "campaign")),
+        (or_zero("totals.transaction_revenue") / MICROS_PER_USD).alias("session_revenue_usd"),
+        or_zero("totals.transactions").alias("purchase_count"),
+        count_actions(VIEW).alias("view_item_count"),
+        count_actions(CART).alias("add_to_cart_count"),
+        count_actions(CHECKOUT).alias("begin_checkout_count"),
+    )
+
+
+@cache
+def _key_columns() -> dict[str, Column]:
+    return {"session_key": session_key(*VISIT), "user_pseudo_id": F.col(VISITOR)}
+
+
+@cache
+def _channel_columns() -> dict[str, Column]:
+    return {
+        "channel": source_medium("traffic_source_source", "traffic_source_medium"),
+        "channel_group": session_group("channel_grouping"),
+    }

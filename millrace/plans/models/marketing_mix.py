@@ -54,25 +54,22 @@ class _Response:
 
 
 def decompose_revenue(fact: DataFrame) -> DataFrame:
-    """For each day within both feeds, its revenue split into components that add up to it exactly."""
+    """For each day with sessions, its revenue split into components that add up to it exactly."""
     days = _daily_totals(fact)
-    modelled = (_within_first_and_last(days["revenue_usd"]) & _within_first_and_last(days["spend_usd"])).to_numpy()
-    if not modelled.any():
+    if not days["has_sessions"].any():
         return small_frame(fact.sparkSession, [], _SCHEMA)
 
-    dates, revenue = days.index[modelled], days["revenue_usd"].to_numpy()[modelled]
-    shapes = [_responses(days[group], modelled) for group in PAID_GROUPS]
-    baseline, responses, ceilings = _fit(revenue, _seasonal_terms(dates), shapes)
+    baseline, responses, ceilings = _fit(days)
     effects = [ceiling * response.reached for response, ceiling in zip(responses, ceilings, strict=True)]
-    unexplained = revenue - baseline - sum(effects)
-    log.info("marketing mix: median daily error %.2f of %.2f dollars", np.median(abs(unexplained)), np.median(revenue))
+    unexplained = days["revenue_usd"].to_numpy() - baseline - sum(effects)
+    log.info("marketing mix: the median daily error is %.2f dollars", np.median(abs(unexplained[days["has_sessions"]])))
 
     rows = []
-    for name, amounts in ((BASELINE, baseline), (UNEXPLAINED, unexplained)):
-        rows += [(day, name, amount, None, None, None) for day, amount in zip(dates.date, amounts, strict=True)]
-    for group, response, effect in zip(PAID_GROUPS, responses, effects, strict=True):
-        for day, amount, spent in zip(dates.date, effect, days[group][modelled], strict=True):
-            rows.append((day, group, amount, spent, response.carry_over, response.half_saturation_usd))
+    for no, day in days.loc[days["has_sessions"], "activity_date"].items():
+        rows.append((day, BASELINE, baseline[no], None, None, None))
+        rows.append((day, UNEXPLAINED, unexplained[no], None, None, None))
+        for group, response, effect in zip(PAID_GROUPS, responses, effects, strict=True):
+            rows.append((day, group, effect[no], days[group][no], response.carry_over, response.half_saturation_usd))
     return small_frame(fact.sparkSession, rows, _SCHEMA)
 
 
@@ -82,55 +79,64 @@ def marketing_mix_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _daily_totals(fact: DataFrame) -> pd.DataFrame:
-    spend_of = (sum_usd(F.when(F.col("channel_group") == group, F.col("spend_usd"))).alias(group) for group in PAID_GROUPS)
+    spend = F.col("spend_usd")
     days = (
         fact.where("activity_date IS NOT NULL")
-        .groupBy("activity_date")
-        .agg(sum_usd("revenue_usd").alias("revenue_usd"), sum_usd("spend_usd").alias("spend_usd"), *spend_of)
-        .toPandas()
+        .groupBy("activity_date", F.unix_date("activity_date").alias("day_no"))
+        .agg(
+            (F.sum("sessions") > 0).alias("has_sessions"),
+            F.bool_or(spend != 0).alias("has_spend"),
+            sum_usd("revenue_usd").alias("revenue_usd"),
+            *(sum_usd(F.when(F.col("channel_group") == group, spend)).alias(group) for group in PAID_GROUPS),
+        )
     )
-    return days.set_index(pd.DatetimeIndex(days.pop("activity_date"))).sort_index().asfreq("D", fill_value=0.0)
+    return days.toPandas().sort_values("day_no", ignore_index=True)
 
 
-def _within_first_and_last(amounts: pd.Series) -> pd.Series:
-    present = amounts != 0
-    return present.cummax() & present[::-1].cummax()[::-1]
+def _covered_by_both_feeds(days: pd.DataFrame) -> np.ndarray:
+    """The days to learn from. Outside the span of the spend feed, no spend means unknown and not none."""
+    covered = days["has_sessions"] & days["has_spend"].cummax() & days["has_spend"][::-1].cummax()[::-1]
+    return (covered if covered.any() else days["has_sessions"]).to_numpy()
 
 
-def _seasonal_terms(dates: pd.DatetimeIndex) -> np.ndarray:
+def _seasonal_terms(day_nos: np.ndarray, fitted: np.ndarray) -> np.ndarray:
     """Columns whose combinations are a line with a few bends plus an offset per weekday."""
-    offsets = np.arange(len(dates))
-    bends = np.linspace(0, len(dates), len(dates) // DAYS_PER_BEND + 2)
-    tents = [np.interp(offsets, bends, peak) for peak in np.eye(len(bends))]
-    return np.column_stack([*tents, *(dates.weekday == weekday for weekday in range(1, 7))])
-
-
-def _responses(spend: pd.Series, modelled: np.ndarray) -> list[_Response]:
-    """No effect at all, and every shape that is tried. Spend before the modelled days lingers into them."""
-    spend = spend.clip(lower=0)
-    usual = spend[modelled].mean()
-    responses = [_Response(None, None, np.zeros(modelled.sum()))]
-    for carry_over, multiple in product(CARRY_OVERS, HALF_SATURATIONS) if usual > 0 else ():
-        pressure = spend.ewm(alpha=1 - carry_over, adjust=False).mean().to_numpy()[modelled]
-        responses.append(_Response(carry_over, multiple * usual, pressure / (pressure + multiple * usual)))
+    bends = np.unique(np.quantile(day_nos[fitted], np.linspace(0, 1, fitted.sum() // DAYS_PER_BEND + 2)))
+    tents = [np.interp(day_nos, bends, peak) for peak in np.eye(len(bends))]
+    return np.column_stack([*tents, *(day_nos % 7 == weekday for weekday in range(1, 7))])
+
+
+def _responses(day_nos: np.ndarray, spend: np.ndarray, fitted: np.ndarray) -> list[_Response]:
+    """No effect at all, and every shape that is tried. Spend before the first session lingers too."""
+    usual = spend[fitted].mean()
+    responses = [_Response(None, None, np.zeros(len(spend)))]
+    for carry_over in CARRY_OVERS if usual > 0 else ():
+        pressure = (1 - carry_over) * spend
+        for no, days_passed in enumerate(np.diff(day_nos), 1):
+            pressure[no] += carry_over**days_passed * pressure[no - 1]
+        halves = usual * np.array(HALF_SATURATIONS)
+        responses += [_Response(carry_over, half, pressure / (pressure + half)) for half in halves]
     return responses
 
 
-def _fit(
-    revenue: np.ndarray, seasonal: np.ndarray, shapes: list[list[_Response]]
-) -> tuple[np.ndarray, tuple[_Response, ...], np.ndarray]:
-    """The baseline, shapes and non-negative ceilings with the least squared error."""
+def _fit(days: pd.DataFrame) -> tuple[np.ndarray, tuple[_Response, ...], np.ndarray]:
+    """The daily baseline, and the shapes and non-negative ceilings, with the least squared error."""
+    day_nos, fitted = days["day_no"].to_numpy(), _covered_by_both_feeds(days)
+    revenue = days["revenue_usd"].to_numpy()[fitted]
     target = np.minimum(revenue, np.quantile(revenue, _OUTLIER_QUANTILE, method="higher"))
-    to_weights = np.linalg.pinv(seasonal)
+    seasonal = _seasonal_terms(day_nos, fitted)
+    to_weights = np.linalg.pinv(seasonal[fitted])
 
-    def seasonal_part(series: np.ndarray) -> np.ndarray:
-        return seasonal @ (to_weights @ series)
+    def without_season(series: np.ndarray) -> np.ndarray:
+        return series - seasonal[fitted] @ (to_weights @ series)
 
     fits = []
+    shapes = (_responses(day_nos, days[group].clip(lower=0).to_numpy(), fitted) for group in PAID_GROUPS)
     for responses in product(*shapes):
-        reached = np.column_stack([response.reached for response in responses])
-        ceilings = np.linalg.lstsq(reached - seasonal_part(reached), target - seasonal_part(target))[0]
-        baseline = seasonal_part(target - reached @ ceilings)
-        if not ceilings.any() or (ceilings.min() >= 0 and baseline.mean() >= 0):
-            fits.append((np.square(target - baseline - reached @ ceilings).sum(), baseline, responses, ceilings))
-    return min(fits, key=lambda fit: fit[0])[1:]
+        reached = np.column_stack([response.reached[fitted] for response in responses])
+        ceilings = np.linalg.lstsq(without_season(reached), without_season(target))[0]
+        unpaid = target - reached @ ceilings
+        if not ceilings.any() or (ceilings.min() >= 0 and unpaid.mean() >= 0):
+            fits.append((np.square(without_season(unpaid)).sum(), unpaid, responses, ceilings))
+    _, unpaid, responses, ceilings = min(fits, key=lambda fit: fit[0])
+    return seasonal @ (to_weights @ unpaid), responses, ceilings

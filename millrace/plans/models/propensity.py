@@ -38,7 +38,7 @@ def describe_visits(raw: DataFrame) -> DataFrame:
     sessions = complete(sessions_of(raw, "visit_number")).withColumn("carted", F.expr("add_to_cart_count > 0"))
     needed = (VISITOR, *IN_ORDER, "session_date", "converts", "carted", "visit_number", *_OF_THE_VISIT)
     with_past = look_back(
-        materialise(sessions.select(*needed), "visits"),
+        sessions.select(*needed),
         VISITOR,
         IN_ORDER,
         earlier_sessions=count_of(F.lit(True)),

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, parse_day
-from millrace.plans.layers.raw import REPORTED_SHARDS
+from millrace.plans.layers.raw import RAW_SESSIONS, REPORTED_SHARDS
 from millrace.sources.exports import WEB_SESSIONS
+from millrace.sources.store import TableStore
 
 # The ages, counted from the start of the latest day, above which the source is reported as stale.
 WARN_AFTER_HOURS = 30
@@ -40,6 +41,12 @@ def freshness(
     return moments.withColumns({"age_hours": age, "status": status})
 
 
+def stored_freshness(store: TableStore, as_of: Sequence[datetime]) -> DataFrame:
+    """The `freshness` of the stored raw sessions, of which only the latest day is opened."""
+    latest_day = sorted(store.partitions(RAW_SESSIONS) - {None})[-1:]
+    return freshness(store.read(RAW_SESSIONS, latest_day), as_of)
+
+
 def source_freshness(
     spark: SparkSession, source_dir: str, as_of: Sequence[datetime] = _AFTER_THE_REPORTING_YEAR
 ) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import compress, product
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.channels import device_or_unknown
@@ -19,29 +21,34 @@ def roll_up(sessions: DataFrame) -> DataFrame:
     """Complete sessions by every subset of month, group and device, with exact users and buyers in each.
 
     A cube with distinct counts would shuffle every visitor once per subset. Here a visitor's sessions
-    are summed into cells, the cells are brought together, and the subsets are formed where they lie.
+    are summed into cells and the cells are brought together. Each then notes the subsets in which it
+    is the first of its visitor, so that users and buyers become plain sums.
     """
     dimensions = ("month", "channel_group", "device_category")
-    sums = (
-        F.sum("sessions").alias("sessions"),
-        F.sum("purchases").alias("purchases"),
-        sum_usd("revenue_usd").alias("revenue_usd"),
-    )
     cells = (
         sessions.withColumns({"month": month_of("session_date"), "device_category": device_or_unknown()})
         .groupBy(VISITOR, *dimensions)
         .agg(F.count("*").alias("sessions"), *sales(), F.bool_or("converts").alias("bought"))
         .repartition(VISITOR)
     )
-    kept_in_subset = {name: F.expr(f"if(getbit(subset, {bit}) = 1, {name}, NULL)") for bit, name in enumerate(dimensions)}
+    # In the order of `grouping_id`, in which a set bit stands for a dimension that is rolled up.
+    subsets = [list(compress(dimensions, kept)) for kept in product((True, False), repeat=len(dimensions))]
+    places = (F.row_number().over(Window.partitionBy(VISITOR, *each).orderBy(F.desc("bought"))) for each in subsets)
+    firsts = {f"first_{no}": place == 1 for no, place in enumerate(places)}
+
+    def visitors(condition: str) -> Column:
+        return F.array(*(F.expr(f"count_if({first} AND {condition})") for first in firsts))[F.grouping_id()]
+
     return (
-        cells.withColumn("subset", F.explode(F.lit(list(range(2 ** len(dimensions))))))
-        .withColumns(kept_in_subset)
-        .groupBy(VISITOR, *dimensions)
-        .agg(*sums, F.bool_or("bought").alias("bought"))
-        .groupBy(*dimensions)
-        .agg(*sums, F.count("*").alias("users"), F.count_if("bought").alias("buyers"))
-        .select(*dimensions, "sessions", "users", "buyers", "purchases", "revenue_usd")
+        cells.withColumns(firsts)
+        .cube(*dimensions)
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            visitors("true").alias("users"),
+            visitors("bought").alias("buyers"),
+            F.sum("purchases").alias("purchases"),
+            sum_usd("revenue_usd").alias("revenue_usd"),
+        )
     )
 
 

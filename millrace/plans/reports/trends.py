@@ -37,7 +37,7 @@ def by_month(fact: DataFrame) -> DataFrame:
 
 
 def daily_series(fact: DataFrame, days: DayRange, groups: Sequence[str]) -> DataFrame:
-    """Daily totals of the chosen groups. On the stored fact, only the folders of the chosen days are read."""
+    """Daily totals of the chosen days and groups, with the revenue so far."""
     chosen = fact.where(days.holds("activity_date") & F.col("channel_group").isin(*groups))
     return (
         chosen.groupBy("activity_date")
@@ -47,6 +47,11 @@ def daily_series(fact: DataFrame, days: DayRange, groups: Sequence[str]) -> Data
     )
 
 
+def stored_series(store: TableStore, days: DayRange, groups: Sequence[str]) -> DataFrame:
+    """The `daily_series` of the stored fact, of which only the folders of the chosen days are opened."""
+    return daily_series(store.read(CHANNEL_PERFORMANCE, days.partitions()), days, groups)
+
+
 def trailing_returns(fact: DataFrame, window_days: Sequence[int] = (7, 28)) -> DataFrame:
     """Each paid group's revenue, spend and return over trailing calendar days, and its profit so far."""
     trailing = []
@@ -125,7 +130,7 @@ def dashboard_filtered(
     """Store the channel fact, and serve from it the dashboard's daily series for some days and groups."""
     store = TableStore.temporary(spark)
     store.publish(CHANNEL_PERFORMANCE, read_performance(spark, source_dir))
-    return daily_series(store.read(CHANNEL_PERFORMANCE, days.partitions()), days, groups)
+    return stored_series(store, days, groups)
 
 
 def trailing_return_on_spend(spark: SparkSession, source_dir: str) -> DataFrame:

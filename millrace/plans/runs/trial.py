@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.keys import draw
 from millrace.functions.measures import sum_usd
 from millrace.plans.campaigns.current_list import load_campaigns
 from millrace.plans.layers.sessions import STAGED_SESSIONS, VISIT, VISITOR, as_staged, flatten, read_sessions
@@ -31,8 +32,7 @@ def build_and_test(store: TableStore, source_dir: str) -> DataFrame:
 
 def sample_visitors(export: DataFrame, fraction: float = SAMPLE_FRACTION, salt: str = SAMPLE_SALT) -> DataFrame:
     """All rows of a fraction of the visitors, chosen by nothing but a hash of the salt and their id."""
-    draw = F.xxhash64(F.lit(salt), VISITOR) / 2.0**64 + 0.5
-    return export.where(F.isnotnull(VISITOR) & (draw < fraction))
+    return export.where(F.isnotnull(VISITOR) & (draw(F.lit(salt), VISITOR) < fraction))
 
 
 def write_sample(spark: SparkSession, source_dir: str, target_dir: str, fraction: float = SAMPLE_FRACTION) -> None:

@@ -10,7 +10,7 @@ from millrace.plans.campaigns.current_list import CAMPAIGNS, REJECTED_LINES
 from millrace.plans.campaigns.history import CAMPAIGN_HISTORY
 from millrace.plans.layers.facts import CHANNEL_PERFORMANCE, CONVERSION_FUNNEL, funnel_fact, performance_fact
 from millrace.plans.layers.raw import RAW_SESSIONS, RAW_SPEND
-from millrace.plans.layers.sessions import CHANNEL_VIEW, STAGED_SESSIONS, channel_view
+from millrace.plans.layers.sessions import CHANNEL_VIEW, STAGED_SESSIONS, channel_view, complete, from_staged
 from millrace.plans.layers.spend import SPEND_VIEW, spend_view
 from millrace.sources.scratch import scratch_folder
 from millrace.sources.store import Table, TableStore
@@ -62,6 +62,38 @@ class Warehouse:
         register(models)
 
 
+@dataclass(frozen=True)
+class Published:
+    """A warehouse's tables in the forms that the analyses take."""
+
+    spark: SparkSession
+    warehouse: Warehouse
+
+    @property
+    def raw(self) -> DataFrame:
+        return self.warehouse.read(self.spark, RAW_SESSIONS)
+
+    @property
+    def sessions(self) -> DataFrame:
+        return from_staged(self.warehouse.read(self.spark, STAGED_SESSIONS))
+
+    @property
+    def complete(self) -> DataFrame:
+        return complete(self.sessions)
+
+    @property
+    def spend(self) -> DataFrame:
+        return spend_view(self.warehouse.read(self.spark, RAW_SPEND))
+
+    @property
+    def history(self) -> DataFrame:
+        return self.warehouse.read(self.spark, CAMPAIGN_HISTORY)
+
+    @property
+    def fact(self) -> DataFrame:
+        return self.warehouse.read(self.spark, CHANNEL_PERFORMANCE)
+
+
 def silver_models(staged: DataFrame, raw_spend: DataFrame) -> Models:
     """The staged sessions and the two views, by name."""
     return {STAGED_SESSIONS.name: staged, SPEND_VIEW: spend_view(raw_spend), CHANNEL_VIEW: channel_view(staged)}

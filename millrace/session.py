@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _EVERYWHERE = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -17,7 +18,6 @@ _EVERYWHERE = {
 
 # On one machine the fixed cost of many small tasks outweighs their work.
 _ON_ONE_MACHINE = {
-    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
 }
@@ -34,10 +34,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change one setting of the session for the length of a block."""
+def setting(spark: SparkSession, name: str, value: str | int | None) -> Iterator[None]:
+    """Change one setting of the session for the length of a block; None leaves it as it is."""
     before = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
+    if value is not None:
+        spark.conf.set(name, str(value))
     try:
         yield
     finally:

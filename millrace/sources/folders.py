@@ -6,6 +6,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# On a local disk Hadoop puts a checksum file beside each file, although Parquet pages carry their own.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -16,6 +22,11 @@ class Folder:
         self._fs = self._hadoop.Path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._fs.makeQualified(self._hadoop.Path(path)).toString()
 
+    @property
+    def write_options(self) -> dict[str, str]:
+        """The options for writing Parquet files here."""
+        return _WITHOUT_CHECKSUM_FILES if self.path.startswith("file:") else {}
+
     def names(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match a glob pattern, relative to it."""
         paths = self._hadoop.FileUtil.stat2Paths(self._fs.globStatus(self._child(pattern)))

@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from millrace.errors import MissingTable
 from millrace.functions import ColumnOrName, as_column
-from millrace.operators.frames import estimated_bytes
 from millrace.session import setting
 from millrace.sources.folders import Folder
 from millrace.sources.journal import Journal
@@ -29,7 +28,7 @@ from millrace.sources.scratch import scratch_folder
 Partitions = Collection[str | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_ONE_TASK_BYTES = 64 * 1024 * 1024
+_LEAST_TASK_BYTES_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -38,14 +37,12 @@ class Table:
     """A table's name and layout.
 
     The values of `partition_by` must be fit for a folder name as they are. Rows are sorted by
-    `cluster_by` within each file, so that filters on it can skip row groups. `summary` says that the
-    number of rows per partition is small whatever the size of the input.
+    `cluster_by` within each file, so that filters on it can skip row groups.
     """
 
     name: str
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
-    summary: bool = False
 
 
 class TableStore:
@@ -74,6 +71,10 @@ class TableStore:
         """The folders that hold the table's rows, relative to the table's own folder."""
         return list(self._tables[table.name]["folders"]) if self.has(table) else []
 
+    def partitions(self, table: Table) -> set[str | None]:
+        """The partitions that hold rows, known without opening a file."""
+        return {_partition_of(folder) for folder in self.folders(table)} if table.partition_by else set()
+
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The table, or only some partitions. Later writes do not change what the result holds."""
         if not self.has(table):
@@ -93,9 +94,9 @@ class TableStore:
         if not self.has(table):
             self._tables[table.name] = {"schema": like.schema.jsonValue(), "folders": []}
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._add(table, rows, kept=[])
+    def replace(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
+        """Make `rows` the whole table. Rows that lie grouped by partition already need no `rebalance`."""
+        self._add(table, rows, kept=[], rebalance=rebalance)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._add(table, rows, kept=self.folders(table))
@@ -118,30 +119,27 @@ class TableStore:
         used = {f"{name}/{f.split('/')[0]}" for name, entry in self._tables.items() for f in entry["folders"]}
         return [f"{self._root.path}/{load}" for load in self._root.names("*/load=*") if load not in used]
 
-    def _add(self, table: Table, rows: DataFrame, kept: list[str]) -> None:
+    def _add(self, table: Table, rows: DataFrame, kept: list[str], rebalance: bool = True) -> None:
         load = f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         target = Folder(self.spark, f"{self._root.path}/{table.name}/{load}")
+        _write(rows, table, target, rebalance)
         if table.partition_by is None:
-            clustered = rows.sortWithinPartitions(*table.cluster_by) if table.cluster_by else rows
-            clustered.write.parquet(target.path)
             added = [load]
         else:
-            arranged_for_writing(rows, table).write.partitionBy(table.partition_by).parquet(target.path)
             added = [f"{load}/{name}" for name in target.names(f"{table.partition_by}=*")]
         self._tables[table.name] = {"schema": rows.schema.jsonValue(), "folders": kept + added}
 
 
-def arranged_for_writing(rows: DataFrame, table: Table) -> DataFrame:
-    """Bring each partition's rows together, so that it gets few files, and sort them.
-
-    Rebalancing splits a partition that is too large for one task. It would also merge a small table
-    into a single task that then creates hundreds of files in a row, so those are spread by hash.
-    """
-    if table.summary or estimated_bytes(rows) <= _ONE_TASK_BYTES:
-        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, table.partition_by)
-    else:
-        spread = rows.hint("rebalance", table.partition_by)
-    return spread.sortWithinPartitions(table.partition_by, *table.cluster_by)
+def _write(rows: DataFrame, table: Table, target: Folder, rebalance: bool) -> None:
+    """Write sorted files of even size. Rebalancing gathers a partition's rows, and splits it if it is large."""
+    partition_by = [table.partition_by] if table.partition_by else []
+    if partition_by and rebalance:
+        rows = rows.hint("rebalance", *partition_by)
+    if order := [*partition_by, *table.cluster_by]:
+        rows = rows.sortWithinPartitions(*order)
+    # Left alone, Spark would merge a small table into one task, which then creates hundreds of files in a row.
+    with setting(rows.sparkSession, _LEAST_TASK_BYTES_SETTING, "8k" if partition_by else None):
+        rows.write.options(**target.write_options).parquet(target.path, partitionBy=partition_by)
 
 
 def partitions_of(rows: DataFrame, value: ColumnOrName) -> set[str | None]:

@@ -22,7 +22,7 @@ from millrace.streaming.sessions import with_visit_bucket
 WINDOW = "1 hour"
 SLIDE = "15 minutes"
 
-WINDOW_COUNTS = Table("funnel_windows", partition_by="month", cluster_by=("window_start",), summary=True)
+WINDOW_COUNTS = Table("funnel_windows", partition_by="month", cluster_by=("window_start",))
 
 # The identities of the rows counted so far, by which a copy is recognised however late it comes.
 COUNTED_ROWS = Table("counted_rows", partition_by="visit_bucket")
