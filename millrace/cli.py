@@ -22,7 +22,7 @@ from millrace.plans.quality.freshness import stored_freshness
 from millrace.plans.reports.trends import stored_series
 from millrace.plans.runs.daily import DailyRun, run_daily
 from millrace.plans.runs.steps import Policy, release
-from millrace.plans.runs.trial import SAMPLE_FRACTION, build_and_test, write_sample
+from millrace.plans.runs.trial import SAMPLE_FRACTION, build_and_test, write_trial_source
 from millrace.plans.runs.warehouse import Published, Warehouse
 from millrace.session import build_session
 from millrace.sources.exports import AD_SPEND, RESTATED_SESSIONS, WEB_SESSIONS
@@ -105,8 +105,8 @@ def _trial(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _sample(spark: SparkSession, args: Namespace) -> None:
-    """Write the session rows of a repeatable sample of visitors."""
-    write_sample(spark, args.source, args.target, args.fraction)
+    """Make a source folder for trials from a repeatable sample of visitors."""
+    write_trial_source(spark, args.source, args.target, args.fraction)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName, as_column
@@ -28,12 +28,15 @@ _SLICES_PER_TASK = 4
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate whose results for two stretches of rows can be merged."""
+    """An aggregate whose results for two stretches of rows can be merged. Null stands for an empty stretch."""
 
     value: Column
     fold: Callable[[ColumnOrName], Column]
     merge: Callable[[ColumnOrName, ColumnOrName], Column]
 
+    def over(self, window: WindowSpec) -> Column:
+        return self.merge(F.lit(None), self.fold(self.value).over(window))
+
 
 def count_of(condition: ColumnOrName) -> Running:
     """The number of rows so far that meet a condition."""
@@ -75,7 +78,7 @@ def _scan(
 
     def scanned(placed: DataFrame, *stretch: str) -> DataFrame:
         passed_rows = passed.partitionBy(*stretch).orderBy(*map(direction, order))
-        return placed.withColumns({name: each.fold(each.value).over(passed_rows) for name, each in aggregates.items()})
+        return placed.withColumns({name: each.over(passed_rows) for name, each in aggregates.items()})
 
     uncut = rows.withColumn(SLICE, F.lit(0))
     heavy = heavy_keys(rows, key, identity=(key, order[-1]))

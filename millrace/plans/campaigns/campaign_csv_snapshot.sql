@@ -1,20 +1,7 @@
-WITH $terms,
-current_entries AS (
-    SELECT DISTINCT ON (campaign_name) *
-    FROM csv_records
-    WHERE campaign_name IS NOT NULL AND updated_at IS NOT NULL
-    ORDER BY updated_at DESC, channel DESC NULLS LAST, owner DESC NULLS LAST, budget_tier DESC NULLS LAST
-),
-opened AS (
-    SELECT campaign_name, valid_from, channel, owner, budget_tier, false AS from_csv FROM versions
-    UNION ALL
-    SELECT campaign_name, updated_at, channel, owner, budget_tier, true
-    FROM current_entries AS entry
-    WHERE updated_at > ALL (SELECT valid_from FROM versions WHERE campaign_name = entry.campaign_name)
-)
+WITH $terms
 SELECT
     campaign_name,
     valid_from,
     lead(valid_from) OVER (PARTITION BY campaign_name ORDER BY valid_from) AS valid_to,
     channel, owner, budget_tier, from_csv
-FROM opened
+FROM versions_with_files

@@ -35,7 +35,8 @@ from millrace.plans.quality.data_tests import enforce_gate
 from millrace.plans.runs.steps import WITHOUT_DELAY, Policy, Steps, run_steps
 from millrace.plans.runs.warehouse import Models, Warehouse, register, silver_models, write_facts
 from millrace.sources.campaign_files import read_csv_lines
-from millrace.sources.exports import AD_SPEND, CAMPAIGN_CSV_LINES, CAMPAIGN_EXTRACTS
+from millrace.sources.exports import AD_SPEND, CAMPAIGN_CSV_LINES, CAMPAIGN_EXTRACTS, WEB_SESSIONS
+from millrace.sources.folders import Folder
 from millrace.sources.store import TableStore
 
 STEPS = ("raw_sessions", "raw_spend", "campaigns", "campaign_history", "staged_sessions", "silver_gate", "facts")
@@ -46,8 +47,9 @@ SESSION_AND_SPEND_STEPS = tuple(step for step in STEPS if not step.startswith("c
 class DailyRun:
     """What one run reads and where it writes. A range of None loads everything.
 
-    Starting again with equal settings resumes the run; a new `run_id`, such as the date, starts anew.
-    The campaign CSV files are read from `campaign_dir` if given, else from their export of lines.
+    Starting again resumes the run if neither these settings nor the input files have changed. A new
+    `run_id`, such as the date, or repaired input starts it from the top. The campaign CSV files are
+    read from `campaign_dir` if given, else from their export of lines.
     """
 
     run_id: str
@@ -58,6 +60,12 @@ class DailyRun:
     scan_budget_bytes: int = DEFAULT_SCAN_BUDGET_BYTES
     campaign_dir: str | None = None
 
+    def key(self, spark: SparkSession) -> str:
+        """What must be equal for two starts to be the same run."""
+        exports = (export.path(self.source_dir) for export in (WEB_SESSIONS, AD_SPEND, CAMPAIGN_EXTRACTS))
+        paths = (*exports, self.campaign_dir or CAMPAIGN_CSV_LINES.path(self.source_dir))
+        return f"{self} on {[Folder(spark, path).stamp() for path in paths]}"
+
 
 def run_daily(
     spark: SparkSession, run: DailyRun, policy: Policy = Policy(), steps: tuple[str, ...] = STEPS
@@ -69,7 +77,7 @@ def run_daily(
     if "facts" in steps and "silver_gate" not in steps:
         raise ValueError("the facts cannot be built without the silver gate")
     chosen = {name: step for name, step in _Work(spark, run).steps().items() if name in steps}
-    return run_steps(spark, run.warehouse.run_state, repr(run), chosen, policy)
+    return run_steps(spark, run.warehouse.run_state, run.key(spark), chosen, policy)
 
 
 def run_until_gate(spark: SparkSession, run: DailyRun, steps: tuple[str, ...] = STEPS) -> tuple[str, ...]:

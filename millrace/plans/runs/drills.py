@@ -41,14 +41,14 @@ def daily_run_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     run = DailyRun("interrupted", source_dir, warehouse)
     run_until_gate(spark, run, STEPS[: STEPS.index("facts")])
-    folders_before = {table: warehouse.store_of(spark, table).folders(table) for table in _WATCHED}
+    loads_before = {table: warehouse.store_of(spark, table).last_load(table) for table in _WATCHED}
     run_until_gate(spark, run)
 
     tables = []
     for table in _WATCHED:
         store = warehouse.store_of(spark, table)
         row_count = store.read(table).count() if store.has(table) else 0
-        tables.append((table.name, row_count, store.folders(table) != folders_before[table]))
+        tables.append((table.name, row_count, store.last_load(table) != loads_before[table]))
     return small_frame(spark, tables, "table_name string, row_count bigint, written_after_restart boolean")
 
 

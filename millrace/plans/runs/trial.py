@@ -40,6 +40,13 @@ def write_sample(spark: SparkSession, source_dir: str, target_dir: str, fraction
     sample_visitors(WEB_SESSIONS.read(spark, source_dir), fraction).write.parquet(WEB_SESSIONS.path(target_dir))
 
 
+def write_trial_source(spark: SparkSession, source_dir: str, target_dir: str, fraction: float) -> None:
+    """Make a new source folder that a trial build can run on: sampled sessions, all spend and campaign lines."""
+    write_sample(spark, source_dir, target_dir, fraction)
+    for export in (AD_SPEND, CAMPAIGN_CSV_LINES):
+        export.read(spark, source_dir).write.parquet(export.path(target_dir))
+
+
 def visitor_totals(export: DataFrame) -> DataFrame:
     """Per visitor: rows, sessions and the sessions' revenue."""
     earliest = F.min(F.struct("session_start", "session_revenue_usd"))

@@ -34,6 +34,14 @@ class Folder:
         listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
         return sorted(name[:-1] for name in listing.split(f"{self.path}/")[1:])
 
+    def stamp(self) -> str | None:
+        """Size, number of files and time of change, which tell whether the contents are still the same."""
+        here = self._hadoop.Path(self.path)
+        if not self._fs.exists(here):
+            return None
+        contents = self._fs.getContentSummary(here)
+        return f"{contents.getLength()}/{contents.getFileCount()}/{self._fs.getFileStatus(here).getModificationTime()}"
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -62,12 +70,17 @@ class Folder:
         if not self._fs.rename(self._child(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
+    def make(self, name: str) -> str:
+        """Make sure that a subfolder exists, and return its path."""
+        if not self._fs.exists(self._child(name)):
+            self._fs.mkdirs(self._child(name))
+        return f"{self.path}/{name}"
+
     def make_temporary(self, prefix: str) -> str:
         """Make a new subfolder that is removed again when this Spark application ends."""
-        made = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
-        return made.toString()
+        made = self.make(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.deleteOnExit(self._hadoop.Path(made))
+        return made
 
     def _child(self, name: str):
         return self._hadoop.Path(f"{self.path}/{name}")

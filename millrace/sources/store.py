@@ -71,6 +71,10 @@ class TableStore:
         """The folders that hold the table's rows, relative to the table's own folder."""
         return list(self._tables[table.name]["folders"]) if self.has(table) else []
 
+    def last_load(self, table: Table) -> str | None:
+        """The name of the table's latest write, which starts with its time; None if there was none."""
+        return self._tables.get(table.name, {}).get("load")
+
     def partitions(self, table: Table) -> set[str | None]:
         """The partitions that hold rows, known without opening a file."""
         return {_partition_of(folder) for folder in self.folders(table)} if table.partition_by else set()
@@ -127,7 +131,7 @@ class TableStore:
             added = [load]
         else:
             added = [f"{load}/{name}" for name in target.names(f"{table.partition_by}=*")]
-        self._tables[table.name] = {"schema": rows.schema.jsonValue(), "folders": kept + added}
+        self._tables[table.name] = {"schema": rows.schema.jsonValue(), "folders": kept + added, "load": load}
 
 
 def _write(rows: DataFrame, table: Table, target: Folder, rebalance: bool) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.sources.exports import Export
+from millrace.sources.folders import Folder
 from millrace.sources.store import TableStore
 
 BATCH_BYTES = 256 * 1024**3
@@ -38,7 +39,7 @@ class StreamJob:
                 self.apply(store, batch)
                 store.commit(last_batch=batch_no)
 
-        streams = (export.stream(spark, f"{inbox}/{export.name}", batch_bytes) for export in self.inputs)
+        streams = (export.stream(spark, Folder(spark, inbox).make(export.name), batch_bytes) for export in self.inputs)
         writer = self.prepare(*streams).writeStream.option("checkpointLocation", f"{root}/_progress")
         writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
         return writer.foreachBatch(apply_once).start()
