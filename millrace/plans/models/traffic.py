@@ -1,4 +1,4 @@
-"""Forecasting daily sessions as a straight trend times a weekly pattern.
+"""Forecasting daily sessions as (straight trend + the deviation from it that lasts) * weekly pattern.
 
 After the first aggregation there is one row per day and group, so the calendar bounds every window.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.measures import or_zero, ratio
@@ -37,7 +37,7 @@ def forecast_sessions(
     days = fill_missing_days(counted, ["channel_group"], "activity_date", last=F.lit(last_day)).withColumns(
         {"ahead": F.datediff("activity_date", F.lit(last_known)), "weekday": F.weekday("activity_date")}
     )
-    forecast = _with_trend(_with_weekly_pattern(_with_fitted_sessions(days))).withColumns(
+    forecast = _with_deviation(_with_trend(_with_weekly_pattern(_with_fitted_sessions(days)))).withColumns(
         {
             "has_history": F.bool_or(F.expr("ahead <= 0 AND sessions > 0")).over(group),
             "naive_sessions": F.sum(F.expr("if(ahead BETWEEN -6 AND 0, sessions, 0)")).over(weekday),
@@ -48,7 +48,7 @@ def forecast_sessions(
         "activity_date",
         "sessions AS actual_sessions",
         "naive_sessions",
-        "greatest(trend * pattern, 0) AS forecast_sessions",
+        "greatest((trend + deviation) * pattern, 0) AS forecast_sessions",
     )
 
 
@@ -68,19 +68,20 @@ def session_forecast(spark: SparkSession, source_dir: str, last_known: date = LA
 
 
 def _with_fitted_sessions(days: DataFrame) -> DataFrame:
-    """Add `fitted`: the sessions of the recent known days, but for days on which the export was lost."""
+    """Add `fitted`: the sessions of the recent known days, but for those of a lost shard or a flood of robots."""
+    is_freak = "total NOT BETWEEN usual / 2 AND 3 * usual AND abs(total - usual) > 4 * sqrt(usual + 1)"
     recent = F.when(F.col("ahead").between(1 - 7 * FITTED_WEEKS, 0), F.col("sessions"))
     return (
         days.withColumn("total", F.sum(recent).over(Window.partitionBy("activity_date")))
         .withColumn("usual", F.median("total").over(Window.partitionBy("weekday")))
-        .withColumn("fitted", F.when(F.expr("total >= least(usual / 2, usual - 4 * sqrt(usual))"), recent))
+        .withColumn("fitted", F.when(~F.expr(is_freak), recent))
     )
 
 
 def _with_weekly_pattern(days: DataFrame) -> DataFrame:
     """Add `pattern`: the weekday's factor. A small group leans on that of all groups together."""
 
-    def factor(*keys: str):
+    def factor(*keys: str) -> Column:
         on_weekday, overall = Window.partitionBy(*keys, "weekday"), Window.partitionBy(*keys)
         return F.coalesce(F.try_divide(F.avg("fitted").over(on_weekday), F.avg("fitted").over(overall)), F.lit(1.0))
 
@@ -98,3 +99,15 @@ def _with_trend(days: DataFrame) -> DataFrame:
     trust = ratio(explained * FITTED_WEEKS, explained * FITTED_WEEKS + 1 - explained)
     rise = F.regr_slope(level, "ahead").over(group) * (F.col("ahead") - F.regr_avgx(level, "ahead").over(group))
     return days.withColumn("trend", F.avg(level).over(group) + or_zero(trust * rise))
+
+
+def _with_deviation(days: DataFrame) -> DataFrame:
+    """Add `deviation`: how far the last known week lay off the trend, times the part of that which tends to last."""
+    group = Window.partitionBy("channel_group")
+    by_day = group.orderBy("ahead")
+    weekly = F.avg(F.try_divide("fitted", "pattern") - F.col("trend")).over(by_day.rowsBetween(-6, 0))
+    weeks = days.withColumn("off_trend", F.when(F.expr("ahead <= 0"), weekly))
+    weeks = weeks.withColumn("week_before", F.lag("off_trend", 7).over(by_day))
+    lasting = F.least(F.greatest(F.regr_slope("off_trend", "week_before").over(group), F.lit(0.0)), F.lit(1.0))
+    latest = F.max(F.expr("if(ahead = 0, off_trend, NULL)")).over(group)
+    return weeks.withColumn("deviation", or_zero(lasting * latest))

@@ -135,6 +135,14 @@ def test_the_session_forecast_is_no_worse_than_repeating_last_week(spark, reques
         assert errors.forecast_sessions < errors.naive_sessions
 
 
+def test_the_session_forecast_follows_a_new_level_but_no_freak_day(spark):
+    counts = {days_ago: 150 if days_ago < 21 else 100 for days_ago in range(180)} | {3: 0, 40: 5_000}
+    days = small_frame(spark, counts.items(), "days_ago int, count int").selectExpr(
+        "'Direct' AS channel_group", "DATE '2017-07-03' - days_ago AS session_date", "explode(array_repeat(0, count))"
+    )
+    assert forecast_sessions(days).toPandas().forecast_sessions.between(140, 165).all()
+
+
 def test_the_session_forecast_ignores_the_days_it_predicts(spark, small_dir):
     sessions = read_complete_sessions(spark, small_dir)
     forecasts = (forecast_sessions(each) for each in (sessions, sessions.where("session_date <= '2017-07-03'")))
