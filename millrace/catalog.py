@@ -13,9 +13,9 @@ from millrace.plans.campaigns import budget, current_list, history, performance,
 from millrace.plans.corrections import late_rows, restatements
 from millrace.plans.layers import facts, raw, sessions, spend, visits
 from millrace.plans.models import intervals, marketing_mix, propensity, response_curves, traffic, visitor_value
-from millrace.plans.quality import deliveries, freshness, reconciliation, violations
+from millrace.plans.quality import billing, deliveries, freshness, reconciliation, violations
 from millrace.plans.reports import breakdowns, distributions, overview, trends
-from millrace.plans.runs import daily, drills, trial
+from millrace.plans.runs import daily, documentation, drills, trial
 from millrace.plans.runs.warehouse import Published
 from millrace.streaming import campaigns as campaign_streams
 from millrace.streaming import funnel_windows, landing, profiles
@@ -33,6 +33,7 @@ QUERIES_BY_AREA: dict[str, tuple[Query, ...]] = {
         drills.daily_run_restart,
         trial.isolated_build_and_test,
         trial.visitor_sample,
+        documentation.model_catalog,
     ),
     "Layers": (
         raw.raw_sessions_load,
@@ -53,7 +54,10 @@ QUERIES_BY_AREA: dict[str, tuple[Query, ...]] = {
         violations.not_null_violations,
         freshness.source_freshness,
         deliveries.shard_delivery_audit,
+        deliveries.arrival_completeness,
         deliveries.spend_calendar,
+        billing.runaway_spend_days,
+        billing.billing_reconciliation,
         reconciliation.raw_to_staged_reconciliation,
         reconciliation.purchase_reconciliation,
         reconciliation.unmapped_channel_values,
@@ -143,6 +147,9 @@ REPORTS: dict[str, Callable[[Published], DataFrame]] = {
     "underperforming_days": lambda tables: trends.flag_shortfalls(tables.fact),
     "spend_response_curves": lambda tables: response_curves.fit_response(tables.fact),
     "marketing_mix_model": lambda tables: marketing_mix.decompose_revenue(tables.fact),
+    "model_catalog": lambda tables: documentation.describe_models(tables.models),
+    "spend_calendar": lambda tables: deliveries.lay_on_calendar(tables.spend),
+    "runaway_spend_days": lambda tables: billing.far_above_usual(tables.spend),
     "funnel_overview": lambda tables: funnels.stage_totals(tables.sessions),
     "not_null_violations": lambda tables: violations.rows_with_nulls(tables.sessions, tables.spend),
     "unmapped_channel_values": lambda tables: reconciliation.values_in_other(tables.sessions, tables.spend),

@@ -18,6 +18,8 @@ from millrace.plans.corrections.restatements import RAW_SHARDS, apply_restatemen
 from millrace.plans.layers import raw
 from millrace.plans.layers.facts import CHANNEL_PERFORMANCE
 from millrace.plans.layers.spend import paid_channels, placeholder_lines
+from millrace.plans.models.evaluation import HOLD_OUT_FROM
+from millrace.plans.models.propensity import score_new_sessions, train_and_judge
 from millrace.plans.quality.freshness import stored_freshness
 from millrace.plans.reports.trends import stored_series
 from millrace.plans.runs.daily import DailyRun, run_daily
@@ -37,7 +39,8 @@ _FOLDERS = {
     "warehouse": "the root of the raw, silver and gold layers",
     "tables": "the root of this job's own tables",
     "target": "a new folder",
-    "inbox": "the folder in which files arrive, below <export name>/",
+    "model": "the folder of the saved model",
+    "inbox": "the folder in which files arrive, below <export name>.parquet/",
 }
 
 
@@ -151,6 +154,16 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Learn and save the purchase propensity model, and log its quality on the held-out days."""
+    train_and_judge(Published(spark, _warehouse(args)).raw, args.model, args.hold_out_from)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Give each session from a day on its chance of a purchase, by a saved model."""
+    _deliver(score_new_sessions(Published(spark, _warehouse(args)).raw, args.model, args.first_day), args)
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders of replaced loads, for a retention job to remove."""
     for root in sorted(set(astuple(_warehouse(args)))):
@@ -226,7 +239,11 @@ def _parser() -> ArgumentParser:
     dashboard.add_argument("--groups", nargs="+", choices=GROUPS, metavar="GROUP", default=GROUPS)
     sql = command("sql", _sql, "warehouse")
     sql.add_argument("statement")
-    for reader in (query, report, dashboard, sql):
+    train = command("train", _train, "warehouse", "model")
+    train.add_argument("--hold-out-from", type=date.fromisoformat, default=HOLD_OUT_FROM)
+    score = command("score", _score, "warehouse", "model")
+    score.add_argument("--first-day", type=date.fromisoformat, required=True)
+    for reader in (query, report, dashboard, sql, score):
         reader.add_argument("--output", help="write all rows to this new Parquet folder instead of showing the first")
 
     command("unused", _unused, "warehouse")

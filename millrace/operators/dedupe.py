@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName
+from millrace.functions.measures import or_zero
 
-# Keys are broadcast as hashes of 8 bytes, so this many take 32 MB however long their texts are.
-MOST_BROADCAST_KEYS = 4_000_000
+MOST_BROADCAST_BYTES = 32 * 1024**2
+
+# What a value takes in a row of Spark's, at most, beyond its own text.
+_BYTES_PER_FIELD = 16
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
@@ -30,13 +33,25 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, most_keys: int = MOST_BROADCAST_KEYS) -> DataFrame:
-    """All rows whose keys are in `wanted`, and the others too unless they can be shed without a shuffle.
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
+    """All rows whose keys are in `wanted`, and those of other keys that cannot be shed without a shuffle.
 
-    Use it before grouping by those keys. With too many keys to broadcast, a semi join would shuffle as
-    much as the grouping does, and without combining the rows of a heavy key first.
+    Use it before joining or grouping by those keys. Ids outside the wanted range are skipped in the
+    scan, and the keys are broadcast if they measure at most `most_bytes`. Beyond that, a semi join would
+    only shuffle as much as the next step does.
     """
-    if wanted.count() > most_keys:
-        return rows
-    fingerprint = F.xxhash64(*wanted.columns)
-    return rows.join(F.broadcast(wanted.select(fingerprint.alias("_key"))), fingerprint == F.col("_key"), "left_semi")
+    ids = [name for name, kind in wanted.dtypes if kind == "bigint"]
+    size, *ranges = wanted.agg(_total_bytes(wanted), *(F.array(F.min(name), F.max(name)) for name in ids)).first()
+    for name, (least, greatest) in zip(ids, ranges, strict=True):
+        rows = rows.where(F.col(name).between(least, greatest) | F.isnull(name))
+    return join_null_safe(rows, F.broadcast(wanted), wanted.columns, "left_semi") if size <= most_bytes else rows
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
+    """The rows whose keys are not in `unwanted`, which is broadcast if it measures at most `most_bytes`."""
+    is_small = unwanted.agg(_total_bytes(unwanted)).first()[0] <= most_bytes
+    return join_null_safe(rows, F.broadcast(unwanted) if is_small else unwanted, unwanted.columns, "left_anti")
+
+
+def _total_bytes(keys: DataFrame) -> Column:
+    return or_zero(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_FIELD * len(keys.columns)))

@@ -28,14 +28,12 @@ def count_assists(sessions: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS)
         "session_revenue_usd",
         F.expr("explode(if(converts, array(false, true), array(true))) AS is_touch"),
     )
-    touched_group = F.when(F.col("is_touch"), F.col("channel_group"))
-    latest = {
-        f"latest_{no}": highest(F.when(touched_group == group, F.col("session_start"))) for no, group in enumerate(GROUPS)
-    }
+    start, touched_group = F.col("session_start"), F.when(F.col("is_touch"), F.col("channel_group"))
+    latest = {f"latest_{no}": highest(F.when(touched_group == group, start)) for no, group in enumerate(GROUPS)}
     order = ("session_start", "is_touch", "visit_id")
     conversions = look_back(rows, VISITOR, order, **latest).where("NOT is_touch")
 
-    leads = F.map_from_arrays(F.lit(list(GROUPS)), F.array(*(seconds_between(name, "session_start") for name in latest)))
+    leads = F.map_from_arrays(F.lit(list(GROUPS)), F.array(*(seconds_between(name, start) for name in latest)))
     assists = conversions.select(
         F.explode_outer(F.map_filter(leads, lambda _, lead: lead <= lookback_seconds)).alias("assisting_group", "lead"),
         F.col("channel_group").alias("closing_group"),

@@ -1,6 +1,7 @@
 WITH $terms,
 both_sides AS (
-    SELECT month, channel_group, revenue_micros, session_no = min(session_no) OVER (PARTITION BY full_visitor_id) AS is_new
+    SELECT month, channel_group, revenue_micros,
+        session_no = min(session_no) OVER (PARTITION BY full_visitor_id) AS is_new
     FROM complete_sessions
     WHERE converts
     UNION ALL BY NAME

@@ -2,7 +2,9 @@ WITH $terms,
 calendar AS (
     SELECT generate_series(min(session_date), max(session_date), INTERVAL 1 DAY) AS days FROM complete_sessions
 ),
-active AS (SELECT full_visitor_id, session_date, unnest([channel_group, 'All']) AS channel_group FROM complete_sessions),
+active AS (
+    SELECT full_visitor_id, session_date, unnest([channel_group, 'All']) AS channel_group FROM complete_sessions
+),
 covered AS (SELECT *, session_date + age AS activity_date FROM (SELECT *, unnest(range(28))::INT AS age FROM active))
 SELECT
     activity_date,

@@ -57,7 +57,6 @@ def visitor_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _standardised(habits: DataFrame) -> Column:
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in TOTALS]
-    moments = habits.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    return F.array(
-        *((value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logs, moments, strict=True))
-    )
+    moments = habits.agg(*(F.struct(F.avg(each), F.stddev_pop(each), F.min(each) < F.max(each)) for each in logs))
+    axes = zip(logs, moments.first(), strict=True)
+    return F.array(*((value - mean) / spread if varies else F.lit(0.0) for value, (mean, spread, varies) in axes))

@@ -15,7 +15,7 @@ from millrace.operators.dedupe import narrow_to_keys
 from millrace.operators.frames import stacked
 from millrace.operators.upsert import swap_rows
 from millrace.plans.layers.facts import CHANNEL_PERFORMANCE, performance_fact, refresh_performance
-from millrace.plans.layers.raw import RAW_SPEND, raw_rows
+from millrace.plans.layers.raw import RAW_SPEND, lies_by_shard, raw_rows
 from millrace.plans.layers.sessions import (
     STAGED_SESSIONS,
     VISIT,
@@ -80,7 +80,7 @@ def impact_of(export: DataFrame, restated: DataFrame) -> DataFrame:
 
 def build_restatable(store: TableStore, export: DataFrame, spend: DataFrame) -> None:
     """Build raw shards, raw spend, staged sessions and the channel fact, ready for `apply_restatement`."""
-    store.replace(RAW_SHARDS, _as_shards(export, revision=0))
+    store.replace(RAW_SHARDS, _as_shards(export, revision=0), rebalance=not lies_by_shard(export))
     store.replace(RAW_SPEND, spend)
     store.replace(STAGED_SESSIONS, as_staged(sessions_of(export)))
     store.replace(CHANNEL_PERFORMANCE, performance_fact(channel_view(store.read(STAGED_SESSIONS)), spend_view(spend)))

@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import ScanBudgetExceeded
@@ -58,14 +58,6 @@ class DayRange:
         return {str(self.first + timedelta(days=offset)) for offset in range((self.last - self.first).days + 1)}
 
 
-@dataclass(frozen=True)
-class Scan:
-    """What a load would read. It `lies_by_shard` if many tasks read it and each meets only a few shards."""
-
-    size_bytes: int
-    lies_by_shard: bool
-
-
 # The reporting year that is loaded unless other ranges are given.
 REPORTED_SHARDS = ShardRange("20160801", "20170801")
 LAST_SPEND_DAY = date(2017, 7, 31)
@@ -91,38 +83,42 @@ def read_shards(spark: SparkSession, source_dir: str, shards: ShardRange | None)
     return export if shards is None else export.where(shards.holds())
 
 
-def measure_scan(selected: DataFrame) -> Scan:
-    """Measure the files that hold the selected rows. Only the shard suffixes are read for this."""
-    split = F.col("_metadata.file_block_start").alias("split")
-    pieces = selected.select("_metadata.file_path", "_metadata.file_size", split, "shard_suffix").distinct()
-    place_in_file = F.row_number().over(Window.partitionBy("file_path").orderBy("split", "shard_suffix"))
-    totals = pieces.withColumn("file_size", F.when(place_in_file == 1, F.col("file_size"))).agg(
-        or_zero(F.sum("file_size")),
-        F.count("*"),
-        F.count_distinct("file_path", "split"),
-        F.count_distinct("shard_suffix"),
-    )
-    size_bytes, piece_count, splits, shards = totals.first()
-    fills_the_cluster = 2 * splits >= selected.sparkSession.sparkContext.defaultParallelism
-    return Scan(size_bytes, lies_by_shard=fills_the_cluster and piece_count <= 2 * (splits + shards))
+def scan_bytes(selected: DataFrame) -> int:
+    """The size of the files that hold the selected rows. Only the columns of the filter are read."""
+    files = selected.select("_metadata.file_path", "_metadata.file_size").distinct()
+    return files.agg(or_zero(F.sum("file_size"))).first()[0]
+
+
+def lies_by_shard(rows: DataFrame) -> bool:
+    """Whether many tasks read the rows and each meets only a few shards, so that it can write what it reads."""
+    pieces = rows.select(F.spark_partition_id().alias("task"), "shard_suffix").distinct()
+    piece_count, tasks, shards = pieces.agg(F.count("*"), *map(F.count_distinct, pieces.columns)).first()
+    return 2 * tasks >= rows.sparkSession.sparkContext.defaultParallelism and piece_count <= 2 * (tasks + shards)
+
+
+def grouped_by_day(raw: DataFrame) -> DataFrame:
+    """Raw rows with their `shard_suffix`, arranged so that each day is written as few files.
+
+    Hits are most of the data, and many times larger in a shuffle than in Parquet. In input that lies by
+    shard, the rows that came on time are grouped by day already, so only the late ones are moved.
+    """
+    if not lies_by_shard(raw):
+        return raw.hint("rebalance", "event_date")
+    return raw.where(came_on_time()).union(raw.where(~came_on_time()).hint("rebalance", "event_date"))
 
 
 def load_sessions(store: TableStore, selected: DataFrame, budget_bytes: int = DEFAULT_SCAN_BUDGET_BYTES) -> int:
     """Replace the raw session table with the result of `read_shards`, and return the bytes scanned.
 
-    Input above the budget is refused before anything is written. If it lies shard by shard, the rows
-    that came on time are grouped by day already, and only the late ones are shuffled with their hits.
+    Input above the budget is refused before anything is written.
     """
-    scan = measure_scan(selected)
-    if scan.size_bytes > budget_bytes:
-        raise ScanBudgetExceeded(scan.size_bytes, budget_bytes)
-    if scan.lies_by_shard:
-        late = raw_rows(selected.where(~came_on_time())).hint("rebalance", RAW_SESSIONS.partition_by)
-        store.replace(RAW_SESSIONS, raw_rows(selected.where(came_on_time())).union(late), rebalance=False)
-    else:
-        store.replace(RAW_SESSIONS, raw_rows(selected))
+    size = scan_bytes(selected)
+    if size > budget_bytes:
+        raise ScanBudgetExceeded(size, budget_bytes)
+    rows = grouped_by_day(raw_rows(selected, "shard_suffix")).drop("shard_suffix")
+    store.replace(RAW_SESSIONS, rows, rebalance=False)
     store.commit()
-    return scan.size_bytes
+    return size
 
 
 def load_spend(store: TableStore, spend: DataFrame, days: DayRange | None = REPORTED_SPEND_DAYS) -> int:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.channels import PAID_GROUPS, normalised, source_medium, spend_group
-from millrace.plans.layers.raw import REPORTED_SPEND_DAYS, DayRange
+from millrace.plans.layers.raw import RAW_SPEND, REPORTED_SPEND_DAYS, DayRange
 from millrace.sources.exports import AD_SPEND, WEB_SESSIONS
+from millrace.sources.store import TableStore
 
 SPEND_VIEW = "staged_spend"
 
@@ -44,8 +45,10 @@ def read_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staged_spend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The view that cleans each spend line's channel and assigns its channel group."""
-    read_spend(spark, source_dir).createOrReplaceTempView(SPEND_VIEW)
+    """The view over the raw spend table that cleans each line's channel and assigns its channel group."""
+    store = TableStore.temporary(spark)
+    store.publish(RAW_SPEND, AD_SPEND.read(spark, source_dir))
+    spend_view(store.read(RAW_SPEND)).createOrReplaceTempView(SPEND_VIEW)
     return spark.table(SPEND_VIEW)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.measures import MICROS_PER_USD, micros, sum_usd
+from millrace.functions.measures import micros, sum_usd
 from millrace.operators.bootstrap import resampled_sums
 from millrace.plans.layers.sessions import VISITOR, read_complete_sessions
 from millrace.plans.layers.spend import read_spend
@@ -35,7 +35,7 @@ def return_intervals(
         .groupBy("channel_group")
         .agg(*(F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY total) AS {name}") for name, q in tails.items()))
     )
-    per_dollar = ((F.col(name) / MICROS_PER_USD / F.col("spend_usd")).alias(name) for name in ("return_on_ad_spend", *tails))
+    per_dollar = ((F.col(name) / micros("spend_usd")).alias(name) for name in ("return_on_ad_spend", *tails))
     return observed.join(resampled, "channel_group").select("channel_group", "visitors", "spend_usd", *per_dollar)
 
 

@@ -86,22 +86,27 @@ def score_quality(scored: DataFrame) -> dict[str, float | None]:
     return {**totals.first().asDict(), "area_under_roc": area_under_roc(scored, "probability", "converted")}
 
 
-def purchase_propensity(
-    spark: SparkSession, source_dir: str, hold_out_from: date = HOLD_OUT_FROM, model_dir: str | None = None
-) -> DataFrame:
-    """Learn the chance of a purchase from the earlier sessions, and score the later ones with it.
-
-    The model is saved in `model_dir`, a new folder from which `PipelineModel.load` reads it for `score`.
-    """
-    visits = materialise(describe_visits(WEB_SESSIONS.read(spark, source_dir)), "features")
+def train_and_judge(raw: DataFrame, model_dir: str, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
+    """Save a model of the earlier sessions in the new folder `model_dir`, and return its scores of the later."""
+    visits = materialise(describe_visits(raw), "features")
     is_held_out = F.col("session_date") >= hold_out_from
     model = train(visits.where(~is_held_out))
-    model_dir = model_dir or f"{scratch_folder(spark, 'propensity')}/model"
     model.save(model_dir)
     scored = materialise(score(model, visits.where(is_held_out)), "scores")
     log.info("purchase propensity model in %s: %s", model_dir, score_quality(scored))
     return scored
 
 
+def score_new_sessions(raw: DataFrame, model_dir: str, first_day: date) -> DataFrame:
+    """Score the sessions from a day on with a saved model. `raw` must also hold their visitors' earlier ones."""
+    return score(PipelineModel.load(model_dir), describe_visits(raw).where(F.col("session_date") >= first_day))
+
+
+def purchase_propensity(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Learn the chance of a purchase from the earlier sessions, and score the later ones with it."""
+    model_dir = model_dir or f"{scratch_folder(spark, 'propensity')}/model"
+    return train_and_judge(WEB_SESSIONS.read(spark, source_dir), model_dir)
+
+
 def _order_of_magnitude(number: ColumnOrName) -> Column:
     return F.floor(F.log2(as_column(number) + 1.0)).cast("string")

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.channels import PAID_GROUPS
 from millrace.functions.dates import DAY_FORMAT, parse_day
-from millrace.functions.measures import or_zero, sum_usd
+from millrace.functions.measures import or_zero, ratio, sum_usd
 from millrace.operators.calendar import days_between, fill_missing_days
 from millrace.plans.layers.raw import REPORTED_SHARDS, REPORTED_SPEND_DAYS, DayRange, ShardRange
-from millrace.plans.layers.sessions import VISIT
+from millrace.plans.layers.sessions import VISIT, sessions_of
 from millrace.plans.layers.spend import read_spend
 from millrace.sources.exports import WEB_SESSIONS
 
@@ -23,8 +23,7 @@ def audit_shards(export: DataFrame, expected: ShardRange = REPORTED_SHARDS) -> D
         F.count("*").alias("row_count"),
         F.count_distinct(F.struct(*VISIT, "visit_start_time")).alias("distinct_rows"),
     )
-    rows = F.col("row_count")
-    lag_days = F.datediff(parse_day("shard_suffix"), parse_day("date_text")).cast("bigint")
+    rows, lag_days = F.col("row_count"), _lag_days()
     # Copies share their day, so the distinct rows of a shard's days add up.
     delivered = days_in_shards.groupBy("shard_suffix").agg(
         F.sum(rows).alias("row_count"),
@@ -43,6 +42,26 @@ def audit_shards(export: DataFrame, expected: ShardRange = REPORTED_SHARDS) -> D
     )
 
 
+def by_arrival_lag(export: DataFrame) -> DataFrame:
+    """Sessions and revenue by the days that their shard came late, and the shares that are in by then.
+
+    Sessions without a day or a dated shard come last, under a null lag. There is one row per lag, so the
+    calendar bounds the windows.
+    """
+    lags = (
+        sessions_of(export, _lag_days().alias("lag_days"))
+        .groupBy("lag_days")
+        .agg(F.count("*").alias("sessions"), sum_usd("session_revenue_usd").alias("revenue_usd"))
+    )
+    so_far, overall = Window.orderBy(F.asc_nulls_last("lag_days")), Window.partitionBy()
+    return lags.withColumns(
+        {
+            "session_share_so_far": ratio(F.sum("sessions").over(so_far), F.sum("sessions").over(overall)),
+            "revenue_share_so_far": ratio(sum_usd("revenue_usd", so_far), sum_usd("revenue_usd", overall)),
+        }
+    )
+
+
 def lay_on_calendar(spend: DataFrame, days: DayRange = REPORTED_SPEND_DAYS) -> DataFrame:
     """Every paid channel on every day of a range, with the length of the gap that a missing day lies in."""
     channel = ["channel", "channel_group"]
@@ -76,6 +95,15 @@ def shard_delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit_shards(WEB_SESSIONS.read(spark, source_dir))
 
 
+def arrival_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of a day's sessions and revenue is in after how many days, to tell when figures have settled."""
+    return by_arrival_lag(WEB_SESSIONS.read(spark, source_dir))
+
+
 def spend_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend on a full grid of days and paid channels, which shows when a network delivered nothing."""
     return lay_on_calendar(read_spend(spark, source_dir))
+
+
+def _lag_days() -> Column:
+    return F.datediff(parse_day("shard_suffix"), parse_day("date_text")).cast("bigint")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import compress, product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.channels import device_or_unknown
@@ -31,24 +31,29 @@ def roll_up(sessions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("sessions"), *sales(), F.bool_or("converts").alias("bought"))
         .repartition(VISITOR)
     )
-    # In the order of `grouping_id`, in which a set bit stands for a dimension that is rolled up.
+    # In a subset's number, a set bit stands for a dimension that is rolled up.
     subsets = [list(compress(dimensions, kept)) for kept in product((True, False), repeat=len(dimensions))]
-    places = (F.row_number().over(Window.partitionBy(VISITOR, *each).orderBy(F.desc("bought"))) for each in subsets)
-    firsts = {f"first_{no}": place == 1 for no, place in enumerate(places)}
-
-    def visitors(condition: str) -> Column:
-        return F.array(*(F.expr(f"count_if({first} AND {condition})") for first in firsts))[F.grouping_id()]
-
+    buyers_first = (Window.partitionBy(VISITOR, *subset).orderBy(F.desc("bought")) for subset in subsets[1:])
+    places = F.array(F.lit(1), *(F.row_number().over(window) for window in buyers_first))
+    sums = (
+        F.sum("sessions").alias("sessions"),
+        F.sum("purchases").alias("purchases"),
+        sum_usd("revenue_usd").alias("revenue_usd"),
+    )
+    alike = (
+        cells.withColumn("places", places)
+        .withColumn("firsts", F.expr(" + ".join(f"if(places[{no}] = 1, {2**no}, 0)" for no in range(len(subsets)))))
+        .groupBy(*dimensions, "bought", "firsts")
+        .agg(F.count("*").alias("visitors"), *sums)
+    )
+    kept = {name: F.expr(f"if(getbit(subset, {bit}) = 0, {name}, NULL)") for bit, name in enumerate(dimensions[::-1])}
+    counted = F.expr("visitors * getbit(firsts, subset)")
     return (
-        cells.withColumns(firsts)
-        .cube(*dimensions)
-        .agg(
-            F.sum("sessions").alias("sessions"),
-            visitors("true").alias("users"),
-            visitors("bought").alias("buyers"),
-            F.sum("purchases").alias("purchases"),
-            sum_usd("revenue_usd").alias("revenue_usd"),
-        )
+        alike.withColumn("subset", F.explode(F.lit(list(range(len(subsets))))))
+        .withColumns(kept)
+        .groupBy(*dimensions)
+        .agg(*sums, F.sum(counted).alias("users"), F.sum(counted * F.col("bought").cast("int")).alias("buyers"))
+        .select(*dimensions, "sessions", "users", "buyers", "purchases", "revenue_usd")
     )
 
 

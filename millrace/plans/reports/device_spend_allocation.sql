@@ -1,5 +1,7 @@
 WITH $terms,
-daily AS (SELECT spend_date AS session_date, channel_group, sum(spend_micros) / 1e6 AS spent FROM spend_lines GROUP BY ALL),
+daily AS (
+    SELECT spend_date AS session_date, channel_group, sum(spend_micros) / 1e6 AS spent FROM spend_lines GROUP BY ALL
+),
 shares AS (
     SELECT *, spent / count(*) OVER (PARTITION BY session_date, channel_group) AS share
     FROM complete_sessions FULL JOIN daily USING (session_date, channel_group)

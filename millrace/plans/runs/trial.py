@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import Refused
 from millrace.functions.keys import draw
 from millrace.functions.measures import sum_usd
 from millrace.plans.campaigns.current_list import load_campaigns
@@ -22,6 +23,9 @@ SAMPLE_SALT = "visitor-sample"
 def build_and_test(store: TableStore, source_dir: str) -> DataFrame:
     """Build every model into `store` without gates, and return the results of all data tests."""
     spark = store.spark
+    if store.table_names and not store.notes.get("is_trial"):
+        raise Refused("a trial needs a location of its own, but this one holds published tables")
+    store.commit(is_trial=True)
     load_campaigns(store, CAMPAIGN_CSV_LINES.read(spark, source_dir))
     store.replace(STAGED_SESSIONS, as_staged(read_sessions(spark, source_dir)))
     silver = silver_models(store.read(STAGED_SESSIONS), AD_SPEND.read(spark, source_dir))

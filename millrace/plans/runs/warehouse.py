@@ -17,6 +17,8 @@ from millrace.sources.store import Table, TableStore
 
 Models = dict[str, DataFrame]
 
+FACTS = (CHANNEL_PERFORMANCE, CONVERSION_FUNNEL)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -44,7 +46,7 @@ class Warehouse:
         return {
             **dict.fromkeys((RAW_SESSIONS, RAW_SPEND, CAMPAIGNS, REJECTED_LINES), self.raw),
             **dict.fromkeys((CAMPAIGN_HISTORY, STAGED_SESSIONS), self.silver),
-            **dict.fromkeys((CHANNEL_PERFORMANCE, CONVERSION_FUNNEL), self.gold),
+            **dict.fromkeys(FACTS, self.gold),
         }
 
     def store_of(self, spark: SparkSession, table: Table) -> TableStore:
@@ -55,8 +57,8 @@ class Warehouse:
 
     def register_views(self, spark: SparkSession) -> None:
         """Let `spark.sql` find every table as it is published now, and the two silver views, by name."""
-        stores = {table: self.store_of(spark, table) for table in self.homes}
-        models = {table.name: store.read(table) for table, store in stores.items() if store.has(table)}
+        stores = {root: TableStore(spark, root) for root in set(self.homes.values())}
+        models = {table.name: stores[root].read(table) for table, root in self.homes.items() if stores[root].has(table)}
         if STAGED_SESSIONS.name in models and RAW_SPEND.name in models:
             models |= silver_models(models[STAGED_SESSIONS.name], models[RAW_SPEND.name])
         register(models)
@@ -93,17 +95,32 @@ class Published:
     def fact(self) -> DataFrame:
         return self.warehouse.read(self.spark, CHANNEL_PERFORMANCE)
 
+    @property
+    def models(self) -> Models:
+        staged, raw_spend = (self.warehouse.read(self.spark, table) for table in (STAGED_SESSIONS, RAW_SPEND))
+        gold = TableStore(self.spark, self.warehouse.gold)
+        return silver_models(staged, raw_spend) | {table.name: gold.read(table) for table in FACTS}
+
 
 def silver_models(staged: DataFrame, raw_spend: DataFrame) -> Models:
     """The staged sessions and the two views, by name."""
     return {STAGED_SESSIONS.name: staged, SPEND_VIEW: spend_view(raw_spend), CHANNEL_VIEW: channel_view(staged)}
 
 
+def gold_models(silver: Models, keys_are_unique: bool) -> Models:
+    """Both facts, by name."""
+    return {
+        CHANNEL_PERFORMANCE.name: performance_fact(silver[CHANNEL_VIEW], silver[SPEND_VIEW], keys_are_unique),
+        CONVERSION_FUNNEL.name: funnel_fact(silver[CHANNEL_VIEW]),
+    }
+
+
 def write_facts(store: TableStore, silver: Models, keys_are_unique: bool) -> Models:
     """Write both facts without committing them, and return them as written, ready to be tested."""
-    store.replace(CHANNEL_PERFORMANCE, performance_fact(silver[CHANNEL_VIEW], silver[SPEND_VIEW], keys_are_unique))
-    store.replace(CONVERSION_FUNNEL, funnel_fact(silver[CHANNEL_VIEW]))
-    return {table.name: store.read(table) for table in (CHANNEL_PERFORMANCE, CONVERSION_FUNNEL)}
+    gold = gold_models(silver, keys_are_unique)
+    for table in FACTS:
+        store.replace(table, gold[table.name])
+    return {table.name: store.read(table) for table in FACTS}
 
 
 def register(models: Models) -> None:

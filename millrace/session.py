@@ -20,6 +20,7 @@ _EVERYWHERE = {
 _ON_ONE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
 

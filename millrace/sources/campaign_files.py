@@ -7,7 +7,7 @@ is matched against the strict record format instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The fields of a record, in file order.
@@ -21,10 +21,18 @@ _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the CSV files in a folder as (file_name, line_no, line), one task per file."""
-    files = spark.read.option("pathGlobFilter", "*.csv").text(folder, wholetext=True)
-    lines = files.select("_metadata.file_name", F.posexplode(F.split("value", r"\r?\n")))
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line"))
+    """The lines of the CSV files in a folder as (file_name, line_no, line).
+
+    A large file is read in several splits, so a line's number is its place in its split plus the lines
+    of the splits before.
+    """
+    split = ["file_name", "file_block_start"]
+    text = spark.read.text(folder, pathGlobFilter="*.csv")
+    lines = text.select(*(f"_metadata.{name}" for name in split), "value", F.monotonically_increasing_id().alias("id"))
+    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start")) - F.col("lines")
+    splits = lines.groupBy(split).agg(F.count("*").alias("lines")).withColumn("lines_before", lines_before)
+    placed = lines.withColumn("place", F.row_number().over(Window.partitionBy(split).orderBy("id")))
+    return placed.join(splits, split).selectExpr("file_name", "lines_before + place AS line_no", "value AS line")
 
 
 def parse_campaign_lines(lines: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.errors import SchemaMismatch
+from millrace.sources.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,10 @@ class Export:
         return rows.select(*declared)
 
     def stream(self, spark: SparkSession, inbox: str, batch_bytes: int) -> DataFrame:
-        """The files that arrive anywhere below `inbox`, in batches of about `batch_bytes` at most."""
+        """The files that arrive in this export's folder within `inbox`, in batches of about `batch_bytes` at most."""
+        Folder(spark, self.path(inbox)).make()
         reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(inbox, recursiveFileLookup=True)
+        return self.conform(reader.parquet(self.path(inbox)))
 
 
 _SESSION_SCHEMA = """
@@ -76,6 +78,23 @@ _SESSION_SCHEMA = """
 # The daily session export: one row per visit and day, delivered in one shard per day.
 WEB_SESSIONS = Export("web_sessions", _SESSION_SCHEMA, arrival_day="shard_suffix")
 
+# The same export with only the fields that the streamed tables are made from, so that a replay moves little.
+LEAN_WEB_SESSIONS = replace(
+    WEB_SESSIONS,
+    schema="""
+        full_visitor_id string,
+        visit_id bigint,
+        visit_start_time bigint,
+        date_text string,
+        channel_grouping string,
+        totals struct<transactions: bigint, transaction_revenue: bigint>,
+        traffic_source struct<source: string, medium: string, campaign: string>,
+        device struct<device_category: string, operating_system: string>,
+        hits array<struct<time_ms: bigint, ecommerce_action: struct<action_type: string>>>,
+        shard_suffix string
+    """,
+)
+
 # Whole shards that were exported again with corrections.
 RESTATED_SESSIONS = Export("restated_sessions", _SESSION_SCHEMA)
 

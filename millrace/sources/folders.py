@@ -18,9 +18,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._fs = self._hadoop.Path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.path = self._fs.makeQualified(self._hadoop.Path(path)).toString()
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._here = self._fs.makeQualified(self._as_path(path))
+        self.path = self._here.toString()
 
     @property
     def write_options(self) -> dict[str, str]:
@@ -29,18 +30,17 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match a glob pattern, relative to it."""
-        paths = self._hadoop.FileUtil.stat2Paths(self._fs.globStatus(self._child(pattern)))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.globStatus(self._child(pattern)))
         # Fetched as one text, "{path,path}", because every call into the JVM takes its time.
         listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
         return sorted(name[:-1] for name in listing.split(f"{self.path}/")[1:])
 
     def stamp(self) -> str | None:
         """Size, number of files and time of change, which tell whether the contents are still the same."""
-        here = self._hadoop.Path(self.path)
-        if not self._fs.exists(here):
+        if not self._fs.exists(self._here):
             return None
-        contents = self._fs.getContentSummary(here)
-        return f"{contents.getLength()}/{contents.getFileCount()}/{self._fs.getFileStatus(here).getModificationTime()}"
+        contents, status = self._fs.getContentSummary(self._here), self._fs.getFileStatus(self._here)
+        return f"{contents.getLength()}/{contents.getFileCount()}/{status.getModificationTime()}"
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -70,17 +70,22 @@ class Folder:
         if not self._fs.rename(self._child(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
-    def make(self, name: str) -> str:
-        """Make sure that a subfolder exists, and return its path."""
-        if not self._fs.exists(self._child(name)):
-            self._fs.mkdirs(self._child(name))
-        return f"{self.path}/{name}"
-
-    def make_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that is removed again when this Spark application ends."""
-        made = self.make(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.deleteOnExit(self._hadoop.Path(made))
-        return made
+    def make(self) -> None:
+        if not self._fs.exists(self._here):
+            self._fs.mkdirs(self._here)
 
     def _child(self, name: str):
-        return self._hadoop.Path(f"{self.path}/{name}")
+        return self._as_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder below `parent`, which is removed when the Spark application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.make()
+        self._fs.deleteOnExit(self._here)
+
+    def remove(self) -> None:
+        self._fs.delete(self._here, True)
+        self._fs.cancelDeleteOnExit(self._here)

@@ -3,18 +3,34 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import Refused
-from millrace.sources.folders import Folder
+from millrace.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts as long as the Spark application."""
-    return Folder(spark, _shared_folder(spark)).make_temporary(f"millrace-{purpose}")
+    """A new, empty folder. It lasts as long as the enclosing `scratch_scope`, or else the Spark application."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), f"millrace-{purpose}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space taken within a block when it ends. DataFrames that read from it end there too."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:

@@ -31,6 +31,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LEAST_TASK_BYTES_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Left to its size in bytes, a group of narrow rows grows too long for filters to skip or tasks to share.
+_ROW_GROUPS = {"parquet.block.row.count.limit": 200_000}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -64,6 +67,10 @@ class TableStore:
         """What earlier commits recorded beside the tables, such as the last stream batch applied."""
         return self._journal.state.get("notes", {})
 
+    @property
+    def table_names(self) -> list[str]:
+        return list(self._tables)
+
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
@@ -102,8 +109,8 @@ class TableStore:
         """Make `rows` the whole table. Rows that lie grouped by partition already need no `rebalance`."""
         self._add(table, rows, kept=[], rebalance=rebalance)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self._add(table, rows, kept=self.folders(table))
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
+        self._add(table, rows, kept=self.folders(table), rebalance=rebalance)
 
     def replace_partitions(self, table: Table, partitions: Partitions, rows: DataFrame) -> None:
         """Empty the given partitions, then add `rows`. The files of other partitions stay as they are."""
@@ -143,7 +150,7 @@ def _write(rows: DataFrame, table: Table, target: Folder, rebalance: bool) -> No
         rows = rows.sortWithinPartitions(*order)
     # Left alone, Spark would merge a small table into one task, which then creates hundreds of files in a row.
     with setting(rows.sparkSession, _LEAST_TASK_BYTES_SETTING, "8k" if partition_by else None):
-        rows.write.options(**target.write_options).parquet(target.path, partitionBy=partition_by)
+        rows.write.options(**_ROW_GROUPS, **target.write_options).parquet(target.path, partitionBy=partition_by)
 
 
 def partitions_of(rows: DataFrame, value: ColumnOrName) -> set[str | None]:

@@ -13,7 +13,7 @@ from millrace.functions.hits import ACTIONS, FUNNEL
 from millrace.operators.frames import stacked
 from millrace.operators.upsert import upsert
 from millrace.plans.layers.sessions import VISIT
-from millrace.sources.exports import WEB_SESSIONS
+from millrace.sources.exports import LEAN_WEB_SESSIONS
 from millrace.sources.store import Table, TableStore, partitions_of
 from millrace.streaming.jobs import StreamJob
 from millrace.streaming.replay import replay
@@ -62,7 +62,7 @@ def update_windows(store: TableStore, batch: DataFrame) -> None:
     store.replace_partitions(WINDOW_COUNTS, months, windows.agg(*(F.sum(name).alias(name) for name in _COUNTERS)))
 
 
-FUNNEL_WINDOWS = StreamJob((WEB_SESSIONS,), funnel_rows, update_windows)
+FUNNEL_WINDOWS = StreamJob((LEAN_WEB_SESSIONS,), funnel_rows, update_windows)
 
 
 def stream_funnel_windows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.sources.exports import Export
-from millrace.sources.folders import Folder
+from millrace.sources.scratch import scratch_scope
 from millrace.sources.store import TableStore
 
 BATCH_BYTES = 256 * 1024**3
@@ -26,7 +26,7 @@ class StreamJob:
     def start(
         self, spark: SparkSession, inbox: str, root: str, every: str | None = None, batch_bytes: int = BATCH_BYTES
     ) -> StreamingQuery:
-        """Follow the files under `<inbox>/<export name>/` and keep the tables under `root` current.
+        """Follow the files under `<inbox>/<export name>.parquet/` and keep the tables under `root` current.
 
         With `every`, such as '5 minutes', the job keeps running; without, it ends when it has caught up.
         A batch's number is committed together with its changes, so one that Spark hands over again
@@ -36,10 +36,11 @@ class StreamJob:
         def apply_once(batch: DataFrame, batch_no: int) -> None:
             store = TableStore(batch.sparkSession, root)
             if batch_no > store.notes.get("last_batch", -1):
-                self.apply(store, batch)
+                with scratch_scope():
+                    self.apply(store, batch)
                 store.commit(last_batch=batch_no)
 
-        streams = (export.stream(spark, Folder(spark, inbox).make(export.name), batch_bytes) for export in self.inputs)
+        streams = (export.stream(spark, inbox, batch_bytes) for export in self.inputs)
         writer = self.prepare(*streams).writeStream.option("checkpointLocation", f"{root}/_progress")
         writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
         return writer.foreachBatch(apply_once).start()

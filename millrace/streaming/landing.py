@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans.layers.raw import raw_rows, raw_totals
+from millrace.plans.layers.raw import grouped_by_day, raw_rows, raw_totals
 from millrace.sources.exports import WEB_SESSIONS
-from millrace.sources.store import Table
+from millrace.sources.store import Table, TableStore
 from millrace.streaming.jobs import StreamJob
 from millrace.streaming.replay import replay
 
 LANDED_SESSIONS = Table("landed_sessions", partition_by="event_date")
 
-LANDING = StreamJob(
-    inputs=(WEB_SESSIONS,),
-    prepare=lambda export: raw_rows(export, "shard_suffix"),
-    apply=lambda store, batch: store.append(LANDED_SESSIONS, batch),
-)
+
+def land(store: TableStore, batch: DataFrame) -> None:
+    store.append(LANDED_SESSIONS, grouped_by_day(batch), rebalance=False)
+
+
+LANDING = StreamJob((WEB_SESSIONS,), lambda export: raw_rows(export, "shard_suffix"), land)
 
 
 def stream_raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:

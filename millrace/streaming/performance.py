@@ -11,7 +11,7 @@ from millrace.operators.upsert import displaced_by
 from millrace.plans.layers.facts import CHANNEL_PERFORMANCE, refresh_performance
 from millrace.plans.layers.sessions import with_keys
 from millrace.plans.layers.spend import spend_view
-from millrace.sources.exports import AD_SPEND, WEB_SESSIONS
+from millrace.sources.exports import AD_SPEND, LEAN_WEB_SESSIONS
 from millrace.sources.store import Table, TableStore, partitions_of
 from millrace.streaming.jobs import StreamJob
 from millrace.streaming.replay import replay
@@ -45,7 +45,7 @@ def update_fact(store: TableStore, batch: DataFrame) -> None:
     refresh_performance(store, with_keys(store.read(LIVE_SESSIONS)), store.read(SPEND_TOTALS), days)
 
 
-PERFORMANCE = StreamJob((WEB_SESSIONS, AD_SPEND), both_streams, update_fact)
+PERFORMANCE = StreamJob((LEAN_WEB_SESSIONS, AD_SPEND), both_streams, update_fact)
 
 
 def stream_channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from millrace.operators.dedupe import narrow_to_keys
 from millrace.operators.frames import stacked
 from millrace.operators.upsert import displaced_by, swap_rows
 from millrace.plans.layers.sessions import IN_ORDER, VISITOR, complete
-from millrace.sources.exports import WEB_SESSIONS
+from millrace.sources.exports import LEAN_WEB_SESSIONS
 from millrace.sources.scratch import materialise
 from millrace.sources.store import Table, TableStore
 from millrace.streaming.jobs import StreamJob
@@ -59,18 +59,20 @@ def update_profiles(store: TableStore, batch: DataFrame) -> None:
     added = single_session_profiles(winners)
     store.declare(PROFILES, like=combined(added))
     visitors = winners.select(VISITOR).distinct()
-    outgoing = materialise(store.read(PROFILES).join(visitors, VISITOR, "left_semi"), "profiles")
+    known = narrow_to_keys(store.read(PROFILES), winners.select(VISITOR))
+    outgoing = materialise(known.join(visitors, VISITOR, "left_semi"), "profiles")
     incoming = combined(stacked(outgoing, added))
 
     unsettled = complete(displaced_by(winners)).select(VISITOR).distinct()
     if not unsettled.isEmpty():
         unsettled = materialise(unsettled, "visitors")
         recounted = combined(single_session_profiles(narrow_to_keys(store.read(LIVE_SESSIONS), unsettled)))
-        incoming = stacked(incoming.join(unsettled, VISITOR, "left_anti"), recounted.join(unsettled, VISITOR, "left_semi"))
+        settled = incoming.join(unsettled, VISITOR, "left_anti")
+        incoming = stacked(settled, recounted.join(unsettled, VISITOR, "left_semi"))
     swap_rows(store, PROFILES, [VISITOR], outgoing, incoming)
 
 
-VISITOR_PROFILES = StreamJob((WEB_SESSIONS,), session_rows, update_profiles)
+VISITOR_PROFILES = StreamJob((LEAN_WEB_SESSIONS,), session_rows, update_profiles)
 
 
 def stream_visitor_profiles(spark: SparkSession, source_dir: str) -> DataFrame:

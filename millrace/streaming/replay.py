@@ -1,4 +1,8 @@
-"""Replaying stored exports through a streaming job, to fill its tables or to rehearse restarts."""
+"""Replaying stored exports through a streaming job, to rehearse late rows and restarts.
+
+A replay copies the exports into deliveries. Just to fill a job's tables from a source folder of many
+files, no copy is needed: start the job with that folder as its inbox.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.sources.folders import Folder
-from millrace.sources.scratch import scratch_folder
+from millrace.sources.scratch import scratch_folder, scratch_scope
 from millrace.sources.store import TableStore, partitions_of
 from millrace.streaming.jobs import StreamJob
 
@@ -18,20 +22,20 @@ def replay(spark: SparkSession, source_dir: str, job: StreamJob, deliveries: int
 
     The job ends after each part and is started again from its saved progress for the next.
     """
-    work = Folder(spark, scratch_folder(spark, "replay"))
-    for export in job.inputs:
-        rows = export.read(spark, source_dir)
-        waiting = f"{work.path}/waiting/{export.name}"
-        _with_delivery(rows, export.arrival_day, deliveries).write.partitionBy("delivery").parquet(waiting)
-        if not work.names(f"waiting/{export.name}/delivery=0"):
-            rows.limit(0).write.parquet(f"{waiting}/delivery=0")
-
-    for number in range(deliveries):
+    root = scratch_folder(spark, "stream")
+    with scratch_scope():
+        work = Folder(spark, scratch_folder(spark, "deliveries"))
         for export in job.inputs:
-            for part in work.names(f"waiting/{export.name}/delivery={number}"):
-                work.rename(part, f"inbox/{export.name}/{number}")
-        job.start(spark, f"{work.path}/inbox", f"{work.path}/tables").awaitTermination()
-    return TableStore(spark, f"{work.path}/tables")
+            rows, waiting = export.read(spark, source_dir), export.path(f"{work.path}/waiting")
+            _with_delivery(rows, export.arrival_day, deliveries).write.partitionBy("delivery").parquet(waiting)
+            if not work.names(f"{export.path('waiting')}/delivery=0"):
+                rows.limit(0).write.parquet(f"{waiting}/delivery=0")
+
+        for number in range(deliveries):
+            for part in work.names(f"waiting/*/delivery={number}"):
+                work.rename(part, part.replace("waiting", "inbox", 1))
+            job.start(spark, f"{work.path}/inbox", root).awaitTermination()
+    return TableStore(spark, root)
 
 
 def _with_delivery(rows: DataFrame, arrival_day: str, deliveries: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import SECONDS_PER_DAY
 from millrace.operators.upsert import upsert
 from millrace.plans.layers.sessions import FUNNEL_COUNTS, VISIT, flatten, with_channel, with_keys
-from millrace.sources.exports import WEB_SESSIONS
+from millrace.sources.exports import LEAN_WEB_SESSIONS
 from millrace.sources.store import Table, TableStore
 from millrace.streaming.jobs import StreamJob
 from millrace.streaming.replay import replay
@@ -49,7 +49,9 @@ def merge_sessions(store: TableStore, rows: DataFrame) -> DataFrame:
     return upsert(store, LIVE_SESSIONS, rows, (*VISIT, "visit_bucket"), rank="session_start")
 
 
-SESSIONS = StreamJob((WEB_SESSIONS,), lambda export: session_rows(export, "channel", *FUNNEL_COUNTS), merge_sessions)
+SESSIONS = StreamJob(
+    (LEAN_WEB_SESSIONS,), lambda export: session_rows(export, "channel", *FUNNEL_COUNTS), merge_sessions
+)
 
 
 def stream_staged_sessions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -141,7 +141,8 @@ csv_fields AS (
         try_strptime(fields[5], '%Y-%m-%d %H:%M:%S') AS edited,
         len(written) = 5
             AND array_to_string(written, ',') = line
-            AND fields[5] IS NOT DISTINCT FROM if(year(edited) > 0, strftime(edited, '%Y-%m-%d %H:%M:%S'), NULL) AS valid
+            AND fields[5] IS NOT DISTINCT FROM if(year(edited) > 0, strftime(edited, '%Y-%m-%d %H:%M:%S'), NULL)
+            AS valid
     FROM campaign_csv_lines
     WHERE line_no != 1 AND line != ''
 ),

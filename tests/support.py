@@ -18,10 +18,18 @@ from pyspark.sql.types import StructType
 
 from millrace.plans.layers.sessions import complete, sessions_of
 from millrace.sources import exports
-from millrace.sources.exports import WEB_SESSIONS, Export
+from millrace.sources.exports import Export
 from millrace.specs import with_terms
 
-EXPORTS = [each for each in vars(exports).values() if isinstance(each, Export)]
+EXPORTS = (
+    exports.WEB_SESSIONS,
+    exports.RESTATED_SESSIONS,
+    exports.AD_SPEND,
+    exports.CAMPAIGN_SPEND,
+    exports.CAMPAIGN_EXTRACTS,
+    exports.CAMPAIGN_CSV_LINES,
+    exports.EVENTS,
+)
 
 Rows = Sequence[Mapping[str, Any] | Sequence[Any]]
 
@@ -74,7 +82,7 @@ def frame(spark: SparkSession, export: Export, rows: Rows) -> DataFrame:
 
 
 def export_of(spark: SparkSession, *visits: dict) -> DataFrame:
-    return frame(spark, WEB_SESSIONS, visits)
+    return frame(spark, exports.WEB_SESSIONS, visits)
 
 
 def complete_sessions(spark: SparkSession, *visits: dict) -> DataFrame:

@@ -13,6 +13,7 @@ from millrace.plans.campaigns.budget import budget_reallocation, reallocate
 from millrace.plans.campaigns.current_list import CAMPAIGNS, REJECTED_LINES, load_campaigns
 from millrace.plans.campaigns.history import CAMPAIGN_HISTORY, merge_extracts, untracked_changes, versions_of
 from millrace.plans.campaigns.performance import credit_owners
+from millrace.session import setting
 from millrace.sources.campaign_files import FIELDS, parse_campaign_lines, read_csv_lines
 from millrace.sources.exports import CAMPAIGN_CSV_LINES, CAMPAIGN_EXTRACTS
 from tests.support import assert_same_rows, complete_sessions, frame, truth, tuples, utc, visit
@@ -78,6 +79,13 @@ def test_files_load_with_their_rejects_on_record(spark, store, tmp_path):
     assert tuples(store.read(REJECTED_LINES)) == [("one.csv", 4, "broken")]
 
 
+def test_a_file_that_many_tasks_read_keeps_its_line_numbers(spark, tmp_path):
+    lines = [str(no) * (no % 5) for no in range(1, 500)]
+    (tmp_path / "long.csv").write_text("\n".join(lines))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 200):
+        assert tuples(read_csv_lines(spark, str(tmp_path)), "line_no", "line") == list(enumerate(lines, 1))
+
+
 def test_only_a_later_update_time_opens_a_version(extracts):
     assert tuples(versions_of(extracts), "version_no", "owner", "valid_from", "valid_to") == [
         (1, "north", utc("2017-01-01"), utc("2017-03-01")),

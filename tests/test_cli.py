@@ -84,6 +84,20 @@ def test_failures_show_in_the_exit_code(source, rough_dir, warehouse, tmp_path):
     assert main(["trial", "--source", rough_dir, "--tables", str(tmp_path / "trial")]) == 1
 
 
+def test_a_trial_refuses_a_published_location(spark, source, warehouse):
+    gold = Warehouse.under(warehouse).gold
+    published = TableStore(spark, gold).last_load(CHANNEL_PERFORMANCE)
+    assert main(["trial", "--source", source, "--tables", gold]) == 1
+    assert TableStore(spark, gold).last_load(CHANNEL_PERFORMANCE) == published
+
+
+def test_a_saved_model_scores_later_sessions(spark, warehouse, tmp_path):
+    places = ["--warehouse", warehouse, "--model", str(tmp_path / "model")]
+    assert main(["train", *places]) == 0
+    assert main(["score", *places, "--first-day", "2017-01-03", "--output", str(tmp_path / "out")]) == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "out")), "full_visitor_id", "visit_id") == [("1", 2), ("2", 1)]
+
+
 def test_placeholder_spend_replaces_the_load_before_it(spark, source, tmp_path, capsys):
     load = ["load-spend", "--source", source, "--warehouse", str(tmp_path)]
     assert main(load) == main([*load, "--placeholder", "--lookback-days", "3"]) == 0
@@ -102,7 +116,7 @@ def test_deliveries_are_merged_restated_and_streamed(spark, source, tmp_path):
     fact = TableStore(spark, str(tmp_path / "restated")).read(CHANNEL_PERFORMANCE)
     assert tuples(fact, "revenue_usd") == [(0.0,), (5.0,), (30.0,)]
 
-    write_file(tmp_path / "inbox" / WEB_SESSIONS.name / "shard.parquet", WEB_SESSIONS, [visit(), visit()])
+    write_file(tmp_path / "inbox" / "web_sessions.parquet" / "shard.parquet", WEB_SESSIONS, [visit(), visit()])
     assert main(["stream", "sessions", "--inbox", str(tmp_path / "inbox"), "--tables", str(tmp_path / "live")]) == 0
     assert TableStore(spark, str(tmp_path / "live")).read(LIVE_SESSIONS).count() == 1
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace.operators.bootstrap import resampled_sums
 from millrace.operators.calendar import fill_missing_days
 from millrace.operators.components import connected_components
-from millrace.operators.dedupe import first_per_key, narrow_to_keys
+from millrace.operators.dedupe import first_per_key, narrow_to_keys, without_keys
 from millrace.operators.frames import small_frame
 from millrace.operators.running import SLICE, count_of, highest, look_ahead, look_back, lowest
 from millrace.operators.skew import LEAST_HEAVY_ROWS_SETTING, heavy_keys, lookup_join, shuffle_tasks
@@ -78,11 +78,12 @@ def test_null_keys_are_equal_and_null_sorts_first(spark):
     assert tuples(first_per_key(rows, ["key"], "place")) == [(None, 1), ("a", None)]
 
 
-def test_narrowing_keeps_null_keys_and_gives_way_to_too_many(spark):
-    rows = small_frame(spark, [(None, 1), ("a", 2), ("b", 3)], "key string, value int")
-    wanted = small_frame(spark, [(None,), ("a",)], "key string")
-    assert tuples(narrow_to_keys(rows, wanted)) == [(None, 1), ("a", 2)]
-    assert narrow_to_keys(rows, wanted, most_keys=1) is rows
+@pytest.mark.parametrize(("most_bytes", "surplus"), [(1_000, []), (10, [("b", 3)])])
+def test_keys_are_matched_with_or_without_a_broadcast(spark, most_bytes, surplus):
+    chosen, others = [(None, None), (None, 2), ("a", 4)], [("a", 1), ("b", 3), ("c", 5)]
+    rows, keys = (small_frame(spark, each, "name string, id bigint") for each in (chosen + others, chosen))
+    assert tuples(narrow_to_keys(rows, keys, most_bytes)) == chosen + surplus
+    assert tuples(without_keys(rows, keys, most_bytes)) == others
 
 
 def brute_force_components(edges):

@@ -15,12 +15,13 @@ from millrace.plans.layers.raw import (
     RAW_SPEND,
     DayRange,
     ShardRange,
+    lies_by_shard,
     load_sessions,
     load_spend,
-    measure_scan,
     raw_load_scan_budget,
     raw_rows,
     read_shards,
+    scan_bytes,
 )
 from millrace.plans.quality.freshness import stored_freshness
 from millrace.sources.exports import AD_SPEND, WEB_SESSIONS
@@ -43,7 +44,7 @@ def sharded_dir(spark, tmp_path):
 
 def test_every_nested_field_survives_the_load(spark, store, rough_dir):
     export = read_shards(spark, rough_dir, None)
-    assert not measure_scan(export).lies_by_shard
+    assert not lies_by_shard(export.repartition(50))
     load_sessions(store, export)
     stored = store.read(RAW_SESSIONS).drop("event_date")
     assert as_json(stored) == as_json(export.select(*stored.columns))
@@ -52,7 +53,7 @@ def test_every_nested_field_survives_the_load(spark, store, rough_dir):
 
 def test_input_that_lies_by_shard_lands_whole(spark, store, sharded_dir):
     export = read_shards(spark, sharded_dir, None)
-    assert measure_scan(export).lies_by_shard
+    assert lies_by_shard(export)
     load_sessions(store, export)
     assert as_json(store.read(RAW_SESSIONS)) == as_json(raw_rows(export))
     assert len(store.read(RAW_SESSIONS, {"2017-01-01"}).inputFiles()) == 1
@@ -61,7 +62,7 @@ def test_input_that_lies_by_shard_lands_whole(spark, store, sharded_dir):
 def test_only_the_files_of_the_chosen_shards_count_against_the_budget(spark, sharded_dir):
     folder = WEB_SESSIONS.path(sharded_dir)
     expected = sum(os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder) if int(name) % 4 == 0)
-    assert measure_scan(read_shards(spark, sharded_dir, ShardRange("20170110", "20170110"))).size_bytes == expected
+    assert scan_bytes(read_shards(spark, sharded_dir, ShardRange("20170110", "20170110"))) == expected
 
 
 def test_shards_in_folders_of_their_own_keep_their_suffix_as_text(spark, store, tmp_path):

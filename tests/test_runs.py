@@ -9,15 +9,15 @@ from unittest.mock import Mock
 import pytest
 
 from millrace.errors import GateFailed, RunInProgress, ScanBudgetExceeded, StepFailed
-from millrace.plans.layers.facts import CHANNEL_PERFORMANCE, CONVERSION_FUNNEL, funnel_fact
+from millrace.plans.layers.facts import CHANNEL_PERFORMANCE, funnel_fact
 from millrace.plans.layers.sessions import STAGED_SESSIONS
 from millrace.plans.runs.daily import SESSION_AND_SPEND_STEPS, STEPS, DailyRun, run_daily
+from millrace.plans.runs.documentation import model_catalog
 from millrace.plans.runs.steps import WITHOUT_DELAY, release, run_steps
-from millrace.plans.runs.warehouse import Warehouse
+from millrace.plans.runs.warehouse import FACTS, Warehouse
 from millrace.sources.journal import Journal
-from tests.support import tuples, utc, visit, write_exports
+from tests.support import truth, tuples, utc, visit, write_exports
 
-FACTS = (CHANNEL_PERFORMANCE, CONVERSION_FUNNEL)
 EXPORTS = {
     "web_sessions": [visit("1", usd=10), visit("1", usd=10), visit("2", group="Display", actions="23")],
     "ad_spend": [(date(2017, 1, 2), "banner / cpm", 4.0)],
@@ -133,6 +133,18 @@ def test_a_refused_load_is_not_tried_again(spark, run, policy, monkeypatch):
     assert ((123,),) not in sleep.call_args_list
 
 
+def test_the_model_catalog_counts_rows_and_nulls(spark, rough_dir):
+    catalog = model_catalog(spark, rough_dir).toPandas().set_index(["model", "column_name"])
+    tables = {"staged_spend": "spend_lines", "channel_performance": "fact", "conversion_funnel": "funnel"}
+    for model, columns in catalog.groupby("model"):
+        rows = truth(rough_dir, f"FROM {tables.get(model, 'all_sessions')}")
+        shared = rows.columns.intersection(columns.loc[model].index)
+        assert len(shared) >= len(columns) - 1 and set(columns.row_count) == {len(rows)}
+        assert columns.loc[model].null_count[shared].tolist() == rows[shared].isna().sum().tolist()
+    assert (len(catalog.groupby("model")), catalog.tested_unique.sum(), catalog.tested_not_null.sum()) == (5, 4, 11)
+    assert catalog.data_type["channel_performance", "revenue_usd"] == "double"
+
+
 def test_the_gate_cannot_be_left_out(spark, run):
     with pytest.raises(ValueError, match="gate"):
         run_daily(spark, run, steps=("facts",))

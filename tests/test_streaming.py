@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +19,7 @@ from millrace.streaming.funnel_windows import FUNNEL_WINDOWS, WINDOW_COUNTS
 from millrace.streaming.landing import LANDED_SESSIONS, LANDING
 from millrace.streaming.performance import PERFORMANCE
 from millrace.streaming.profiles import PROFILES, VISITOR_PROFILES
-from tests.support import tuples, utc, visit, write_file
+from tests.support import export_of, tuples, utc, visit, write_file
 
 MONDAY, TUESDAY = date(2017, 1, 2), date(2017, 1, 3)
 BEFORE_MIDNIGHT = visit("1", at="2017-01-02 23:50", group="Social")
@@ -29,14 +30,14 @@ class Feed:
     """An inbox and the tables of the job that follows it."""
 
     def __init__(self, spark, folder):
-        self.spark, self.inbox, self.root = spark, folder / "inbox", str(folder / "tables")
+        self.spark, self.inbox, self.root = spark, str(folder / "inbox"), str(folder / "tables")
         self._numbers = count()
 
     def deliver(self, export, *rows):
-        write_file(self.inbox / export.name / f"{next(self._numbers)}.parquet", export, rows)
+        write_file(Path(export.path(self.inbox), f"{next(self._numbers)}.parquet"), export, rows)
 
     def catch_up(self, job, **options):
-        job.start(self.spark, str(self.inbox), self.root, **options).awaitTermination()
+        job.start(self.spark, self.inbox, self.root, **options).awaitTermination()
         return TableStore(self.spark, self.root)
 
 
@@ -53,6 +54,19 @@ def test_a_backlog_is_worked_off_in_several_batches(feed):
     assert store.read(LANDED_SESSIONS).count() == 6
 
 
+def test_shards_may_arrive_in_folders_of_their_own(spark, feed):
+    export_of(spark, visit()).write.partitionBy("shard_suffix").parquet(WEB_SESSIONS.path(feed.inbox))
+    assert tuples(feed.catch_up(LANDING).read(LANDED_SESSIONS), "shard_suffix") == [("20170102",)]
+
+
+def test_a_batch_leaves_no_scratch_tables_behind(spark, feed):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    feed.deliver(WEB_SESSIONS, visit())
+    assert feed.catch_up(VISITOR_PROFILES).read(PROFILES).count() == 1
+    assert set(shared.iterdir()) == before
+
+
 def test_a_crash_before_the_commit_shows_nothing_and_loses_nothing(spark, feed):
     def write_and_crash(store, batch):
         LANDING.apply(store, batch)
@@ -95,7 +109,8 @@ def test_a_displaced_session_takes_its_fact_row_with_it(feed):
 def test_a_profile_forgets_a_displaced_session(feed):
     feed.deliver(WEB_SESSIONS, AFTER_MIDNIGHT, visit("2"), visit("3"))
     feed.catch_up(VISITOR_PROFILES)
-    feed.deliver(WEB_SESSIONS, BEFORE_MIDNIGHT, visit("2", visit_start_time=None), visit("3", 2, "2016-12-01", "Display"))
+    incomplete = visit("2", visit_start_time=None)
+    feed.deliver(WEB_SESSIONS, BEFORE_MIDNIGHT, incomplete, visit("3", 2, "2016-12-01", "Display"))
     profiles = feed.catch_up(VISITOR_PROFILES).read(PROFILES)
     assert tuples(profiles, "full_visitor_id", "sessions", "first.channel_group", "first_purchase_start") == [
         ("1", 1, "Social", None),
