@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName, as_column
-from millrace.operators.dedupe import first_per_key, join_null_safe, narrow_to_keys, without_keys
+from millrace.operators.dedupe import first_per_key, join_null_safe
+from millrace.operators.keysets import KeySet
 from millrace.sources.scratch import materialise
-from millrace.sources.store import Table, TableStore, partitions_of
+from millrace.sources.store import Table, TableStore
 
 
 def upsert(store: TableStore, table: Table, batch: DataFrame, keys: Sequence[str], rank: ColumnOrName) -> DataFrame:
@@ -33,11 +34,11 @@ def find_winners(
     Null ranks lowest. The struct `displaced` holds the stored row, and is null for a new key. If the
     table is partitioned by one of the keys, only the batch's own partitions are searched.
     """
-    has_rows = bool(store.folders(table))
-    can_prune = has_rows and table.partition_by in keys
-    stored = store.read(table, partitions_of(batch, table.partition_by) if can_prune else None)
-    if has_rows:
-        stored = narrow_to_keys(stored, batch.select(*keys))
+    if not store.folders(table):
+        stored = store.read(table)
+    else:
+        wanted = KeySet(batch, keys, table.partition_by)
+        stored = wanted.narrow(store.read(table, wanted.partitions if table.partition_by in keys else None))
     comparable = F.struct(as_column(rank).alias("rank"))
     rivals = stored.select(*keys, F.struct("*").alias("displaced"), comparable.alias("_to_beat"))
     matched = join_null_safe(first_per_key(batch, keys, rank), rivals, keys, "left")
@@ -55,8 +56,6 @@ def swap_rows(store: TableStore, table: Table, keys: Sequence[str], outgoing: Da
 
     Only partitions that lose a row are rewritten; those that just gain rows get one more file.
     """
-    rewritten = partitions_of(outgoing, table.partition_by)
-    staying = store.read(table, rewritten)
-    if rewritten:
-        staying = without_keys(staying, outgoing.select(*keys))
-    store.replace_partitions(table, rewritten, staying.union(incoming.select(*staying.columns)))
+    leaving = KeySet(outgoing, keys, table.partition_by)
+    staying = leaving.remove_from(store.read(table, leaving.partitions))
+    store.replace_partitions(table, leaving.partitions, staying.union(incoming.select(*staying.columns)))

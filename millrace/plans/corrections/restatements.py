@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.dedupe import narrow_to_keys
 from millrace.operators.frames import stacked
+from millrace.operators.keysets import KeySet
 from millrace.operators.upsert import swap_rows
 from millrace.plans.layers.facts import CHANNEL_PERFORMANCE, performance_fact, refresh_performance
 from millrace.plans.layers.raw import RAW_SPEND, lies_by_shard, raw_rows
@@ -49,10 +49,10 @@ def session_changes(raw: DataFrame, replaced: Column, restated: DataFrame, compa
     The structs `before` and `after` hold the compared columns, and are null where there is no session.
     Both are chosen in one aggregation, so the two states are never joined.
     """
-    touched = stacked(raw.where(replaced).select(*VISIT), restated.select(*VISIT))
+    touched = KeySet(stacked(raw.where(replaced).select(*VISIT), restated.select(*VISIT)), VISIT)
     known = flatten(raw, "revision", F.lit(True).alias("is_before"), (~replaced).alias("is_after"))
     arriving = flatten(restated, "revision", F.lit(False).alias("is_before"), F.lit(True).alias("is_after"))
-    rows = with_channel(stacked(narrow_to_keys(known, touched), arriving))
+    rows = with_channel(stacked(touched.narrow(known), arriving))
 
     ranked = F.struct("session_start", -F.col("revision"), F.struct(*compared).alias("session"))
     visits = rows.groupBy(*VISIT).agg(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import month_of, utc_day
 from millrace.functions.measures import sum_usd
-from millrace.operators.dedupe import narrow_to_keys
 from millrace.operators.frames import stacked
+from millrace.operators.keysets import KeySet
 from millrace.operators.upsert import displaced_by, swap_rows
 from millrace.plans.layers.sessions import IN_ORDER, VISITOR, complete
 from millrace.sources.exports import LEAN_WEB_SESSIONS
@@ -58,17 +58,13 @@ def update_profiles(store: TableStore, batch: DataFrame) -> None:
     winners = merge_sessions(store, batch)
     added = single_session_profiles(winners)
     store.declare(PROFILES, like=combined(added))
-    visitors = winners.select(VISITOR).distinct()
-    known = narrow_to_keys(store.read(PROFILES), winners.select(VISITOR))
-    outgoing = materialise(known.join(visitors, VISITOR, "left_semi"), "profiles")
+    outgoing = materialise(KeySet(winners, [VISITOR]).keep_in(store.read(PROFILES)), "profiles")
     incoming = combined(stacked(outgoing, added))
 
-    unsettled = complete(displaced_by(winners)).select(VISITOR).distinct()
-    if not unsettled.isEmpty():
-        unsettled = materialise(unsettled, "visitors")
-        recounted = combined(single_session_profiles(narrow_to_keys(store.read(LIVE_SESSIONS), unsettled)))
-        settled = incoming.join(unsettled, VISITOR, "left_anti")
-        incoming = stacked(settled, recounted.join(unsettled, VISITOR, "left_semi"))
+    unsettled = KeySet(complete(displaced_by(winners)), [VISITOR])
+    if not unsettled.is_empty:
+        recounted = combined(single_session_profiles(unsettled.narrow(store.read(LIVE_SESSIONS))))
+        incoming = stacked(unsettled.remove_from(incoming), unsettled.keep_in(recounted))
     swap_rows(store, PROFILES, [VISITOR], outgoing, incoming)
 
 

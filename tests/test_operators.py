@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from millrace.operators.bootstrap import resampled_sums
 from millrace.operators.calendar import fill_missing_days
 from millrace.operators.components import connected_components
-from millrace.operators.dedupe import first_per_key, narrow_to_keys, without_keys
+from millrace.operators.dedupe import first_per_key
 from millrace.operators.frames import small_frame
+from millrace.operators.keysets import KeySet
 from millrace.operators.running import SLICE, count_of, highest, look_ahead, look_back, lowest
 from millrace.operators.skew import LEAST_HEAVY_ROWS_SETTING, heavy_keys, lookup_join, shuffle_tasks
 from millrace.operators.upsert import upsert
@@ -82,8 +83,11 @@ def test_null_keys_are_equal_and_null_sorts_first(spark):
 def test_keys_are_matched_with_or_without_a_broadcast(spark, most_bytes, surplus):
     chosen, others = [(None, None), (None, 2), ("a", 4)], [("a", 1), ("b", 3), ("c", 5)]
     rows, keys = (small_frame(spark, each, "name string, id bigint") for each in (chosen + others, chosen))
-    assert tuples(narrow_to_keys(rows, keys, most_bytes)) == chosen + surplus
-    assert tuples(without_keys(rows, keys, most_bytes)) == others
+    key_set = KeySet(keys, ["name", "id"], partition_by="name", most_bytes=most_bytes)
+    assert key_set.partitions == {None, "a"}
+    assert tuples(key_set.narrow(rows)) == chosen + surplus
+    assert tuples(key_set.keep_in(rows)) == chosen
+    assert tuples(key_set.remove_from(rows)) == others
 
 
 def brute_force_components(edges):
