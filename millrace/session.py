@@ -16,11 +16,14 @@ _EVERYWHERE = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine the fixed cost of many small tasks outweighs their work.
+# On one machine, starting tasks and compiling their code cost more than opening and listing files.
 _ON_ONE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
