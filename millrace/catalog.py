@@ -146,7 +146,7 @@ REPORTS: dict[str, Callable[[Published], DataFrame]] = {
     "trailing_return_on_spend": lambda tables: trends.trailing_returns(tables.fact),
     "underperforming_days": lambda tables: trends.flag_shortfalls(tables.fact),
     "spend_response_curves": lambda tables: response_curves.fit_response(tables.fact),
-    "marketing_mix_model": lambda tables: marketing_mix.decompose_revenue(tables.fact),
+    "marketing_mix_model": lambda tables: marketing_mix.daily_mix(marketing_mix.split_by_group(tables.fact)),
     "model_catalog": lambda tables: documentation.describe_models(tables.models),
     "spend_calendar": lambda tables: deliveries.lay_on_calendar(tables.spend),
     "runaway_spend_days": lambda tables: billing.far_above_usual(tables.spend),

@@ -1,102 +1,145 @@
 """A marketing mix model: daily revenue = seasonal baseline + one effect per paid group + the unexplained.
 
-A group's spend lingers: each day keeps the fraction `carry_over` of the pressure of the day before. Its
-effect saturates, reaching half of its ceiling at a pressure of `half_saturation_usd`, and is never
-negative. Unlike attribution, this also credits ads for revenue that arrives through other channels.
+A paid group's spend lingers: each day keeps the fraction `carry_over` of the pressure of the day before.
+Its effect saturates, reaching half of its ceiling at a pressure of `half_saturation_usd`, and is never
+negative. Unlike attribution, this can credit ads for revenue that arrives through other channels.
 
-Spark reduces sessions and spend to one row per day; the fit sees only those, so the calendar bounds it.
+In the shop's total, the noise of the large free channels drowns these effects. So each channel group's
+revenue is fitted on its own, in a task that holds one row per day, and the parts are added up.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+import sys
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.channels import PAID_GROUPS
+from millrace.functions.channels import DISPLAY, GROUPS, PAID_SEARCH
 from millrace.functions.measures import sum_usd
-from millrace.operators.frames import small_frame
 from millrace.plans.layers.facts import read_performance
+from millrace.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
-BASELINE = "Baseline"
-UNEXPLAINED = "Unexplained"
+# The task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The shapes tried for each group. Half saturation is given in multiples of its mean daily spend.
+# The paid groups, by the prefix of their columns.
+ADS = {"paid_search": PAID_SEARCH, "display": DISPLAY}
+
+# The shapes tried for each effect. Half saturation is given in multiples of the mean daily spend.
 CARRY_OVERS = (0.0, 0.2, 0.4, 0.6, 0.8)
 HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
 
 # The baseline bends once in this many days, which follows the seasons but not single campaigns.
 DAYS_PER_BEND = 28
 
-# Days with more revenue than this quantile are fitted at it, so that one huge order sways nothing.
-_OUTLIER_QUANTILE = 0.99
-
-_SCHEMA = (
-    "activity_date date, component string, revenue_usd double,"
-    " spend_usd double, carry_over double, half_saturation_usd double"
-)
+_SPEND = [f"{ad}_spend_usd" for ad in ADS]
+_EXPLAINED = ["baseline_usd", *(f"{ad}_effect_usd" for ad in ADS)]
+_SHAPES = [f"{ad}_{name}" for ad in ADS for name in ("carry_over", "half_saturation_usd")]
 
 
-@dataclass(frozen=True)
-class _Response:
-    """One shape of a group's effect, and the fraction of its ceiling that it reaches on each day."""
+class _Response(NamedTuple):
+    """One shape of an effect, and the fraction of its ceiling that it reaches on each day."""
 
     carry_over: float | None
     half_saturation_usd: float | None
     reached: np.ndarray
 
 
-def decompose_revenue(fact: DataFrame) -> DataFrame:
-    """For each day with sessions, its revenue split into components that add up to it exactly."""
-    days = _daily_totals(fact)
-    if not days["has_sessions"].any():
-        return small_frame(fact.sparkSession, [], _SCHEMA)
+def split_by_group(fact: DataFrame) -> DataFrame:
+    """For each day with sessions and each channel group: revenue, baseline, and both effects with their shapes."""
+    spend = F.col("spend_usd")
+    group = F.col("channel_group")
+    days = (
+        fact.where("activity_date IS NOT NULL")
+        .groupBy(F.unix_date("activity_date").alias("day_no"))
+        .agg(
+            F.expr("bool_or(sessions > 0 OR revenue_usd != 0) AS has_sessions"),
+            F.bool_or(spend != 0).alias("has_spend"),
+            *(sum_usd(F.when(group == name, spend)).alias(f"{ad}_spend_usd") for ad, name in ADS.items()),
+            F.map_from_entries(F.collect_list(F.struct(group, F.struct("purchases", "revenue_usd")))).alias("sales"),
+        )
+    )
+    panel = days.withColumn("channel_group", F.explode(F.lit(list(GROUPS)))).withColumn("own", F.col("sales")[group])
+    amounts = ", ".join(f"{name} double" for name in ("revenue_usd", *_SPEND, *_EXPLAINED, *_SHAPES))
+    parts = (
+        panel.select("day_no", "channel_group", "has_sessions", "has_spend", "own.*", *_SPEND)
+        .fillna(0)
+        .groupBy("channel_group")
+        .applyInPandas(_split_one_group, f"day_no int, channel_group string, {amounts}")
+    )
+    return parts.select(F.date_from_unix_date("day_no").alias("activity_date"), *parts.columns[1:])
 
-    baseline, responses, ceilings = _fit(days)
-    effects = [ceiling * response.reached for response, ceiling in zip(responses, ceilings, strict=True)]
-    unexplained = days["revenue_usd"].to_numpy() - baseline - sum(effects)
-    log.info("marketing mix: the median daily error is %.2f dollars", np.median(abs(unexplained[days["has_sessions"]])))
 
-    rows = []
-    for no, day in days.loc[days["has_sessions"], "activity_date"].items():
-        rows.append((day, BASELINE, baseline[no], None, None, None))
-        rows.append((day, UNEXPLAINED, unexplained[no], None, None, None))
-        for group, response, effect in zip(PAID_GROUPS, responses, effects, strict=True):
-            rows.append((day, group, effect[no], days[group][no], response.carry_over, response.half_saturation_usd))
-    return small_frame(fact.sparkSession, rows, _SCHEMA)
+def daily_mix(parts: DataFrame) -> DataFrame:
+    """The result of `split_by_group` summed per day. Baseline, effects and the unexplained add up to the revenue."""
+    days = parts.groupBy("activity_date", *_SPEND).agg(
+        sum_usd("revenue_usd").alias("revenue_usd"), *(sum_usd(name).alias(name) for name in _EXPLAINED)
+    )
+    return days.withColumn("unexplained_usd", F.expr(" - ".join(("revenue_usd", *_EXPLAINED))))
+
+
+def fitted_effects(parts: DataFrame) -> DataFrame:
+    """The result of `split_by_group` summed per channel group, with its shapes: null where no effect was found."""
+    return parts.groupBy("channel_group", *_SHAPES).agg(*(sum_usd(name).alias(name) for name in _EXPLAINED))
 
 
 def marketing_mix_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue split into a seasonal baseline and what each paid group's spend added to it."""
-    return decompose_revenue(read_performance(spark, source_dir))
+    parts = materialise(split_by_group(read_performance(spark, source_dir)), "mix")
+    log.info("marketing mix: %s", sorted(fitted_effects(parts).collect()))
+    return daily_mix(parts)
 
 
-def _daily_totals(fact: DataFrame) -> pd.DataFrame:
-    spend = F.col("spend_usd")
-    days = (
-        fact.where("activity_date IS NOT NULL")
-        .groupBy("activity_date", F.unix_date("activity_date").alias("day_no"))
-        .agg(
-            (F.sum("sessions") > 0).alias("has_sessions"),
-            F.bool_or(spend != 0).alias("has_spend"),
-            sum_usd("revenue_usd").alias("revenue_usd"),
-            *(sum_usd(F.when(F.col("channel_group") == group, spend)).alias(group) for group in PAID_GROUPS),
-        )
-    )
-    return days.toPandas().sort_values("day_no", ignore_index=True)
+def _split_one_group(days: pd.DataFrame) -> pd.DataFrame:
+    days = days.sort_values("day_no", ignore_index=True)
+    if not days["has_sessions"].any():
+        return pd.DataFrame()
+    baseline, responses, ceilings = _fit(days)
+    days["baseline_usd"] = np.maximum(baseline, 0)
+    for ad, response, ceiling in zip(ADS, responses, ceilings, strict=True):
+        days[f"{ad}_effect_usd"] = ceiling * response.reached
+        days[f"{ad}_carry_over"] = response.carry_over
+        days[f"{ad}_half_saturation_usd"] = response.half_saturation_usd
+    return days[days["has_sessions"]].drop(columns=["has_sessions", "has_spend", "purchases"])
+
 
+def _fit(days: pd.DataFrame) -> tuple[np.ndarray, tuple[_Response, ...], np.ndarray]:
+    """The daily baseline, and the shapes and ceilings that are best by the Bayesian information criterion.
 
-def _covered_by_both_feeds(days: pd.DataFrame) -> np.ndarray:
-    """The days to learn from. Outside the span of the spend feed, no spend means unknown and not none."""
+    Every purchase counts at the mean order value, so that one huge order sways nothing.
+    """
+    # Outside the span of the spend feed, no spend means unknown and not none.
     covered = days["has_sessions"] & days["has_spend"].cummax() & days["has_spend"][::-1].cummax()[::-1]
-    return (covered if covered.any() else days["has_sessions"]).to_numpy()
+    day_nos, fitted = days["day_no"].to_numpy(), (covered if covered.any() else days["has_sessions"]).to_numpy()
+    purchases = days["purchases"].clip(lower=0).to_numpy()[fitted]
+    target = purchases * days["revenue_usd"][fitted].sum() / max(purchases.sum(), 1)
+    seasonal = _seasonal_terms(day_nos, fitted)
+    known, to_weights = seasonal[fitted], np.linalg.pinv(seasonal[fitted])
+    # Ads surely bring their own group's visits. An effect on another must cut the squared error by a factor.
+    prices = [1 if name == days["channel_group"][0] else len(target) ** (2 / len(target)) for name in ADS.values()]
+
+    def without_season(series: np.ndarray) -> np.ndarray:
+        return series - known @ (to_weights @ series)
+
+    fits = []
+    for responses in product(*(_responses(day_nos, days[name].clip(lower=0).to_numpy(), fitted) for name in _SPEND)):
+        reached = np.column_stack([response.reached[fitted] for response in responses])
+        ceilings = np.linalg.lstsq(without_season(reached).round(12), without_season(target))[0]
+        unpaid, has_effect = target - reached @ ceilings, reached.any(axis=0)
+        if not has_effect.any() or (ceilings.min() >= 0 and unpaid.mean() >= 0):
+            error = np.square(without_season(unpaid)).sum() * np.prod(prices, where=has_effect)
+            fits.append((error, unpaid, responses, ceilings))
+    _, unpaid, responses, ceilings = min(fits, key=lambda fit: fit[0])
+    return seasonal @ (to_weights @ unpaid), responses, ceilings
 
 
 def _seasonal_terms(day_nos: np.ndarray, fitted: np.ndarray) -> np.ndarray:
@@ -117,26 +160,3 @@ def _responses(day_nos: np.ndarray, spend: np.ndarray, fitted: np.ndarray) -> li
         halves = usual * np.array(HALF_SATURATIONS)
         responses += [_Response(carry_over, half, pressure / (pressure + half)) for half in halves]
     return responses
-
-
-def _fit(days: pd.DataFrame) -> tuple[np.ndarray, tuple[_Response, ...], np.ndarray]:
-    """The daily baseline, and the shapes and non-negative ceilings, with the least squared error."""
-    day_nos, fitted = days["day_no"].to_numpy(), _covered_by_both_feeds(days)
-    revenue = days["revenue_usd"].to_numpy()[fitted]
-    target = np.minimum(revenue, np.quantile(revenue, _OUTLIER_QUANTILE, method="higher"))
-    seasonal = _seasonal_terms(day_nos, fitted)
-    to_weights = np.linalg.pinv(seasonal[fitted])
-
-    def without_season(series: np.ndarray) -> np.ndarray:
-        return series - seasonal[fitted] @ (to_weights @ series)
-
-    fits = []
-    shapes = (_responses(day_nos, days[group].clip(lower=0).to_numpy(), fitted) for group in PAID_GROUPS)
-    for responses in product(*shapes):
-        reached = np.column_stack([response.reached[fitted] for response in responses])
-        ceilings = np.linalg.lstsq(without_season(reached), without_season(target))[0]
-        unpaid = target - reached @ ceilings
-        if not ceilings.any() or (ceilings.min() >= 0 and unpaid.mean() >= 0):
-            fits.append((np.square(without_season(unpaid)).sum(), unpaid, responses, ceilings))
-    _, unpaid, responses, ceilings = min(fits, key=lambda fit: fit[0])
-    return seasonal @ (to_weights @ unpaid), responses, ceilings

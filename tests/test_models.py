@@ -8,19 +8,20 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from millrace.operators.frames import small_frame
 from millrace.plans.audiences.segments import TOTALS, assign_segments, visitor_habits, visitor_segments
 from millrace.plans.layers.sessions import read_complete_sessions
-from millrace.plans.models.marketing_mix import decompose_revenue, marketing_mix_model
+from millrace.plans.models.marketing_mix import daily_mix, fitted_effects, marketing_mix_model, split_by_group
 from millrace.plans.models.propensity import FEATURES, describe_visits, purchase_propensity, score
 from millrace.plans.models.response_curves import fit_response, spend_response_curves
 from millrace.plans.models.traffic import forecast_sessions, session_forecast
 from millrace.plans.models.visitor_value import forecast_value, visitor_value_forecast
 from tests.support import assert_close, assert_same_rows, complete_sessions, export_of, run_sql, truth, tuples, visit
 
-FACT = "activity_date date, channel_group string, sessions bigint, revenue_usd double, spend_usd double"
+FACT = (
+    "activity_date date, channel_group string, sessions bigint, purchases bigint, revenue_usd double, spend_usd double"
+)
 
 
 def area_under_roc(scores: pd.Series, happened: pd.Series) -> float:
@@ -164,7 +165,7 @@ def test_response_curves_are_the_least_squares_lines(spark, request, source):
 
 def test_no_curve_is_fitted_to_too_little_variation(spark):
     observed = {"few": [(1, 1), (2, 2)], "same sessions": [(3, 1), (3, 2), (3, 5)], "same spend": [(1, 7), (2, 7)] * 2}
-    rows = [(date(2017, 1, 1), group, n, 0.0, usd) for group, days in observed.items() for n, usd in days]
+    rows = [(date(2017, 1, 1), group, n, 0, 0.0, usd) for group, days in observed.items() for n, usd in days]
     assert tuples(fit_response(small_frame(spark, rows, FACT))) == [
         ("few", 2, None, None, None, None),
         pytest.approx(("same sessions", 3, 0.0, np.log(3), None, None)),
@@ -172,36 +173,41 @@ def test_no_curve_is_fitted_to_too_little_variation(spark):
     ]
 
 
-def test_the_mix_model_recovers_a_planted_effect(spark):
+def test_the_mix_model_recovers_a_planted_effect_and_invents_none(spark):
     random = np.random.default_rng(0)
     days = pd.date_range("2017-01-01", periods=364)
     search, display = random.exponential(100, (2, len(days))).round(2)
     pressure = np.convolve(search, 0.4 * 0.6 ** np.arange(len(days)))[: len(days)]
     effect = 800 * pressure / (pressure + search.mean())
-    revenue = 1_000 + 200 * np.sin(days.dayofyear / 58) - 150 * (days.weekday > 4) + effect + random.normal(0, 20, 364)
-    rows = [(day, "Direct", 1, usd, 0) for day, usd in zip(days.date, revenue, strict=True)]
+    season = 1_000 + 200 * np.sin(days.dayofyear / 58) - 150 * (days.weekday > 4)
+    rows = []
+    for group, expected in (("Direct", season + effect), ("Social", season)):
+        orders = np.rint(random.normal(expected, 20))
+        rows += [(day, group, 1, int(count), count, 0) for day, count in zip(days.date, orders, strict=True)]
     for group, spend in (("Paid Search", search), ("Display", display)):
-        rows += [(day, group, 0, 0, usd) for day, usd in zip(days.date, spend, strict=True)]
-    parts = decompose_revenue(small_frame(spark, rows, FACT)).toPandas().groupby("component")
-    assert parts.revenue_usd.sum()["Paid Search"] == pytest.approx(effect.sum(), rel=0.1)
-    assert parts.revenue_usd.sum()["Display"] < 0.1 * effect.sum()
-    assert parts.carry_over.first()["Paid Search"] == 0.6
+        rows += [(day, group, 0, 0, 0, usd) for day, usd in zip(days.date, spend, strict=True)]
+
+    found = fitted_effects(split_by_group(small_frame(spark, rows, FACT))).toPandas().set_index("channel_group")
+    assert found.paid_search_effect_usd["Direct"] == pytest.approx(effect.sum(), rel=0.1)
+    assert found.paid_search_carry_over.dropna().to_dict() == {"Direct": 0.6}
+    assert not found.display_effect_usd.any()
 
 
 def test_the_mix_model_copes_with_stray_days(spark):
-    rows = [(day, "Display", 1, 5.0, 2.0) for day in (date(1, 1, 1), date(2017, 1, 1), date(9999, 12, 31))]
-    assert decompose_revenue(small_frame(spark, rows, FACT)).agg(F.sum("revenue_usd")).first()[0] == pytest.approx(15)
+    days = (date(1, 1, 1), date(2017, 1, 1), date(9999, 12, 31))
+    mix = daily_mix(split_by_group(small_frame(spark, [(day, "Display", 1, 1, 5.0, 2.0) for day in days], FACT)))
+    assert tuples(mix, "activity_date", "baseline_usd", "display_effect_usd") == [(day, 5.0, 0.0) for day in days]
 
 
-@pytest.mark.parametrize("source", ["rough_dir", "medium_dir"])
-def test_the_components_add_up_to_each_days_revenue(spark, request, source):
+@pytest.mark.parametrize("source", ["rough_dir", "large_dir"])
+def test_the_mix_adds_up_to_each_days_revenue(spark, request, source):
     source_dir = request.getfixturevalue(source)
-    parts = marketing_mix_model(spark, source_dir)
+    mix = marketing_mix_model(spark, source_dir)
     days = """
         WITH $terms
-        SELECT session_date AS activity_date, sum(revenue_micros) / 1e6 AS revenue_usd
+        SELECT session_date AS activity_date, sum(revenue_micros) / 1e6 AS total
         FROM all_sessions WHERE session_date IS NOT NULL GROUP BY ALL
     """
-    totals = parts.groupBy("activity_date").agg(F.sum("revenue_usd").alias("revenue_usd"))
-    assert_same_rows(totals, run_sql(source_dir, days))
-    assert parts.where("spend_usd IS NOT NULL AND revenue_usd < 0").isEmpty()
+    total = "baseline_usd + paid_search_effect_usd + display_effect_usd + unexplained_usd AS total"
+    assert_same_rows(mix.selectExpr("activity_date", total), run_sql(source_dir, days))
+    assert mix.where("least(baseline_usd, paid_search_effect_usd, display_effect_usd) < 0").isEmpty()
