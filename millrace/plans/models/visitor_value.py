@@ -1,7 +1,8 @@
 """What each known visitor will spend in the coming days.
 
-The forecast is the expected number of converting sessions times the mean revenue of one. The number
-comes from a Poisson regression that is learned one horizon earlier, where its outcome is already known.
+The forecast is the chance to buy at all, times the conversions to expect if so, times the mean revenue
+of one. The first two are learned one horizon earlier, where the outcome is already known. A chance and a
+straight line stay in proportion even for a shared browser id with a million visits.
 """
 
 from __future__ import annotations
@@ -9,8 +10,8 @@ from __future__ import annotations
 import logging
 from datetime import date, timedelta
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 HORIZON_DAYS = 90
 RECENT_DAYS = 30
 
-_PENALTY = 0.02
+_COEFFICIENT_PRIOR_VARIANCE = 0.5
 
 
 def forecast_value(sessions: DataFrame, first_day: date = HOLD_OUT_FROM, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -76,6 +77,7 @@ def _seen_from(day: date, horizon: timedelta) -> Column:
     return F.struct(
         F.struct(*(F.log1p(value).alias(name) for name, value in traits.items())).alias("traits"),
         traits["conversions"].alias("past_conversions"),
+        F.count_if(days_ago.between(1, horizon.days) & converts).alias("last_conversions"),
         sum_usd(F.when(before, revenue)).alias("past_revenue_usd"),
         F.count_if(after & converts).alias("actual_conversions"),
         sum_usd(F.when(after, revenue)).alias("actual_revenue_usd"),
@@ -83,13 +85,24 @@ def _seen_from(day: date, horizon: timedelta) -> Column:
 
 
 def _expected_conversions(lessons: DataFrame) -> Column:
-    """The fitted regression as an expression of `traits`; 0 if no visitor ever came back to buy."""
-    alike = lessons.groupBy("traits").agg(F.avg("actual_conversions").alias("label"), F.count("*").alias("weight"))
-    examples = materialise(alike.select("traits.*", "label", "weight"), "examples")
-    if examples.where("label > 0").isEmpty():
+    """What the lessons teach, as an expression of a visitor's record; 0 if nobody ever came back to buy."""
+    buyers = lessons.where("actual_conversions > 0")
+    usual, usual_before, slope = buyers.selectExpr(
+        "avg(actual_conversions)", "avg(last_conversions)", "regr_slope(actual_conversions, last_conversions)"
+    ).first()
+    if usual is None:
         return F.lit(0.0)
-    traits = examples.drop("label", "weight").columns
-    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=_PENALTY, tol=1e-3)
+    if_buying = usual + min(max(slope or 0.0, 0.0), 1.0) * (F.col("last_conversions") - usual_before)
+    return _chance_to_buy(lessons) * F.greatest(if_buying, F.lit(1.0))
+
+
+def _chance_to_buy(lessons: DataFrame) -> Column:
+    """A logistic regression on the `traits`. Visitors who look alike become one weighted row."""
+    alike = lessons.groupBy("traits", F.expr("double(actual_conversions > 0) AS label")).count()
+    examples = materialise(alike.select("traits.*", "label", "count"), "examples")
+    traits = examples.drop("label", "count").columns
+    penalty = 1 / (_COEFFICIENT_PRIOR_VARIANCE * examples.agg(F.sum("count")).first()[0])
+    regression = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4)
     model = regression.fit(VectorAssembler(inputCols=traits, outputCol="features").transform(examples))
     terms = (F.col(f"traits.{name}") * float(weight) for name, weight in zip(traits, model.coefficients, strict=True))
-    return F.exp(sum(terms, F.lit(model.intercept)))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

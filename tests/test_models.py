@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from millrace.operators.frames import small_frame
 from millrace.plans.audiences.segments import TOTALS, assign_segments, visitor_habits, visitor_segments
@@ -87,6 +88,14 @@ def test_the_value_forecast_ranks_spenders_better_than_their_past(spark, request
         assert 0.5 <= predicted.sum() / forecast.actual_revenue_usd.sum() <= 2
 
 
+def test_one_visitor_with_a_third_of_all_sessions_does_not_upset_the_value_forecast(spark, large_dir):
+    shared = F.expr("if(pmod(hash(visit_id), 3) = 0, 'shared', full_visitor_id)")
+    forecast = forecast_value(read_complete_sessions(spark, large_dir).withColumn("full_visitor_id", shared)).toPandas()
+    predicted, spends = forecast.predicted_revenue_usd, forecast.actual_revenue_usd > 0
+    assert area_under_roc(predicted, spends) > area_under_roc(forecast.past_revenue_usd, spends)
+    assert 0.5 <= predicted.sum() / forecast.actual_revenue_usd.sum() <= 2
+
+
 def test_the_value_forecast_ignores_the_days_it_predicts(spark, small_dir):
     sessions = read_complete_sessions(spark, small_dir)
     forecasts = (forecast_value(each) for each in (sessions, sessions.where("session_date < '2017-05-01'")))
