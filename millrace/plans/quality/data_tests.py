@@ -42,16 +42,14 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 def run_data_tests(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per test of the given models, with its number of null rows or of repeated values.
 
-    All not-null tests of a model share one scan, and all tests run as one query, so none is skipped
-    because another has failed.
+    All tests run as one query, so none is skipped because another has failed. Each not-null test is a
+    filter of its own, which Parquet answers from its footers wherever a stored column has no nulls.
     """
     results = []
     for model, rows in models.items():
         expected = EXPECTATIONS[model]
-        nulls = rows.agg(*(F.count_if(F.isnull(column)).alias(column) for column in expected.not_null))
-        results.append(_as_results(nulls, model, "not_null"))
-        for column in expected.unique:
-            results.append(_as_results(repeated_values(rows, column).agg(F.count("*").alias(column)), model, "unique"))
+        results += [_result(model, name, "not_null", rows.where(F.isnull(name))) for name in expected.not_null]
+        results += [_result(model, name, "unique", repeated_values(rows, name)) for name in expected.unique]
     return stacked(*results)
 
 
@@ -62,11 +60,11 @@ def enforce_gate(models: Mapping[str, DataFrame]) -> None:
         raise GateFailed([f"{each.model}.{each.column_name} {each.test} ({each.failures})" for each in failed])
 
 
-def _as_results(failures_by_column: DataFrame, model: str, test: str) -> DataFrame:
-    return failures_by_column.unpivot([], None, "column_name", "failures").select(
-        F.lit(model).alias("model"),
-        "column_name",
-        F.lit(test).alias("test"),
-        "failures",
-        F.expr("failures = 0 AS passed"),
+def _result(model: str, column: str, test: str, violations: DataFrame) -> DataFrame:
+    return violations.selectExpr(
+        f"'{model}' AS model",
+        f"'{column}' AS column_name",
+        f"'{test}' AS test",
+        "count(*) AS failures",
+        "count(*) = 0 AS passed",
     )

@@ -47,7 +47,7 @@ def run_steps(spark: SparkSession, state_dir: str, run_key: str, steps: Steps, p
     """
     journal = Journal(spark, state_dir)
     if journal.state.get("held_until", 0) > time.time():
-        raise RunInProgress(f"another run holds {state_dir}: {journal.state['run_key']}")
+        raise RunInProgress(f"another run holds {state_dir}; if that run was killed, unlock the warehouse")
     finished = journal.state["finished"] if journal.state.get("run_key") == run_key else []
 
     def hold() -> None:

@@ -9,8 +9,9 @@ import pytest
 from millrace.catalog import QUERIES
 from millrace.plans.layers.facts import performance_fact
 from millrace.plans.layers.raw import REPORTED_SHARDS, read_shards
-from millrace.plans.layers.sessions import read_sessions
+from millrace.plans.layers.sessions import STAGED_SESSIONS, as_staged, read_sessions
 from millrace.plans.layers.spend import read_spend
+from millrace.plans.quality.data_tests import run_data_tests
 
 
 @pytest.fixture
@@ -45,6 +46,13 @@ def test_the_shard_range_reaches_the_scan(spark, small_dir, plan_of):
     assert "GreaterThanOrEqual(shard_suffix,20160801), LessThanOrEqual(shard_suffix,20170801)" in scan
 
 
+def test_not_null_tests_reach_the_scan(spark, store, rough_dir, plan_of):
+    store.publish(STAGED_SESSIONS, as_staged(read_sessions(spark, rough_dir)))
+    plan = plan_of(run_data_tests({STAGED_SESSIONS.name: store.read(STAGED_SESSIONS)}))
+    assert "PushedFilters: [IsNull(session_key)]" in plan
+    assert "PartitionFilters: [isnull(session_date" in plan
+
+
 def test_tested_keys_spare_the_fact_an_expansion(spark, small_dir, plan_of):
     fact = performance_fact(read_sessions(spark, small_dir), read_spend(spark, small_dir), keys_are_unique=True)
     assert not nodes(plan_of(fact), "Expand")
