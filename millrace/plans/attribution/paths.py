@@ -25,6 +25,7 @@ def count_paths(sessions: DataFrame) -> DataFrame:
     step = F.nullif("channel_group", "previous_group")
     pieces = (
         with_journey(sessions, "session_revenue_usd")
+        .where(step.isNotNull() | converts)
         .groupBy(*JOURNEY, SLICE)
         .agg(
             _joined_in_order(step, *IN_ORDER).alias("path"),

@@ -52,7 +52,8 @@ class Export:
     def stream(self, spark: SparkSession, inbox: str, batch_bytes: int) -> DataFrame:
         """The files that arrive in this export's folder within `inbox`, in batches of about `batch_bytes` at most."""
         Folder(spark, self.path(inbox)).make()
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        # Left alone, Spark passes over a file that was written a week before the newest it has seen.
+        reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
         return self.conform(reader.parquet(self.path(inbox)))
 
 

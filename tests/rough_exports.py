@@ -17,11 +17,14 @@ DAYS = [
     *map(date.fromisoformat, ("20170630", "20170703", "20170704", "20170731", "20170801", "20170802")),
     *(date(2016, 11, day) for day in range(1, 21)),
 ]
-GROUPS = (*NAMED_GROUPS, "Paid Search", "Display", "display", " Direct\t", "(Other)", "", None)
-SOURCES = ("search", "Search", " search", "CAFÉ", "", None)
+ODD_VISITORS = ("7", "7", "7", "12", "123", "012", "", "\uffff", "\U0001f600", None)
+ODD_VISIT_IDS = (345, 45, -45, 2**63 - 1, -(2**63), None)
+ODD_SHARDS = ("intraday_20170803", "20170230", "Ü/ =x", "", "007")
+GROUPS = (*NAMED_GROUPS, "Paid Search", "Display", "display", "\xa0Direct\t", "(Other)", "", None)
+SOURCES = ("search", "Search", " search", "CAFÉ", "long" * 1_000, "", None)
 MEDIA = ("cpc", "CPM", "organic", "", None)
-CAMPAIGNS = ("spring", "spring", "Spring", "autumn", "été", "", "(not set)", None)
-SPEND_CHANNELS = ("search / cpc", "\tSearch / CPC\n", " banner / cpm", "Display / cpc", "café / ads", " ", None)
+CAMPAIGNS = ("spring", "spring", "Spring", "autumn", "été", "o'clock\\", "", "(not set)", None)
+SPEND_CHANNELS = ("search / cpc", "\tSearch / CPC\n", "\xa0banner / cpm", "Display / cpc", "café / ads", " ", None)
 AMOUNTS = (None, 0.0, 0.1, 0.2, -0.3, 12.34, 55.5, 55.5, 99.99, 140.0, -20.0)
 CSV_TEXTS = ("a", "b", "", '""', '"x, y"', '"say ""hi"""', " a", "é", "a", "b", "c", "d", '"open', 'mid"quote', '"x"y')
 CSV_TIMES = (
@@ -56,8 +59,8 @@ def _session(random: Random) -> dict:
     pick = random.choice
     day = pick(DAYS)
     row = visit(
-        visitor=pick(("7", "7", "7", "12", "123", "012", "", None, *map(str, random.sample(range(20, 80), 3)))),
-        visit_id=pick((345, 45, -45, None, *random.sample(range(1, 400), 5), 10**9 + random.randrange(10**7))),
+        visitor=pick((*ODD_VISITORS, *map(str, random.sample(range(20, 80), 3)))),
+        visit_id=pick((*ODD_VISIT_IDS, *random.sample(range(1, 400), 9), 10**9 + random.randrange(10**7))),
         at=f"{day} {pick(('00:00', '00:15', '12:00', '12:00', '23:59:59'))}",
         group=pick(GROUPS),
         visit_number=pick((None, -3, 0, 1, 2, 500)),
@@ -69,7 +72,7 @@ def _session(random: Random) -> dict:
         device={"device_category": pick(("desktop", "mobile", "Mobile", "", None)), "operating_system": pick("ab")},
         hits=[_hit(random) for _ in range(pick((0, 1, 1, 3, 12)))],
         account_id=pick((None, None, None, None, random.randrange(-5, 150))),
-        shard_suffix=pick([f"{day:%Y%m%d}"] * 8 + [f"{pick(DAYS):%Y%m%d}", "intraday_20170803", "20170230", "Ü/ =x"]),
+        shard_suffix=pick([f"{day:%Y%m%d}"] * 10 + [f"{pick(DAYS):%Y%m%d}", *ODD_SHARDS]),
     )
     for column in ("visit_start_time", "date_text", "totals", "traffic_source", "device", "hits"):
         if random.random() < 0.05:
@@ -98,7 +101,7 @@ def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
 
 
 def _restated(random: Random, sessions: list[dict]) -> list[dict]:
-    shards = ("20161101", "20161105", "20170801", "Ü/ =x", "20170215")
+    shards = ("20161101", "20161105", "20170801", "20170215", "Ü/ =x", "007")
     kept = [row for row in sessions if row["shard_suffix"] in shards and random.random() < 0.7]
     moved = [*random.sample(sessions, 30), *(_session(random) for _ in range(20))]
     rows = [*kept, *({**row, "shard_suffix": random.choice(shards)} for row in moved)]

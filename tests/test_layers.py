@@ -62,7 +62,7 @@ def test_keys_labels_and_groups(spark):
     ("written", "channel", "group"),
     [
         ("\tDisplay / CPC\n", "display / cpc", "Paid Search"),
-        (" Banner  / CPM　", "banner  / cpm", "Display"),
+        ("\xa0Banner  / CPM\u3000", "banner  / cpm", "Display"),
         ("DISPLAY", "display", "Display"),
         ("  ", "", "Other"),
         (None, None, "Other"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from datetime import date
 from itertools import count
@@ -34,7 +35,9 @@ class Feed:
         self._numbers = count()
 
     def deliver(self, export, *rows):
-        write_file(Path(export.path(self.inbox), f"{next(self._numbers)}.parquet"), export, rows)
+        path = Path(export.path(self.inbox), f"{next(self._numbers)}.parquet")
+        write_file(path, export, rows)
+        return path
 
     def catch_up(self, job, **options):
         job.start(self.spark, self.inbox, self.root, **options).awaitTermination()
@@ -54,6 +57,13 @@ def test_a_backlog_is_worked_off_in_several_batches(feed):
     assert store.read(LANDED_SESSIONS).count() == 6
 
 
+def test_a_file_counts_however_long_ago_it_was_written(feed):
+    feed.deliver(WEB_SESSIONS, visit("1"))
+    feed.catch_up(LANDING)
+    os.utime(feed.deliver(WEB_SESSIONS, visit("2")), (1, 1))
+    assert feed.catch_up(LANDING).read(LANDED_SESSIONS).count() == 2
+
+
 def test_shards_may_arrive_in_folders_of_their_own(spark, feed):
     export_of(spark, visit()).write.partitionBy("shard_suffix").parquet(WEB_SESSIONS.path(feed.inbox))
     assert tuples(feed.catch_up(LANDING).read(LANDED_SESSIONS), "shard_suffix") == [("20170102",)]
