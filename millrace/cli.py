@@ -19,7 +19,7 @@ from millrace.plans.layers import raw
 from millrace.plans.layers.facts import CHANNEL_PERFORMANCE
 from millrace.plans.layers.spend import paid_channels, placeholder_lines
 from millrace.plans.models.evaluation import HOLD_OUT_FROM
-from millrace.plans.models.propensity import score_new_sessions, train_and_judge
+from millrace.plans.models.propensity import score_new_sessions, train_and_evaluate
 from millrace.plans.quality.freshness import stored_freshness
 from millrace.plans.reports.trends import stored_series
 from millrace.plans.runs.daily import DailyRun, run_daily
@@ -29,6 +29,7 @@ from millrace.plans.runs.warehouse import Published, Warehouse
 from millrace.session import build_session
 from millrace.sources.exports import AD_SPEND, RESTATED_SESSIONS, WEB_SESSIONS
 from millrace.sources.store import TableStore
+from millrace.streaming.campaigns import MONTHLY_LIMIT_USD, alerts_job
 
 log = logging.getLogger(__name__)
 
@@ -129,7 +130,8 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a streaming job's tables current as files arrive."""
-    STREAMS[args.name].start(spark, args.inbox, args.tables, args.every).awaitTermination()
+    job = alerts_job(args.limit_usd) if args.name == "spend-alerts" else STREAMS[args.name]
+    job.start(spark, args.inbox, args.tables, args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -156,7 +158,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Learn and save the purchase propensity model, and log its quality on the held-out days."""
-    train_and_judge(Published(spark, _warehouse(args)).raw, args.model, args.hold_out_from)
+    train_and_evaluate(Published(spark, _warehouse(args)).raw, args.model, args.hold_out_from)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -229,6 +231,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, "inbox", "tables")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="such as '5 minutes'; without it, the job ends once it has caught up")
+    stream.add_argument("--limit-usd", type=float, default=MONTHLY_LIMIT_USD, help="the monthly limit of spend-alerts")
 
     query = command("query", _query, "source")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")

@@ -22,9 +22,9 @@ from millrace.plans.layers.sessions import (
     as_staged,
     channel_view,
     flatten,
-    sessions_of,
     with_channel,
     with_keys,
+    write_staged,
 )
 from millrace.plans.layers.spend import spend_view
 from millrace.sources.exports import AD_SPEND, RESTATED_SESSIONS, WEB_SESSIONS
@@ -82,7 +82,7 @@ def build_restatable(store: TableStore, export: DataFrame, spend: DataFrame) ->
     """Build raw shards, raw spend, staged sessions and the channel fact, ready for `apply_restatement`."""
     store.replace(RAW_SHARDS, _as_shards(export, revision=0), rebalance=not lies_by_shard(export))
     store.replace(RAW_SPEND, spend)
-    store.replace(STAGED_SESSIONS, as_staged(sessions_of(export)))
+    write_staged(store, export)
     store.replace(CHANNEL_PERFORMANCE, performance_fact(channel_view(store.read(STAGED_SESSIONS)), spend_view(spend)))
     store.commit(revision=0)
 

@@ -104,6 +104,12 @@ def as_staged(sessions: DataFrame) -> DataFrame:
     return sessions.select(*_STAGED_COLUMNS, "visit_id")
 
 
+def write_staged(store: TableStore, raw: DataFrame) -> None:
+    """Replace the staged table with the sessions of `raw`. Keys do not compress, so they are made after shuffling."""
+    by_day = earliest_per_visit(flatten(raw)).hint("rebalance", STAGED_SESSIONS.partition_by)
+    store.replace(STAGED_SESSIONS, as_staged(with_keys(by_day)), rebalance=False)
+
+
 def from_staged(staged: DataFrame) -> DataFrame:
     """The staged table in the form of `sessions_of`, so that analyses can start from the warehouse."""
     return with_channel(staged.withColumn(VISITOR, F.col("user_pseudo_id")))
@@ -125,7 +131,8 @@ def read_complete_sessions(spark: SparkSession, source_dir: str, *also: ColumnOr
 def staged_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store one typed row per session, with funnel counts taken from its hits, and read them back."""
     store = TableStore.temporary(spark)
-    store.publish(STAGED_SESSIONS, as_staged(read_sessions(spark, source_dir)))
+    write_staged(store, WEB_SESSIONS.read(spark, source_dir))
+    store.commit()
     return store.read(STAGED_SESSIONS).select(*_STAGED_COLUMNS)
 
 

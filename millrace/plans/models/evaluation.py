@@ -1,4 +1,4 @@
-"""Judging predictions against what then happened."""
+"""Measuring predictions against what then happened."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from millrace.functions import ColumnOrName, as_column
 
-# Unless told otherwise, models learn from the days before this one and are judged on those from it on.
+# Unless told otherwise, models learn from the days before this one and are tested on those from it on.
 HOLD_OUT_FROM = date(2017, 5, 1)
 
 

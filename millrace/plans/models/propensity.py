@@ -86,7 +86,7 @@ def score_quality(scored: DataFrame) -> dict[str, float | None]:
     return {**totals.first().asDict(), "area_under_roc": area_under_roc(scored, "probability", "converted")}
 
 
-def train_and_judge(raw: DataFrame, model_dir: str, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
+def train_and_evaluate(raw: DataFrame, model_dir: str, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
     """Save a model of the earlier sessions in the new folder `model_dir`, and return its scores of the later."""
     visits = materialise(describe_visits(raw), "features")
     is_held_out = F.col("session_date") >= hold_out_from
@@ -105,7 +105,7 @@ def score_new_sessions(raw: DataFrame, model_dir: str, first_day: date) -> DataF
 def purchase_propensity(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
     """Learn the chance of a purchase from the earlier sessions, and score the later ones with it."""
     model_dir = model_dir or f"{scratch_folder(spark, 'propensity')}/model"
-    return train_and_judge(WEB_SESSIONS.read(spark, source_dir), model_dir)
+    return train_and_evaluate(WEB_SESSIONS.read(spark, source_dir), model_dir)
 
 
 def _order_of_magnitude(number: ColumnOrName) -> Column:

@@ -30,7 +30,7 @@ from millrace.plans.layers.raw import (
     load_spend,
     read_shards,
 )
-from millrace.plans.layers.sessions import STAGED_SESSIONS, as_staged, read_sessions, sessions_of
+from millrace.plans.layers.sessions import STAGED_SESSIONS, read_sessions, write_staged
 from millrace.plans.quality.data_tests import enforce_gate
 from millrace.plans.runs.steps import WITHOUT_DELAY, Policy, Steps, run_steps
 from millrace.plans.runs.warehouse import Models, Warehouse, register, silver_models, write_facts
@@ -138,8 +138,9 @@ class _Work:
         store.commit()
 
     def staged_sessions(self) -> None:
-        sessions = sessions_of(self._warehouse.read(self._spark, RAW_SESSIONS))
-        TableStore(self._spark, self._warehouse.silver).publish(STAGED_SESSIONS, as_staged(sessions))
+        store = TableStore(self._spark, self._warehouse.silver)
+        write_staged(store, self._warehouse.read(self._spark, RAW_SESSIONS))
+        store.commit()
 
     def silver_gate(self) -> None:
         register(self._silver)

@@ -9,7 +9,7 @@ from millrace.errors import Refused
 from millrace.functions.keys import draw
 from millrace.functions.measures import sum_usd
 from millrace.plans.campaigns.current_list import load_campaigns
-from millrace.plans.layers.sessions import STAGED_SESSIONS, VISIT, VISITOR, as_staged, flatten, read_sessions
+from millrace.plans.layers.sessions import STAGED_SESSIONS, VISIT, VISITOR, flatten, write_staged
 from millrace.plans.quality.data_tests import run_data_tests
 from millrace.plans.runs.warehouse import silver_models, write_facts
 from millrace.sources.exports import AD_SPEND, CAMPAIGN_CSV_LINES, WEB_SESSIONS
@@ -27,7 +27,7 @@ def build_and_test(store: TableStore, source_dir: str) -> DataFrame:
         raise Refused("a trial needs a location of its own, but this one holds published tables")
     store.commit(is_trial=True)
     load_campaigns(store, CAMPAIGN_CSV_LINES.read(spark, source_dir))
-    store.replace(STAGED_SESSIONS, as_staged(read_sessions(spark, source_dir)))
+    write_staged(store, WEB_SESSIONS.read(spark, source_dir))
     silver = silver_models(store.read(STAGED_SESSIONS), AD_SPEND.read(spark, source_dir))
     gold = write_facts(store, silver, keys_are_unique=False)
     store.commit()

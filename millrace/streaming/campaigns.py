@@ -41,7 +41,7 @@ def months_over_limit(reports: DataFrame, limit_usd: float) -> DataFrame:
 
 
 def update_alerts(store: TableStore, batch: DataFrame, limit_usd: float) -> None:
-    """Take in a batch of reports and judge the months it changed anew, which also withdraws alerts."""
+    """Take in a batch of reports and sum the months it changed anew, which also withdraws alerts."""
     months = partitions_of(merge_reports(store, batch), "month")
     store.replace_partitions(SPEND_ALERTS, months, months_over_limit(store.read(CURRENT_REPORTS, months), limit_usd))
 

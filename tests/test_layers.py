@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from datetime import date
 from hashlib import md5
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from millrace.plans.layers.facts import funnel_fact, performance_fact
+from millrace.plans.layers.facts import channel_performance, conversion_funnel, funnel_fact, performance_fact
 from millrace.plans.layers.raw import DayRange
-from millrace.plans.layers.sessions import FUNNEL_COUNTS, as_staged, channel_view, read_sessions, sessions_of
+from millrace.plans.layers.sessions import (
+    FUNNEL_COUNTS,
+    as_staged,
+    channel_view,
+    read_sessions,
+    sessions_of,
+    staged_sessions,
+)
 from millrace.plans.layers.spend import paid_channels, placeholder_lines, placeholder_spend, read_spend, spend_view
 from millrace.plans.layers.visits import roll_up_events, stitch
 from millrace.sources.exports import AD_SPEND, EVENTS, WEB_SESSIONS
@@ -120,6 +129,22 @@ def test_the_fact_is_the_same_to_the_last_digit_however_the_input_is_split(spark
     assert tuples(scattered) == tuples(performance_fact(sessions_of(export), spend))
 
 
+@pytest.mark.parametrize(
+    ("query", "day", "cluster"),
+    [
+        (staged_sessions, "session_date", "device_category"),
+        (channel_performance, "activity_date", "channel_group"),
+        (conversion_funnel, "activity_date", "channel_group"),
+    ],
+)
+def test_each_day_is_stored_as_one_clustered_file(spark, rough_dir, query, day, cluster):
+    files = [Path(file.removeprefix("file://")) for file in query(spark, rough_dir).inputFiles()]
+    assert len(files) == len({file.parent for file in files}) > 1
+    for file in files:
+        values = pq.ParquetFile(file).read()[cluster].drop_null().to_pylist()
+        assert file.parent.name.startswith(f"{day}=") and values == sorted(values)
+
+
 def test_events_share_a_visit_until_a_pause_of_more_than_six_hours(spark):
     times = ("2024-01-01 20:00", "2024-01-02 02:00", "2024-01-02 08:00:00.000001")
     events = frame(spark, EVENTS, [(1, utc(time), 5, "view", None) for time in times])

@@ -1,16 +1,21 @@
-"""The shape of the physical plans, on which speed at scale depends."""
+"""The shape of the physical plans, and what their tasks need on a cluster."""
 
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from millrace.catalog import QUERIES
+from millrace.operators import bootstrap, components
 from millrace.plans.layers.facts import performance_fact
 from millrace.plans.layers.raw import REPORTED_SHARDS, read_shards
 from millrace.plans.layers.sessions import STAGED_SESSIONS, as_staged, read_sessions
 from millrace.plans.layers.spend import read_spend
+from millrace.plans.models import marketing_mix
 from millrace.plans.quality.data_tests import run_data_tests
 
 
@@ -86,3 +91,9 @@ def test_a_report_scans_the_sessions_once_without_their_hits(spark, small_dir, p
     (scan,) = (scan for scan in nodes(plan, "Scan parquet") if "web_sessions" in scan)
     assert "hits" not in scan
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan)
+
+
+@pytest.mark.parametrize("task", [components._propose_names, bootstrap._bucket_totals, marketing_mix._split_one_group])
+def test_python_tasks_load_where_this_package_is_not_installed(task):
+    executor = "import pickle, sys; sys.modules['millrace'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", executor], input=cloudpickle.dumps(task), check=True)
