@@ -10,9 +10,11 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import Refused
-from millrace.sources.folders import TemporaryFolder
+from millrace.session import setting
+from millrace.sources.folders import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -37,11 +39,13 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, into a scratch table that outlives any executor, and read from there.
 
     A Parquet table rather than a checkpoint, because later passes can then prune columns and the
-    optimizer knows its size.
+    optimizer knows its size. The table takes the place of the shuffle files that led to it, so Spark is
+    told to free those at once instead of at some later garbage collection.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
+    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.options(**Folder(spark, path).write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
