@@ -64,11 +64,11 @@ def _propose_names(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.Da
         pd.util.hash_array(pd.util.hash_array(ends) + seed).view(np.int64), return_index=True, return_inverse=True
     )
     nodes = ends[first_seen]
-    roots = _lowest_connected(len(nodes), places[0::2], places[1::2])
+    roots = lowest_connected(len(nodes), places[0::2], places[1::2])
     yield pd.DataFrame({"node": nodes, "component": nodes[roots], "draw": draws[roots]})
 
 
-def _lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """For each of the numbers below `size`, the lowest that the pairs (one, other) connect it to."""
     roots = np.arange(size)
     while (apart := roots[one] != roots[other]).any():
