@@ -59,6 +59,12 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*columns)), len(columns[0]))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of keys from 0 to 2^38. Sorting them with their places attached is several times faster."""
+    bits = len(keys).bit_length()
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def row_ids(*columns: np.ndarray) -> np.ndarray:
     """Numbers from 0 that are equal exactly for equal rows of 32-bit values."""
     table = np.stack(columns, axis=1, dtype=np.int32, casting="unsafe")

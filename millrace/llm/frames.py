@@ -17,12 +17,12 @@ _MOST_TASKS = 200_000
 _SLICES_PER_TASK = 4
 
 
-def text_or_empty() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def text_or_empty(column: str = "text") -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def text_bytes() -> Column:
-    return text_or_empty().cast("binary")
+def text_bytes(column: str = "text") -> Column:
+    return text_or_empty(column).cast("binary")
 
 
 def word_count() -> Column:

@@ -12,14 +12,18 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.embedding_duplicates import embedding_duplicates
 from millrace.llm.frames import text_bytes, word_count
+from millrace.llm.licences import scan_licences
 from millrace.llm.mixing import Source, capped_targets, mix_sources
 from millrace.llm.near_duplicates import near_duplicates
 from millrace.llm.packing import pack, pieces_of
 from millrace.llm.quality import fit_rules, judge, measure
+from millrace.llm.repeats import remove_repeats
 from millrace.llm.secret_scan import fit_secret_forest, scan_secrets
 from millrace.llm.sharding import assign_slots, equal_weights, shard_of
 from millrace.llm.starter_findings import starter_findings
+from millrace.llm.toxicity import fit_toxicity, score_toxicity
 from millrace.sources.scratch import materialise
 
 SHARDS = 8
@@ -40,6 +44,17 @@ def minhash_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, source_dir)).drop("text_hash")
 
 
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. The labels of a fifth of the documents are held out, to test it by."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, source_dir).select("doc_id", "text")
+    model = fit_toxicity(docs, read_table(spark, source_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "top_term"
+    )
+
+
 def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's secrets and its masked text. Its source stands in for a file's path."""
     forest = fit_secret_forest(starter_findings(spark))
@@ -48,6 +63,17 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each document loses when all passages of 50 bytes or more that an earlier one holds are cut."""
+    return remove_repeats(read_table(spark, source_dir).select("doc_id", "text")).select(
+        "doc_id",
+        F.length(text_bytes()).cast("bigint").alias("n_bytes"),
+        (F.length(text_bytes()) - F.length("kept_bytes")).cast("bigint").alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many of each document's words the `standard_recipe` takes, repeats counted."""
     docs = read_table(spark, source_dir).select("doc_id", F.col("source").cast("string"), word_count().alias("size"))
@@ -83,6 +109,25 @@ def rendezvous_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return slotted.withColumn("grown_shard", shard_of("doc_id", equal_weights(SHARDS + 1)))
 
 
+def licence_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's licences: those that key phrases name (the base), and with them those of its notices."""
+    return scan_licences(read_table(spark, source_dir).select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(phrases)) AS n_base",
+        "array_min(phrases.word) AS first_word",
+        "array_max(phrases.word) AS last_word",
+        "array_join(sort_array(array_distinct(phrases.label)), ',') AS base_labels",
+        "array_join(sort_array(array_union(phrases.label, notices.label)), ',') AS labels",
+        "score",
+    )
+
+
+def lattice_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's number of neighbours with a cosine of 0.9 or more, and the group that these links form."""
+    return embedding_duplicates(read_table(spark, source_dir, "embeddings"))
+
+
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     return pieces_of(pack(read_table(spark, source_dir))).select(
