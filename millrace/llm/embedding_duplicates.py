@@ -97,8 +97,9 @@ def _visits(distinct: DataFrame, tile_vectors: int) -> DataFrame:
     """One row per vector and `room`: a cell, or two tiles of it. `side` tells these two apart, and is else 0."""
     visits = distinct.select("node", "copies", "vector", F.posexplode("cells").alias("slot", "cell"))
     crowded = visits.groupBy("cell").agg(F.ceil(F.count("*") / tile_vectors).alias("tiles")).where("tiles > 1")
+    # Stored, so that Spark can tell that few cells are crowded before it shuffles all vectors to find out.
     return (
-        join_summary(visits, crowded, "cell", "left")
+        visits.join(materialise(crowded, "crowded"), "cell", "left")
         .withColumn("tile", F.expr("pmod(xxhash64(node), coalesce(tiles, 1))"))
         .withColumn("other", F.expr("explode(sequence(0, coalesce(tiles, 1) - 1))"))
         .selectExpr(

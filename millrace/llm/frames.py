@@ -77,10 +77,10 @@ def total_before(amount: str, group: list[str], *order: ColumnOrName) -> Column:
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows, of which one key may have a large share, to an aggregate with one row per key.
 
-    Spark cannot split a skewed join whose other side is still grouped by the key. Once that side is stored, it
-    can; and it knows the side's size, so it broadcasts a small one without first shuffling the rows.
+    Spark cannot split a skewed join whose other side is still grouped by the key; once that side is stored, it can.
+    A summary grows with the corpus and is many times larger in memory than on disk, so it is never broadcast.
     """
-    return rows.join(materialise(summary, "summary"), key, how)
+    return rows.join(materialise(summary, "summary").hint("merge"), key, how)
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:

@@ -101,16 +101,17 @@ def _sketch(texts: Texts, similarity: Similarity) -> dict[str, object]:
 
 def _table_buckets(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per text and table `bucket` that another text could be in. The most typical texts `rank` lowest."""
-    halves = distinct.select(*_KEY, "n_shingles", "n_words", F.posexplode("halves").alias("place", "half"))
+    halves = distinct.select("doc_id", F.posexplode("halves").alias("place", "half"))
+    halves = halves.select("doc_id", "half", (F.col("place") < similarity.collection_size).alias("is_left"))
     shared = join_summary(halves, halves.groupBy("half").count().where("count > 1"), "half")
-    is_left = F.col("place") < similarity.collection_size
-    sides = shared.groupBy(*_KEY, "n_shingles", "n_words").agg(
+    sides = shared.groupBy("doc_id").agg(
         (-F.sum("count")).alias("rank"),
-        F.collect_list(F.when(is_left, F.col("half"))).alias("lefts"),
-        F.collect_list(F.when(~is_left, F.col("half"))).alias("rights"),
+        F.expr("collect_list(half) FILTER (WHERE is_left) AS lefts"),
+        F.expr("collect_list(half) FILTER (WHERE NOT is_left) AS rights"),
     )
+    sides = sides.where("size(lefts) > 0 AND size(rights) > 0").hint("merge")
     return (
-        materialise(sides.where("size(lefts) > 0 AND size(rights) > 0"), "halves")
+        materialise(sides.join(distinct.drop("digest", "halves"), "doc_id"), "halves")
         .repartition(shuffle_tasks(distinct.sparkSession), "doc_id")
         .withColumn("left", F.explode("lefts"))
         .withColumn("right", F.explode("rights"))
@@ -210,7 +211,7 @@ def _join_cells(members: DataFrame, docs: DataFrame, similarity: Similarity) ->
 
 def _with_text(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select(*document_key(), text_bytes().alias("text"))
-    return first_per_key(texts.join(wanted, _KEY), _KEY, "rank")
+    return first_per_key(texts.join(wanted.hint("merge"), _KEY), _KEY, "rank")
 
 
 def _link_cells(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
