@@ -6,6 +6,7 @@ Heavy keys are estimated from a sample. It decides only where rows are processed
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil, log2
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,38 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def heavy_keys(rows: DataFrame, key: str, identity: Sequence[str]) -> list[object]:
-    """The non-null keys with more rows than half an average task, so at most twice as many as there are tasks.
+    """The non-null keys with more rows than half an average task, so at most twice as many as there are tasks."""
+    return list(_heavy_shares(rows, key, identity))
+
+
+def salts_by_key(rows: DataFrame, key: str, identity: Sequence[str]) -> dict[object, int]:
+    """Into how many parts, a power of two, to cut each key so that no part exceeds an average task.
+
+    Keys that need no cut are left out. All parts together are fewer than twice the number of tasks.
+    """
+    tasks = shuffle_tasks(rows.sparkSession)
+    shares = _heavy_shares(rows, key, identity)
+    return {value: 2 ** ceil(log2(share * tasks)) for value, share in shares.items() if share * tasks > 1}
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, identity: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join of `rows`, whose keys may be heavy, to a `lookup` with one row per key.
+
+    The rows of a heavy key are salted by their `identity`, and only its lookup row is repeated for each salt.
+    Spark's estimate of the lookup's size misses those repeats, so a salted lookup is never broadcast.
+    """
+    salts = salts_by_key(rows, key, identity)
+    if not salts:
+        return rows.join(lookup, key, how)
+    by_count = {count: [value for value in salts if salts[value] == count] for count in set(salts.values())}
+    own_salts = F.coalesce(*(F.when(F.col(key).isin(values), count) for count, values in by_count.items()), F.lit(1))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*identity), own_salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
+    return dealt.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
+def _heavy_shares(rows: DataFrame, key: str, identity: Sequence[str]) -> dict[object, float]:
+    """The heavy keys with their shares of all rows.
 
     Rows are sampled by a hash of the `identity` columns, which should tell a key's rows apart. Spark
     moves that filter ahead of a deduplication by the same columns, so the search is one narrow scan.
@@ -36,19 +68,5 @@ def heavy_keys(rows: DataFrame, key: str, identity: Sequence[str]) -> list[objec
     sizes = rows.where(draw(*identity) < rate).rollup(key).count()
     largest = sizes.where(f"count >= {least_rows * rate}").orderBy(F.desc("count")).take(most_keys + 1)
     # The rollup's grand total is the largest of all.
-    return [value for value, size in largest if value is not None and size * most_keys > largest[0]["count"]]
-
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, identity: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join of `rows`, whose keys may be heavy, to a `lookup` with one row per key.
-
-    The rows of a heavy key are salted by their `identity`, and only its lookup row is repeated for each
-    salt. Whether to broadcast is left to Spark, which measures the lookup at run time.
-    """
-    heavy = heavy_keys(rows, key, identity)
-    if not heavy:
-        return rows.join(lookup, key, how)
-    salts = F.when(F.col(key).isin(heavy), 4 * shuffle_tasks(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*identity), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    total = largest[0]["count"] if largest else 0
+    return {value: size / total for value, size in largest if value is not None and size * most_keys > total}
