@@ -1,4 +1,4 @@
-"""Filtering a large table by a set of keys, without shuffling the table if the keys are few enough."""
+"""Filtering a large table by a set of keys."""
 
 from __future__ import annotations
 
@@ -7,59 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.measures import or_zero
 from millrace.operators.dedupe import join_null_safe
 
-MOST_BROADCAST_BYTES = 32 * 1024**2
-
-# What a value takes in one of Spark's rows, at most, beyond its own text.
-_BYTES_PER_FIELD = 24
-
 
 class KeySet:
     """The keys of some rows, measured in one pass. Null equals null.
 
     `partitions` holds the rows' values of `partition_by` as text: one per day or month, however many rows.
-    The keys are broadcast only if they measure at most `most_bytes`.
+    Matching shuffles the table unless Spark finds the keys few enough to broadcast. So match on narrow rows
+    first, and read wide ones only from the partitions that the matches name.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        partition_by: str | None = None,
-        most_bytes: int = MOST_BROADCAST_BYTES,
-    ):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], partition_by: str | None = None):
         self._keys = rows.select(*keys)
         ids = [name for name, kind in self._keys.dtypes if kind == "bigint"]
-        size_bytes, partitions, *ranges = rows.agg(
-            or_zero(F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_FIELD * len(keys))),
+        partitions, *ranges = rows.agg(
             F.expr(f"collect_set(array(string({partition_by or 'NULL'})))"),
             *(F.array(F.min(name), F.max(name)) for name in ids),
         ).first()
-        self.is_empty = size_bytes == 0
+        self.is_empty = not partitions
         self.partitions = {value for (value,) in partitions}
-        self._is_small = size_bytes <= most_bytes
         self._id_ranges = dict(zip(ids, ranges, strict=True))
 
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """All rows with one of these keys, and those of other keys that cannot be shed without a shuffle.
-
-        Use it before joining or grouping by the keys. Ids outside their range are skipped in the scan.
-        Without a broadcast, a semi join would only shuffle as much as the next step does.
-        """
+    def within_range(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ids are null or within the range of these keys. The others are skipped in the scan."""
         for name, (least, greatest) in self._id_ranges.items():
             rows = rows.where(F.col(name).between(least, greatest) | F.isnull(name))
-        return self._join(rows, "left_semi") if self._is_small else rows
+        return rows
 
     def keep_in(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows with one of these keys."""
-        return self._join(rows, "left_semi")
+        """The rows with one of these keys."""
+        return join_null_safe(self.within_range(rows), self._keys, self._keys.columns, "left_semi")
 
     def remove_from(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows with none of these keys."""
-        return rows if self.is_empty else self._join(rows, "left_anti")
-
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        keys = F.broadcast(self._keys) if self._is_small else self._keys.distinct()
-        return join_null_safe(rows, keys, self._keys.columns, how)
+        """The rows with none of these keys."""
+        return rows if self.is_empty else join_null_safe(rows, self._keys, self._keys.columns, "left_anti")

@@ -14,48 +14,54 @@ from millrace.sources.scratch import materialise
 from millrace.sources.store import Table, TableStore
 
 
-def upsert(store: TableStore, table: Table, batch: DataFrame, keys: Sequence[str], rank: ColumnOrName) -> DataFrame:
-    """Keep, for each key, the row of lowest `rank` among table and batch. Returns the batch's winners.
+def upsert(
+    store: TableStore, table: Table, batch: DataFrame, keys: Sequence[str], rank: ColumnOrName, *recalled: str
+) -> DataFrame:
+    """Keep, for each key, the row of lowest `rank` among table and batch. Returns the result of `find_winners`.
 
     The outcome does not depend on the order of batches, and a repeated batch writes nothing.
     """
     store.declare(table, like=batch)
-    winners = find_winners(store, table, batch, keys, rank)
+    winners = find_winners(store, table, batch, keys, rank, *recalled)
     if not winners.isEmpty():
         swap_rows(store, table, keys, outgoing=displaced_by(winners), incoming=winners)
     return winners
 
 
 def find_winners(
-    store: TableStore, table: Table, batch: DataFrame, keys: Sequence[str], rank: ColumnOrName
+    store: TableStore, table: Table, batch: DataFrame, keys: Sequence[str], rank: ColumnOrName, *recalled: str
 ) -> DataFrame:
     """The batch rows, one per key at most, whose key is new or whose rank is below the stored row's.
 
-    Null ranks lowest. The struct `displaced` holds the stored row, and is null for a new key. If the
-    table is partitioned by one of the keys, only the batch's own partitions are searched.
+    Null ranks lowest. The struct `displaced` holds the stored row's keys, partition and `recalled` columns, and
+    is null for a new key. Besides the rank, no other column of the table is read. If it is partitioned by one of
+    the keys, only the batch's own partitions are searched.
     """
     if not store.folders(table):
         stored = store.read(table)
     else:
         wanted = KeySet(batch, keys, table.partition_by)
-        stored = wanted.narrow(store.read(table, wanted.partitions if table.partition_by in keys else None))
+        stored = wanted.within_range(store.read(table, wanted.partitions if table.partition_by in keys else None))
     comparable = F.struct(as_column(rank).alias("rank"))
-    rivals = stored.select(*keys, F.struct("*").alias("displaced"), comparable.alias("_to_beat"))
+    address = F.struct(*dict.fromkeys((*keys, table.partition_by, *recalled)))
+    rivals = stored.select(*keys, address.alias("displaced"), comparable.alias("_to_beat"))
     matched = join_null_safe(first_per_key(batch, keys, rank), rivals, keys, "left")
     wins = F.coalesce(comparable < F.col("_to_beat"), F.lit(True))
     return materialise(matched.where(wins).drop("_to_beat"), "winners")
 
 
 def displaced_by(winners: DataFrame) -> DataFrame:
-    """The stored rows that the result of `find_winners` pushes out."""
+    """What the result of `find_winners` tells of the stored rows that it pushes out."""
     return winners.where("displaced IS NOT NULL").select("displaced.*")
 
 
 def swap_rows(store: TableStore, table: Table, keys: Sequence[str], outgoing: DataFrame, incoming: DataFrame) -> None:
     """Remove the stored rows that `outgoing` names by keys and partition, and add `incoming`.
 
-    Only partitions that lose a row are rewritten; those that just gain rows get one more file.
+    A partition that just gains rows gets one more file. It is rewritten only if it loses a row or has grown
+    by too many such files.
     """
     leaving = KeySet(outgoing, keys, table.partition_by)
-    staying = leaving.remove_from(store.read(table, leaving.partitions))
-    store.replace_partitions(table, leaving.partitions, staying.union(incoming.select(*staying.columns)))
+    rewritten = leaving.partitions | store.fragmented(table)
+    staying = leaving.remove_from(store.read(table, rewritten))
+    store.replace_partitions(table, rewritten, staying.union(incoming.select(*staying.columns)))

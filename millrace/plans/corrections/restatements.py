@@ -11,17 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.dedupe import join_null_safe
 from millrace.operators.frames import stacked
 from millrace.operators.keysets import KeySet
 from millrace.operators.upsert import swap_rows
-from millrace.plans.layers.facts import CHANNEL_PERFORMANCE, performance_fact, refresh_performance
+from millrace.plans.layers.facts import CHANNEL_PERFORMANCE, keys_cannot_collide, performance_fact, refresh_performance
 from millrace.plans.layers.raw import RAW_SPEND, lies_by_shard, raw_rows
 from millrace.plans.layers.sessions import (
     STAGED_SESSIONS,
     VISIT,
     as_staged,
-    channel_view,
     flatten,
+    from_staged,
     with_channel,
     with_keys,
     write_staged,
@@ -43,31 +44,37 @@ _REPORTED = {
 }
 
 
-def session_changes(raw: DataFrame, replaced: Column, restated: DataFrame, compared: Sequence[str]) -> DataFrame:
-    """The visits whose session differs once `restated` takes the place of the `replaced` rows of `raw`.
+def session_changes(raw: DataFrame, restated: DataFrame, shard: str, compared: Sequence[str]) -> DataFrame:
+    """The visits whose session differs once `restated` takes the place of the rows of `raw` with its `shard` values.
 
     The structs `before` and `after` hold the compared columns, and are null where there is no session.
-    Both are chosen in one aggregation, so the two states are never joined.
+
+    Of the shards that stay, at first only ids, starts and revisions are read. That tells the few visits whose
+    session is a row there. The compared columns are then read only where such a row wins or loses its place.
     """
-    touched = KeySet(stacked(raw.where(replaced).select(*VISIT), restated.select(*VISIT)), VISIT)
-    known = flatten(raw, "revision", F.lit(True).alias("is_before"), (~replaced).alias("is_after"))
-    arriving = flatten(restated, "revision", F.lit(False).alias("is_before"), F.lit(True).alias("is_after"))
-    rows = with_channel(stacked(touched.narrow(known), arriving))
-
-    ranked = F.struct("session_start", -F.col("revision"), F.struct(*compared).alias("session"))
-    visits = rows.groupBy(*VISIT).agg(
-        *(F.min(F.when(F.col(f"is_{state}"), ranked))["session"].alias(state) for state in ("before", "after"))
-    )
-    return visits.where("before IS DISTINCT FROM after")
+    replaced = in_partitions(shard, partitions_of(restated, shard))
+
+    def rows_of(export: DataFrame, is_before: bool, is_after: bool) -> DataFrame:
+        stays_in = F.col(shard) if is_before and is_after else F.lit(None).cast("string")
+        states = F.lit(is_before).alias("is_before"), F.lit(is_after).alias("is_after")
+        return with_channel(flatten(export, "revision", stays_in.alias("stays_in"), *states))
+
+    exchanged = stacked(rows_of(raw.where(replaced), True, False), rows_of(restated, False, True))
+    staying = KeySet(exchanged, VISIT).within_range(rows_of(raw.where(~replaced), True, True))
+    contested = _choose_sessions(stacked(exchanged, staying), F.col("stays_in"))
+    contested = materialise(contested.where("is_touched AND coalesce(before, after) IS NOT NULL"), "contested")
+
+    moving = KeySet(contested.where("before IS NULL OR after IS NULL"), VISIT, "coalesce(before, after)")
+    rivals = moving.keep_in(staying.where(in_partitions("stays_in", moving.partitions)))
+    changes = _choose_sessions(stacked(exchanged, rivals), F.struct(*compared)).where("before IS DISTINCT FROM after")
+    settled = contested.where("before = after").select(*VISIT)
+    return join_null_safe(changes.drop("is_touched"), settled, VISIT, "left_anti")
 
 
 def impact_of(export: DataFrame, restated: DataFrame) -> DataFrame:
     """The sessions that a restatement adds, removes, or changes in day, group, purchases or revenue."""
     changes = session_changes(
-        export.withColumn("revision", F.lit(0)),
-        in_partitions("shard_suffix", partitions_of(restated, "shard_suffix")),
-        restated.withColumn("revision", F.lit(1)),
-        list(_REPORTED),
+        export.withColumn("revision", F.lit(0)), restated.withColumn("revision", F.lit(1)), "shard_suffix", [*_REPORTED]
     )
     change = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed").otherwise("changed")
     sides = (
@@ -83,7 +90,8 @@ def build_restatable(store: TableStore, export: DataFrame, spend: DataFrame) ->
     store.replace(RAW_SHARDS, _as_shards(export, revision=0), rebalance=not lies_by_shard(export))
     store.replace(RAW_SPEND, spend)
     write_staged(store, export)
-    store.replace(CHANNEL_PERFORMANCE, performance_fact(channel_view(store.read(STAGED_SESSIONS)), spend_view(spend)))
+    sessions = from_staged(store.read(STAGED_SESSIONS))
+    store.replace(CHANNEL_PERFORMANCE, performance_fact(sessions, spend_view(spend), keys_cannot_collide(sessions)))
     store.commit(revision=0)
 
 
@@ -91,11 +99,9 @@ def apply_restatement(store: TableStore, restated: DataFrame) -> None:
     """Replace the restated shards and the days of sessions and fact that they change, in one commit."""
     revision = store.notes["revision"] + 1
     arriving = _as_shards(restated, revision)
-    shards = partitions_of(arriving, "shard")
     compared = flatten(restated).drop(*VISIT).columns
-    changes = session_changes(store.read(RAW_SHARDS), in_partitions("shard", shards), arriving, compared)
-    changes = materialise(changes, "changes")
-    store.replace_partitions(RAW_SHARDS, shards, arriving)
+    changes = materialise(session_changes(store.read(RAW_SHARDS), arriving, "shard", compared), "changes")
+    store.replace_partitions(RAW_SHARDS, partitions_of(arriving, "shard"), arriving)
 
     outgoing, incoming = (
         as_staged(with_keys(changes.where(F.isnotnull(state)).select(*VISIT, f"{state}.*")))
@@ -103,7 +109,7 @@ def apply_restatement(store: TableStore, restated: DataFrame) -> None:
     )
     if days := partitions_of(stacked(outgoing, incoming), "session_date"):
         swap_rows(store, STAGED_SESSIONS, ("user_pseudo_id", "visit_id"), outgoing, incoming)
-        sessions = channel_view(store.read(STAGED_SESSIONS, days))
+        sessions = from_staged(store.read(STAGED_SESSIONS, days))
         refresh_performance(store, sessions, spend_view(store.read(RAW_SPEND)), days)
     store.commit(revision=revision)
 
@@ -121,6 +127,15 @@ def restated_shard_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read(CHANNEL_PERFORMANCE)
 
 
+def _choose_sessions(rows: DataFrame, value: Column) -> DataFrame:
+    """Per visit, the `value` of its session `before` and `after`. One aggregation finds both, so none is joined."""
+    ranked = F.struct("session_start", -F.col("revision"), value.alias("value"))
+    return rows.groupBy(*VISIT).agg(
+        *(F.min(F.when(F.col(f"is_{state}"), ranked))["value"].alias(state) for state in ("before", "after")),
+        F.expr("bool_or(is_before != is_after) AS is_touched"),
+    )
+
+
 def _as_shards(export: DataFrame, revision: int) -> DataFrame:
     suffix = F.col("shard_suffix")
     folder_name = F.when(suffix.rlike(r"\A[0-9a-z][0-9a-z_]{0,30}\z"), suffix).otherwise(F.md5(suffix))

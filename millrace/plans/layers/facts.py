@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.keys import channel_date_key, key_text
 from millrace.functions.measures import cost_per_acquisition, ratio, return_on_ad_spend, sum_usd
-from millrace.plans.layers.sessions import VISIT, read_sessions, sales
+from millrace.plans.layers.sessions import FUNNEL_COUNTS, VISIT, flatten, read_sessions, sales, sessions_of
 from millrace.plans.layers.spend import read_spend
-from millrace.sources.store import Partitions, Table, TableStore, in_partitions
+from millrace.sources.exports import WEB_SESSIONS
+from millrace.sources.store import Partitions, Table, TableStore, in_partitions, partitions_of
 
 DAY_AND_GROUP = ["activity_date", "channel_group"]
+FUNNEL_EVENTS = ("view_item_events", "add_to_cart_events", "begin_checkout_events", "purchase_events")
 
 CHANNEL_PERFORMANCE = Table("channel_performance", "activity_date", cluster_by=("channel_group",))
 CONVERSION_FUNNEL = Table("conversion_funnel", "activity_date", cluster_by=("channel_group",))
@@ -31,35 +33,45 @@ def set_against_spend(activity: DataFrame, spend: DataFrame, keys: list[str]) ->
     return activity.join(spend, keys, "full").fillna(0).select("*", cost_per_acquisition(), return_on_ad_spend())
 
 
-def performance_fact(sessions: DataFrame, spend: DataFrame, keys_are_unique: bool = False) -> DataFrame:
-    """Sessions, users, purchases, revenue and spend, with cost per acquisition and return on ad spend.
+def keys_cannot_collide(flat: DataFrame) -> Column:
+    """A condition that holds on the days on which no two visits of these rows can share a session key.
 
-    Sessions are distinct session keys. Once a data test has shown that `keys_are_unique`, they can be
-    counted without being shuffled.
+    A key joins visitor and visit id without a separator, so it takes ids of different lengths for two to collide.
+    One narrow scan finds the few days that have such ids.
     """
-    key = key_text(*VISIT) if set(VISIT) <= set(sessions.columns) else "session_key"
-    count_sessions = F.count if keys_are_unique else F.count_distinct
-    activity = (
-        sessions.withColumnRenamed("session_date", "activity_date")
-        .groupBy(*DAY_AND_GROUP)
-        .agg(count_sessions(key).alias("sessions"), F.count_distinct("user_pseudo_id").alias("users"), *sales())
-    )
-    return _keyed(set_against_spend(activity, daily_spend(spend), DAY_AND_GROUP))
+    digits = F.length(F.col("visit_id").cast("string"))
+    days = flat.groupBy("session_date").agg((F.min(digits) < F.max(digits)).alias("mixed"))
+    return ~F.coalesce(in_partitions("session_date", partitions_of(days.where("mixed"), "session_date")), F.lit(False))
 
 
-def funnel_fact(sessions: DataFrame) -> DataFrame:
-    """Funnel events and the rates between them. These are ratios of events, so they can exceed 1."""
-    events = (
-        sessions.withColumnRenamed("session_date", "activity_date")
-        .groupBy(*DAY_AND_GROUP)
+def performance_fact(sessions: DataFrame, spend: DataFrame, keys_are_unique: bool | Column = False) -> DataFrame:
+    """Sessions, users, purchases, revenue and spend, with cost per acquisition and return on ad spend.
+
+    Sessions are distinct session keys. Where a data test or `keys_cannot_collide` has shown that `keys_are_unique`,
+    they are counted with their visitor. Only on other days is each key shuffled too, as a unit of its own.
+    """
+    key = key_text(*VISIT) if set(VISIT) <= set(sessions.columns) else F.col("session_key")
+    units = (
+        sessions.withColumns({"key": key, "is_unique": F.lit(keys_are_unique), "activity_date": F.col("session_date")})
+        .withColumn("is_key", F.expr("explode(if(is_unique OR key IS NULL, array(false), array(false, true)))"))
+        .groupBy(*DAY_AND_GROUP, "is_key", F.expr("if(is_key, key, user_pseudo_id) AS unit"))
         .agg(
-            F.sum("view_item_count").alias("view_item_events"),
-            F.sum("add_to_cart_count").alias("add_to_cart_events"),
-            F.sum("begin_checkout_count").alias("begin_checkout_events"),
-            F.sum("purchase_count").alias("purchase_events"),
+            F.expr("count_if(is_unique AND key IS NOT NULL) AS unique_keys"),
+            F.expr("sum(if(is_key, 0, purchase_count)) AS purchase_count"),
+            sum_usd(F.expr("if(is_key, 0, session_revenue_usd)")).alias("session_revenue_usd"),
         )
     )
-    return _keyed(events).withColumns(
+    activity = units.groupBy(*DAY_AND_GROUP).agg(
+        F.expr("sum(if(is_key, 1, unique_keys)) AS sessions"),
+        F.expr("count_if(NOT is_key AND unit IS NOT NULL) AS users"),
+        *sales(),
+    )
+    return _keyed(set_against_spend(activity, daily_spend(spend), DAY_AND_GROUP))
+
+
+def with_funnel_rates(events: DataFrame) -> DataFrame:
+    """Add the rates between the `FUNNEL_EVENTS`. These are ratios of events, so they can exceed 1."""
+    return events.withColumns(
         {
             "view_to_cart_rate": ratio("add_to_cart_events", "view_item_events"),
             "cart_to_checkout_rate": ratio("begin_checkout_events", "add_to_cart_events"),
@@ -68,16 +80,23 @@ def funnel_fact(sessions: DataFrame) -> DataFrame:
     )
 
 
+def funnel_fact(sessions: DataFrame) -> DataFrame:
+    """Funnel events and the rates between them."""
+    counts = zip((*FUNNEL_COUNTS, "purchase_count"), FUNNEL_EVENTS, strict=True)
+    by_day = sessions.withColumnRenamed("session_date", "activity_date").groupBy(*DAY_AND_GROUP)
+    return with_funnel_rates(_keyed(by_day.agg(*(F.sum(count).alias(events) for count, events in counts))))
+
+
 def refresh_performance(store: TableStore, sessions: DataFrame, spend: DataFrame, days: Partitions) -> None:
-    """Compute some days of the stored fact anew. Rows left without sessions or spend disappear."""
-    rows = performance_fact(
-        sessions.where(in_partitions("session_date", days)), spend.where(in_partitions("spend_date", days))
-    )
+    """Compute some days of the stored fact anew from stored sessions. Rows left with nothing disappear."""
+    sessions = sessions.where(in_partitions("session_date", days))
+    rows = performance_fact(sessions, spend.where(in_partitions("spend_date", days)), keys_cannot_collide(sessions))
     store.replace_partitions(CHANNEL_PERFORMANCE, days, rows)
 
 
 def read_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return performance_fact(read_sessions(spark, source_dir), read_spend(spark, source_dir))
+    export = WEB_SESSIONS.read(spark, source_dir)
+    return performance_fact(sessions_of(export), read_spend(spark, source_dir), keys_cannot_collide(flatten(export)))
 
 
 def channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ VISIT = (VISITOR, "visit_id")
 # The order of one visitor's sessions.
 IN_ORDER = ("session_start", "visit_id")
 
+IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in (*VISIT, "session_start", "session_date"))
+
 FUNNEL_COUNTS = ("view_item_count", "add_to_cart_count", "begin_checkout_count")
 
 STAGED_SESSIONS = Table("staged_sessions", partition_by="session_date", cluster_by=("device_category",))
@@ -89,8 +91,7 @@ def sessions_of(raw: DataFrame, *also: ColumnOrName) -> DataFrame:
 
 def complete(sessions: DataFrame) -> DataFrame:
     """The sessions that have both ids, a start and a day, with `converts` for those with a purchase."""
-    known = " AND ".join(f"{name} IS NOT NULL" for name in (*VISIT, "session_start", "session_date"))
-    return sessions.where(known).withColumn("converts", F.expr("purchase_count > 0"))
+    return sessions.where(IS_COMPLETE).withColumn("converts", F.expr("purchase_count > 0"))
 
 
 @cache
@@ -130,18 +131,22 @@ def read_complete_sessions(spark: SparkSession, source_dir: str, *also: ColumnOr
 
 def staged_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store one typed row per session, with funnel counts taken from its hits, and read them back."""
-    store = TableStore.temporary(spark)
-    write_staged(store, WEB_SESSIONS.read(spark, source_dir))
-    store.commit()
-    return store.read(STAGED_SESSIONS).select(*_STAGED_COLUMNS)
+    return _stored_sessions(spark, source_dir).select(*_STAGED_COLUMNS)
 
 
 def sessions_with_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The view that gives each staged session its label and its channel group."""
-    channel_view(as_staged(read_sessions(spark, source_dir))).createOrReplaceTempView(CHANNEL_VIEW)
+    """The view over the stored staged sessions that gives each its label and its channel group."""
+    channel_view(_stored_sessions(spark, source_dir)).createOrReplaceTempView(CHANNEL_VIEW)
     return spark.table(CHANNEL_VIEW)
 
 
+def _stored_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore.temporary(spark)
+    write_staged(store, WEB_SESSIONS.read(spark, source_dir))
+    store.commit()
+    return store.read(STAGED_SESSIONS)
+
+
 # Nearly every job and every stream batch needs these columns. They are built once, since each node of
 # an expression is a call into the JVM.
 @cache

@@ -8,6 +8,7 @@ data file is ever changed or removed, so a job that dies leaves the published ta
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -31,6 +32,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LEAST_TASK_BYTES_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# A partition that this many writes have added to is worth rewriting as one.
+_MOST_FOLDERS = 16
+
 # Left to its size in bytes, a group of narrow rows grows too long for filters to skip or tasks to share.
 _ROW_GROUPS = {"parquet.block.row.count.limit": 200_000}
 
@@ -86,6 +90,11 @@ class TableStore:
         """The partitions that hold rows, known without opening a file."""
         return {_partition_of(folder) for folder in self.folders(table)} if table.partition_by else set()
 
+    def fragmented(self, table: Table) -> set[str | None]:
+        """The partitions that lie in so many small files that they should be rewritten."""
+        counts = Counter(map(_partition_of, self.folders(table)))
+        return {partition for partition, count in counts.items() if count >= _MOST_FOLDERS}
+
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The table, or only some partitions. Later writes do not change what the result holds."""
         if not self.has(table):
@@ -126,9 +135,12 @@ class TableStore:
         self.commit()
 
     def unused_folders(self) -> list[str]:
-        """Loads that no table uses any more, for a retention job to remove once no job is running."""
-        used = {f"{name}/{f.split('/')[0]}" for name, entry in self._tables.items() for f in entry["folders"]}
-        return [f"{self._root.path}/{load}" for load in self._root.names("*/load=*") if load not in used]
+        """Whole loads and single partitions that no table uses any more, to remove once no job is running."""
+        used = {f"{name}/{folder}" for name, entry in self._tables.items() for folder in entry["folders"]}
+        used_loads = {_load_of(folder) for folder in used}
+        loads = [load for load in self._root.names("*/load=*") if load not in used_loads]
+        partitions = [f for f in self._root.names("*/load=*/*=*") if f not in used and _load_of(f) in used_loads]
+        return [f"{self._root.path}/{folder}" for folder in sorted(loads + partitions)]
 
     def _add(self, table: Table, rows: DataFrame, kept: list[str], rebalance: bool = True) -> None:
         load = f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
@@ -164,6 +176,10 @@ def in_partitions(name: str, partitions: Partitions) -> Column:
     return matches | F.isnull(name) if None in partitions else matches
 
 
+def _load_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
+
+
 def _partition_of(folder: str) -> str | None:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else value

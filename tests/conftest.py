@@ -4,7 +4,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from millrace.operators.skew import LEAST_HEAVY_ROWS_SETTING
 from millrace.session import build_session, setting
@@ -57,6 +57,29 @@ def store(spark: SparkSession, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explained(rows):
+        capsys.readouterr()
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explained
+
+
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """Every DataFrame that is written as Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **options):
+        frames.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of large ones: a few rows are a heavy key, and nothing is small."""

@@ -17,7 +17,7 @@ from millrace.operators.dedupe import first_per_key
 from millrace.operators.frames import small_frame
 from millrace.operators.keysets import KeySet
 from millrace.operators.running import SLICE, count_of, highest, look_ahead, look_back, lowest
-from millrace.operators.skew import LEAST_HEAVY_ROWS_SETTING, heavy_keys, lookup_join, shuffle_tasks
+from millrace.operators.skew import LEAST_HEAVY_ROWS_SETTING, heavy_keys, lookup_join, salts_by_key, shuffle_tasks
 from millrace.operators.upsert import upsert
 from millrace.session import setting
 from millrace.sources.store import Table
@@ -74,18 +74,25 @@ def test_a_salted_lookup_equals_a_plain_join_and_spreads_the_heavy_key(spark, sk
         assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1_500
 
 
+def test_salts_stay_few_and_unbroadcast_on_a_large_cluster(spark, plan_of):
+    rows, lookup = spark.range(30_000).selectExpr("id % 300 AS key", "id"), spark.range(300).toDF("key")
+    with setting(spark, LEAST_HEAVY_ROWS_SETTING, 2), setting(spark, "spark.sql.shuffle.partitions", 20_000):
+        salts = salts_by_key(rows, "key", ["id"])
+        assert "Broadcast" not in plan_of(lookup_join(rows, lookup, "key", ["id"]))
+    assert len(salts) == 300 and 20_000 <= sum(salts.values()) < 40_000
+
+
 def test_null_keys_are_equal_and_null_sorts_first(spark):
     rows = small_frame(spark, [(None, 2), (None, 1), ("a", 1), ("a", None)], "key string, place int")
     assert tuples(first_per_key(rows, ["key"], "place")) == [(None, 1), ("a", None)]
 
 
-@pytest.mark.parametrize(("most_bytes", "surplus"), [(1_000, []), (10, [("b", 3)])])
-def test_keys_are_matched_with_or_without_a_broadcast(spark, most_bytes, surplus):
+def test_keys_are_matched_with_null_equal_to_null(spark):
     chosen, others = [(None, None), (None, 2), ("a", 4)], [("a", 1), ("b", 3), ("c", 5)]
     rows, keys = (small_frame(spark, each, "name string, id bigint") for each in (chosen + others, chosen))
-    key_set = KeySet(keys, ["name", "id"], partition_by="name", most_bytes=most_bytes)
+    key_set = KeySet(keys, ["name", "id"], partition_by="name")
     assert key_set.partitions == {None, "a"}
-    assert tuples(key_set.narrow(rows)) == chosen + surplus
+    assert tuples(key_set.within_range(rows)) == [*chosen, ("b", 3)]
     assert tuples(key_set.keep_in(rows)) == chosen
     assert tuples(key_set.remove_from(rows)) == others
 

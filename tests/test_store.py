@@ -57,6 +57,14 @@ def test_replacing_partitions_leaves_the_files_of_the_others(store, rows):
     assert store.read(DAILY, {str(MONDAY)}).inputFiles() == files
 
 
+def test_replaced_partitions_of_a_load_in_use_are_listed_as_unused(store, rows):
+    store.publish(DAILY, rows((MONDAY, "a"), (TUESDAY, "b")))
+    (replaced,) = store.read(DAILY, {str(TUESDAY)}).inputFiles()
+    store.replace_partitions(DAILY, {str(TUESDAY)}, rows((TUESDAY, "c")))
+    (unused,) = store.unused_folders()
+    assert unused.endswith(f"day={TUESDAY}") and unused.removeprefix("file:") in replaced
+
+
 def test_the_second_of_two_writers_fails(store, reader, rows):
     rival = reader()
     store.publish(DAILY, rows((MONDAY, "first")))
