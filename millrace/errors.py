@@ -17,6 +17,19 @@ class SchemaMismatch(Refused):
     """The input does not have the declared columns and types."""
 
 
+class FieldMismatch(SchemaMismatch):
+    """In one file a declared field is absent (`fault` is 'missing') or of another type ('type')."""
+
+    def __init__(self, file: str, field_path: str, fault: str):
+        super().__init__(f"{field_path} {'is missing' if fault == 'missing' else 'has another type'} in {file}")
+        self.field_path = field_path
+        self.fault = fault
+
+
+class MalformedValue(Refused):
+    """A value cannot be read as what its column declares."""
+
+
 class ScanBudgetExceeded(Refused):
     """A load would read more bytes than it is allowed to."""
 

@@ -6,10 +6,12 @@ import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.errors import ScanBudgetExceeded
+from millrace.errors import MalformedValue, ScanBudgetExceeded
+from millrace.functions import ColumnOrName
 from millrace.functions.dates import parse_day_or_fail
 from millrace.functions.hits import ACTIONS, hit_count
 from millrace.functions.measures import or_zero
@@ -72,21 +74,20 @@ def came_on_time() -> Column:
     return F.expr("shard_suffix <=> date_text")
 
 
-def raw_rows(export: DataFrame, *also: str) -> DataFrame:
+def raw_rows(export: DataFrame, *also: ColumnOrName) -> DataFrame:
     """Export rows as the raw table keeps them. Text that is no day fails the job."""
     return export.select(parse_day_or_fail("date_text").alias("event_date"), *_SCALAR_COLUMNS, *_NESTED_COLUMNS, *also)
 
 
 def read_shards(spark: SparkSession, source_dir: str, shards: ShardRange | None) -> DataFrame:
     """A range of the session export, or all of it. Shards in folders of their own are pruned unread."""
-    export = WEB_SESSIONS.read_verified(spark, source_dir)
+    export = WEB_SESSIONS.read(spark, source_dir)
     return export if shards is None else export.where(shards.holds())
 
 
-def scan_bytes(selected: DataFrame) -> int:
-    """The size of the files that hold the selected rows. Only the columns of the filter are read."""
-    files = selected.select("_metadata.file_path", "_metadata.file_size").distinct()
-    return files.agg(or_zero(F.sum("file_size"))).first()[0]
+def file_sizes(selected: DataFrame) -> dict[str, int]:
+    """The files that hold the selected rows, which Spark has listed anyway. Only the filter's columns are read."""
+    return dict(selected.select("_metadata.file_path", "_metadata.file_size").distinct().collect())
 
 
 def lies_by_shard(rows: DataFrame) -> bool:
@@ -96,27 +97,40 @@ def lies_by_shard(rows: DataFrame) -> bool:
     return 2 * tasks >= rows.sparkSession.sparkContext.defaultParallelism and piece_count <= 2 * (tasks + shards)
 
 
-def grouped_by_day(raw: DataFrame) -> DataFrame:
-    """Raw rows with their `shard_suffix`, arranged so that each day is written as few files.
+def write_by_day(store: TableStore, table: Table, export: DataFrame, *also: str, append: bool = False) -> None:
+    """Write the `raw_rows` of an export so that each day gets few files, reading its hits once.
 
-    Hits are most of the data, and many times larger in a shuffle than in Parquet. In input that lies by
-    shard, the rows that came on time are grouped by day already, so only the late ones are moved.
+    Hits are most of the data, and many times larger in a shuffle than in Parquet. In input that lies by shard,
+    the rows that came on time are grouped by day already, and are written where they are read. The late ones
+    wait among the undated rows, and only they are then dealt to their days.
     """
-    if not lies_by_shard(raw):
-        return raw.hint("rebalance", "event_date")
-    return raw.where(came_on_time()).union(raw.where(~came_on_time()).hint("rebalance", "event_date"))
+    write = store.append if append else store.replace
+    if not lies_by_shard(export):
+        write(table, raw_rows(export, *also))
+        return
+    rows = raw_rows(export, *also, came_on_time().alias("on_time"))
+    placed = rows.withColumn("event_date", F.expr("if(event_date IS NOT NULL AND on_time, event_date, NULL)"))
+    write(table, placed.drop("on_time"), rebalance=False)
+    store.replace_partitions(table, {None}, raw_rows(store.read(table, {None}), *also))
 
 
 def load_sessions(store: TableStore, selected: DataFrame, budget_bytes: int = DEFAULT_SCAN_BUDGET_BYTES) -> int:
     """Replace the raw session table with the result of `read_shards`, and return the bytes scanned.
 
-    Input above the budget is refused before anything is written.
+    Input above the budget, or with a file in which a kept field is missing or retyped, is refused before anything
+    is written. A malformed day is refused once it is met. The stored table then stays as it was.
     """
-    size = scan_bytes(selected)
+    files = file_sizes(selected)
+    size = sum(files.values())
     if size > budget_bytes:
         raise ScanBudgetExceeded(size, budget_bytes)
-    rows = grouped_by_day(raw_rows(selected, "shard_suffix")).drop("shard_suffix")
-    store.replace(RAW_SESSIONS, rows, rebalance=False)
+    WEB_SESSIONS.verify(store.spark, files, (*_SCALAR_COLUMNS, *_NESTED_COLUMNS))
+    try:
+        write_by_day(store, RAW_SESSIONS, selected)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise MalformedValue(error.getMessageParameters()["errorMessage"]) from error
     store.commit()
     return size
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ log = logging.getLogger(__name__)
 
 Steps = Mapping[str, Callable[[], object]]
 
+_RENEWALS_PER_LEASE = 4
+
 
 def log_alert(message: str) -> None:
     log.error("ALERT: %s", message)
@@ -26,13 +29,13 @@ class Policy:
     """How a run deals with trouble.
 
     A failed step is tried again after each of `retry_delays_seconds`, unless its input was refused.
-    `alert` hears of steps that fail for good or take longer than `slow_step_seconds`. A run that was
-    killed blocks others until `lease_seconds` after the start of its last attempt at a step.
+    `alert` hears of steps that fail for good or take longer than `slow_step_seconds`. A live run renews
+    its hold on the warehouse however long a step takes; a killed one blocks others for `lease_seconds` at most.
     """
 
     retry_delays_seconds: tuple[float, ...] = (300, 600, 1200)
     slow_step_seconds: float = 3600
-    lease_seconds: float = 6 * 3600
+    lease_seconds: float = 3600
     alert: Callable[[str], None] = log_alert
 
 
@@ -50,18 +53,12 @@ def run_steps(spark: SparkSession, state_dir: str, run_key: str, steps: Steps, p
         raise RunInProgress(f"another run holds {state_dir}; if that run was killed, unlock the warehouse")
     finished = journal.state["finished"] if journal.state.get("run_key") == run_key else []
 
-    def hold() -> None:
-        journal.record(run_key=run_key, finished=finished, held_until=time.time() + policy.lease_seconds)
-
     pending = [name for name in steps if name not in finished]
-    hold()
-    try:
+    with _Lease(journal, policy, run_key=run_key, finished=finished) as lease:
         for name in pending:
-            _run_with_retries(name, steps[name], hold, policy)
+            _run_with_retries(name, steps[name], policy)
             finished = [*finished, name]
-            hold()
-    finally:
-        journal.record(held_until=0)
+            lease.renew(finished=finished)
     return pending
 
 
@@ -70,7 +67,37 @@ def release(spark: SparkSession, state_dir: str) -> None:
     Journal(spark, state_dir).record(held_until=0)
 
 
-def _run_with_retries(name: str, step: Callable[[], object], hold: Callable[[], None], policy: Policy) -> None:
+class _Lease:
+    """A run's hold on its journal, which a thread renews several times in each term."""
+
+    def __init__(self, journal: Journal, policy: Policy, **state: object):
+        self._journal, self._policy = journal, policy
+        self._writing, self._ended = threading.Lock(), threading.Event()
+        self._renewer = threading.Thread(target=self._keep_renewing, daemon=True)
+        self.renew(**state)
+
+    def __enter__(self) -> _Lease:
+        self._renewer.start()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._ended.set()
+        self._renewer.join()
+        self._journal.record(held_until=0)
+
+    def renew(self, **state: object) -> None:
+        with self._writing:
+            self._journal.record(held_until=time.time() + self._policy.lease_seconds, **state)
+
+    def _keep_renewing(self) -> None:
+        while not self._ended.wait(self._policy.lease_seconds / _RENEWALS_PER_LEASE):
+            try:
+                self.renew()
+            except Exception as error:
+                self._policy.alert(f"the run could not renew its hold on the warehouse: {error}")
+
+
+def _run_with_retries(name: str, step: Callable[[], object], policy: Policy) -> None:
     for delay in (*policy.retry_delays_seconds, None):
         began = time.monotonic()
         try:
@@ -83,7 +110,6 @@ def _run_with_retries(name: str, step: Callable[[], object], hold: Callable[[],
                 raise failure from error
             log.warning("step %s failed and is tried again in %g s: %s", name, delay, error)
             time.sleep(delay)
-            hold()
     seconds = time.monotonic() - began
     log.info("step %s took %.1f s", name, seconds)
     if seconds > policy.slow_step_seconds:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from millrace.errors import SchemaMismatch
 from millrace.sources.folders import Folder
+from millrace.sources.schemas import verify_files
 
 
 @dataclass(frozen=True)
@@ -29,12 +31,19 @@ class Export:
         return spark.read.schema(self.schema).parquet(self.path(source_dir))
 
     def read_verified(self, spark: SparkSession, source_dir: str) -> DataFrame:
-        """Like `read`, but refuse files that lack a column, which would otherwise load as nulls."""
-        found = spark.read.parquet(self.path(source_dir)).columns
-        missing = [name for name in StructType.fromDDL(self.schema).names if name not in found]
-        if missing:
-            raise SchemaMismatch(f"{self.path(source_dir)} lacks the columns {', '.join(missing)}")
-        return self.read(spark, source_dir)
+        """Like `read`, but refuse the export if `verify` refuses any of its files."""
+        rows = self.read(spark, source_dir)
+        self.verify(spark, rows.inputFiles())
+        return rows
+
+    def verify(self, spark: SparkSession, files: Collection[str], columns: Collection[str] | None = None) -> None:
+        """Refuse files in which a declared field, at any depth, is missing or of another type.
+
+        With `columns`, only their fields count. A column may also be given by the name of a folder.
+        """
+        wanted = [field for field in StructType.fromDDL(self.schema) if columns is None or field.name in columns]
+        in_files = [field for field in wanted if not all(f"/{field.name}=" in file for file in files)]
+        verify_files(spark, files, StructType(in_files))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of `rows`, which must have exactly the declared types."""
@@ -49,11 +58,16 @@ class Export:
             raise SchemaMismatch(f"{self.name}: {'; '.join(wrong)}")
         return rows.select(*declared)
 
-    def stream(self, spark: SparkSession, inbox: str, batch_bytes: int) -> DataFrame:
-        """The files that arrive in this export's folder within `inbox`, in batches of about `batch_bytes` at most."""
+    def stream(self, spark: SparkSession, inbox: str, batch_bytes: int | None) -> DataFrame:
+        """The files that arrive in this export's folder within `inbox`, in batches of about `batch_bytes` at most.
+
+        Without a size, a batch takes all files that have arrived.
+        """
         Folder(spark, self.path(inbox)).make()
         # Left alone, Spark passes over a file that was written a week before the newest it has seen.
-        reader = spark.readStream.schema(self.schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
+        if batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         return self.conform(reader.parquet(self.path(inbox)))
 
 
@@ -121,5 +135,14 @@ CAMPAIGN_EXTRACTS = Export(
 # The current campaign list, as the lines of its hand-kept CSV files.
 CAMPAIGN_CSV_LINES = Export("campaign_csv_lines", "file_name string, line_no bigint, line string")
 
+# Regional markets, with their part in a test that paused one kind of ads in some of them.
+MARKETS = Export("markets", "market_id bigint, market_name string, test_arm string")
+
+# Each market's revenue per day from all channels together; null means unknown.
+MARKET_SALES = Export("market_sales", "market_id bigint, sales_date date, revenue_usd double")
+
+# Billing lines per market, day and channel.
+MARKET_SPEND = Export("market_spend", "market_id bigint, spend_date date, channel string, spend_usd double")
+
 # A flat export with one row per event. Its times carry no zone and are read as UTC.
 EVENTS = Export("events", "event_id bigint, ts timestamp, user_id bigint, event_type string, value double")

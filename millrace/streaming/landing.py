@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans.layers.raw import grouped_by_day, raw_rows, raw_totals
+from millrace.plans.layers.raw import raw_totals, write_by_day
 from millrace.sources.exports import WEB_SESSIONS
 from millrace.sources.store import Table, TableStore
 from millrace.streaming.jobs import StreamJob
@@ -14,10 +14,10 @@ LANDED_SESSIONS = Table("landed_sessions", partition_by="event_date")
 
 
 def land(store: TableStore, batch: DataFrame) -> None:
-    store.append(LANDED_SESSIONS, grouped_by_day(batch), rebalance=False)
+    write_by_day(store, LANDED_SESSIONS, batch, "shard_suffix", append=True)
 
 
-LANDING = StreamJob((WEB_SESSIONS,), lambda export: raw_rows(export, "shard_suffix"), land)
+LANDING = StreamJob((WEB_SESSIONS,), lambda export: export, land)
 
 
 def stream_raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:

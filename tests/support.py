@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -29,6 +30,9 @@ EXPORTS = (
     exports.CAMPAIGN_EXTRACTS,
     exports.CAMPAIGN_CSV_LINES,
     exports.EVENTS,
+    exports.MARKETS,
+    exports.MARKET_SALES,
+    exports.MARKET_SPEND,
 )
 
 Rows = Sequence[Mapping[str, Any] | Sequence[Any]]
@@ -115,6 +119,11 @@ def truth(source_dir: str, select: str) -> pd.DataFrame:
     return run_sql(source_dir, f"WITH $terms {select}").to_pandas()
 
 
+def nodes(plan: str, name: str) -> list[str]:
+    """The descriptions of a formatted plan's nodes of one kind."""
+    return [block for block in plan.split("\n\n") if re.match(rf"\s*\(\d+\) {name}\b", block)]
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, sorted with nulls first. Times are in UTC."""
     return _sorted_rows((rows.select(*columns) if columns else rows).toArrow(), floats_last=False)

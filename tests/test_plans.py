@@ -11,27 +11,12 @@ from pyspark import cloudpickle
 
 from millrace.catalog import QUERIES
 from millrace.operators import bootstrap, components
-from millrace.plans.layers.facts import performance_fact
 from millrace.plans.layers.raw import REPORTED_SHARDS, read_shards
 from millrace.plans.layers.sessions import STAGED_SESSIONS, as_staged, read_sessions
-from millrace.plans.layers.spend import read_spend
 from millrace.plans.models import marketing_mix
 from millrace.plans.quality.data_tests import run_data_tests
-
-
-@pytest.fixture
-def plan_of(spark, capsys):
-    def explained(rows):
-        capsys.readouterr()
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explained
-
-
-def nodes(plan: str, name: str) -> list[str]:
-    """The descriptions of the plan's nodes of one kind."""
-    return [block for block in plan.split("\n\n") if re.match(rf"\s*\(\d+\) {name}\b", block)]
+from millrace.sources import schemas
+from tests.support import nodes
 
 
 def test_copies_are_dropped_and_hits_are_counted_before_the_only_shuffle(spark, small_dir, plan_of):
@@ -58,11 +43,19 @@ def test_not_null_tests_reach_the_scan(spark, store, rough_dir, plan_of):
     assert "PartitionFilters: [isnull(session_date" in plan
 
 
-def test_tested_keys_spare_the_fact_an_expansion(spark, small_dir, plan_of):
-    fact = performance_fact(read_sessions(spark, small_dir), read_spend(spark, small_dir), keys_are_unique=True)
+@pytest.mark.parametrize("name", ["channel_performance", "dashboard_filtered"])
+def test_the_stored_fact_is_made_without_an_expansion(spark, small_dir, plan_of, written, name):
+    QUERIES[name](spark, small_dir)
+    (fact,) = written
     assert not nodes(plan_of(fact), "Expand")
 
 
+def test_the_channel_view_reads_the_staged_table_without_a_shuffle(spark, small_dir, plan_of):
+    view = QUERIES["sessions_with_channel"](spark, small_dir)
+    assert all(STAGED_SESSIONS.name in file for file in view.inputFiles())
+    assert not nodes(plan_of(view), "Exchange")
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -93,7 +86,9 @@ def test_a_report_scans_the_sessions_once_without_their_hits(spark, small_dir, p
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan)
 
 
-@pytest.mark.parametrize("task", [components._propose_names, bootstrap._bucket_totals, marketing_mix._split_one_group])
+@pytest.mark.parametrize(
+    "task", [components._propose_names, bootstrap._bucket_totals, marketing_mix._split_one_group, schemas._read_layouts]
+)
 def test_python_tasks_load_where_this_package_is_not_installed(task):
     executor = "import pickle, sys; sys.modules['millrace'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", executor], input=cloudpickle.dumps(task), check=True)

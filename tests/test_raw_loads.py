@@ -6,26 +6,25 @@ import os
 from datetime import date
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from millrace.errors import ScanBudgetExceeded, SchemaMismatch
+from millrace.errors import FieldMismatch, MalformedValue, ScanBudgetExceeded, SchemaMismatch
 from millrace.plans.layers.raw import (
     RAW_SESSIONS,
     RAW_SPEND,
     DayRange,
     ShardRange,
+    file_sizes,
     lies_by_shard,
     load_sessions,
     load_spend,
     raw_load_scan_budget,
     raw_rows,
     read_shards,
-    scan_bytes,
 )
 from millrace.plans.quality.freshness import stored_freshness
 from millrace.sources.exports import AD_SPEND, WEB_SESSIONS
-from tests.support import export_of, frame, truth, tuples, utc, visit, write_exports, write_file
+from tests.support import export_of, frame, nodes, truth, tuples, utc, visit, write_exports, write_file
 
 
 def as_json(rows):
@@ -59,10 +58,16 @@ def test_input_that_lies_by_shard_lands_whole(spark, store, sharded_dir):
     assert len(store.read(RAW_SESSIONS, {"2017-01-01"}).inputFiles()) == 1
 
 
+def test_the_hits_of_the_export_are_read_once_and_not_shuffled(spark, store, sharded_dir, written, plan_of):
+    load_sessions(store, read_shards(spark, sharded_dir, None))
+    (plan,) = (plan for plan in map(plan_of, written) if "web_sessions" in plan)
+    assert len(nodes(plan, "Scan parquet")) == 1 and not nodes(plan, "Exchange")
+
+
 def test_only_the_files_of_the_chosen_shards_count_against_the_budget(spark, sharded_dir):
     folder = WEB_SESSIONS.path(sharded_dir)
     expected = sum(os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder) if int(name) % 4 == 0)
-    assert scan_bytes(read_shards(spark, sharded_dir, ShardRange("20170110", "20170110"))) == expected
+    assert sum(file_sizes(read_shards(spark, sharded_dir, ShardRange("20170110", "20170110"))).values()) == expected
 
 
 def test_shards_in_folders_of_their_own_keep_their_suffix_as_text(spark, store, tmp_path):
@@ -92,15 +97,59 @@ def test_the_budget_report_lists_both_attempts(spark, rough_dir):
 def test_a_malformed_day_fails_the_load_and_keeps_the_earlier_table(spark, store, tmp_path, text):
     load_sessions(store, read_shards(spark, write_exports(tmp_path / "good", web_sessions=[visit("1")]), None))
     bad_dir = write_exports(tmp_path / "bad", web_sessions=[visit("2"), visit("3", date_text=text)])
-    with pytest.raises(SparkRuntimeException, match="malformed day"):
+    with pytest.raises(MalformedValue, match="malformed day"):
         load_sessions(store, read_shards(spark, bad_dir, None))
     assert tuples(store.read(RAW_SESSIONS), "full_visitor_id") == [("1",)]
 
 
-def test_an_export_that_lacks_a_column_is_refused(spark, tmp_path):
+def test_an_export_with_one_hit_in_place_of_a_list_is_refused(spark, store, tmp_path):
+    export = export_of(spark, visit(actions="2")).withColumn("hits", F.expr("hits[0]"))
+    export.write.parquet(WEB_SESSIONS.path(str(tmp_path)))
+    with pytest.raises(SchemaMismatch, match="hits has another type"):
+        load_sessions(store, read_shards(spark, str(tmp_path), None))
+
+
+def test_an_export_that_lacks_a_column_is_refused(spark, store, tmp_path):
     export_of(spark, visit()).drop("totals").write.parquet(WEB_SESSIONS.path(str(tmp_path)))
     with pytest.raises(SchemaMismatch, match="totals"):
-        read_shards(spark, str(tmp_path), None)
+        load_sessions(store, read_shards(spark, str(tmp_path), None))
+    with pytest.raises(SchemaMismatch, match="totals"):
+        WEB_SESSIONS.read_verified(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("column", "drifted", "refusal"),
+    [
+        (
+            "totals",
+            "struct(1L AS pageviews, 1L AS time_on_site, 1L AS transactions)",
+            "totals.transaction_revenue missing",
+        ),
+        ("device", "struct('a' AS device_category, 7 AS operating_system)", "device.operating_system type"),
+        (
+            "hits",
+            "array(struct(1L AS hit_number, 1L AS time_ms, '' AS hit_type, struct(1) AS page))",
+            "hits.page.page_path missing",
+        ),
+    ],
+)
+def test_one_drifted_file_among_many_is_refused_only_if_selected(spark, store, sharded_dir, column, drifted, refusal):
+    shard = export_of(spark, visit(at="20170120", actions="2")).withColumn(column, F.expr(drifted))
+    shard.write.parquet(WEB_SESSIONS.path(sharded_dir), mode="append")
+    load_sessions(store, read_shards(spark, sharded_dir, ShardRange("20170101", "20170119")))
+    loaded = store.last_load(RAW_SESSIONS)
+    with pytest.raises(FieldMismatch) as failure:
+        load_sessions(store, read_shards(spark, sharded_dir, None))
+    assert f"{failure.value.field_path} {failure.value.fault}" == refusal
+    assert store.last_load(RAW_SESSIONS) == loaded
+
+
+def test_reordered_and_extra_fields_load_as_declared(spark, store, tmp_path):
+    totals = "struct(4L AS transaction_revenue, 3L AS transactions, 'x' AS extra, 2L AS time_on_site, 1L AS pageviews)"
+    source_dir = str(tmp_path / "shop data")
+    export_of(spark, visit()).withColumn("totals", F.expr(totals)).write.parquet(WEB_SESSIONS.path(source_dir))
+    load_sessions(store, read_shards(spark, source_dir, None))
+    assert tuples(store.read(RAW_SESSIONS), "totals.*") == [(1, 2, 3, 4)]
 
 
 def test_the_spend_load_counts_the_lines_of_its_look_back(spark, store):
