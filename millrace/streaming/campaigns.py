@@ -19,7 +19,7 @@ SPEND_ALERTS = Table("spend_alerts", partition_by="month", cluster_by=("campaign
 MONTHLY_LIMIT_USD = 100.0
 
 # Extracts must arrive whole and in the order of their dates; a batch may hold several.
-HISTORY = StreamJob((CAMPAIGN_EXTRACTS,), lambda extracts: extracts, merge_extracts)
+HISTORY = StreamJob((CAMPAIGN_EXTRACTS,), lambda extracts: extracts, merge_extracts, needs_whole_deliveries=True)
 
 
 def months_over_limit(reports: DataFrame, limit_usd: float) -> DataFrame:

@@ -15,13 +15,22 @@ from millrace.sources.store import TableStore
 BATCH_BYTES = 256 * 1024**3
 
 
+def batches_applied(store: TableStore) -> int:
+    return store.notes.get("last_batch", -1) + 1
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """A job that reads `inputs` as streams, cuts them down with `prepare`, and hands batches to `apply`."""
+    """A job that reads `inputs` as streams, cuts them down with `prepare`, and hands batches to `apply`.
+
+    A job that `needs_whole_deliveries` gets all files that have arrived as one batch, whatever their size,
+    because a limit could fall between the files of one delivery.
+    """
 
     inputs: tuple[Export, ...]
     prepare: Callable[..., DataFrame]
     apply: Callable[[TableStore, DataFrame], object]
+    needs_whole_deliveries: bool = False
 
     def start(
         self, spark: SparkSession, inbox: str, root: str, every: str | None = None, batch_bytes: int = BATCH_BYTES
@@ -35,12 +44,13 @@ class StreamJob:
 
         def apply_once(batch: DataFrame, batch_no: int) -> None:
             store = TableStore(batch.sparkSession, root)
-            if batch_no > store.notes.get("last_batch", -1):
+            if batch_no >= batches_applied(store):
                 with scratch_scope():
                     self.apply(store, batch)
                 store.commit(last_batch=batch_no)
 
-        streams = (export.stream(spark, inbox, batch_bytes) for export in self.inputs)
+        limit = None if self.needs_whole_deliveries else batch_bytes
+        streams = (export.stream(spark, inbox, limit) for export in self.inputs)
         writer = self.prepare(*streams).writeStream.option("checkpointLocation", f"{root}/_progress")
         writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
         return writer.foreachBatch(apply_once).start()

@@ -12,7 +12,7 @@ from millrace.plans.layers.facts import CHANNEL_PERFORMANCE, refresh_performance
 from millrace.plans.layers.sessions import with_keys
 from millrace.plans.layers.spend import spend_view
 from millrace.sources.exports import AD_SPEND, LEAN_WEB_SESSIONS
-from millrace.sources.store import Table, TableStore, partitions_of
+from millrace.sources.store import Table, TableStore, in_partitions, partitions_of
 from millrace.streaming.jobs import StreamJob
 from millrace.streaming.replay import replay
 from millrace.streaming.sessions import LIVE_SESSIONS, merge_sessions, session_rows
@@ -20,6 +20,9 @@ from millrace.streaming.sessions import LIVE_SESSIONS, merge_sessions, session_r
 # Spend so far, with one row per day and group.
 SPEND_TOTALS = Table("spend_totals")
 
+# Which buckets of the live sessions hold which days: one row for each such pair.
+BUCKETS_BY_DAY = Table("buckets_by_day")
+
 
 def both_streams(export: DataFrame, spend: DataFrame) -> DataFrame:
     """One stream whose rows hold either a `session` or a `spend` line, so that the fact has one writer."""
@@ -32,7 +35,8 @@ def both_streams(export: DataFrame, spend: DataFrame) -> DataFrame:
 def update_fact(store: TableStore, batch: DataFrame) -> None:
     """Take in a batch, then compute anew the days that gained or lost a session or gained spend.
 
-    Distinct users can be neither added nor taken back, so those days are counted from the sessions.
+    Distinct users can be neither added nor taken back, so those days are counted from the sessions,
+    of which only the buckets that hold them are opened.
     """
     winners = merge_sessions(store, batch.where("session IS NOT NULL").select("session.*"))
     lines = batch.where("spend IS NOT NULL").select("spend.*")
@@ -40,9 +44,14 @@ def update_fact(store: TableStore, batch: DataFrame) -> None:
     totals = stacked(store.read(SPEND_TOTALS), lines).groupBy("spend_date", "channel_group")
     store.replace(SPEND_TOTALS, totals.agg(sum_usd("daily_spend_usd").alias("daily_spend_usd")))
 
-    changed = stacked(winners, displaced_by(winners), lines.selectExpr("spend_date AS session_date"))
+    placed = winners.select("session_date", "visit_bucket")
+    store.declare(BUCKETS_BY_DAY, like=placed)
+    store.replace(BUCKETS_BY_DAY, stacked(store.read(BUCKETS_BY_DAY), placed).distinct())
+
+    changed = stacked(placed, displaced_by(winners), lines.selectExpr("spend_date AS session_date"))
     days = partitions_of(changed, "session_date") - {None}
-    refresh_performance(store, with_keys(store.read(LIVE_SESSIONS)), store.read(SPEND_TOTALS), days)
+    buckets = partitions_of(store.read(BUCKETS_BY_DAY).where(in_partitions("session_date", days)), "visit_bucket")
+    refresh_performance(store, with_keys(store.read(LIVE_SESSIONS, buckets)), store.read(SPEND_TOTALS), days)
 
 
 PERFORMANCE = StreamJob((LEAN_WEB_SESSIONS, AD_SPEND), both_streams, update_fact)

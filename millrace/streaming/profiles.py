@@ -1,80 +1,61 @@
-"""Keeping a running profile of each visitor."""
+"""Keeping a running profile of each visitor.
+
+A profile is stored in parts, one for each bucket of visits in which the visitor has sessions. A batch counts anew
+only the parts that it changes, from the buckets it has opened anyway, and appends them as a new version. So it costs
+what it holds, however long ago its visitors first came. `read_profiles` joins the latest parts up.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import month_of, utc_day
 from millrace.functions.measures import sum_usd
-from millrace.operators.frames import stacked
+from millrace.operators.dedupe import first_per_key
 from millrace.operators.keysets import KeySet
-from millrace.operators.upsert import displaced_by, swap_rows
-from millrace.plans.layers.sessions import IN_ORDER, VISITOR, complete
+from millrace.plans.layers.sessions import IN_ORDER, IS_COMPLETE, VISITOR
 from millrace.sources.exports import LEAN_WEB_SESSIONS
-from millrace.sources.scratch import materialise
 from millrace.sources.store import Table, TableStore
-from millrace.streaming.jobs import StreamJob
+from millrace.streaming.jobs import StreamJob, batches_applied
 from millrace.streaming.replay import replay
 from millrace.streaming.sessions import LIVE_SESSIONS, merge_sessions, session_rows
 
-# Stored by the month of the first visit, so that new visitors only add files.
-PROFILES = Table("visitor_profiles", partition_by="first_month")
-
+PROFILE_PARTS = Table("visitor_profile_parts", partition_by="visit_bucket", cluster_by=(VISITOR,))
 
-def single_session_profiles(sessions: DataFrame) -> DataFrame:
-    """Each complete session as the profile of a visitor who had no other."""
-    touch = F.struct(*IN_ORDER, "channel_group")
-    return complete(sessions).select(
-        VISITOR,
-        F.lit(1).cast("bigint").alias("sessions"),
-        F.col("purchase_count").alias("purchases"),
-        F.col("session_revenue_usd").alias("revenue_usd"),
-        touch.alias("first"),
-        touch.alias("last"),
-        F.when(F.col("converts"), F.col("session_start")).alias("first_purchase_start"),
-    )
+_PART = (VISITOR, "visit_bucket")
 
 
-def combined(profiles: DataFrame) -> DataFrame:
-    """Profiles of different sessions merged into one per visitor."""
-    return profiles.groupBy(VISITOR).agg(
-        F.sum("sessions").alias("sessions"),
-        F.sum("purchases").alias("purchases"),
-        sum_usd("revenue_usd").alias("revenue_usd"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.min("first_purchase_start").alias("first_purchase_start"),
-        month_of(utc_day(F.min("first")["session_start"])).alias("first_month"),
+def parts_of(sessions: DataFrame) -> DataFrame:
+    """The profile of each visitor and bucket. It is empty, but there, if none of those sessions is complete."""
+    touch = f"struct({', '.join(IN_ORDER)}, channel_group)"
+    alone = sessions.withColumn("counts", F.expr(IS_COMPLETE)).selectExpr(
+        *_PART,
+        "bigint(counts) AS sessions",
+        "if(counts, purchase_count, 0) AS purchases",
+        "if(counts, session_revenue_usd, 0) AS revenue_usd",
+        f"if(counts, {touch}, NULL) AS first",
+        f"if(counts, {touch}, NULL) AS last",
+        "if(counts AND purchase_count > 0, session_start, NULL) AS first_purchase_start",
     )
+    return alone.groupBy(*_PART).agg(*_merged())
 
 
 def update_profiles(store: TableStore, batch: DataFrame) -> None:
-    """Add a batch's new sessions to the profiles of their visitors.
-
-    A first or last visit cannot be taken back out of a profile. So the few visitors with a session
-    that an earlier row has displaced are counted again from the stored sessions.
-    """
-    winners = merge_sessions(store, batch)
-    added = single_session_profiles(winners)
-    store.declare(PROFILES, like=combined(added))
-    outgoing = materialise(KeySet(winners, [VISITOR]).keep_in(store.read(PROFILES)), "profiles")
-    incoming = combined(stacked(outgoing, added))
-
-    unsettled = KeySet(complete(displaced_by(winners)), [VISITOR])
-    if not unsettled.is_empty:
-        recounted = combined(single_session_profiles(unsettled.narrow(store.read(LIVE_SESSIONS))))
-        incoming = stacked(unsettled.remove_from(incoming), unsettled.keep_in(recounted))
-    swap_rows(store, PROFILES, [VISITOR], outgoing, incoming)
+    """Take in a batch of sessions. Counting parts anew also forgets a session that an earlier row has displaced."""
+    changed = KeySet(merge_sessions(store, batch).where(F.isnotnull(VISITOR)), _PART, "visit_bucket")
+    parts = parts_of(changed.keep_in(store.read(LIVE_SESSIONS, changed.partitions)))
+    store.append(PROFILE_PARTS, parts.withColumn("version", F.lit(batches_applied(store))))
+    if fragmented := store.fragmented(PROFILE_PARTS):
+        store.replace_partitions(PROFILE_PARTS, fragmented, _latest(store.read(PROFILE_PARTS, fragmented)))
 
 
 VISITOR_PROFILES = StreamJob((LEAN_WEB_SESSIONS,), session_rows, update_profiles)
 
 
-def stream_visitor_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each visitor's first and latest channel, visits, purchases and revenue, as a stream kept them current."""
-    profiles = replay(spark, source_dir, VISITOR_PROFILES).read(PROFILES)
-    return profiles.selectExpr(
+def read_profiles(store: TableStore) -> DataFrame:
+    """One row per visitor with a complete session. A filter on the visitor reaches the sorted files."""
+    profiles = _latest(store.read(PROFILE_PARTS)).groupBy(VISITOR).agg(*_merged())
+    return profiles.where("sessions > 0").selectExpr(
         VISITOR,
         "sessions",
         "purchases",
@@ -85,3 +66,24 @@ def stream_visitor_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
         "last.channel_group AS last_group",
         "first_purchase_start",
     )
+
+
+def stream_visitor_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each visitor's first and latest channel, visits, purchases and revenue, as a stream kept them current."""
+    return read_profiles(replay(spark, source_dir, VISITOR_PROFILES))
+
+
+def _latest(parts: DataFrame) -> DataFrame:
+    return first_per_key(parts, _PART, F.desc("version"))
+
+
+def _merged() -> list[Column]:
+    """The aggregates that make one profile of several over different sessions."""
+    return [
+        F.sum("sessions").alias("sessions"),
+        F.sum("purchases").alias("purchases"),
+        sum_usd("revenue_usd").alias("revenue_usd"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.min("first_purchase_start").alias("first_purchase_start"),
+    ]

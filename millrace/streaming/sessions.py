@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import SECONDS_PER_DAY
 from millrace.operators.upsert import upsert
-from millrace.plans.layers.sessions import FUNNEL_COUNTS, VISIT, flatten, with_channel, with_keys
+from millrace.plans.layers.sessions import FUNNEL_COUNTS, VISIT, VISITOR, flatten, with_channel, with_keys
 from millrace.sources.exports import LEAN_WEB_SESSIONS
 from millrace.sources.store import Table, TableStore
 from millrace.streaming.jobs import StreamJob
@@ -16,7 +16,8 @@ from millrace.streaming.replay import replay
 LIVE_SESSIONS = Table("live_sessions", partition_by="visit_bucket", cluster_by=("session_date",))
 
 _IDS_PER_BUCKET = 14 * SECONDS_PER_DAY
-_BUCKETS = 256
+_CLOCK_BUCKETS = 256
+_HASH_BUCKETS = 16
 
 _DESCRIBED = (
     "session_date",
@@ -32,10 +33,13 @@ _DESCRIBED = (
 def with_visit_bucket(rows: DataFrame) -> DataFrame:
     """Add the `visit_bucket` under which a visit is stored and looked up.
 
-    It depends on the visit id alone, so all rows of a visit meet there whatever their day. The export
-    takes its ids from the clock, so a day's delivery touches only a few buckets.
+    It depends on the visit's ids alone, so all rows of a visit meet there whatever their day. Exports mostly
+    take visit ids from the clock, and a day's delivery then touches only a few buckets. An id that is null
+    or a small counter tells nothing of the time, so such visits are spread by their visitor.
     """
-    return rows.withColumn("visit_bucket", F.expr(f"pmod(visit_id div {_IDS_PER_BUCKET}, {_BUCKETS})"))
+    by_clock = f"pmod(visit_id div {_IDS_PER_BUCKET}, {_CLOCK_BUCKETS})"
+    by_visitor = f"{_CLOCK_BUCKETS} + pmod(xxhash64({VISITOR}), {_HASH_BUCKETS})"
+    return rows.withColumn("visit_bucket", F.expr(f"if(visit_id >= {_IDS_PER_BUCKET}, {by_clock}, {by_visitor})"))
 
 
 def session_rows(export: DataFrame, *also: str) -> DataFrame:
@@ -45,8 +49,8 @@ def session_rows(export: DataFrame, *also: str) -> DataFrame:
 
 
 def merge_sessions(store: TableStore, rows: DataFrame) -> DataFrame:
-    """Upsert `session_rows`, the earliest of a visit winning. Returns the winners with what they displaced."""
-    return upsert(store, LIVE_SESSIONS, rows, (*VISIT, "visit_bucket"), rank="session_start")
+    """Upsert `session_rows`, the earliest of a visit winning. Returns the winners, and the days they displaced."""
+    return upsert(store, LIVE_SESSIONS, rows, (*VISIT, "visit_bucket"), "session_start", "session_date")
 
 
 SESSIONS = StreamJob(

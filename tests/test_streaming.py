@@ -19,7 +19,8 @@ from millrace.streaming.campaigns import HISTORY, SPEND_ALERTS, alerts_job
 from millrace.streaming.funnel_windows import FUNNEL_WINDOWS, WINDOW_COUNTS
 from millrace.streaming.landing import LANDED_SESSIONS, LANDING
 from millrace.streaming.performance import PERFORMANCE
-from millrace.streaming.profiles import PROFILES, VISITOR_PROFILES
+from millrace.streaming.profiles import PROFILE_PARTS, VISITOR_PROFILES, read_profiles
+from millrace.streaming.sessions import LIVE_SESSIONS, SESSIONS
 from tests.support import export_of, tuples, utc, visit, write_file
 
 MONDAY, TUESDAY = date(2017, 1, 2), date(2017, 1, 3)
@@ -27,6 +28,11 @@ BEFORE_MIDNIGHT = visit("1", at="2017-01-02 23:50", group="Social")
 AFTER_MIDNIGHT = visit("1", at="2017-01-03 00:00", group="Referral", usd=25)
 
 
+def clocked(visitor, day):
+    """A visit whose id is its start, as most exports give them out."""
+    return visit(visitor, int(utc(day).timestamp()), day)
+
+
 class Feed:
     """An inbox and the tables of the job that follows it."""
 
@@ -73,7 +79,7 @@ def test_a_batch_leaves_no_scratch_tables_behind(spark, feed):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
     feed.deliver(WEB_SESSIONS, visit())
-    assert feed.catch_up(VISITOR_PROFILES).read(PROFILES).count() == 1
+    assert read_profiles(feed.catch_up(VISITOR_PROFILES)).count() == 1
     assert set(shared.iterdir()) == before
 
 
@@ -121,13 +127,48 @@ def test_a_profile_forgets_a_displaced_session(feed):
     feed.catch_up(VISITOR_PROFILES)
     incomplete = visit("2", visit_start_time=None)
     feed.deliver(WEB_SESSIONS, BEFORE_MIDNIGHT, incomplete, visit("3", 2, "2016-12-01", "Display"))
-    profiles = feed.catch_up(VISITOR_PROFILES).read(PROFILES)
-    assert tuples(profiles, "full_visitor_id", "sessions", "first.channel_group", "first_purchase_start") == [
+    profiles = read_profiles(feed.catch_up(VISITOR_PROFILES))
+    assert tuples(profiles, "full_visitor_id", "sessions", "first_group", "first_purchase_start") == [
         ("1", 1, "Social", None),
         ("3", 2, "Display", None),
     ]
 
 
+def test_a_daily_shard_writes_only_its_own_visitors_profiles(feed):
+    feed.deliver(WEB_SESSIONS, *(clocked(str(no), day) for no in range(20) for day in ("2016-09-01", "2017-01-02")))
+    earlier = set(feed.catch_up(VISITOR_PROFILES).read(PROFILE_PARTS).inputFiles())
+    feed.deliver(WEB_SESSIONS, clocked("7", "2017-01-03"), clocked("new", "2017-01-03"))
+    store = feed.catch_up(VISITOR_PROFILES)
+    files = set(store.read(PROFILE_PARTS).inputFiles())
+    assert earlier < files
+    assert tuples(feed.spark.read.parquet(*files - earlier), "full_visitor_id") == [("7",), ("new",)]
+    assert tuples(read_profiles(store).where("sessions != 2"), "full_visitor_id", "sessions") == [("7", 3), ("new", 1)]
+
+
+@pytest.mark.parametrize("job", [PERFORMANCE, VISITOR_PROFILES])
+def test_a_daily_shard_opens_no_bucket_of_other_months(feed, job):
+    feed.deliver(WEB_SESSIONS, clocked("1", "2016-09-01"))
+    (september,) = feed.catch_up(job).read(LIVE_SESSIONS).inputFiles()
+    # The file is spoilt on purpose, so that the batch fails if it opens it.
+    Path(september.removeprefix("file://")).write_text("not Parquet")
+    feed.deliver(WEB_SESSIONS, clocked("1", "2017-01-03"))
+    assert feed.catch_up(job).notes["last_batch"] == 1
+
+
+def test_visits_with_counter_ids_are_spread_over_buckets(feed):
+    feed.deliver(WEB_SESSIONS, *(visit(str(no), 1 + no % 3) for no in range(60)))
+    assert len(feed.catch_up(SESSIONS).partitions(LIVE_SESSIONS)) > 10
+
+
+def test_small_files_and_old_profile_versions_are_compacted(feed, monkeypatch):
+    monkeypatch.setattr("millrace.sources.store._MOST_FOLDERS", 2)
+    for hour in range(4):
+        feed.deliver(WEB_SESSIONS, clocked("1", f"2017-01-03 0{hour}:00"))
+    store = feed.catch_up(VISITOR_PROFILES, batch_bytes=1)
+    assert len(store.folders(LIVE_SESSIONS)) <= 2
+    assert tuples(store.read(PROFILE_PARTS), "sessions") == [(4,)]
+
+
 def test_a_hit_counts_in_four_windows_and_its_late_copy_in_none(feed):
     for _ in range(2):
         feed.deliver(WEB_SESSIONS, visit(at="2017-02-01 00:15", actions="2"))
@@ -150,3 +191,10 @@ def test_extracts_delivered_twice_change_nothing(feed):
         feed.deliver(CAMPAIGN_EXTRACTS, *extracts)
         history = feed.catch_up(HISTORY).read(CAMPAIGN_HISTORY)
         assert tuples(history, "version_no", "valid_to") == [(1, utc("2017-02-01")), (2, None)]
+
+
+def test_an_extract_in_several_files_is_one_extract_at_any_batch_size(feed):
+    for day in ("01", "02"):
+        feed.deliver(CAMPAIGN_EXTRACTS, ("spring", None, None, None, utc(f"2017-01-{day}"), date(2017, 2, 1)))
+    history = feed.catch_up(HISTORY, batch_bytes=1).read(CAMPAIGN_HISTORY)
+    assert tuples(history, "valid_from") == [(utc("2017-01-02"),)]
