@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.plans.layers.sessions import VISITOR, read_complete_sessions, sales
+from millrace.plans.models.evaluation import publish_report
 from millrace.sources.scratch import materialise
+from millrace.sources.store import Table
 
-log = logging.getLogger(__name__)
+SEGMENT_SUMMARY = Table("segment_summary")
 
 SEGMENTS = 6
 TOTALS = ("sessions", "views", "carts", "purchases", "revenue_usd")
@@ -48,10 +48,10 @@ def describe_segments(assigned: DataFrame) -> DataFrame:
     )
 
 
-def visitor_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+def visitor_segments(spark: SparkSession, source_dir: str, report_dir: str | None = None) -> DataFrame:
     """Every visitor with their totals and one of six segments that marketing can target."""
     assigned = assign_segments(visitor_habits(read_complete_sessions(spark, source_dir)))
-    log.info("visitor segments: %s", sorted(describe_segments(assigned).collect()))
+    publish_report(SEGMENT_SUMMARY, describe_segments(assigned), report_dir)
     return assigned.drop("point")
 
 

@@ -1,13 +1,17 @@
-"""Measuring predictions against what then happened."""
+"""Measuring predictions against what then happened, and keeping the figures."""
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 
 from millrace.functions import ColumnOrName, as_column
+from millrace.sources.store import Table, TableStore
+
+log = logging.getLogger(__name__)
 
 # Unless told otherwise, models learn from the days before this one and are tested on those from it on.
 HOLD_OUT_FROM = date(2017, 5, 1)
@@ -16,4 +20,13 @@ HOLD_OUT_FROM = date(2017, 5, 1)
 def area_under_roc(rows: DataFrame, score: str, happened: ColumnOrName) -> float:
     """The chance that a row where it happened scores above one where it did not, ties counting half."""
     labelled = rows.select(score, as_column(happened).cast("double").alias("label"))
-    return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(labelled)
+    return BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0).evaluate(labelled)
+
+
+def publish_report(table: Table, figures: DataFrame, report_dir: str | None) -> None:
+    """Store a model's few rows of figures under `report_dir`, or else in scratch space, and log them."""
+    spark = figures.sparkSession
+    store = TableStore(spark, report_dir) if report_dir else TableStore.temporary(spark)
+    store.publish(table, figures)
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s: %s", table.name, store.read(table).collect())

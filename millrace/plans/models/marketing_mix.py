@@ -4,13 +4,15 @@ A paid group's spend lingers: each day keeps the fraction `carry_over` of the pr
 Its effect saturates, reaching half of its ceiling at a pressure of `half_saturation_usd`, and is never
 negative. Unlike attribution, this can credit ads for revenue that arrives through other channels.
 
+Ads may bring more orders or larger ones. Both are fitted, each on its own, and multiplied: counts are far
+less noisy than revenue, in which one huge order would hide any effect.
+
 In the shop's total, the noise of the large free channels drowns these effects. So each channel group's
 revenue is fitted on its own, in a task that holds one row per day, and the parts are added up.
 """
 
 from __future__ import annotations
 
-import logging
 import sys
 from itertools import product
 from typing import NamedTuple
@@ -24,13 +26,15 @@ from pyspark.sql import functions as F
 from millrace.functions.channels import DISPLAY, GROUPS, PAID_SEARCH
 from millrace.functions.measures import sum_usd
 from millrace.plans.layers.facts import read_performance
+from millrace.plans.models.evaluation import publish_report
 from millrace.sources.scratch import materialise
-
-log = logging.getLogger(__name__)
+from millrace.sources.store import Table
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MIX_EFFECTS = Table("marketing_mix_effects")
+
 # The paid groups, by the prefix of their columns.
 ADS = {"paid_search": PAID_SEARCH, "display": DISPLAY}
 
@@ -41,9 +45,14 @@ HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0)
 # The baseline bends once in this many days, which follows the seasons but not single campaigns.
 DAYS_PER_BEND = 28
 
+# Daily order values count up to this quantile. For the reported error, one week in so many is held out.
+_VALUE_QUANTILE = 0.99
+_HELD_OUT_WEEKS = 5
+
 _SPEND = [f"{ad}_spend_usd" for ad in ADS]
 _EXPLAINED = ["baseline_usd", *(f"{ad}_effect_usd" for ad in ADS)]
 _SHAPES = [f"{ad}_{name}" for ad in ADS for name in ("carry_over", "half_saturation_usd")]
+_ERRORS = ["held_out_error_usd", "flat_error_usd"]
 
 
 class _Response(NamedTuple):
@@ -54,6 +63,14 @@ class _Response(NamedTuple):
     reached: np.ndarray
 
 
+class _Fit(NamedTuple):
+    """A daily series as a baseline plus one column of effects per paid group."""
+
+    baseline: np.ndarray
+    effects: np.ndarray
+    responses: tuple[_Response, ...]
+
+
 def split_by_group(fact: DataFrame) -> DataFrame:
     """For each day with sessions and each channel group: revenue, baseline, and both effects with their shapes."""
     spend = F.col("spend_usd")
@@ -69,7 +86,7 @@ def split_by_group(fact: DataFrame) -> DataFrame:
         )
     )
     panel = days.withColumn("channel_group", F.explode(F.lit(list(GROUPS)))).withColumn("own", F.col("sales")[group])
-    amounts = ", ".join(f"{name} double" for name in ("revenue_usd", *_SPEND, *_EXPLAINED, *_SHAPES))
+    amounts = ", ".join(f"{name} double" for name in ("revenue_usd", *_SPEND, *_EXPLAINED, *_SHAPES, *_ERRORS))
     parts = (
         panel.select("day_no", "channel_group", "has_sessions", "has_spend", "own.*", *_SPEND)
         .fillna(0)
@@ -88,14 +105,20 @@ def daily_mix(parts: DataFrame) -> DataFrame:
 
 
 def fitted_effects(parts: DataFrame) -> DataFrame:
-    """The result of `split_by_group` summed per channel group, with its shapes: null where no effect was found."""
-    return parts.groupBy("channel_group", *_SHAPES).agg(*(sum_usd(name).alias(name) for name in _EXPLAINED))
+    """The result of `split_by_group` summed per channel group, with its shapes: null where no effect was found.
+
+    The errors are the root mean squares, over weeks left out of a second fit, of that fit and of a flat line.
+    """
+    return parts.groupBy("channel_group", *_SHAPES).agg(
+        *(sum_usd(name).alias(name) for name in _EXPLAINED),
+        *(F.sqrt(F.avg(F.col(name) ** 2)).alias(name) for name in _ERRORS),
+    )
 
 
-def marketing_mix_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def marketing_mix_model(spark: SparkSession, source_dir: str, report_dir: str | None = None) -> DataFrame:
     """Daily revenue split into a seasonal baseline and what each paid group's spend added to it."""
     parts = materialise(split_by_group(read_performance(spark, source_dir)), "mix")
-    log.info("marketing mix: %s", sorted(fitted_effects(parts).collect()))
+    publish_report(MIX_EFFECTS, fitted_effects(parts), report_dir)
     return daily_mix(parts)
 
 
@@ -103,43 +126,75 @@ def _split_one_group(days: pd.DataFrame) -> pd.DataFrame:
     days = days.sort_values("day_no", ignore_index=True)
     if not days["has_sessions"].any():
         return pd.DataFrame()
-    baseline, responses, ceilings = _fit(days)
-    days["baseline_usd"] = np.maximum(baseline, 0)
-    for ad, response, ceiling in zip(ADS, responses, ceilings, strict=True):
-        days[f"{ad}_effect_usd"] = ceiling * response.reached
+    # Outside the span of the spend feed, no spend means unknown and not none.
+    covered = days["has_sessions"] & days["has_spend"].cummax() & days["has_spend"][::-1].cummax()[::-1]
+    fitted = (covered if covered.any() else days["has_sessions"]).to_numpy()
+    fit = _fit_revenue(days, fitted)
+    days["baseline_usd"] = fit.baseline
+    for ad, response, effect in zip(ADS, fit.responses, fit.effects.T, strict=True):
+        days[f"{ad}_effect_usd"] = effect
         days[f"{ad}_carry_over"] = response.carry_over
         days[f"{ad}_half_saturation_usd"] = response.half_saturation_usd
+
+    days[_ERRORS] = np.nan
+    learned = fitted & (days["day_no"].to_numpy() // 7 % _HELD_OUT_WEEKS > 0)
+    if learned.any():
+        trial, unseen = _fit_revenue(days, learned), days["revenue_usd"].where(fitted & ~learned)
+        days["held_out_error_usd"] = unseen - trial.baseline - trial.effects.sum(axis=1)
+        days["flat_error_usd"] = unseen - days["revenue_usd"][learned].mean()
     return days[days["has_sessions"]].drop(columns=["has_sessions", "has_spend", "purchases"])
 
 
-def _fit(days: pd.DataFrame) -> tuple[np.ndarray, tuple[_Response, ...], np.ndarray]:
-    """The daily baseline, and the shapes and ceilings that are best by the Bayesian information criterion.
+def _fit_revenue(days: pd.DataFrame, fitted: np.ndarray) -> _Fit:
+    """Orders times their value. Added orders count at the value without ads, and added value on all orders.
 
-    Every purchase counts at the mean order value, so that one huge order sways nothing.
+    An effect's shape is that on the orders, or else that on their value.
     """
-    # Outside the span of the spend feed, no spend means unknown and not none.
-    covered = days["has_sessions"] & days["has_spend"].cummax() & days["has_spend"][::-1].cummax()[::-1]
-    day_nos, fitted = days["day_no"].to_numpy(), (covered if covered.any() else days["has_sessions"]).to_numpy()
-    purchases = days["purchases"].clip(lower=0).to_numpy()[fitted]
-    target = purchases * days["revenue_usd"][fitted].sum() / max(purchases.sum(), 1)
+    purchases, revenue = days["purchases"].clip(lower=0).to_numpy(), days["revenue_usd"].to_numpy()
+    # Ads surely bring their own group's visits; every other effect has to earn its place.
+    orders = _fit(days, fitted, purchases[fitted], np.ones(fitted.sum()), expected=days["channel_group"][0])
+    sold = fitted & (purchases > 0)
+    if not sold.any():
+        return orders
+    values = revenue[sold] / purchases[sold]
+    values = np.minimum(values, np.quantile(values, _VALUE_QUANTILE))
+    value = _fit(days, sold, values, purchases[sold])
+    added_by_value = purchases[sold] @ value.effects[sold].sum(axis=1)
+    unpaid_value = max(0, (revenue[fitted].sum() - added_by_value) / purchases[sold].sum())
+    unpaid_orders = np.maximum(orders.baseline, 0)
+    all_orders = unpaid_orders + orders.effects.sum(axis=1)
+    return _Fit(
+        unpaid_orders * unpaid_value,
+        orders.effects * unpaid_value + all_orders[:, None] * value.effects,
+        tuple(a if a.reached.any() else b for a, b in zip(orders.responses, value.responses, strict=True)),
+    )
+
+
+def _fit(days: pd.DataFrame, fitted: np.ndarray, target: np.ndarray, weights: np.ndarray, expected: str = "") -> _Fit:
+    """Weighted least squares on the `fitted` days, with the shapes that the Bayesian information criterion prefers.
+
+    An effect must cut the squared error by a factor, unless its paid group is the `expected` one.
+    """
+    day_nos, scale = days["day_no"].to_numpy(), np.sqrt(weights)
     seasonal = _seasonal_terms(day_nos, fitted)
-    known, to_weights = seasonal[fitted], np.linalg.pinv(seasonal[fitted])
-    # Ads surely bring their own group's visits. An effect on another must cut the squared error by a factor.
-    prices = [1 if name == days["channel_group"][0] else len(target) ** (2 / len(target)) for name in ADS.values()]
+    known = seasonal[fitted] * scale[:, None]
+    to_terms = np.linalg.pinv(known)
+    prices = [1 if name == expected else len(target) ** (2 / len(target)) for name in ADS.values()]
+    rounding = 1e-12 * weights @ target**2
 
     def without_season(series: np.ndarray) -> np.ndarray:
-        return series - known @ (to_weights @ series)
+        weighted = (series.T * scale).T
+        return weighted - known @ (to_terms @ weighted)
 
     fits = []
     for responses in product(*(_responses(day_nos, days[name].clip(lower=0).to_numpy(), fitted) for name in _SPEND)):
-        reached = np.column_stack([response.reached[fitted] for response in responses])
-        ceilings = np.linalg.lstsq(without_season(reached).round(12), without_season(target))[0]
-        unpaid, has_effect = target - reached @ ceilings, reached.any(axis=0)
+        reached = np.column_stack([response.reached for response in responses])
+        ceilings = np.linalg.lstsq(without_season(reached[fitted]).round(10), without_season(target))[0]
+        unpaid, has_effect = target - reached[fitted] @ ceilings, reached[fitted].any(axis=0)
         if not has_effect.any() or (ceilings.min() >= 0 and unpaid.mean() >= 0):
-            error = np.square(without_season(unpaid)).sum() * np.prod(prices, where=has_effect)
-            fits.append((error, unpaid, responses, ceilings))
-    _, unpaid, responses, ceilings = min(fits, key=lambda fit: fit[0])
-    return seasonal @ (to_weights @ unpaid), responses, ceilings
+            error = (np.square(without_season(unpaid)).sum() + rounding) * np.prod(prices, where=has_effect)
+            fits.append((error, _Fit(seasonal @ (to_terms @ (unpaid * scale)), reached * ceilings, responses)))
+    return min(fits, key=lambda fit: fit[0])[1]
 
 
 def _seasonal_terms(day_nos: np.ndarray, fitted: np.ndarray) -> np.ndarray:

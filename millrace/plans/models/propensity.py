@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,11 +16,12 @@ from millrace.functions.dates import SECONDS_PER_HOUR, seconds_between
 from millrace.operators.frames import small_frame, stacked
 from millrace.operators.running import count_of, highest, look_back
 from millrace.plans.layers.sessions import IN_ORDER, VISIT, VISITOR, complete, sessions_of
-from millrace.plans.models.evaluation import HOLD_OUT_FROM, area_under_roc
+from millrace.plans.models.evaluation import HOLD_OUT_FROM, area_under_roc, publish_report
 from millrace.sources.exports import WEB_SESSIONS
 from millrace.sources.scratch import materialise, scratch_folder
+from millrace.sources.store import Table
 
-log = logging.getLogger(__name__)
+PROPENSITY_QUALITY = Table("propensity_quality")
 
 # All features are categories and are hashed, so null and unseen values need no special care.
 _OF_THE_VISIT = ("channel_group", "traffic_source_medium", "device_category", "operating_system")
@@ -76,24 +76,27 @@ def score(model: PipelineModel, visits: DataFrame) -> DataFrame:
     return model.transform(visits).select(*VISIT, "converted", bounded.alias("probability"))
 
 
-def score_quality(scored: DataFrame) -> dict[str, float | None]:
+def score_quality(scored: DataFrame) -> DataFrame:
     """The number of sessions and conversions, the log loss and the area under the ROC curve."""
     totals = scored.selectExpr(
         "count(*) AS sessions",
         "count_if(converted) AS conversions",
         "-avg(ln(if(converted, probability, 1 - probability))) AS log_loss",
     )
-    return {**totals.first().asDict(), "area_under_roc": area_under_roc(scored, "probability", "converted")}
+    return totals.withColumn("area_under_roc", F.lit(area_under_roc(scored, "probability", "converted")))
 
 
 def train_and_evaluate(raw: DataFrame, model_dir: str, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
-    """Save a model of the earlier sessions in the new folder `model_dir`, and return its scores of the later."""
+    """Save a model of the earlier sessions in the new folder `model_dir`, and return its scores of the later.
+
+    Their quality is published as a table under `<model_dir>/reports`.
+    """
     visits = materialise(describe_visits(raw), "features")
     is_held_out = F.col("session_date") >= hold_out_from
     model = train(visits.where(~is_held_out))
     model.save(model_dir)
     scored = materialise(score(model, visits.where(is_held_out)), "scores")
-    log.info("purchase propensity model in %s: %s", model_dir, score_quality(scored))
+    publish_report(PROPENSITY_QUALITY, score_quality(scored), f"{model_dir}/reports")
     return scored
 
 

@@ -1,27 +1,35 @@
 """Forecasting daily sessions as (straight trend + the deviation from it that lasts) * weekly pattern.
 
+Every known day is fitted, with a weight. A day weighs less the older it is, and the further it lies from the days
+around it, as after a lost shard or a flood of robots. In the trend it also weighs less the further the level around
+it lay from the present one, so that a lasting rise or fall is followed at once.
+
 After the first aggregation there is one row per day and group, so the calendar bounds every window.
 """
 
 from __future__ import annotations
 
-import logging
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.measures import or_zero, ratio
 from millrace.operators.calendar import fill_missing_days
 from millrace.plans.layers.sessions import read_complete_sessions
+from millrace.plans.models.evaluation import publish_report
 from millrace.plans.reports.trends import daily_sessions
 from millrace.sources.scratch import materialise
+from millrace.sources.store import Table
 
-log = logging.getLogger(__name__)
+FORECAST_ERRORS = Table("session_forecast_errors")
 
 LAST_KNOWN_DAY = date(2017, 7, 3)
 HORIZON_DAYS = 28
-FITTED_WEEKS = 26
+HALF_LIFE_DAYS = 70
+
+# The level around a day is the median of it and this many days on either side.
+_NEARBY_DAYS = 7
 
 # A group's own weekly pattern counts as much as that of all groups once it has this many sessions a weekday.
 _SESSIONS_FOR_OWN_PATTERN = 2_000
@@ -37,7 +45,7 @@ def forecast_sessions(
     days = fill_missing_days(counted, ["channel_group"], "activity_date", last=F.lit(last_day)).withColumns(
         {"ahead": F.datediff("activity_date", F.lit(last_known)), "weekday": F.weekday("activity_date")}
     )
-    forecast = _with_deviation(_with_trend(_with_weekly_pattern(_with_fitted_sessions(days)))).withColumns(
+    forecast = _with_deviation(_with_trend(_with_weekly_pattern(_with_weights(days)))).withColumns(
         {
             "has_history": F.bool_or(F.expr("ahead <= 0 AND sessions > 0")).over(group),
             "naive_sessions": F.sum(F.expr("if(ahead BETWEEN -6 AND 0, sessions, 0)")).over(weekday),
@@ -60,54 +68,82 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def session_forecast(spark: SparkSession, source_dir: str, last_known: date = LAST_KNOWN_DAY) -> DataFrame:
+def session_forecast(
+    spark: SparkSession, source_dir: str, last_known: date = LAST_KNOWN_DAY, report_dir: str | None = None
+) -> DataFrame:
     """Four weeks of daily sessions per channel group, forecast from trend and weekly pattern."""
     forecast = materialise(forecast_sessions(read_complete_sessions(spark, source_dir), last_known), "forecast")
-    log.info("session forecast errors: %s", sorted(forecast_errors(forecast).collect()))
+    publish_report(FORECAST_ERRORS, forecast_errors(forecast), report_dir)
     return forecast
 
 
-def _with_fitted_sessions(days: DataFrame) -> DataFrame:
-    """Add `fitted`: the sessions of the recent known days, but for those of a lost shard or a flood of robots."""
-    is_freak = "total NOT BETWEEN usual / 2 AND 3 * usual AND abs(total - usual) > 4 * sqrt(usual + 1)"
-    recent = F.when(F.col("ahead").between(1 - 7 * FITTED_WEEKS, 0), F.col("sessions"))
-    return (
-        days.withColumn("total", F.sum(recent).over(Window.partitionBy("activity_date")))
-        .withColumn("usual", F.median("total").over(Window.partitionBy("weekday")))
-        .withColumn("fitted", F.when(~F.expr(is_freak), recent))
-    )
+def _with_weights(days: DataFrame) -> DataFrame:
+    """Add the `known` sessions, the `level` around them, and their `pattern_weight` and `trend_weight`.
+
+    Each is judged for the group and for all groups together, where what is noise in a small group stands out.
+    """
+    group = Window.partitionBy("channel_group")
+    nearby = group.orderBy("ahead").rowsBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
+    days = days.withColumn("known", F.expr("if(ahead <= 0, sessions, NULL)"))
+    days = days.withColumn("all_known", F.sum("known").over(Window.partitionBy("activity_date")))
+    usual, current = F.pow(0.5, -F.col("ahead") / HALF_LIFE_DAYS), F.lit(1.0)
+    for known, level in (("known", "level"), ("all_known", "all_level")):
+        days = days.withColumn(level, F.percentile(known, 0.5).over(nearby))
+        days = days.withColumn(f"{level}_now", F.max(F.expr(f"if(ahead = 0, {level}, NULL)")).over(group))
+        usual *= _closeness(known, level, share=0.35, noise=1.5)
+        current *= _closeness(level, f"{level}_now", share=0.06, noise=0.8)
+    return days.withColumns({"pattern_weight": usual, "trend_weight": usual * current})
+
+
+def _closeness(count: str, expected: str, share: float, noise: float) -> Column:
+    """Near 1 while two counts' square roots, whose noise is the same at any size, differ by less than is allowed."""
+    return 1 / (1 + F.pow((F.sqrt(count) - F.sqrt(expected)) / (share * F.sqrt(expected) + noise), 8))
+
+
+def _mean(value: Column, weight: Column, rows: WindowSpec) -> Column:
+    return F.try_divide(F.sum(weight * value).over(rows), F.sum(F.when(value.isNotNull(), weight)).over(rows))
 
 
 def _with_weekly_pattern(days: DataFrame) -> DataFrame:
-    """Add `pattern`: the weekday's factor. A small group leans on that of all groups together."""
+    """Add `pattern`: the weekday's sessions relative to the level. A small group leans on all groups together."""
+    weight = F.col("pattern_weight")
 
     def factor(*keys: str) -> Column:
-        on_weekday, overall = Window.partitionBy(*keys, "weekday"), Window.partitionBy(*keys)
-        return F.coalesce(F.try_divide(F.avg("fitted").over(on_weekday), F.avg("fitted").over(overall)), F.lit(1.0))
+        on_weekday, overall = (
+            F.try_divide(F.sum(weight * F.col("known")).over(rows), F.sum(weight * (F.col("level") + 1)).over(rows))
+            for rows in (Window.partitionBy(*keys, "weekday"), Window.partitionBy(*keys))
+        )
+        return F.coalesce(F.try_divide(on_weekday, overall), F.lit(1.0))
 
-    evidence = F.sum("fitted").over(Window.partitionBy("channel_group")) / 7
+    evidence = F.sum(weight * F.col("known")).over(Window.partitionBy("channel_group")) / 7
     trust = ratio(evidence, evidence + _SESSIONS_FOR_OWN_PATTERN)
     return days.withColumn("pattern", trust * factor("channel_group") + (1 - trust) * factor())
 
 
 def _with_trend(days: DataFrame) -> DataFrame:
     """Add `trend`: a line through the sessions without their pattern, flattened as far as it may be noise."""
-    group = Window.partitionBy("channel_group")
-    level = F.try_divide("fitted", "pattern")
-    explained = F.regr_r2(level, "ahead").over(group)
-    # Neighbouring days move together, so only each week counts as an observation of the slope.
-    trust = ratio(explained * FITTED_WEEKS, explained * FITTED_WEEKS + 1 - explained)
-    rise = F.regr_slope(level, "ahead").over(group) * (F.col("ahead") - F.regr_avgx(level, "ahead").over(group))
-    return days.withColumn("trend", F.avg(level).over(group) + or_zero(trust * rise))
+    group, weight = Window.partitionBy("channel_group"), F.col("trend_weight")
+    days = days.withColumn("plain", F.try_divide("known", "pattern"))
+    middle = _mean(F.when(F.isnotnull("plain"), F.col("ahead")), weight, group)
+    days = days.withColumns({"mean": _mean(F.col("plain"), weight, group), "since": F.col("ahead") - middle})
+    since, above = F.when(F.isnotnull("plain"), F.col("since")), F.col("plain") - F.col("mean")
+    together, in_time, in_size = (_mean(each, weight, group) for each in (since * above, since**2, above**2))
+    days = days.withColumns({"slope": ratio(together, in_time), "explained": ratio(together**2, in_time * in_size)})
+    # Neighbouring days move together, so only each week counts as an observation, and a line takes up two.
+    signal = F.col("explained") * F.greatest(F.sum(weight).over(group) / 7 - 2, F.lit(0))
+    trust = ratio(signal, signal + 1 - F.col("explained"))
+    return days.withColumn("trend", F.col("mean") + trust * F.col("slope") * F.col("since"))
 
 
 def _with_deviation(days: DataFrame) -> DataFrame:
     """Add `deviation`: how far the last known week lay off the trend, times the part of that which tends to last."""
-    group = Window.partitionBy("channel_group")
+    group, weight = Window.partitionBy("channel_group"), F.col("trend_weight")
     by_day = group.orderBy("ahead")
-    weekly = F.avg(F.try_divide("fitted", "pattern") - F.col("trend")).over(by_day.rowsBetween(-6, 0))
-    weeks = days.withColumn("off_trend", F.when(F.expr("ahead <= 0"), weekly))
-    weeks = weeks.withColumn("week_before", F.lag("off_trend", 7).over(by_day))
-    lasting = F.least(F.greatest(F.regr_slope("off_trend", "week_before").over(group), F.lit(0.0)), F.lit(1.0))
+    weekly = _mean(F.col("plain") - F.col("trend"), weight, by_day.rowsBetween(-6, 0))
+    weeks = days.withColumn("off_trend", F.when(F.expr("ahead <= 0"), weekly)).withColumns(
+        {"week_before": F.lag("off_trend", 7).over(by_day), "both_weights": weight * F.lag(weight, 7).over(by_day)}
+    )
+    products = (F.col(name) * F.col("week_before") for name in ("off_trend", "week_before"))
+    slope = ratio(*(_mean(each, F.col("both_weights"), group) for each in products))
     latest = F.max(F.expr("if(ahead = 0, off_trend, NULL)")).over(group)
-    return weeks.withColumn("deviation", or_zero(lasting * latest))
+    return weeks.withColumn("deviation", or_zero(F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0)) * latest))

@@ -7,7 +7,6 @@ straight line stay in proportion even for a shared browser id with a million vis
 
 from __future__ import annotations
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,10 +16,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.measures import ratio, sum_usd
 from millrace.plans.layers.sessions import VISITOR, read_complete_sessions
-from millrace.plans.models.evaluation import HOLD_OUT_FROM, area_under_roc
+from millrace.plans.models.evaluation import HOLD_OUT_FROM, area_under_roc, publish_report
 from millrace.sources.scratch import materialise
+from millrace.sources.store import Table
 
-log = logging.getLogger(__name__)
+VALUE_FORECAST_QUALITY = Table("value_forecast_quality")
 
 HORIZON_DAYS = 90
 RECENT_DAYS = 30
@@ -43,7 +43,7 @@ def forecast_value(sessions: DataFrame, first_day: date = HOLD_OUT_FROM, horizon
     return known.select(VISITOR, "past_revenue_usd", "actual_revenue_usd", predicted.alias("predicted_revenue_usd"))
 
 
-def forecast_quality(forecast: DataFrame) -> dict[str, float | None]:
+def forecast_quality(forecast: DataFrame) -> DataFrame:
     """The totals of actual and predicted revenue, the mean error, and how well spenders are ranked."""
     totals = forecast.selectExpr(
         "count_if(actual_revenue_usd > 0) AS spenders",
@@ -52,13 +52,15 @@ def forecast_quality(forecast: DataFrame) -> dict[str, float | None]:
         "avg(abs(predicted_revenue_usd - actual_revenue_usd)) AS mean_absolute_error_usd",
     )
     ranking = area_under_roc(forecast, "predicted_revenue_usd", F.expr("actual_revenue_usd > 0"))
-    return {**totals.first().asDict(), "area_under_roc": ranking}
+    return totals.withColumn("area_under_roc", F.lit(ranking))
 
 
-def visitor_value_forecast(spark: SparkSession, source_dir: str, first_day: date = HOLD_OUT_FROM) -> DataFrame:
+def visitor_value_forecast(
+    spark: SparkSession, source_dir: str, first_day: date = HOLD_OUT_FROM, report_dir: str | None = None
+) -> DataFrame:
     """Each known visitor's expected revenue over the next 90 days, to decide whom it pays to win back."""
     forecast = forecast_value(read_complete_sessions(spark, source_dir), first_day)
-    log.info("visitor value forecast: %s", forecast_quality(forecast))
+    publish_report(VALUE_FORECAST_QUALITY, forecast_quality(forecast), report_dir)
     return forecast
 
 

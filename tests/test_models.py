@@ -11,13 +11,21 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from millrace.operators.frames import small_frame
-from millrace.plans.audiences.segments import TOTALS, assign_segments, visitor_habits, visitor_segments
+from millrace.plans.audiences.segments import SEGMENT_SUMMARY, TOTALS, assign_segments, visitor_habits, visitor_segments
 from millrace.plans.layers.sessions import read_complete_sessions
-from millrace.plans.models.marketing_mix import daily_mix, fitted_effects, marketing_mix_model, split_by_group
-from millrace.plans.models.propensity import FEATURES, describe_visits, purchase_propensity, score
+from millrace.plans.models import evaluation
+from millrace.plans.models.marketing_mix import (
+    MIX_EFFECTS,
+    daily_mix,
+    fitted_effects,
+    marketing_mix_model,
+    split_by_group,
+)
+from millrace.plans.models.propensity import FEATURES, PROPENSITY_QUALITY, describe_visits, purchase_propensity, score
 from millrace.plans.models.response_curves import fit_response, spend_response_curves
-from millrace.plans.models.traffic import forecast_sessions, session_forecast
-from millrace.plans.models.visitor_value import forecast_value, visitor_value_forecast
+from millrace.plans.models.traffic import FORECAST_ERRORS, forecast_sessions, session_forecast
+from millrace.plans.models.visitor_value import VALUE_FORECAST_QUALITY, forecast_value, visitor_value_forecast
+from millrace.sources.store import TableStore
 from tests.support import assert_close, assert_same_rows, complete_sessions, export_of, run_sql, truth, tuples, visit
 
 FACT = (
@@ -153,6 +161,21 @@ def test_the_session_forecast_follows_a_new_level_but_no_freak_day(spark):
     assert forecast_sessions(days).toPandas().forecast_sessions.between(140, 165).all()
 
 
+@pytest.mark.parametrize("since", ["2017-05-23", "2017-06-24"])
+@pytest.mark.parametrize(("before", "after"), [(1, 5), (5, 1)])
+def test_the_session_forecast_follows_a_lasting_rise_or_fall(spark, large_dir, since, before, after):
+    copies = F.expr(f"explode(sequence(1, if(session_date < '{since}', {before}, {after})))")
+    forecast = forecast_sessions(read_complete_sessions(spark, large_dir).withColumn("copy", copies)).toPandas()
+    errors = forecast[["forecast_sessions", "naive_sessions"]].sub(forecast.actual_sessions, axis=0).abs().sum()
+    assert errors.forecast_sessions < 1.1 * errors.naive_sessions
+
+
+def test_the_session_forecast_learns_from_its_oldest_history_too(spark, medium_dir):
+    sessions = read_complete_sessions(spark, medium_dir)
+    whole, recent = (forecast_sessions(each) for each in (sessions, sessions.where("session_date >= '2016-10-01'")))
+    assert tuples(whole, F.round("forecast_sessions", 4)) != tuples(recent, F.round("forecast_sessions", 4))
+
+
 def test_the_session_forecast_ignores_the_days_it_predicts(spark, small_dir):
     sessions = read_complete_sessions(spark, small_dir)
     forecasts = (forecast_sessions(each) for each in (sessions, sessions.where("session_date <= '2017-07-03'")))
@@ -202,6 +225,22 @@ def test_the_mix_model_recovers_a_planted_effect_and_invents_none(spark):
     assert not found.display_effect_usd.any()
 
 
+@pytest.mark.parametrize("noise", [0, 0.1])
+def test_the_mix_model_recovers_an_effect_on_the_value_of_orders(spark, noise):
+    random = np.random.default_rng(0)
+    days = pd.date_range("2017-01-01", periods=364).date
+    spend = random.exponential(100, len(days)).round(2)
+    effect = 800 * spend / (spend + spend.mean())
+    revenue = ((1_000 + effect) * random.lognormal(0, noise, len(days))).round(2)
+    rows = [(day, "Direct", 1, 10, usd, 0) for day, usd in zip(days, revenue, strict=True)]
+    rows += [(day, "Display", 0, 0, 0, usd) for day, usd in zip(days, spend, strict=True)]
+
+    found = fitted_effects(split_by_group(small_frame(spark, rows, FACT))).toPandas().set_index("channel_group")
+    assert found.display_effect_usd["Direct"] == pytest.approx(effect.sum(), rel=0.02 + noise)
+    assert found.held_out_error_usd["Direct"] < 0.7 * found.flat_error_usd["Direct"]
+    assert not found.paid_search_effect_usd.any()
+
+
 def test_the_mix_model_copes_with_stray_days(spark):
     days = (date(1, 1, 1), date(2017, 1, 1), date(9999, 12, 31))
     mix = daily_mix(split_by_group(small_frame(spark, [(day, "Display", 1, 1, 5.0, 2.0) for day in days], FACT)))
@@ -220,3 +259,48 @@ def test_the_mix_adds_up_to_each_days_revenue(spark, request, source):
     total = "baseline_usd + paid_search_effect_usd + display_effect_usd + unexplained_usd AS total"
     assert_same_rows(mix.selectExpr("activity_date", total), run_sql(source_dir, days))
     assert mix.where("least(baseline_usd, paid_search_effect_usd, display_effect_usd) < 0").isEmpty()
+
+
+def test_the_area_under_the_roc_curve_is_the_exact_rank_statistic(spark):
+    rows = spark.range(50_000).selectExpr("double(id div 2) AS score", "pmod(hash(id), 50000) < id AS happened")
+    scores = rows.toPandas()
+    exact = area_under_roc(scores.score, scores.happened)
+    assert evaluation.area_under_roc(rows, "score", "happened") == pytest.approx(exact, abs=1e-12)
+
+
+def test_the_propensity_report_holds_the_held_out_quality(spark, small_dir, tmp_path):
+    scored = purchase_propensity(spark, small_dir, str(tmp_path / "model")).toPandas()
+    figures = (measure(scored.probability, scored.converted) for measure in (log_loss, area_under_roc))
+    report = TableStore(spark, str(tmp_path / "model" / "reports")).read(PROPENSITY_QUALITY)
+    assert_close(tuples(report), [(len(scored), scored.converted.sum(), *figures)])
+
+
+def test_the_value_report_holds_totals_error_and_ranking(spark, medium_dir, tmp_path):
+    forecast = visitor_value_forecast(spark, medium_dir, report_dir=str(tmp_path)).toPandas()
+    predicted, actual = forecast.predicted_revenue_usd, forecast.actual_revenue_usd
+    figures = actual.sum(), predicted.sum(), (predicted - actual).abs().mean(), area_under_roc(predicted, actual > 0)
+    report = TableStore(spark, str(tmp_path)).read(VALUE_FORECAST_QUALITY)
+    assert_close(tuples(report), [((actual > 0).sum(), *figures)])
+
+
+def test_the_session_report_holds_each_groups_errors(spark, small_dir, tmp_path):
+    forecast = session_forecast(spark, small_dir, report_dir=str(tmp_path)).toPandas().set_index("channel_group")
+    errors = forecast[["forecast_sessions", "naive_sessions"]].sub(forecast.actual_sessions, axis=0).abs()
+    report = TableStore(spark, str(tmp_path)).read(FORECAST_ERRORS)
+    assert_close(tuples(report), list(errors.groupby("channel_group").mean().itertuples()))
+
+
+def test_the_segment_report_holds_sizes_and_means(spark, small_dir, tmp_path):
+    segments = visitor_segments(spark, small_dir, str(tmp_path)).toPandas().groupby("segment")
+    expected = segments.agg(visitors=("segment", "size"), **{name: (name, "mean") for name in TOTALS})
+    report = TableStore(spark, str(tmp_path)).read(SEGMENT_SUMMARY)
+    assert_close(tuples(report.drop("centre")), list(expected.itertuples()))
+    assert sum(row.visitors * np.array(row.centre) for row in report.collect()) == pytest.approx(0, abs=1e-6)
+
+
+def test_the_mix_report_holds_the_effects_and_their_held_out_error(spark, medium_dir, tmp_path):
+    mix = marketing_mix_model(spark, medium_dir, str(tmp_path)).toPandas()
+    report = TableStore(spark, str(tmp_path)).read(MIX_EFFECTS).toPandas()
+    for part in ("baseline_usd", "paid_search_effect_usd", "display_effect_usd"):
+        assert report[part].sum() == pytest.approx(mix[part].sum())
+    assert len(report) == 8 and report.held_out_error_usd.notna().all()
