@@ -64,7 +64,7 @@ def embedding_duplicates(
         _visits(distinct, tile_vectors)
         .repartition(tasks, "room")
         .sortWithinPartitions("room", "node")
-        .mapInArrow(partial(_compare, tables=tables, threshold=threshold), "node bigint, neighbour bigint, links bigint"),
+        .mapInArrow(partial(_compare, tables=tables, threshold=threshold), "node long, neighbour long, links long"),
         "links",
     )
 
@@ -131,7 +131,8 @@ def _compare(batches: Iterable[pa.RecordBatch], tables: LatticeTables, threshold
             table, probe = np.divmod(slots[first:last], 1 + tables.probes)
             if last - first == 1 or probe.all():
                 continue
-            matrix, residents, side = _matrix(batch["vector"][first:last]), np.flatnonzero(probe == 0), sides[first:last]
+            matrix, side = _matrix(batch["vector"][first:last]), sides[first:last]
+            residents = np.flatnonzero(probe == 0)
             squares = np.einsum("ij,ij->i", matrix, matrix)
             close = matrix[residents] @ matrix.T / np.sqrt(squares[residents, None] * squares) >= threshold
             close &= (side[residents, None] == -side) & (residents[:, None] != np.arange(len(matrix)))

@@ -32,7 +32,9 @@ class Forest:
         On such a label, splitting by variance is splitting by Gini impurity, and the leaves hold probabilities.
         """
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-        learner = RandomForestRegressor(labelCol=label, numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=seed)
+        learner = RandomForestRegressor(
+            labelCol=label, numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=seed
+        )
         described = (iter(tree.toDebugString.splitlines()[1:]) for tree in learner.fit(vectors).trees)
         return cls([_read_tree(lines, features) for lines in described])
 

@@ -86,9 +86,8 @@ def find_mentions(words: Words, trie: LexiconTrie) -> Mentions:
     order = np.lexsort((terms * (MOST_EDITS + 1) + distances, rows))
     rows, terms, distances, abuse = rows[order], terms[order], distances[order], 1 / (1 + np.exp(-log_odds[order]))
     firsts = run_bounds(rows, terms, distances)[:-1]
-    return Mentions(
-        rows[firsts], terms[firsts], distances[firsts], np.maximum.reduceat(abuse, firsts), np.add.reduceat(abuse, firsts)
-    )
+    highest, total = np.maximum.reduceat(abuse, firsts), np.add.reduceat(abuse, firsts)
+    return Mentions(rows[firsts], terms[firsts], distances[firsts], highest, total)
 
 
 def _is_quoted(words: Words, places: np.ndarray, rows: np.ndarray) -> np.ndarray:

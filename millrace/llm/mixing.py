@@ -98,7 +98,7 @@ def mix_sources(
     measured = _measure_sources(slices)
     targets = recipe({source: source_size for source, _, source_size in measured})
     planned = [(*each, float(targets.get(each[0], 0)), round(targets.get(each[0], 0))) for each in measured]
-    sources = small_frame(spark, planned, "source string, stream bigint, source_size bigint, target double, quota bigint")
+    sources = small_frame(spark, planned, "source string, stream long, source_size long, target double, quota long")
 
     quotas = {stream: quota for _, stream, source_size, _, quota in planned if source_size and quota > 0}
     total = sum(quotas.values())
@@ -177,7 +177,8 @@ class SplittingTree:
             middle = (low + high) // 2
             # Seeded by the node, so that all leaves below it see the same split.
             random = np.random.default_rng([self.seed, low, high])
-            left = random.multivariate_hypergeometric(counts, total * middle // self.shards - total * low // self.shards)
+            left_blocks = total * middle // self.shards - total * low // self.shards
+            left = random.multivariate_hypergeometric(counts, left_blocks)
             if shard < middle:
                 counts, high = left, middle
             else:

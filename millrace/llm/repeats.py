@@ -39,7 +39,9 @@ _STEP = 32_768
 _SEPARATOR = b"\xff"
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, crowd: int = CROWD, memory_bytes: int = MEMORY_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 50, crowd: int = CROWD, memory_bytes: int = MEMORY_BYTES
+) -> DataFrame:
     """Cut each byte that lies in `length` bytes in a row which a document with a smaller `doc_id` also holds.
 
     Returns `docs` with `removed_spans` (start and end of each longest removed run, in UTF-8 bytes from 0),

@@ -60,7 +60,9 @@ DICTIONARY = """
 """.split()
 
 _CREDENTIAL_WORDS = r"passw|passphrase|pwd|secret|token|(?:api|access|private|signing)[ _-]?key|credential|auth|bearer"
-_HARMLESS_WORDS = r"commit|sha\d*\b|md5|checksum|digest|hash|integrity|[gu]uid|(?:\b|_)id\b|etag|revision|version|public"
+_HARMLESS_WORDS = (
+    r"commit|sha\d*\b|md5|checksum|digest|hash|integrity|[gu]uid|(?:\b|_)id\b|etag|revision|version|public"
+)
 _EXAMPLE_WORDS = r"example|sample|dummy|fake|placeholder|e\.g\."
 _CONTEXT_CHARS = 48
 

@@ -66,7 +66,9 @@ class _Level:
             end = start
         return positions, common[:-1]
 
-    def common_prefix(self, one: np.ndarray, other: np.ndarray, known: np.ndarray, most: np.ndarray | int) -> np.ndarray:
+    def common_prefix(
+        self, one: np.ndarray, other: np.ndarray, known: np.ndarray, most: np.ndarray | int
+    ) -> np.ndarray:
         """How many symbols pairs of suffixes share, up to `most`, by comparing on from the `known` ones."""
         most = np.minimum(len(self.text) - np.maximum(one, other), most)
         common = np.minimum(known, most)
@@ -119,7 +121,8 @@ class _Level:
         lengths = zeros((len(self.text) // 2 + 1,), self.number_type, self.memory_bytes)
         for part in self._parts(len(self.seeds) - 1):
             lengths[self.seeds[part] // 2] = self.seeds[1:][part] - self.seeds[part] + 1
-        by_symbol = (self.seeds[part][stable_order(self.text[self.seeds[part]])] for part in self._parts(len(self.seeds)))
+        blocks = (self.seeds[part] for part in self._parts(len(self.seeds)))
+        by_symbol = (seeds[stable_order(self.text[seeds])] for seeds in blocks)
         count, before = 0, len(self.text)
 
         def named() -> Iterator[tuple[np.ndarray, np.ndarray]]:

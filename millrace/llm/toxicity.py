@@ -60,7 +60,9 @@ class ToxicityModel:
     coefficients: np.ndarray
 
     @classmethod
-    def from_terms(cls, terms: Sequence[str] = SEED_TERMS, weights: np.ndarray | float = _TERM_PRECISION) -> ToxicityModel:
+    def from_terms(
+        cls, terms: Sequence[str] = SEED_TERMS, weights: np.ndarray | float = _TERM_PRECISION
+    ) -> ToxicityModel:
         """A model that needs no labels. Terms are single words in lower case."""
         return cls(terms, np.outer(np.broadcast_to(weights, len(terms)), _EDIT_DISCOUNTS), _PRIOR_COEFFICIENTS)
 
@@ -90,7 +92,8 @@ def fit_toxicity(
     verdicts = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = F.broadcast(verdicts.orderBy(F.xxhash64("doc_id")).limit(most_examples))
-    examples = first_per_key(docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id"), ["doc_id"], "text")
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    examples = first_per_key(texts.join(chosen, "doc_id"), ["doc_id"], "text")
     # Folds go by the text, so that copies cannot vouch for each other.
     examples = materialise(examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))), "examples")
 
@@ -132,10 +135,13 @@ class _Suspects:
             return rows.select("doc_id", "fold", "toxic", F.explode(words).alias("word"))
 
         counts = uses(examples).groupBy("word").agg(
-            F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_all"), F.expr(by_fold("double(NOT toxic)")).alias("clean")
+            F.count_if("toxic").alias("in_toxic"),
+            F.count("*").alias("in_all"),
+            F.expr(by_fold("double(NOT toxic)")).alias("clean"),
         )
         counts = materialise(counts, "words")
-        suspects = counts.where(F.expr("in_toxic >= 2 AND 5 * in_toxic >= 2 * in_all") | F.col("word").isin(seed_terms))
+        is_seed = F.col("word").isin(seed_terms)
+        suspects = counts.where(F.expr("in_toxic >= 2 AND 5 * in_toxic >= 2 * in_all") | is_seed)
         blame = (
             uses(examples.where("toxic"))
             .join(suspects, "word", "left_semi")
@@ -143,7 +149,7 @@ class _Suspects:
             .groupBy("word")
             .agg(F.expr(by_fold("blame")).alias("blame"), F.sum("blame").alias("total"))
         )
-        strongest = suspects.join(blame, "word", "left").orderBy(~F.col("word").isin(seed_terms), F.desc("total"), "word")
+        strongest = suspects.join(blame, "word", "left").orderBy(~is_seed, F.desc("total"), "word")
         none = [0.0] * _FOLDS
         found = {word: (none, none) for word in seed_terms}
         found |= {row["word"]: (row["blame"] or none, row["clean"]) for row in strongest.take(most_terms)}
@@ -181,7 +187,7 @@ def _try_out(examples: DataFrame, folds: Sequence[ToxicityModel]) -> list[_Trial
     schema = "n_words bigint, terms array<bigint>, distances array<bigint>, highest array<double>, total array<double>"
     tried = (
         examples.where(F.col("fold") == fold)
-        .select("fold", "toxic", per_text(partial(_list_mentions, trie=LexiconTrie(model.terms)), schema).alias("found"))
+        .withColumn("found", per_text(partial(_list_mentions, trie=LexiconTrie(model.terms)), schema))
         .select("fold", "toxic", "found.*")
         for fold, model in enumerate(folds)
     )
@@ -209,11 +215,12 @@ def _distrust_variants(model: ToxicityModel, trials: Sequence[_Trial]) -> Toxici
 
 
 def _features(mentions: Mentions, n_words: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Per text: 1, the evidence of its distinct terms, of all mentions, of the strongest, of misspellings; its length."""
+    """Per text: 1; the evidence of its distinct terms, all mentions, the strongest and misspellings; its length."""
     weight = weights[mentions.terms, mentions.distances]
+    total = weight * mentions.total
     sums = [
         np.log1p(np.bincount(mentions.rows, evidence, minlength=len(n_words)))
-        for evidence in (weight * mentions.highest, weight * mentions.total, weight * mentions.total * (mentions.distances > 0))
+        for evidence in (weight * mentions.highest, total, total * (mentions.distances > 0))
     ]
     strongest = np.zeros(len(n_words))
     np.maximum.at(strongest, mentions.rows, weight * mentions.highest)

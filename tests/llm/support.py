@@ -54,7 +54,8 @@ def invented_words(random: Random, count: int) -> list[str]:
 
 def prose(random: Random, words: int = 120) -> str:
     """Lines of sentences in which every third word is a function word."""
-    tokens = [random.choice(("the", "of", "and", "in")) if no % 3 == 1 else word for no, word in enumerate(invented_words(random, words))]
+    tokens = invented_words(random, words)
+    tokens[1::3] = random.choices(("the", "of", "and", "in"), k=len(tokens[1::3]))
     return "\n".join(" ".join(tokens[start : start + 15]).capitalize() + "." for start in range(0, words, 15))
 
 

@@ -47,7 +47,8 @@ def test_links_and_groups_equal_those_of_all_cosines_whatever_the_tile_size(spar
     random = np.random.default_rng(2)
     lone = units(random.standard_normal((200, 64)))
     crowd = turned(random, lone[[0] * 80], random.uniform(0.93, 0.999, (80, 1)))
-    parts = [lone, crowd, lone[[0, 1, 1, 2]], 7 * lone[:5], turned(random, lone[:40], 0.92), turned(random, lone[40:80], 0.899)]
+    parts = [lone, crowd, lone[[0, 1, 1, 2]], 7 * lone[:5]]
+    parts += [turned(random, lone[:40], 0.92), turned(random, lone[40:80], 0.899)]
     vectors = random.permutation(np.concatenate(parts))
     close = (units(vectors) @ units(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
     smallest = smallest_in_reach(range(len(vectors)), np.argwhere(close).tolist())

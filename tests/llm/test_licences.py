@@ -33,8 +33,10 @@ def test_matching_statistics_equal_a_plain_search(sequences, text):
 def test_key_phrases_are_found_wherever_their_words_stand_in_a_row(spark, tmp_path):
     random = Random(0)
     parts = "MIT mit Apache general PUBLIC license License licenses GNU under the é 2".split()
-    texts = ["".join(random.choice(parts) + random.choice((" ", " ", "\n", "_", "-*", "", "\xa0")) for _ in range(90)) for _ in range(150)]
-    texts += [*ODD_TEXTS, "mit", "license", "general public", "license", prose(random, 150_000) + " MIT License" * 3_000]
+    gaps = (" ", " ", "\n", "_", "-*", "", "\xa0")
+    texts = ["".join(random.choice(parts) + random.choice(gaps) for _ in range(90)) for _ in range(150)]
+    texts += [*ODD_TEXTS, "mit", "license", "general public", "license"]
+    texts.append(prose(random, 150_000) + " MIT License" * 3_000)
     corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     for text, (_, *base, labels, score) in zip(texts, tuples(licence_labels(spark, str(tmp_path))), strict=True):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
@@ -51,7 +53,8 @@ def test_key_phrases_are_found_wherever_their_words_stand_in_a_row(spark, tmp_pa
 
 def test_each_notice_is_told_from_its_relatives_in_a_comment(spark):
     notices = [(label, text) for label, texts in standard_templates().items() for text in texts]
-    texts = [f"int x;\n{textwrap.indent(textwrap.fill(text.encode().upper().decode(), 40), ' * ')}\nint y;" for _, text in notices]
+    shouted = (textwrap.fill(text.encode().upper().decode(), 40) for _, text in notices)
+    texts = [f"int x;\n{textwrap.indent(text, ' * ')}\nint y;" for text in shouted]
     found = scan_licences(corpus(spark, texts)).orderBy("doc_id").collect()
     assert [list(map(tuple, row.notices)) for row in found] == [
         [(label, 2, row.n_words - 3, 1.0)] for (label, _), row in zip(notices, found, strict=True)

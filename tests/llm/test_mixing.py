@@ -22,7 +22,8 @@ SCHEMA = "doc_id bigint, source string, text string"
 def docs(spark):
     random = Random(0)
     sources = ("hot", "hot", "hot", "Z", "é", "\U0001f600", "", None)
-    return small_frame(spark, [(no, random.choice(sources), "w " * random.randrange(40)) for no in range(2_000)], SCHEMA)
+    rows = [(no, random.choice(sources), "w " * random.randrange(40)) for no in range(2_000)]
+    return small_frame(spark, rows, SCHEMA)
 
 
 def test_excess_is_shared_again_until_no_source_is_over_its_limit():
@@ -77,7 +78,7 @@ def test_shards_are_even_blends_of_whole_documents_in_any_layout(spark, docs):
 
 
 def test_empty_and_long_texts_repeated_and_null_ids_and_clashing_columns(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z"), (2, "a", None), (3, "b", " "), (4, None, "w " * 300_000)]
+    rows = [(1, "a", "x y")] * 2 + [(None, "a", "z"), (2, "a", None), (3, "b", " "), (4, None, "w " * 300_000)]
     docs = with_clashing_columns(small_frame(spark, rows, SCHEMA))
     mixed = mix_sources(docs, lambda sizes: {source: 2 * size for source, size in sizes.items()}).rows
     assert tuples(mixed, "doc_id", "epoch") == [(None, 0), (None, 1), (1, 0), (1, 0), (1, 1), (1, 1), (4, 0), (4, 1)]

@@ -56,7 +56,7 @@ def test_the_window_count_rises_before_anything_is_cut():
 @given(st.lists(st.integers(1, 30), max_size=60), st.integers(0, 60))
 def test_windows_hold_each_item_once_within_capacity_and_spare_room(sizes, spare_room):
     windows = fit_windows(sizes, 30, spare_room)
-    placed = sorted((item, start + step) for window in windows for item, start, length in window for step in range(length))
+    placed = sorted((item, start + step) for item, start, length in sum(windows, []) for step in range(length))
     assert placed == [(item, step) for item, size in enumerate(sizes) for step in range(size)]
     assert all(sum(part.length for part in window) <= 30 for window in windows)
     assert 30 * len(windows) - sum(sizes) <= max(spare_room, 29)
@@ -66,7 +66,8 @@ def test_windows_hold_each_item_once_within_capacity_and_spare_room(sizes, spare
 def test_tokenizing_word_by_word_changes_no_id(vocabulary):
     random, definition = Random(0), Path(os.environ["TOKENIZER_DIR"], vocabulary).read_text(encoding="utf-8")
     parts = [*"    \n\t\xa0\x85 　\x1caé漢1.'", "'s", "'ll", "word", "<|endoftext|>", "\U0001f600"]
-    texts = [text or "" for text in ODD_TEXTS] + ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(3_000)]
+    texts = [text or "" for text in ODD_TEXTS]
+    texts += ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(3_000)]
     found = Encoder(definition).encode(Texts.of(pa.array(texts)))
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     assert [ids.tolist() for ids in found] == [each.ids for each in expected]

@@ -29,14 +29,17 @@ def brute_force(text):
 
 def test_counts_of_odd_and_long_texts_equal_plain_python(spark):
     random = Random(0)
-    texts = [*ODD_TEXTS, *("".join(random.choices("ab é#\n\n  \t", k=60)) for _ in range(200)), prose(random, 150_000) * 2]
-    assert tuples(measure(corpus(spark, texts)), "doc_id", *COUNTS) == [(no, *brute_force(t)) for no, t in enumerate(texts)]
+    texts = [*ODD_TEXTS, prose(random, 150_000) * 2]
+    texts += ["".join(random.choices("ab é#\n\n  \t", k=60)) for _ in range(200)]
+    expected = [(no, *brute_force(text)) for no, text in enumerate(texts)]
+    assert tuples(measure(corpus(spark, texts)), "doc_id", *COUNTS) == expected
 
 
 def test_agreement_alone_reveals_each_rules_accuracy():
     random, accuracies = np.random.default_rng(0), np.array([0.95, 0.9, 0.8, 0.7, 0.55])
     truth = np.where(random.random((100_000, 1)) < 0.7, 1, -1)
-    votes = np.where(random.random((len(truth), 5)) < accuracies, truth, -truth) * (random.random((len(truth), 5)) < 0.8)
+    is_right, is_cast = (random.random((len(truth), 5)) < chance for chance in (accuracies, 0.8))
+    votes = np.where(is_right, truth, -truth) * is_cast
     model = LabelModel.from_counts(*np.unique(votes, axis=0, return_counts=True))
     assert model.accuracies == pytest.approx(accuracies, abs=0.01)
     assert model.good_share == pytest.approx(0.7, abs=0.01)
@@ -56,12 +59,14 @@ def test_verdicts_agree_with_labels_that_they_never_saw(spark, large_dir):
     found = quality_verdicts(spark, large_dir).drop("quality").toPandas()
     assert found.base_failed.equals((found.n_words < 50) | (2 * found.n_repeat_words > found.n_words))
     assert not found.kept[found.base_failed].any()
-    kept = found[~found.base_failed].merge(pq.read_table(f"{large_dir}/labels.parquet").to_pandas()).groupby("quality").kept
+    labels = pq.read_table(f"{large_dir}/labels.parquet").to_pandas()
+    kept = found[~found.base_failed].merge(labels).groupby("quality").kept
     assert kept.mean()[1] > 0.995 and kept.mean()[0] < 0.02
 
 
 def test_filtering_keeps_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(Random(2))
-    kept = keep_good(with_clashing_columns(corpus(spark, [*ODD_TEXTS, text, text, text], [0] * len(ODD_TEXTS) + [1, 1, None])))
+    docs = corpus(spark, [*ODD_TEXTS, text, text, text], [0] * len(ODD_TEXTS) + [1, 1, None])
+    kept = keep_good(with_clashing_columns(docs))
     assert tuples(kept, "doc_id", "text") == [(None, text), (1, text), (1, text)]
     assert_own_columns_survive(kept)

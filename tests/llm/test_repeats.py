@@ -86,10 +86,12 @@ def test_removal_equals_a_table_of_all_windows(spark, length, crowd, memory_byte
     base, passage = prose(random, 200), "é" + prose(random, 30) + "è"
     texts = [edited(random, base, edits) for edits in (0, 0, 1, 5, 20, 60)] + ODD_TEXTS * 2
     texts += [prose(random, 20) + passage + prose(random, random.randrange(20)) for _ in range(30)]
-    texts += [base[:size] for size in (49, 49, 50, 51)] + ["x" * 51, "ab" * 400, "ba" * 30 + "x" * 60, f"©{passage[1:-1]}é"]
+    texts += [base[:size] for size in (49, 49, 50, 51)]
+    texts += ["x" * 51, "ab" * 400, "ba" * 30 + "x" * 60, f"©{passage[1:-1]}é"]
     random.shuffle(texts)
     found = remove_repeats(corpus(spark, texts), length, crowd, memory_bytes).orderBy("doc_id").toArrow()
-    assert list(zip(*found.select(["removed_spans", "kept_bytes"]).to_pydict().values(), strict=True)) == list(brute_force(texts, length))
+    pairs = zip(found["removed_spans"].to_pylist(), found["kept_bytes"].to_pylist(), strict=True)
+    assert list(pairs) == list(brute_force(texts, length))
     assert found["kept_text"].to_pylist() == [kept.decode(errors="replace") for kept in found["kept_bytes"].to_pylist()]
 
 
@@ -106,5 +108,6 @@ def test_long_texts_repeated_and_null_ids_and_clashing_columns(spark):
     text, long = prose(Random(2), 20), prose(Random(3), 150_000)
     docs = corpus(spark, [text, text, text, f"{text}!", long, f"{long[-70:]}?"], [None, -5, -5, 2**63 - 1, 1, 2])
     found = remove_repeats(with_clashing_columns(docs))
-    assert tuples(found, "doc_id", "kept_text") == [(None, text), (-5, text), (-5, text), (1, long), (2, "?"), (2**63 - 1, "!")]
+    expected = [(None, text), (-5, text), (-5, text), (1, long), (2, "?"), (2**63 - 1, "!")]
+    assert tuples(found, "doc_id", "kept_text") == expected
     assert_own_columns_survive(found, "kept_text")

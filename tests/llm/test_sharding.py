@@ -23,7 +23,8 @@ def test_shards_fill_by_weight_and_their_slots_have_no_gaps(spark, records):
     weights = {0: 1, 1: 3, 7: 4}
     slotted = assign_slots(records, weights)
     for shard, slots in slotted.toPandas().groupby("shard").slot:
-        assert sorted(slots) == list(range(len(slots))) and len(slots) == pytest.approx(5_000 * weights[shard], rel=0.04)
+        assert sorted(slots) == list(range(len(slots)))
+        assert len(slots) == pytest.approx(5_000 * weights[shard], rel=0.04)
     with setting(spark, "spark.sql.shuffle.partitions", 40):
         assert tuples(assign_slots(records.repartition(5), weights)) == tuples(slotted)
 

@@ -55,10 +55,13 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(spark):
 def test_labels_teach_new_terms_and_innocent_look_alikes(spark):
     random = Random(0)
     insults = ("grumblefish", "snorkwit", "dunderplop", "loser")
-    texts = [f"{prose(random, 40)} {' '.join(random.sample(insults, 2)) if no % 5 == 0 else 'lower'}" for no in range(300)]
-    labels = small_frame(spark, [(no, int(no % 5 == 0)) for no in range(300)] + [(1, None), (None, 1)], "doc_id long, toxic int")
+    endings = (" ".join(random.sample(insults, 2)) if no % 5 == 0 else "lower" for no in range(300))
+    texts = [f"{prose(random, 40)} {ending}" for ending in endings]
+    verdicts = [(no, int(no % 5 == 0)) for no in range(300)] + [(1, None), (None, 1)]
+    labels = small_frame(spark, verdicts, "doc_id bigint, toxic int")
     model = fit_toxicity(corpus(spark, texts), labels)
-    found = scores(spark, ["a grumblefish and snorkwit", "a grumbelfish and snorkwitt", "lower and lower", "plain"], model)
+    unseen = ["a grumblefish and snorkwit", "a grumbelfish and snorkwitt", "lower and lower", "plain"]
+    found = scores(spark, unseen, model)
     assert [score >= 0.5 for score in found] == [True, True, False, False]
 
 
@@ -84,5 +87,6 @@ def test_odd_and_long_texts_repeated_rows_and_clashing_columns(spark):
     labels = docs.selectExpr("doc_id", f"int(doc_id = {len(ODD_TEXTS)}) AS toxic")
     found = score_toxicity(docs, fit_toxicity(docs, labels))
     verdicts = tuples(found.selectExpr("doc_id", "score >= 0.5", "score BETWEEN 0 AND 1", "top_term IS NULL"))
-    assert verdicts[::2] == verdicts[1::2] == [(no, no == len(ODD_TEXTS), True, no < len(ODD_TEXTS)) for no in range(len(texts))]
+    assert verdicts[::2] == verdicts[1::2]
+    assert verdicts[::2] == [(no, no == len(ODD_TEXTS), True, no < len(ODD_TEXTS)) for no in range(len(texts))]
     assert_own_columns_survive(found, "score")
