@@ -7,16 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.attribution import assists, markov, paths, rules, shapley
-from millrace.plans.audiences import acquisition, active_users, identity, reach, segments
+from millrace.plans.audiences import acquisition, active_users, first_purchase, identity, reach, segments
 from millrace.plans.behaviour import carts, funnels, landing_pages, robots
 from millrace.plans.campaigns import budget, current_list, history, performance, spend_reports
-from millrace.plans.corrections import late_rows, restatements
+from millrace.plans.corrections import erasure, late_rows, restatements
 from millrace.plans.layers import facts, raw, sessions, spend, visits
-from millrace.plans.models import intervals, marketing_mix, propensity, response_curves, traffic, visitor_value
+from millrace.plans.models import holdout, intervals, marketing_mix, propensity, response_curves, traffic, visitor_value
 from millrace.plans.quality import billing, deliveries, freshness, reconciliation, violations
 from millrace.plans.reports import breakdowns, distributions, overview, trends
 from millrace.plans.runs import daily, documentation, drills, trial
 from millrace.plans.runs.warehouse import Published
+from millrace.sources.store import TableStore
 from millrace.streaming import campaigns as campaign_streams
 from millrace.streaming import funnel_windows, landing, profiles
 from millrace.streaming import performance as performance_stream
@@ -33,6 +34,7 @@ QUERIES_BY_AREA: dict[str, tuple[Query, ...]] = {
         drills.daily_run_restart,
         trial.isolated_build_and_test,
         trial.visitor_sample,
+        documentation.source_catalog,
         documentation.model_catalog,
     ),
     "Layers": (
@@ -43,7 +45,6 @@ QUERIES_BY_AREA: dict[str, tuple[Query, ...]] = {
         sessions.staged_sessions,
         sessions.sessions_with_channel,
         spend.staged_spend,
-        spend.placeholder_spend,
         facts.channel_performance,
         facts.conversion_funnel,
         visits.stitched_sessions,
@@ -66,6 +67,7 @@ QUERIES_BY_AREA: dict[str, tuple[Query, ...]] = {
         late_rows.incremental_session_merge,
         restatements.restatement_impact,
         restatements.restated_shard_backfill,
+        erasure.visitor_erasure,
     ),
     "Reports": (
         overview.headline_results,
@@ -73,6 +75,7 @@ QUERIES_BY_AREA: dict[str, tuple[Query, ...]] = {
         overview.paid_vs_unpaid,
         trends.monthly_sessions,
         trends.dashboard_filtered,
+        trends.funnel_dashboard,
         trends.trailing_return_on_spend,
         trends.underperforming_days,
         trends.seasonal_index,
@@ -110,6 +113,7 @@ QUERIES_BY_AREA: dict[str, tuple[Query, ...]] = {
         active_users.rolling_active_users,
         acquisition.cohort_retention,
         acquisition.new_buyer_cost,
+        first_purchase.time_to_first_purchase,
         identity.cross_device_users,
         reach.approx_users_by_period,
         reach.approx_audience_overlap,
@@ -122,6 +126,7 @@ QUERIES_BY_AREA: dict[str, tuple[Query, ...]] = {
         traffic.session_forecast,
         response_curves.spend_response_curves,
         marketing_mix.marketing_mix_model,
+        holdout.holdout_lift,
     ),
     "Streams": (
         landing.stream_raw_landing,
@@ -139,6 +144,7 @@ QUERIES = {query.__name__: query for queries in QUERIES_BY_AREA.values() for que
 # this is the cheap way to run them.
 REPORTS: dict[str, Callable[[Published], DataFrame]] = {
     "channel_performance": lambda tables: tables.fact,
+    "conversion_funnel": lambda tables: tables.funnel,
     "headline_results": lambda tables: overview.headlines(tables.fact),
     "channel_scorecard": lambda tables: overview.scorecard(tables.fact),
     "paid_vs_unpaid": lambda tables: overview.by_funding(tables.fact),
@@ -147,6 +153,7 @@ REPORTS: dict[str, Callable[[Published], DataFrame]] = {
     "underperforming_days": lambda tables: trends.flag_shortfalls(tables.fact),
     "spend_response_curves": lambda tables: response_curves.fit_response(tables.fact),
     "marketing_mix_model": lambda tables: marketing_mix.daily_mix(marketing_mix.split_by_group(tables.fact)),
+    "source_catalog": lambda tables: documentation.describe_sources(TableStore(tables.spark, tables.warehouse.raw)),
     "model_catalog": lambda tables: documentation.describe_models(tables.models),
     "spend_calendar": lambda tables: deliveries.lay_on_calendar(tables.spend),
     "runaway_spend_days": lambda tables: billing.far_above_usual(tables.spend),
@@ -170,6 +177,7 @@ REPORTS: dict[str, Callable[[Published], DataFrame]] = {
     "markov_attribution": lambda tables: markov.removal_effects(tables.complete),
     "rolling_active_users": lambda tables: active_users.active_users(tables.complete),
     "cohort_retention": lambda tables: acquisition.retention(tables.complete),
+    "time_to_first_purchase": lambda tables: first_purchase.waits_until_purchase(tables.complete),
     "approx_audience_overlap": lambda tables: reach.audience_overlap(tables.complete),
     "visitor_value_forecast": lambda tables: visitor_value.forecast_value(tables.complete),
     "session_forecast": lambda tables: traffic.forecast_sessions(tables.complete),

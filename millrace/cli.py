@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.catalog import QUERIES, QUERIES_BY_AREA, REPORTS, STREAMS
 from millrace.errors import MillraceError
 from millrace.functions.channels import GROUPS
+from millrace.plans.corrections.erasure import erase_visitors
 from millrace.plans.corrections.late_rows import MERGED_SESSIONS, build_sessions, merge_late_rows
 from millrace.plans.corrections.restatements import RAW_SHARDS, apply_restatement, build_restatable
 from millrace.plans.layers import raw
 from millrace.plans.layers.facts import CHANNEL_PERFORMANCE
-from millrace.plans.layers.spend import paid_channels, placeholder_lines
+from millrace.plans.layers.sessions import VISITOR
 from millrace.plans.models.evaluation import HOLD_OUT_FROM
 from millrace.plans.models.propensity import score_new_sessions, train_and_evaluate
 from millrace.plans.quality.freshness import stored_freshness
-from millrace.plans.reports.trends import stored_series
+from millrace.plans.reports.trends import stored_funnel, stored_series
 from millrace.plans.runs.daily import DailyRun, run_daily
 from millrace.plans.runs.steps import Policy, release
 from millrace.plans.runs.trial import SAMPLE_FRACTION, build_and_test, write_trial_source
@@ -41,6 +42,7 @@ _FOLDERS = {
     "tables": "the root of this job's own tables",
     "target": "a new folder",
     "model": "the folder of the saved model",
+    "visitors": "a text file, or a folder of them, with one visitor id per line",
     "inbox": "the folder in which files arrive, below <export name>.parquet/",
 }
 
@@ -84,12 +86,8 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _load_spend(spark: SparkSession, args: Namespace) -> None:
     """Replace the raw spend table."""
-    days = _spend_days(args)
-    if args.placeholder:
-        lines = placeholder_lines(paid_channels(WEB_SESSIONS.read(spark, args.source)), days)
-    else:
-        lines = AD_SPEND.read_verified(spark, args.source)
-    raw.load_spend(_warehouse(args).store_of(spark, raw.RAW_SPEND), lines, days)
+    lines = AD_SPEND.read_verified(spark, args.source)
+    raw.load_spend(_warehouse(args).store_of(spark, raw.RAW_SPEND), lines, _spend_days(args))
 
 
 def _freshness(spark: SparkSession, args: Namespace) -> bool:
@@ -128,6 +126,12 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
     apply_restatement(store, RESTATED_SESSIONS.read_verified(spark, args.source))
 
 
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase visitors from every layer, and list the replaced folders that must still be removed."""
+    for folder in erase_visitors(_warehouse(args), spark.read.text(args.visitors).toDF(VISITOR)):
+        print(folder)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a streaming job's tables current as files arrive."""
     job = alerts_job(args.limit_usd) if args.name == "spend-alerts" else STREAMS[args.name]
@@ -145,9 +149,10 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Give the daily series of some days and channel groups from the published fact."""
+    """Give the daily series, or the funnel, of some days and channel groups from the published facts."""
     store = _warehouse(args).store_of(spark, CHANNEL_PERFORMANCE)
-    _deliver(stored_series(store, raw.DayRange(*args.days), args.groups), args)
+    series = stored_funnel if args.funnel else stored_series
+    _deliver(series(store, raw.DayRange(*args.days), args.groups), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -168,9 +173,8 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders of replaced loads, for a retention job to remove."""
-    for root in sorted(set(astuple(_warehouse(args)))):
-        for folder in TableStore(spark, root).unused_folders():
-            print(folder)
+    for folder in _warehouse(args).unused_folders(spark):
+        print(folder)
 
 
 def _unlock(spark: SparkSession, args: Namespace) -> None:
@@ -217,7 +221,6 @@ def _parser() -> ArgumentParser:
     run.add_argument("--campaign-dir", help="the folder of the campaign CSV files, if not their export of lines")
     run.add_argument("--retry-delays", nargs="*", type=float, metavar="SECONDS", default=Policy.retry_delays_seconds)
     load_spend = command("load-spend", _load_spend, "source", "warehouse")
-    load_spend.add_argument("--placeholder", action="store_true", help="load invented amounts instead of the export")
     for loader in (run, load_spend):
         loader.add_argument("--last-spend-day", type=date.fromisoformat, default=raw.LAST_SPEND_DAY)
         loader.add_argument("--lookback-days", type=int, default=raw.SPEND_LOOKBACK_DAYS)
@@ -228,6 +231,7 @@ def _parser() -> ArgumentParser:
     command("sample", _sample, "source", "target").add_argument("--fraction", type=float, default=SAMPLE_FRACTION)
     command("merge", _merge, "source", "tables")
     command("restate", _restate, "source", "tables")
+    command("erase", _erase, "warehouse", "visitors")
     stream = command("stream", _stream, "inbox", "tables")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="such as '5 minutes'; without it, the job ends once it has caught up")
@@ -240,6 +244,7 @@ def _parser() -> ArgumentParser:
     dashboard = command("dashboard", _dashboard, "warehouse")
     dashboard.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), required=True)
     dashboard.add_argument("--groups", nargs="+", choices=GROUPS, metavar="GROUP", default=GROUPS)
+    dashboard.add_argument("--funnel", action="store_true", help="show funnel events and rates instead")
     sql = command("sql", _sql, "warehouse")
     sql.add_argument("statement")
     train = command("train", _train, "warehouse", "model")

@@ -1,20 +1,16 @@
-"""Cleaned spend lines, and stand-in spend for a shop whose billing feed is not connected yet."""
+"""Cleaned spend lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from millrace.functions.channels import PAID_GROUPS, normalised, source_medium, spend_group
-from millrace.plans.layers.raw import RAW_SPEND, REPORTED_SPEND_DAYS, DayRange
-from millrace.sources.exports import AD_SPEND, WEB_SESSIONS
+from millrace.functions.channels import normalised, spend_group
+from millrace.plans.layers.raw import RAW_SPEND
+from millrace.sources.exports import AD_SPEND
 from millrace.sources.store import TableStore
 
 SPEND_VIEW = "staged_spend"
 
-# The least and the greatest stand-in amount per day and channel, in dollars.
-PLACEHOLDER_RANGE_USD = (200, 1500)
-
 
 def spend_view(raw_spend: DataFrame) -> DataFrame:
     """Every spend line with its channel in normal spelling and its channel group."""
@@ -22,24 +18,6 @@ def spend_view(raw_spend: DataFrame) -> DataFrame:
     return cleaned.select("spend_date", "channel", spend_group("channel").alias("channel_group"), "daily_spend_usd")
 
 
-def paid_channels(export: DataFrame) -> DataFrame:
-    """The labels in a session export that would be billed as paid search or display."""
-    labels = export.select("traffic_source.source", "traffic_source.medium").distinct()
-    channels = labels.select(normalised(source_medium("source", "medium")).alias("channel")).distinct()
-    return channels.where(spend_group("channel").isin(*PAID_GROUPS))
-
-
-def placeholder_lines(channels: DataFrame, days: DayRange = REPORTED_SPEND_DAYS, seed: int = 0) -> DataFrame:
-    """One invented spend line per day and `channel`, in whole cents spread evenly over the range.
-
-    An amount is a hash of seed, day and channel, so retried tasks and longer look-backs agree on it.
-    """
-    least, greatest = (100 * usd for usd in PLACEHOLDER_RANGE_USD)
-    cents = least + F.pmod(F.xxhash64(F.lit(seed), "spend_date", "channel"), F.lit(greatest - least + 1))
-    grid = channels.withColumn("spend_date", F.explode(F.sequence(F.lit(days.first), F.lit(days.last))))
-    return grid.select("spend_date", "channel", (cents / 100).alias("daily_spend_usd"))
-
-
 def read_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     return spend_view(AD_SPEND.read(spark, source_dir))
 
@@ -50,8 +28,3 @@ def staged_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     store.publish(RAW_SPEND, AD_SPEND.read(spark, source_dir))
     spend_view(store.read(RAW_SPEND)).createOrReplaceTempView(SPEND_VIEW)
     return spark.table(SPEND_VIEW)
-
-
-def placeholder_spend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A year of stand-in spend for the paid channels that occur in the sessions."""
-    return placeholder_lines(paid_channels(WEB_SESSIONS.read(spark, source_dir)))

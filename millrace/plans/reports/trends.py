@@ -12,9 +12,17 @@ from millrace.functions.channels import PAID_GROUPS
 from millrace.functions.dates import iso_weekday, month_of
 from millrace.functions.measures import cost_per_acquisition, minus_usd, ratio, return_on_ad_spend, sum_usd
 from millrace.operators.calendar import fill_missing_days, trailing_days
-from millrace.plans.layers.facts import CHANNEL_PERFORMANCE, DAY_AND_GROUP, read_performance
+from millrace.plans.layers.facts import (
+    CHANNEL_PERFORMANCE,
+    CONVERSION_FUNNEL,
+    DAY_AND_GROUP,
+    FUNNEL_EVENTS,
+    funnel_fact,
+    read_performance,
+    with_funnel_rates,
+)
 from millrace.plans.layers.raw import DayRange
-from millrace.plans.layers.sessions import read_complete_sessions
+from millrace.plans.layers.sessions import read_complete_sessions, read_sessions
 from millrace.plans.reports.overview import fact_totals
 from millrace.sources.store import TableStore
 
@@ -52,6 +60,12 @@ def stored_series(store: TableStore, days: DayRange, groups: Sequence[str]) -> D
     return daily_series(store.read(CHANNEL_PERFORMANCE, days.partitions()), days, groups)
 
 
+def stored_funnel(store: TableStore, days: DayRange, groups: Sequence[str]) -> DataFrame:
+    """The chosen groups' funnel on each chosen day of the stored fact, and with a null day for all of them."""
+    chosen = store.read(CONVERSION_FUNNEL, days.partitions()).where(F.col("channel_group").isin(*groups))
+    return with_funnel_rates(chosen.rollup("activity_date").agg(*(F.sum(name).alias(name) for name in FUNNEL_EVENTS)))
+
+
 def trailing_returns(fact: DataFrame, window_days: Sequence[int] = (7, 28)) -> DataFrame:
     """Each paid group's revenue, spend and return over trailing calendar days, and its profit so far."""
     trailing = []
@@ -133,6 +147,15 @@ def dashboard_filtered(
     return stored_series(store, days, groups)
 
 
+def funnel_dashboard(
+    spark: SparkSession, source_dir: str, days: DayRange = HOLIDAY_SEASON, groups: Sequence[str] = PAID_AND_REFERRAL
+) -> DataFrame:
+    """The funnel from item view to purchase for some days and channel groups, served from the stored fact."""
+    store = TableStore.temporary(spark)
+    store.publish(CONVERSION_FUNNEL, funnel_fact(read_sessions(spark, source_dir)))
+    return stored_funnel(store, days, groups)
+
+
 def trailing_return_on_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each paid group's return over the trailing week and four weeks, and its running profit or loss."""
     return trailing_returns(read_performance(spark, source_dir))

@@ -1,37 +1,82 @@
-"""A description of the models for their readers: columns, types, tests, and how well each column is filled."""
+"""Catalogs of the raw tables and the models for their readers: what each field means, and how well it is filled."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from millrace.operators.frames import stacked
+from millrace.plans.layers.raw import RAW_SESSIONS, RAW_SPEND, REPORTED_SHARDS, load_sessions, load_spend, read_shards
 from millrace.plans.layers.sessions import as_staged, read_sessions
 from millrace.plans.quality.data_tests import EXPECTATIONS
+from millrace.plans.runs.meanings import FIELDS, TABLES
 from millrace.plans.runs.warehouse import Models, gold_models, silver_models
 from millrace.sources.exports import AD_SPEND
+from millrace.sources.schemas import leaves
 from millrace.sources.scratch import materialise
+from millrace.sources.store import Table, TableStore
+
+SOURCE_CATALOG = Table("source_catalog")
+
+
+def describe_fields(name: str, rows: DataFrame) -> DataFrame:
+    """One row per scalar field of a table, at any depth, all counted in one scan. In a list, each element counts."""
+    fields = []
+    for position, (path, kind) in enumerate(leaves(rows.schema), 1):
+        if isinstance(rows.schema[path.partition(".")[0]].dataType, ArrayType):
+            values, present = (f"coalesce(sum(array_size({each})), 0)" for each in (path, f"array_compact({path})"))
+        else:
+            values, present = "count(*)", f"count({path})"
+        counted = (
+            f"{position}L AS position",
+            f"'{path}' AS field_path",
+            f"'{kind.simpleString()}' AS data_type",
+            f"{values} AS value_count",
+            f"{values} - {present} AS null_count",
+        )
+        fields.append(F.struct(*map(F.expr, counted), F.lit(FIELDS[path]).alias("description")))
+    described = rows.agg(F.array(*fields).alias("fields")).select(F.lit(name).alias("table_name"), F.inline("fields"))
+    return described.withColumn("table_description", F.lit(TABLES[name]))
+
+
+def describe_sources(store: TableStore) -> DataFrame:
+    """The fields of both raw tables as they are stored."""
+    return stacked(*(describe_fields(table.name, store.read(table)) for table in (RAW_SESSIONS, RAW_SPEND)))
 
 
 def describe_models(models: Models) -> DataFrame:
-    """One row per model and column. All columns of a model are counted in one scan."""
-    return stacked(*(_describe(model, rows) for model, rows in models.items()))
+    """One row per model and column, with the data tests that guard it."""
+    return stacked(*(_describe_model(model, rows) for model, rows in models.items()))
+
+
+def source_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every nested field of the raw tables with its type, its meaning and how often it is null."""
+    store = TableStore.temporary(spark)
+    load_sessions(store, read_shards(spark, source_dir, REPORTED_SHARDS))
+    load_spend(store, AD_SPEND.read_verified(spark, source_dir))
+    store.publish(SOURCE_CATALOG, describe_sources(store))
+    return store.read(SOURCE_CATALOG).drop("table_description")
 
 
 def model_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every column of the silver and gold models with its type, its tests, and its rows and nulls."""
+    """Every column of the silver and gold models with its type, its tests, its rows and nulls, and its meaning."""
     staged = materialise(as_staged(read_sessions(spark, source_dir)), "sessions")
     silver = silver_models(staged, AD_SPEND.read(spark, source_dir))
     return describe_models(silver | gold_models(silver, keys_are_unique=False))
 
 
-def _describe(model: str, rows: DataFrame) -> DataFrame:
-    expected = EXPECTATIONS[model]
-    columns = (
-        f"({no}L AS position, '{name}' AS column_name, '{kind}' AS data_type,"
-        f" {name in expected.unique} AS tested_unique, {name in expected.not_null} AS tested_not_null,"
-        f" count(*) AS row_count, count(*) - count({name}) AS null_count)"
-        for no, (name, kind) in enumerate(rows.dtypes, 1)
+def _describe_model(model: str, rows: DataFrame) -> DataFrame:
+    expected, column = EXPECTATIONS[model], F.col("field_path")
+    return describe_fields(model, rows).select(
+        F.col("table_name").alias("model"),
+        "position",
+        column.alias("column_name"),
+        "data_type",
+        column.isin(*expected.unique).alias("tested_unique"),
+        column.isin(*expected.not_null).alias("tested_not_null"),
+        F.col("value_count").alias("row_count"),
+        "null_count",
+        "description",
+        F.col("table_description").alias("model_description"),
     )
-    counted = rows.selectExpr(f"array({', '.join(columns)}) AS described")
-    return counted.select(F.lit(model).alias("model"), F.inline("described"))

@@ -55,6 +55,10 @@ class Warehouse:
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         return self.store_of(spark, table).read(table)
 
+    def unused_folders(self, spark: SparkSession) -> list[str]:
+        """The replaced loads and partitions of all layers."""
+        return [path for root in sorted({*self.homes.values()}) for path in TableStore(spark, root).unused_folders()]
+
     def register_views(self, spark: SparkSession) -> None:
         """Let `spark.sql` find every table as it is published now, and the two silver views, by name."""
         stores = {root: TableStore(spark, root) for root in set(self.homes.values())}
@@ -95,6 +99,10 @@ class Published:
     def fact(self) -> DataFrame:
         return self.warehouse.read(self.spark, CHANNEL_PERFORMANCE)
 
+    @property
+    def funnel(self) -> DataFrame:
+        return self.warehouse.read(self.spark, CONVERSION_FUNNEL)
+
     @property
     def models(self) -> Models:
         staged, raw_spend = (self.warehouse.read(self.spark, table) for table in (STAGED_SESSIONS, RAW_SPEND))

@@ -26,6 +26,8 @@ MEDIA = ("cpc", "CPM", "organic", "", None)
 CAMPAIGNS = ("spring", "spring", "Spring", "autumn", "été", "o'clock\\", "", "(not set)", None)
 SPEND_CHANNELS = ("search / cpc", "\tSearch / CPC\n", "\xa0banner / cpm", "Display / cpc", "café / ads", " ", None)
 AMOUNTS = (None, 0.0, 0.1, 0.2, -0.3, 12.34, 55.5, 55.5, 99.99, 140.0, -20.0)
+ARMS = ("control", "control", "search_off", "search_off", "display_off", "Control", None)
+MARKET_DAYS = [*map(date.fromisoformat, ("20160801", "20170604", "20170605", "20170701", "20170730", "20170731"))]
 CSV_TEXTS = ("a", "b", "", '""', '"x, y"', '"say ""hi"""', " a", "é", "a", "b", "c", "d", '"open', 'mid"quote', '"x"y')
 CSV_TIMES = (
     "2016-11-05 00:00:00",
@@ -52,6 +54,12 @@ def rough_exports(seed: int = 0) -> dict[str, list]:
         "campaign_extracts": [_list_row(random) for _ in range(45)],
         "campaign_csv_lines": [(name, no, _csv_line(random)) for name in ("a.csv", "b.csv") for no in range(1, 60)],
         "events": [_event(random) for _ in range(300)],
+        "markets": [(market, random.choice(("north", None)), random.choice(ARMS)) for market in range(36)],
+        "market_sales": _market_sales(random),
+        "market_spend": [
+            tuple(map(random.choice, ([*range(40), None], [*MARKET_DAYS, None], SPEND_CHANNELS, AMOUNTS)))
+            for _ in range(600)
+        ],
     }
 
 
@@ -123,6 +131,11 @@ def _spend_reports(random: Random) -> list[tuple]:
     return rows + random.choices(rows, k=30)
 
 
+def _market_sales(random: Random) -> list[tuple]:
+    rows = [(market, day, random.choice(AMOUNTS)) for market in range(40) for day in random.sample(MARKET_DAYS, 5)]
+    return rows + random.choices(rows, k=30)
+
+
 def _list_row(random: Random) -> tuple:
     pick = random.choice
     edited = pick((None, *(utc(f"2016-11-{day:02} 12:00") for day in (2, 5, 5, 9, 14, 18))))

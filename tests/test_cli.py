@@ -48,7 +48,7 @@ def warehouse(source, tmp_path_factory):
 def test_a_report_on_the_warehouse_equals_the_query_on_its_source(spark, source, warehouse, name):
     spec = spec_of(QUERIES[name])
     expected = run_sql(source, spec) if spec else QUERIES[name](spark, source)
-    assert_same_rows(REPORTS[name](Published(spark, Warehouse.under(warehouse))), expected)
+    assert_same_rows(REPORTS[name](Published(spark, Warehouse.under(warehouse))).drop("table_description"), expected)
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -70,6 +70,22 @@ def test_the_dashboard_takes_days_and_groups(spark, warehouse, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "out")), "activity_date", "sessions") == [(date(2017, 1, 3), 1)]
 
 
+def test_the_dashboard_serves_the_stored_funnel(spark, warehouse, tmp_path):
+    choice = ["--funnel", "--days", "2017-01-01", "2017-01-31", "--groups", "Direct", "Paid Search"]
+    assert main(["dashboard", "--warehouse", warehouse, *choice, "--output", str(tmp_path / "out")]) == 0
+    funnel = tuples(spark.read.parquet(str(tmp_path / "out")), "activity_date", "cart_to_checkout_rate")
+    assert funnel == [(None, 0.5), (date(2017, 1, 2), 0.0), (date(2017, 1, 3), 1.0)]
+
+
+def test_listed_visitors_are_erased(spark, source, tmp_path, capsys):
+    root, listed = str(tmp_path / "warehouse"), tmp_path / "visitors.txt"
+    listed.write_text("2\nunknown\n")
+    assert main(["run", "--source", source, "--warehouse", root]) == 0
+    assert main(["erase", "--warehouse", root, "--visitors", str(listed)]) == 0
+    assert tuples(Published(spark, Warehouse.under(root)).raw, "full_visitor_id") == [("1",), ("1",)]
+    assert [line.endswith("=2017-01-03") for line in capsys.readouterr().out.splitlines()] == [True] * 4
+
+
 def test_sql_finds_tables_and_views_by_name(warehouse, capsys):
     statement = "SELECT max(channel) FROM sessions_with_channel JOIN conversion_funnel USING (channel_group)"
     assert main(["sql", "--warehouse", warehouse, statement]) == 0
@@ -98,10 +114,10 @@ def test_a_saved_model_scores_later_sessions(spark, warehouse, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "out")), "full_visitor_id", "visit_id") == [("1", 2), ("2", 1)]
 
 
-def test_placeholder_spend_replaces_the_load_before_it(spark, source, tmp_path, capsys):
+def test_a_spend_load_replaces_the_one_before_it(spark, source, tmp_path, capsys):
     load = ["load-spend", "--source", source, "--warehouse", str(tmp_path)]
-    assert main(load) == main([*load, "--placeholder", "--lookback-days", "3"]) == 0
-    assert tuples(Warehouse.under(str(tmp_path)).read(spark, RAW_SPEND), "channel") == [("search / cpc",)] * 3
+    assert main(load) == main([*load, "--lookback-days", "3"]) == 0
+    assert Warehouse.under(str(tmp_path)).read(spark, RAW_SPEND).isEmpty()
     assert main(["unused", "--warehouse", str(tmp_path)]) == 0
     assert len(capsys.readouterr().out.splitlines()) == 1
 

@@ -1,15 +1,22 @@
-"""Late rows and restated shards: only the affected days are rewritten, and repeats change nothing."""
+"""Late rows, restated shards and erasures: only the affected days are rewritten, and repeats change nothing."""
 
 from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
+from millrace.operators.frames import small_frame
+from millrace.plans.corrections.erasure import erase_visitors
 from millrace.plans.corrections.late_rows import MERGED_SESSIONS, build_sessions, merge_late_rows
 from millrace.plans.corrections.restatements import RAW_SHARDS, apply_restatement, build_restatable, impact_of
 from millrace.plans.layers.facts import CHANNEL_PERFORMANCE
+from millrace.plans.layers.raw import RAW_SESSIONS
 from millrace.plans.layers.sessions import STAGED_SESSIONS
+from millrace.plans.runs.daily import SESSION_AND_SPEND_STEPS, DailyRun, run_daily
+from millrace.plans.runs.warehouse import FACTS, Warehouse
 from millrace.sources.exports import AD_SPEND
-from tests.support import export_of, frame, tuples, visit
+from tests.support import assert_same_rows, export_of, frame, nodes, tuples, visit, write_exports
 
 MONDAY, TUESDAY, FRIDAY = date(2017, 1, 2), date(2017, 1, 3), date(2017, 1, 6)
 
@@ -65,3 +72,48 @@ def test_a_restated_row_beats_its_twin_in_another_shard(spark):
     twin = {**UNRELATED, "shard_suffix": "20170107", "channel_grouping": "Social"}
     impact = impact_of(export_of(spark, UNRELATED), export_of(spark, twin))
     assert tuples(impact, "change", "old_group", "new_group") == [("changed", "Direct", "Social")]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_merge_reads_wide_rows_only_from_the_days_that_lose_one(spark, store, written, plan_of):
+    build_sessions(store, export_of(spark, AFTER_MIDNIGHT, UNRELATED))
+    written.clear()
+    merge_late_rows(store, export_of(spark, BEFORE_MIDNIGHT))
+    matching, rewriting = written
+    (scan,) = nodes(plan_of(matching), "Scan parquet")
+    assert "ReadSchema: struct<full_visitor_id:string,visit_id:bigint,session_start:timestamp>" in scan
+    assert [str(TUESDAY) in file for file in rewriting.inputFiles() if MERGED_SESSIONS.name in file] == [True]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_restatement_reads_wide_rows_only_from_the_shards_that_it_concerns(spark, store, written, plan_of):
+    build_restatable(store, export_of(spark, BEFORE_MIDNIGHT, AFTER_MIDNIGHT, UNRELATED), frame(spark, AD_SPEND, []))
+    written.clear()
+    apply_restatement(store, export_of(spark, visit("3", at="2017-01-02 08:00")))
+    scans = [scan for rows in written for scan in nodes(plan_of(rows), "Scan parquet") if RAW_SHARDS.name in scan]
+    wide_filters = [scan.partition("PartitionFilters:")[2].partition("\n")[0] for scan in scans if "totals" in scan]
+    assert len(scans) > len(wide_filters) == 2
+    assert "= 20170102" in wide_filters[0] and "= 20170103" in wide_filters[1]
+
+
+def test_an_erasure_equals_a_rebuild_and_spares_other_days(spark, tmp_path):
+    def built(name, *visits):
+        source_dir = write_exports(tmp_path / name, web_sessions=visits, ad_spend=[(TUESDAY, "banner / cpm", 4.0)])
+        run = DailyRun(name, source_dir, Warehouse.under(f"{source_dir}/layers"))
+        run_daily(spark, run, steps=SESSION_AND_SPEND_STEPS)
+        return run.warehouse
+
+    def files(days):
+        return [warehouse.store_of(spark, table).read(table, days).inputFiles() for table in tables]
+
+    tables, others = (RAW_SESSIONS, STAGED_SESSIONS, *FACTS), (UNRELATED, visit("01", actions="2"))
+    warehouse, rebuilt = built("all", BEFORE_MIDNIGHT, AFTER_MIDNIGHT, AFTER_MIDNIGHT, *others), built("rest", *others)
+    listed, friday = small_frame(spark, [("1",), ("1",), (None,)], "full_visitor_id string"), files({str(FRIDAY)})
+    replaced = erase_visitors(warehouse, listed)
+    for table in tables:
+        assert_same_rows(*(each.read(spark, table).drop("hits") for each in (warehouse, rebuilt)))
+    assert files({str(FRIDAY)}) == friday
+    assert sorted(folder[-10:] for folder in replaced) == [str(MONDAY)] * 4 + [str(TUESDAY)]
+
+    erased = files(None)
+    assert erase_visitors(warehouse, listed) == replaced and files(None) == erased

@@ -9,8 +9,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from millrace.plans.layers.facts import channel_performance, conversion_funnel, funnel_fact, performance_fact
-from millrace.plans.layers.raw import DayRange
+from millrace.plans.layers.facts import (
+    channel_performance,
+    conversion_funnel,
+    funnel_fact,
+    keys_cannot_collide,
+    performance_fact,
+)
 from millrace.plans.layers.sessions import (
     FUNNEL_COUNTS,
     as_staged,
@@ -19,10 +24,10 @@ from millrace.plans.layers.sessions import (
     sessions_of,
     staged_sessions,
 )
-from millrace.plans.layers.spend import paid_channels, placeholder_lines, placeholder_spend, read_spend, spend_view
+from millrace.plans.layers.spend import read_spend, spend_view
 from millrace.plans.layers.visits import roll_up_events, stitch
 from millrace.sources.exports import AD_SPEND, EVENTS, WEB_SESSIONS
-from tests.support import assert_same_rows, export_of, frame, hit, truth, tuples, utc, visit
+from tests.support import assert_same_rows, export_of, frame, hit, tuples, utc, visit
 
 DAY = date(2017, 1, 2)
 
@@ -111,6 +116,14 @@ def test_colliding_keys_count_as_one_session_but_keep_their_revenue(spark):
     assert tuples(fact, "sessions", "users", "revenue_usd") == [(1, 2, 3.0)]
 
 
+def test_keys_are_compared_only_on_days_with_ids_of_different_lengths(spark):
+    export = export_of(spark, visit("12", 345), visit("123", 45), visit("1", 7, "2017-01-03"), visit(date_text=None))
+    sessions, unique = sessions_of(export), keys_cannot_collide(sessions_of(export))
+    assert tuples(sessions.where(~unique), "visit_id") == [(45,), (345,)]
+    fact = performance_fact(sessions, spend_view(frame(spark, AD_SPEND, [])), unique)
+    assert tuples(fact, "activity_date", "sessions", "users") == [(None, 1, 1), (DAY, 1, 2), (date(2017, 1, 3), 1, 1)]
+
+
 def test_unique_keys_need_no_distinct_count(spark, small_dir):
     sessions = channel_view(as_staged(read_sessions(spark, small_dir).where("visit_id >= 1000000000")))
     spend = read_spend(spark, small_dir)
@@ -153,20 +166,3 @@ def test_events_share_a_visit_until_a_pause_of_more_than_six_hours(spark):
         (1, date(2024, 1, 2), utc(times[0]).timestamp()),
         (2, date(2024, 1, 2), utc("2024-01-02 08:00").timestamp()),
     ]
-
-
-def test_placeholder_spend_fills_the_year_for_each_paid_label(spark, medium_dir):
-    lines = placeholder_spend(spark, medium_dir).toPandas()
-    labels = truth(medium_dir, "SELECT channel FROM export_rows WHERE regexp_matches(channel, 'cpc|cpm|display')")
-    assert set(lines.channel) == set(labels.channel.str.strip())
-    assert len(lines) == 365 * lines.channel.nunique() == len(lines.groupby(["spend_date", "channel"]))
-    assert (lines.spend_date.min(), lines.spend_date.max()) == (date(2016, 8, 1), date(2017, 7, 31))
-    assert lines.daily_spend_usd.between(200, 1500).all()
-    assert lines.daily_spend_usd.equals(lines.daily_spend_usd.round(2))
-    assert lines.daily_spend_usd.mean() == pytest.approx(850, rel=0.05)
-
-
-def test_a_longer_look_back_keeps_the_placeholder_amounts(spark, rough_dir):
-    channels = paid_channels(WEB_SESSIONS.read(spark, rough_dir))
-    week, month = (set(tuples(placeholder_lines(channels, DayRange.looking_back(DAY, days)))) for days in (7, 30))
-    assert week and week < month

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import replace
 from datetime import date
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from millrace.errors import GateFailed, RunInProgress, ScanBudgetExceeded, StepFailed
+from millrace.errors import FieldMismatch, GateFailed, MalformedValue, RunInProgress, ScanBudgetExceeded, StepFailed
 from millrace.plans.layers.facts import CHANNEL_PERFORMANCE, funnel_fact
 from millrace.plans.layers.sessions import STAGED_SESSIONS
 from millrace.plans.runs.daily import SESSION_AND_SPEND_STEPS, STEPS, DailyRun, run_daily
-from millrace.plans.runs.documentation import model_catalog
+from millrace.plans.runs.documentation import model_catalog, source_catalog
 from millrace.plans.runs.steps import WITHOUT_DELAY, release, run_steps
 from millrace.plans.runs.warehouse import FACTS, Warehouse
+from millrace.sources.exports import WEB_SESSIONS
 from millrace.sources.journal import Journal
-from tests.support import truth, tuples, utc, visit, write_exports
+from tests.support import export_of, hit, truth, tuples, utc, visit, write_exports
 
 EXPORTS = {
     "web_sessions": [visit("1", usd=10), visit("1", usd=10), visit("2", group="Display", actions="23")],
@@ -70,6 +73,16 @@ def test_only_one_run_at_a_time(spark, tmp_path, policy):
     assert run_steps(spark, str(tmp_path), "run", {"load": start_another}, policy) == ["load"]
 
 
+def test_a_step_that_outlasts_the_lease_keeps_others_out(spark, tmp_path, policy):
+    def start_another_late():
+        time.sleep(3)
+        with pytest.raises(RunInProgress):
+            run_steps(spark, str(tmp_path), "other run", {}, policy)
+
+    short_lease = replace(policy, lease_seconds=2)
+    assert run_steps(spark, str(tmp_path), "run", {"load": start_another_late}, short_lease) == ["load"]
+
+
 def test_a_killed_run_blocks_others_until_it_is_released(spark, tmp_path, policy):
     Journal(spark, str(tmp_path)).record(run_key="run", finished=["first"], held_until=float("inf"))
     steps = {"first": Mock(), "second": Mock()}
@@ -133,6 +146,31 @@ def test_a_refused_load_is_not_tried_again(spark, run, policy, monkeypatch):
     assert ((123,),) not in sleep.call_args_list
 
 
+@pytest.mark.parametrize("refusal", [MalformedValue, FieldMismatch])
+def test_unfit_sessions_are_not_tried_again(spark, run, policy, monkeypatch, tmp_path, refusal):
+    export = export_of(spark, visit(usd=5, date_text="20170230" if refusal is MalformedValue else "20170102"))
+    if refusal is FieldMismatch:
+        export = export.withColumn("totals", F.col("totals").dropFields("transaction_revenue"))
+    export.write.parquet(WEB_SESSIONS.path(str(tmp_path / "unfit")))
+    monkeypatch.setattr("millrace.plans.runs.steps.time.sleep", sleep := Mock())
+    with pytest.raises(StepFailed) as failure:
+        run_daily(spark, replace(run, source_dir=str(tmp_path / "unfit")), replace(policy, retry_delays_seconds=(123,)))
+    assert isinstance(failure.value.cause, refusal)
+    assert ((123,),) not in sleep.call_args_list
+
+
+def test_the_source_catalog_counts_nested_fields_and_explains_each(spark, tmp_path):
+    rows = [visit("1", usd=1, hits=[hit(), None, hit(None, path="")]), visit("2", hits=None), visit("", hits=[])]
+    source_dir = write_exports(tmp_path, web_sessions=rows, ad_spend=[(date(2017, 1, 2), None, 1.0)] * 2)
+    catalog = source_catalog(spark, source_dir).toPandas().set_index("field_path")
+    counts = catalog[["data_type", "value_count", "null_count"]].apply(tuple, axis=1)
+    assert counts["event_date"] == ("date", 3, 0) and counts["full_visitor_id"] == ("string", 3, 0)
+    assert counts["totals.transactions"] == ("bigint", 3, 2) and counts["channel"] == ("string", 2, 2)
+    assert counts["hits.page.page_path"] == ("string", 3, 1)
+    assert counts["hits.ecommerce_action.action_type"] == ("string", 3, 2)
+    assert catalog.description.is_unique and catalog.description.str.len().all()
+
+
 def test_the_model_catalog_counts_rows_and_nulls(spark, rough_dir):
     catalog = model_catalog(spark, rough_dir).toPandas().set_index(["model", "column_name"])
     tables = {"staged_spend": "spend_lines", "channel_performance": "fact", "conversion_funnel": "funnel"}
@@ -143,6 +181,7 @@ def test_the_model_catalog_counts_rows_and_nulls(spark, rough_dir):
         assert columns.loc[model].null_count[shared].tolist() == rows[shared].isna().sum().tolist()
     assert (len(catalog.groupby("model")), catalog.tested_unique.sum(), catalog.tested_not_null.sum()) == (5, 4, 11)
     assert catalog.data_type["channel_performance", "revenue_usd"] == "double"
+    assert catalog.description.str.len().all() and catalog.model_description.nunique() == 5
 
 
 def test_the_gate_cannot_be_left_out(spark, run):

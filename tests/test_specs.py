@@ -28,4 +28,4 @@ def test_on_empty_exports(spark, empty_dir, name):
     if name in SPECIFIED:
         assert_same_rows(result, run_sql(empty_dir, spec_of(QUERIES[name])))
     else:
-        assert result.count() == {"raw_load_scan_budget": 2, "model_catalog": 53}.get(name, 0)
+        assert result.count() == {"raw_load_scan_budget": 2, "model_catalog": 53, "source_catalog": 27}.get(name, 0)
