@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.channels import NAMED_GROUPS, OTHER, normalised
 from millrace.functions.hits import PURCHASE, count_actions
-from millrace.functions.measures import minus_usd, or_zero, sum_usd
+from millrace.functions.measures import MICROS_PER_USD, micros, minus_usd, or_zero, sum_usd
 from millrace.operators.dedupe import join_null_safe
 from millrace.operators.frames import stacked
 from millrace.plans.layers.sessions import VISIT, flatten, read_sessions, sales, sessions_of
@@ -17,19 +17,18 @@ from millrace.sources.exports import WEB_SESSIONS
 
 def account_for_rows(raw: DataFrame) -> DataFrame:
     """Per day, the raw rows and their revenue, split into exact copies, dropped pieces and kept sessions."""
-    pieces = flatten(raw).groupBy(*VISIT, "session_start", "session_date", "purchase_count", "session_revenue_usd")
-    arrived = (
-        pieces.agg(F.count("*").alias("raw_rows"), sum_usd("session_revenue_usd").alias("raw_usd"))
-        .groupBy("session_date")
-        .agg(
-            F.sum("raw_rows").alias("raw_rows"),
-            sum_usd("raw_usd").alias("raw_usd"),
-            F.count("*").alias("pieces"),
-            F.sum("purchase_count").alias("piece_purchases"),
-            sum_usd("session_revenue_usd").alias("piece_usd"),
-        )
+    described = ("session_start", "session_date", "purchase_count", "session_revenue_usd")
+    pieces = flatten(raw).groupBy(*VISIT, *described).agg(F.count("*").alias("copies"))
+    arrived = pieces.groupBy("session_date").agg(
+        F.sum("copies").alias("raw_rows"),
+        (F.sum(micros("session_revenue_usd") * F.col("copies")) / MICROS_PER_USD).alias("raw_usd"),
+        F.count("*").alias("pieces"),
+        F.sum("purchase_count").alias("piece_purchases"),
+        sum_usd("session_revenue_usd").alias("piece_usd"),
     )
-    kept = sessions_of(raw).groupBy("session_date").agg(F.count("*").alias("kept_rows"), *sales())
+    # Both branches use all columns of the pieces, so Spark scans and shuffles the export once for the two.
+    sessions = pieces.groupBy(*VISIT).agg(F.min(F.struct(*described, "copies")).alias("kept")).select("kept.*")
+    kept = sessions.groupBy("session_date").agg(F.count("*").alias("kept_rows"), *sales())
     return join_null_safe(arrived, kept, ["session_date"], "left").select(
         F.col("session_date").alias("activity_date"),
         "raw_rows",

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import compress, product
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.channels import device_or_unknown
@@ -16,6 +14,9 @@ from millrace.plans.layers.spend import read_spend
 
 UNALLOCATED = "(unallocated)"
 
+# A subset of these is a number with one bit for each that it keeps.
+_DIMENSIONS = ("month", "channel_group", "device_category")
+
 
 def roll_up(sessions: DataFrame) -> DataFrame:
     """Complete sessions by every subset of month, group and device, with exact users and buyers in each.
@@ -24,36 +25,28 @@ def roll_up(sessions: DataFrame) -> DataFrame:
     are summed into cells and the cells are brought together. Each then notes the subsets in which it
     is the first of its visitor, so that users and buyers become plain sums.
     """
-    dimensions = ("month", "channel_group", "device_category")
     cells = (
         sessions.withColumns({"month": month_of("session_date"), "device_category": device_or_unknown()})
-        .groupBy(VISITOR, *dimensions)
+        .groupBy(VISITOR, *_DIMENSIONS)
         .agg(F.count("*").alias("sessions"), *sales(), F.bool_or("converts").alias("bought"))
-        .repartition(VISITOR)
     )
-    # In a subset's number, a set bit stands for a dimension that is rolled up.
-    subsets = [list(compress(dimensions, kept)) for kept in product((True, False), repeat=len(dimensions))]
-    buyers_first = (Window.partitionBy(VISITOR, *subset).orderBy(F.desc("bought")) for subset in subsets[1:])
-    places = F.array(F.lit(1), *(F.row_number().over(window) for window in buyers_first))
     sums = (
         F.sum("sessions").alias("sessions"),
         F.sum("purchases").alias("purchases"),
         sum_usd("revenue_usd").alias("revenue_usd"),
     )
     alike = (
-        cells.withColumn("places", places)
-        .withColumn("firsts", F.expr(" + ".join(f"if(places[{no}] = 1, {2**no}, 0)" for no in range(len(subsets)))))
-        .groupBy(*dimensions, "bought", "firsts")
+        cells.withColumns({"as_user": _subsets_opened(F.lit(True)), "as_buyer": _subsets_opened(F.col("bought"))})
+        .groupBy(*_DIMENSIONS, "as_user", "as_buyer")
         .agg(F.count("*").alias("visitors"), *sums)
     )
-    kept = {name: F.expr(f"if(getbit(subset, {bit}) = 0, {name}, NULL)") for bit, name in enumerate(dimensions[::-1])}
-    counted = F.expr("visitors * getbit(firsts, subset)")
+    kept = {name: F.expr(f"if(getbit(subset, {bit}) = 1, {name}, NULL)") for bit, name in enumerate(_DIMENSIONS)}
     return (
-        alike.withColumn("subset", F.explode(F.lit(list(range(len(subsets))))))
+        alike.withColumn("subset", F.explode(F.lit(list(range(2 ** len(_DIMENSIONS))))))
         .withColumns(kept)
-        .groupBy(*dimensions)
-        .agg(*sums, F.sum(counted).alias("users"), F.sum(counted * F.col("bought").cast("int")).alias("buyers"))
-        .select(*dimensions, "sessions", "users", "buyers", "purchases", "revenue_usd")
+        .groupBy(*_DIMENSIONS)
+        .agg(*sums, *(F.expr(f"sum(visitors * getbit(as_{who}, subset)) AS {who}s") for who in ("user", "buyer")))
+        .select(*_DIMENSIONS, "sessions", "users", "buyers", "purchases", "revenue_usd")
     )
 
 
@@ -104,3 +97,21 @@ def source_medium_performance(spark: SparkSession, source_dir: str) -> DataFrame
 def device_spend_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """An estimate of cost and return per channel group and device."""
     return allocate_to_devices(read_complete_sessions(spark, source_dir), read_spend(spark, source_dir))
+
+
+def _subsets_opened(counts: Column) -> Column:
+    """One bit for each subset in which a cell is the first of its visitor that `counts`.
+
+    Every subset of three dimensions starts one of their three rotations, so three sorts are enough.
+    """
+    opened = {}
+    for turn in range(len(_DIMENSIONS)):
+        order = _DIMENSIONS[turn:] + _DIMENSIONS[:turn]
+        earlier = Window.partitionBy(VISITOR).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        previous = F.last(F.when(counts, F.struct(*order)), ignorenulls=True).over(earlier)
+        subset, differs = 0, previous.isNull()
+        opened.setdefault(subset, differs)
+        for name in order:
+            subset, differs = subset | 1 << _DIMENSIONS.index(name), differs | (previous[name] != F.col(name))
+            opened.setdefault(subset, differs)
+    return sum((counts & differs).cast("int") * 2**subset for subset, differs in opened.items())

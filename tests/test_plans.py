@@ -50,6 +50,17 @@ def test_the_stored_fact_is_made_without_an_expansion(spark, small_dir, plan_of,
     assert not nodes(plan_of(fact), "Expand")
 
 
+def test_the_reconciliation_scans_the_export_once(spark, small_dir, plan_of):
+    accounts = QUERIES["raw_to_staged_reconciliation"](spark, small_dir)
+    accounts.collect()
+    assert nodes(plan_of(accounts), "ReusedExchange")
+
+
+def test_the_rollup_sorts_a_visitors_cells_three_times(spark, small_dir, plan_of):
+    windows = nodes(plan_of(QUERIES["channel_rollup"](spark, small_dir)), "Window")
+    assert sum("bought" in window for window in windows) == 3
+
+
 def test_the_channel_view_reads_the_staged_table_without_a_shuffle(spark, small_dir, plan_of):
     view = QUERIES["sessions_with_channel"](spark, small_dir)
     assert all(STAGED_SESSIONS.name in file for file in view.inputFiles())
