@@ -39,11 +39,18 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, into a scratch table that outlives any executor, and read from there.
 
     A Parquet table rather than a checkpoint, because later passes can then prune columns and the
-    optimizer knows its size. The table takes the place of the shuffle files that led to it, so Spark is
-    told to free those at once instead of at some later garbage collection.
+    optimizer knows its size.
+    """
+    return store_as(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+def store_as(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` to a new Parquet folder and read from there.
+
+    The table takes the place of the shuffle files that led to it, so Spark is told to free those at once
+    instead of at some later garbage collection.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
     with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.options(**Folder(spark, path).write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
