@@ -23,11 +23,11 @@ from millrace.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from millrace.llm.texts import Texts, Words, byte_class, per_text
 from millrace.operators.frames import small_frame
 
-# Characters are counted by their first byte. All beyond Latin-1's signs and general punctuation count as letters.
+# Characters are counted by their first byte. Digits, and all beyond Latin-1's signs and punctuation, count as letters.
 _COUNTED_BYTES = {
     "word_chars": byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]"),
     "n_symbols": byte_class(rb"[#*$%&|<>]"),
-    "n_letters": byte_class(rb"[A-Za-z\xC3-\xE1\xE3-\xEF]"),
+    "n_letters": byte_class(rb"[A-Za-z0-9\xC3-\xE1\xE3-\xEF]"),
     "n_capitals": byte_class(rb"[A-Z]"),
     "n_exclamations": byte_class(rb"!"),
 }

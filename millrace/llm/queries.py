@@ -133,3 +133,20 @@ def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     return pieces_of(pack(read_table(spark, source_dir))).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        quality_verdicts,
+        toxicity_scores,
+        minhash_near_duplicates,
+        lattice_near_duplicates,
+        repeated_passages,
+        secret_findings,
+        licence_labels,
+        source_mix,
+        rendezvous_shards,
+        packed_pieces,
+    )
+}

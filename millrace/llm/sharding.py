@@ -40,13 +40,13 @@ def shard_of(key: ColumnOrName, weights: Weights) -> Column:
 
 
 def assign_slots(records: DataFrame, weights: Weights, key: ColumnOrName = "doc_id") -> DataFrame:
-    """`records` with their `shard` and their `slot` in it, which counts from 0 without gaps in hashed key order.
+    """`records` with the `shard` of their key and their `slot` in it, which counts from 0 without gaps.
 
-    Slots are counted in slices of a shard, so no task sorts a whole one. Rows with equal keys, null ones too, share a
-    shard and get neighbouring slots in no set order. No other column is read; ones named `shard` or `slot` are
-    replaced. An empty table gives an empty result.
+    Slots follow a hash of `doc_id` and are counted in slices of it, so no task sorts a whole shard, nor all records of
+    a common key. Rows with a repeated or null id get neighbouring slots in no set order. No other column is read; ones
+    named `shard` or `slot` are replaced. An empty table gives an empty result.
     """
-    draw = F.xxhash64(F.lit("slot"), as_column(key).cast("string"))
+    draw = F.xxhash64(F.lit("slot"), F.col("doc_id").cast("string"))
     placed = boxed(records, shard_of(key, weights).alias("shard"), draw.alias("draw"))
     placed = placed.withColumns({"slice": slice_of(records.sparkSession, "draw"), "count": F.lit(1)})
     slices = placed.groupBy("shard", "slice").count()

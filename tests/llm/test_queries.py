@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 
 import corpus_pipeline
 from millrace.llm import licences, packing, queries, repeats, toxicity
+from millrace.llm.__main__ import main
 from millrace.operators.frames import small_frame
 from millrace.sources.scratch import materialise
 from millrace.specs import spec_of
@@ -50,7 +51,7 @@ def blank_corpus(spark, tmp_path_factory, request):
     return write_corpus(spark, tmp_path_factory.mktemp("blank"), range(request.param)), request.param
 
 
-@pytest.mark.parametrize("query", LEADING_TYPES)
+@pytest.mark.parametrize("query", queries.QUERIES.values())
 def test_each_blank_document_gets_one_row(spark, blank_corpus, query):
     source_dir, count = blank_corpus
     found = query(spark, source_dir)
@@ -70,6 +71,11 @@ def test_on_the_sample_corpus(spark, medium_dir, query):
     assert_same_rows(query(spark, medium_dir), database.sql(spec_of(query)).to_arrow_table())
 
 
+def test_the_command_line_writes_a_querys_result(spark, small_dir, tmp_path):
+    main(["licence_labels", "--source", small_dir, "--output", str(tmp_path / "out")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), queries.licence_labels(spark, small_dir))
+
+
 def test_each_stages_decisions_take_effect(spark):
     random, password = Random(0), "7fk2Qx91LmZ0"
     clean = [prose(random) for _ in range(40)]
