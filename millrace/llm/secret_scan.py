@@ -68,10 +68,7 @@ _CONTEXT_CHARS = 48
 
 
 def _share(pattern: str) -> str:
-    return f"regexp_count(c.value, r'{pattern}') / length(c.value)"
-
-
-def _share_covered(pattern: str) -> str:
+    """SQL for the share of the candidate's characters that a pattern matches."""
     return f"1 - length(regexp_replace(c.value, r'{pattern}', '')) / length(c.value)"
 
 
@@ -82,11 +79,12 @@ FEATURES = {
     "digit_changes": _share(r"[A-Za-z](?=\d)|\d(?=[A-Za-z])"),
     "case_changes": _share(r"[a-z](?=[A-Z])"),
     "vowel_changes": _share(r"(?i)[aeiou](?=[b-df-hj-np-tv-z])|[b-df-hj-np-tv-z](?=[aeiou])"),
-    "monotony": _share(r"(?i)(.)(?=\1)|(?=012|123|234|345|456|567|678|789|abc|bcd|cde|def)."),
+    "monotony": _share(r"(?i)(.)(?=\1{3})|(?=0123|1234|2345|3456|4567|5678|6789|abcd|bcde|cdef)."),
     "digits": _share(r"\d"),
     "separators": _share(r"[./_:-]"),
-    "dictionary_coverage": _share_covered("(?i)" + "|".join(sorted(DICTIONARY, key=len, reverse=True))),
+    "dictionary_coverage": _share("(?i)" + "|".join(sorted(DICTIONARY, key=len, reverse=True))),
     "known_format": f"c.value RLIKE r'^(?:{'|'.join(_KNOWN_FORMATS)})'",
+    "blanked": r"c.value RLIKE r'(?i)^.{0,60}(?:example|dummy|x{6}|0{8}|\*{6})'",
     "is_code": r"c.value RLIKE r'^[$<{%]|[(\[]'",
     "test_path": r"c.path RLIKE r'(?i)(?:^|[/_.-])(?:tests?|specs?|fixtures?|mocks?|examples?|samples?)(?:$|[/_.-])'",
     "generated_path": r"c.path RLIKE r'(?i)lock(?:\.json|\.yaml)?$|\.(?:sum|svg|map|min\.js)$'",
