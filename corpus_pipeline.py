@@ -3,10 +3,14 @@
 Each stage takes all that the one before kept. Its result is written as Parquet in the shared scratch folder and read
 again, so that a lost executor costs part of one stage at most. All stages but the last return their input's columns.
 How each treats nulls, empty texts, repeated rows and empty tables is stated at the operator that it calls.
+
+    spark-submit corpus_pipeline.py --source FOLDER --output FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,8 @@ from millrace.llm.quality import keep_good
 from millrace.llm.queries import read_table, standard_recipe
 from millrace.llm.secret_scan import fit_secret_forest, mask_secrets
 from millrace.llm.starter_findings import starter_findings
-from millrace.sources.scratch import materialise
+from millrace.session import build_session
+from millrace.sources.scratch import scratch_folder, scratch_scope, store_as
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents in a source folder through all stages."""
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        path = f"{scratch_folder(spark, name)}/documents.parquet"
+        # A stage's own scratch tables are freed as soon as its result is stored.
+        with scratch_scope():
+            docs = store_as(stage(spark, docs, sf_dir), path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--source", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new Parquet folder for the pieces of the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.source).write.parquet(args.output)
