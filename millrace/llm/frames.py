@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from millrace.functions import ColumnOrName
 from millrace.operators.components import connected_components
 from millrace.operators.skew import shuffle_tasks
-from millrace.sources.scratch import materialise
 
 # Spark's scheduler slows down beyond about this many tasks in a stage.
 _MOST_TASKS = 200_000
@@ -75,12 +74,13 @@ def total_before(amount: str, group: list[str], *order: ColumnOrName) -> Column:
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows, of which one key may have a large share, to an aggregate with one row per key.
+    """Join rows, of which one key may have a large share, to an aggregate with one or a few rows per key.
 
-    Spark cannot split a skewed join whose other side is still grouped by the key; once that side is stored, it can.
-    A summary grows with the corpus and is many times larger in memory than on disk, so it is never broadcast.
+    Spark splits a skewed join only if both sides come straight from a shuffle, and would skip that for a side which is
+    still grouped by the key. Passing the summary through a generator makes Spark forget the grouping. A summary grows
+    with the corpus, so it is never broadcast.
     """
-    return rows.join(materialise(summary, "summary").hint("merge"), key, how)
+    return rows.join(summary.select(F.inline(F.array(F.struct("*")))).hint("merge"), key, how)
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:

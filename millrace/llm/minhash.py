@@ -69,8 +69,8 @@ class Similarity:
         """The number of halves on each side. Two texts share a table if they share a half on both sides."""
         return ceil(log(self.miss_rate / 2) / log(1 - (self.percent / 100) ** self.minhashes_per_half))
 
-    def reached(self, overlap, size, other_size):
-        """Whether sets of these sizes are alike at this overlap. Takes numbers, arrays or Spark columns."""
+    def reached(self, overlap: np.ndarray, size: np.ndarray, other_size: int) -> np.ndarray:
+        """Whether sets of these sizes are alike at this overlap."""
         return (100 + self.percent) * overlap >= self.percent * (size + other_size)
 
     def hashed_shingles(self, words: Words) -> Sets:

@@ -7,7 +7,9 @@
 4. A task joins up each group's texts, confirming links on the full sets, and returns one link per text.
 
 A group may be too large for a task. If a common passage drew it together, regrouping by rare shingles breaks it up.
-What stays together is a crowd of real copies, which is cut into tiles. No step drops a pair that shares a table.
+What stays together is a crowd of real copies. It is cut into tiles, each of which its central text visits. All that
+connect to the centre need not meet each other, and only the strays are taken through the rest of their buckets. So no
+step drops a pair that shares a table, and the result does not depend on the size of a tile.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import as_lists, bounds_of, mix, run_bounds, segment_sums, whole_groups
@@ -36,6 +38,7 @@ TILE_WORDS = 500_000
 
 # A tile counts each text as this many words longer, which bounds the number of texts in it too.
 _WORDS_PER_TEXT = 100
+_REACH_CLASS_RATIO = 1.01
 
 _KEY = ["doc_id", "text_hash"]
 _TEXT = [*_KEY, "n_shingles", "n_words", "rank"]
@@ -59,17 +62,12 @@ def near_duplicates(
     named = first_per_key(sketches.where("doc_id IS NOT NULL"), ["doc_id"], F.desc("n_shingles"), "text_hash")
     distinct = materialise(first_per_key(named.where("n_shingles > 0"), ["digest"], "doc_id"), "sets")
 
-    groups = _pooled(_table_buckets(distinct, similarity), tile_words)
-    if not (crowded := groups.where("tiles > 1")).isEmpty():
-        regrouped = _pooled(_rare_shingle_buckets(crowded, docs, similarity), tile_words)
-        groups = _tiled(stacked(groups.where("tiles = 1"), regrouped), tile_words)
-    components = smallest_reachable(_links(groups, docs, similarity, tile_words))
+    components = smallest_reachable(_links(distinct, docs, similarity, tile_words))
 
     of_set = distinct.join(components, F.col("doc_id") == F.col("node"), "left")
     of_set = of_set.select("digest", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return stacked(
-        join_summary(named, of_set, "digest", "left"), sketches.where("doc_id IS NULL")
-    ).selectExpr(
+    labelled = stacked(join_summary(named, of_set, "digest", "left"), sketches.where("doc_id IS NULL"))
+    return labelled.selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
@@ -99,6 +97,28 @@ def _sketch(texts: Texts, similarity: Similarity) -> dict[str, object]:
     }
 
 
+def _links(distinct: DataFrame, docs: DataFrame, similarity: Similarity, tile_words: int) -> DataFrame:
+    """Enough links (node, neighbour) to connect all that the links between the distinct texts connect."""
+    groups = _pooled(_table_buckets(distinct, similarity), tile_words)
+    cells, crowded = groups.where("tiles = 1").withColumn("cell", F.xxhash64("group")), groups.where("tiles > 1")
+    if crowded.isEmpty():
+        return _join_cells(cells, docs, similarity)
+
+    buckets = _rare_shingle_buckets(crowded, docs, similarity)
+    groups = _pooled(buckets, tile_words)
+    crowds = groups.where("tiles > 1")
+    centres = (
+        crowds.selectExpr("group", "group AS doc_id", "tile")
+        .distinct()
+        .join(groups.select(*_TEXT).distinct(), "doc_id")
+    )
+    tiles = stacked(groups, centres).withColumn("cell", F.xxhash64("group", "tile"))
+    links = _join_cells(stacked(cells, tiles), docs, similarity)
+    if crowds.isEmpty():
+        return links
+    return links.union(_join_cells(_stray_cells(buckets, crowds, links, tile_words), docs, similarity))
+
+
 def _table_buckets(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per text and table `bucket` that another text could be in. The most typical texts `rank` lowest."""
     halves = distinct.select("doc_id", F.posexplode("halves").alias("place", "half"))
@@ -124,6 +144,7 @@ def _rare_shingle_buckets(crowded: DataFrame, docs: DataFrame, similarity: Simil
 
     The rarest shingle that two texts share must be followed in both by enough others to reach the threshold (the
     positional filter of Xiao, Wang, Lin and Yu, 2008). A common passage comes last, and so rarely makes a bucket.
+    A text's `reach` in a bucket is the largest set that it could be like if they shared no rarer shingle.
     """
 
     def shingles_of(texts: Texts) -> dict[str, pa.Array]:
@@ -133,6 +154,7 @@ def _rare_shingle_buckets(crowded: DataFrame, docs: DataFrame, similarity: Simil
     texts = materialise(crowded.select(*_TEXT).distinct(), "crowded")
     sets = _with_text(texts, docs).select("doc_id", per_text(shingles_of, "all array<bigint>")["all"].alias("all"))
     shingles = materialise(sets, "shingles").select("doc_id", F.explode("all").alias("bucket"))
+    percent = similarity.percent
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)["bucket"]
     entries = (
         join_summary(shingles, shingles.groupBy("bucket").count().where("count > 1"), "bucket")
@@ -140,12 +162,12 @@ def _rare_shingle_buckets(crowded: DataFrame, docs: DataFrame, similarity: Simil
         .agg(commonest_first.alias("shared"))
         .join(texts, "doc_id")
         .select(*_TEXT, F.posexplode("shared").alias("commoner", "bucket"))
-        .withColumn("room", F.col("commoner").cast("bigint") + 1)
-        .where(100 * F.col("room") >= similarity.percent * F.col("n_shingles"))
+        .withColumn("reach", F.expr(f"(commoner + 1L) * {100 + percent} DIV {percent} - n_shingles"))
+        .where(f"100 * reach >= {percent} * n_shingles")
     )
     entries = materialise(entries, "prefixes")
     entries = join_summary(entries, entries.groupBy("bucket").agg(F.min("n_shingles").alias("smallest")), "bucket")
-    return entries.where(similarity.reached(F.col("room"), F.col("n_shingles"), F.col("smallest")))
+    return materialise(entries.where("reach >= smallest").select(*_TEXT, "bucket", "reach"), "buckets")
 
 
 def _pooled(buckets: DataFrame, tile_words: int) -> DataFrame:
@@ -154,47 +176,63 @@ def _pooled(buckets: DataFrame, tile_words: int) -> DataFrame:
     led = join_summary(buckets, leaders.where("n > 1").drop("n"), "bucket").select(*_TEXT, "leader").distinct()
     led = materialise(led, "leaders")
     centres = led.groupBy(F.col("doc_id").alias("leader_id")).agg(F.min("leader")["doc_id"].alias("group"))
-    return _tiled(join_summary(led.withColumn("leader_id", F.col("leader.doc_id")), centres, "leader_id"), tile_words)
-
-
-def _tiled(members: DataFrame, tile_words: int) -> DataFrame:
-    """Each member of a group once, with the number of `tiles` that the group needs and the member's `tile`."""
+    members = join_summary(led.withColumn("leader_id", F.col("leader.doc_id")), centres, "leader_id")
     members = members.select("group", *_TEXT).distinct()
-    tiles = F.least(F.ceil(F.sum(F.col("n_words") + _WORDS_PER_TEXT) / tile_words), F.count("*")).alias("tiles")
-    tiled = join_summary(members, members.groupBy("group").agg(tiles), "group")
-    return materialise(tiled.withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles")), "groups")
+    tiled = join_summary(members, members.groupBy("group").agg(_tile_count(tile_words).alias("tiles")), "group")
+    return materialise(tiled.withColumn("tile", _tile("tiles")), "groups")
 
 
-def _links(groups: DataFrame, docs: DataFrame, similarity: Similarity, tile_words: int) -> DataFrame:
-    """Enough links (node, neighbour) to connect whatever the links within the groups connect.
+def _stray_cells(buckets: DataFrame, crowds: DataFrame, links: DataFrame, tile_words: int) -> DataFrame:
+    """Cells in which each text of a crowd meets those of its buckets that no centre has connected it with.
 
-    The text at a group's centre visits each of its tiles. All that connect to it there need not meet each other.
-    Only the strays that do not are then taken through all the tiles.
+    A bucket's strays are sorted into classes by their reach, and a class meets only the texts within that. Else one
+    short text in a crowd would make all strays that can reach just it meet the whole crowd.
     """
+    reached = links.selectExpr("node AS doc_id", "neighbour AS group", "true AS is_reached")
+    centres = (
+        crowds.join(reached, ["doc_id", "group"], "left")
+        .groupBy("doc_id")
+        .agg(F.expr("min(group) FILTER (WHERE is_reached OR doc_id = group) AS centre"))
+    )
+    entries = buckets.join(centres, "doc_id").withColumn("class", F.floor(F.log(_REACH_CLASS_RATIO, "reach")))
+    classes = (
+        entries.groupBy("bucket", "centre", "class")
+        .agg(F.min("doc_id").alias("first"), F.max("reach").alias("furthest"), F.min("n_shingles").alias("smallest"))
+        .withColumn("main_centre", F.min("centre").over(Window.partitionBy("bucket")))
+        .where("(centre = main_centre) IS NOT TRUE")
+        .selectExpr("bucket", "struct(centre, class) AS strays", "first AS group", "furthest", "smallest")
+    )
+    members = (
+        join_summary(entries, classes, "bucket")
+        .withColumn("is_stray", F.expr("centre <=> strays.centre AND class = strays.class"))
+        .where("is_stray OR n_shingles <= furthest AND reach >= smallest AND (centre = strays.centre) IS NOT TRUE")
+        .groupBy("group", *_TEXT)
+        .agg(F.bool_or("is_stray").alias("is_stray"))
+    )
+    members = materialise(members, "strays")
+    counts = members.groupBy("group").agg(
+        F.count("*").alias("n"),
+        _tile_count(tile_words).alias("tiles"),
+        _tile_count(tile_words, "is_stray").alias("stray_tiles"),
+    )
 
-    def every(count: str) -> Column:
+    def met(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    def in_cells(*parts: DataFrame, by: tuple[str, ...]) -> DataFrame:
-        return _join_cells(stacked(*parts).withColumn("cell", F.xxhash64("group", *by)), docs, similarity)
+    tiled = join_summary(members, counts.where("n > 1"), "group")
+    hosts = tiled.withColumns({"tile": _tile("tiles"), "stray_tile": met("stray_tiles")})
+    guests = tiled.where("is_stray").withColumns({"tile": met("tiles"), "stray_tile": _tile("stray_tiles")})
+    return hosts.union(guests).withColumn("cell", F.xxhash64("group", "tile", "stray_tile"))
 
-    crowded = groups.where("tiles > 1")
-    if crowded.isEmpty():
-        return in_cells(groups, by=("tile",))
 
-    tilings = materialise(crowded.select("group", "tiles").distinct(), "tilings")
-    centres = tilings.join(groups.select(*_TEXT).distinct(), F.col("group") == F.col("doc_id"))
-    links = in_cells(groups, centres.withColumn("tile", every("tiles")), by=("tile",))
+def _tile_count(tile_words: int, counted: str = "true") -> Column:
+    """An aggregate: the number of tiles that the counted texts of a group need."""
+    words = f"sum(n_words + {_WORDS_PER_TEXT}) FILTER (WHERE {counted})"
+    return F.expr(f"least(ceil({words} / {tile_words}), ceil(count_if({counted}) / 2))")
 
-    connected = links.selectExpr("neighbour AS group", "node AS doc_id")
-    strays = _tiled(crowded.where("doc_id != group").join(connected, ["group", "doc_id"], "left_anti"), tile_words)
-    if strays.isEmpty():
-        return links
-    strays = strays.withColumnsRenamed({"tile": "stray_tile", "tiles": "stray_tiles"})
-    visiting = strays.join(tilings, "group").withColumn("tile", every("tiles"))
-    visited = join_summary(crowded, strays.select("group", "stray_tiles").distinct(), "group")
-    visited = visited.withColumn("stray_tile", every("stray_tiles"))
-    return links.union(in_cells(visiting, visited, by=("tile", "stray_tile")))
+
+def _tile(count: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), count)
 
 
 def _join_cells(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:

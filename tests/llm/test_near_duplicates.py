@@ -42,13 +42,14 @@ def brute_force(texts):
 
 
 def crowded_texts():
-    """A crowd of copies at all distances, a chain, exact copies, and texts and copies around a common passage."""
+    """A crowd of copies of all lengths and distances, a chain, exact copies, and texts around a common passage."""
     random = Random(1)
     base, passage, chain = prose(random, 150), prose(random, 80), [prose(random, 100)]
     for _ in range(25):
         chain.append(edited(random, chain[-1], 2))
     around = [f"{passage} {prose(random, random.randint(5, 70))}" for _ in range(70)]
     texts = [edited(random, base, random.randint(1, 7)) for _ in range(120)] + [prose(random)] * 30
+    texts += [edited(random, base[: random.randint(600, 900)], random.randint(0, 3)) for _ in range(25)]
     texts += chain + around + [edited(random, text, 2) for text in around[::3]] + ODD_TEXTS
     random.shuffle(texts)
     return texts
