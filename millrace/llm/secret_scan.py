@@ -49,14 +49,14 @@ _KNOWN_FORMATS = (
     _PRIVATE_KEY,
 )
 
-# Words that names and placeholders are made of, and that random strings seldom hold.
+# Words that names and placeholders are made of. None has under four letters, so that random strings seldom hold one.
 DICTIONARY = """
-    abstract access account admin api app args auth base build cache change class client config connection content
-    controller data default delete demo dummy enter env environ error example factory fake false file get handler here
-    home host http index input insert item key lib list load local main manager message model module name none null
-    object option package param password path placeholder private project provider public read redacted replace
-    request required resource response sample secret self server service session settings source src string system
-    test text the this todo token true type undefined update user util value version with your
+    abstract access account admin args auth base build cache change class client config connection content controller
+    data default delete demo dummy enter environ error example factory fake false file handler here home host http
+    index input insert item list load local main manager message model module name none null object option package
+    param password path placeholder private project provider public read redacted replace request required resource
+    response sample secret self server service session settings source string system test text this todo token true
+    type undefined update user util value version with your
 """.split()
 
 _CREDENTIAL_WORDS = r"passw|passphrase|pwd|secret|token|(?:api|access|private|signing)[ _-]?key|credential|auth|bearer"
@@ -89,7 +89,7 @@ FEATURES = {
     "test_path": r"c.path RLIKE r'(?i)(?:^|[/_.-])(?:tests?|specs?|fixtures?|mocks?|examples?|samples?)(?:$|[/_.-])'",
     "generated_path": r"c.path RLIKE r'(?i)lock(?:\.json|\.yaml)?$|\.(?:sum|svg|map|min\.js)$'",
     "settings_path": r"c.path RLIKE r'(?i)\.(?:env|ini|cfg|conf|ya?ml|properties|tf|pem)$|config|settings|deploy'",
-    "named_credential": rf"c.before RLIKE r'(?i)(?:{_CREDENTIAL_WORDS})\w{{0,12}}(?: is)?\W{{1,8}}\z|{_URL_LEAD}\z'",
+    "named_credential": rf"c.before RLIKE r'(?i)(?:{_CREDENTIAL_WORDS})\w{{0,12}}(?: is)?\W{{1,12}}\z|{_URL_LEAD}\z'",
     "named_harmless": rf"c.before RLIKE r'(?i)(?:{_HARMLESS_WORDS})\w{{0,12}}\W{{1,8}}\z'",
     "assigned": rf"c.before RLIKE r'{_ASSIGNMENT_LEAD}\z'",
     "near_example": rf"concat(c.before, ' ', c.after) RLIKE r'(?i)(?<![\w.@])(?:{_EXAMPLE_WORDS})'",

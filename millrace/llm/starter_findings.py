@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm.secret_scan import DICTIONARY
 
-# Shapes are SQL over random material: `hex`, `b64`, `alnum` and `digits` are long strings, `n` is a number from 0 to
-# 999, and `one`, `two` and `three` are dictionary words.
+# Shapes are SQL over random material: `hex`, `b64`, `alnum`, `digits` and `letters` are long strings, `n` is a number
+# from 0 to 999, and `one`, `two` and `three` are dictionary words.
 _PROVIDER_KEYS = (
     "'AKIA' || upper(left(alnum, 16))",
     "'ASIA' || upper(left(translate(alnum, '0189', ''), 16))",
@@ -31,6 +31,8 @@ _PROVIDER_KEYS = (
 _RANDOM_STRINGS = (
     "left(hex, 16 + n % 12)",
     "left(hex, 32 + 8 * (n % 5))",
+    "left(digits, 8 + n % 9) || right(hex, 8 - n % 9)",
+    "upper(left(hex, 16 + n % 20))",
     "left(alnum, 16 + n % 40)",
     "left(b64, 40)",
     "left(b64, 22 + 4 * (n % 12)) || '=='",
@@ -66,8 +68,11 @@ _NAMES = (
     "upper(concat_ws('_', one, two, three))",
     "concat_ws('-', one, two, three, n)",
     "concat_ws('/', '', one, two, 'v' || n % 10, three)",
-    "left(translate(hex, '0123456789abcdef', 'eeaiounrsthlcdmg'), 6 + n % 30)",
-    "upper(left(translate(hex, '0123456789abcdef', 'eeaiounrsthlcdmg'), 6 + n % 30))",
+    "left(letters, 6 + n % 7)",
+)
+_WORDS_AND_NUMBERS = (
+    "left(letters, 6 + n % 30)",
+    "upper(left(letters, 6 + n % 30))",
     "concat_ws('.', n % 12, n % 7, n)",
     "left(digits, 6 + n % 14)",
     "concat_ws('-', left(digits, 4), substr(digits, 5, 4), substr(digits, 9, 4), right(digits, 4))",
@@ -125,12 +130,12 @@ _KINDS = (
     _Kind(False, _CHOSEN_PASSWORDS, _CREDENTIAL_PLACES + _EXAMPLE_PLACES, _TEST_PATHS),
     _Kind(False, _PLACEHOLDERS + _BLANKED_KEYS, _CREDENTIAL_PLACES + _EXAMPLE_PLACES),
     _Kind(False, _NAMES + _BLANKED_KEYS, _CREDENTIAL_PLACES + _PROSE),
-    _Kind(False, _NAMES + _CHOSEN_PASSWORDS + _BLANKED_KEYS, _HARMLESS_PLACES + _PROSE),
+    _Kind(False, _NAMES + _WORDS_AND_NUMBERS + _CHOSEN_PASSWORDS + _BLANKED_KEYS, _HARMLESS_PLACES + _PROSE),
     _Kind(False, _RANDOM_STRINGS + _SHORT_RANDOM_STRINGS, _HARMLESS_PLACES + _PROSE, _PATHS + _GENERATED_PATHS),
 )
 
 
-def starter_findings(spark: SparkSession, per_kind: int = 500) -> DataFrame:
+def starter_findings(spark: SparkSession, per_kind: int = 800) -> DataFrame:
     """Findings for `fit_secret_forest`: `value`, `before`, `after`, `path` and `is_secret`. Always the same ones."""
     shapes = list(dict.fromkeys(shape for kind in _KINDS for shape in kind.shapes))
     shape = _kinds_choice(([shapes.index(shape) for shape in kind.shapes] for kind in _KINDS), "shape")
@@ -138,8 +143,10 @@ def starter_findings(spark: SparkSession, per_kind: int = 500) -> DataFrame:
         "id",
         f"int(id % {len(_KINDS)}) AS kind",
         "int(pmod(xxhash64(id), 1000)) AS n",
-        "sha2(string(id), 512) AS hex",
-        "left(base64(unhex(hex)), 76) AS b64",
+        # Random strings do hold a short run or word now and then, which must not clear them.
+        "overlay(sha2(string(id), 512), elt(1 + least(n % 11, 2), '77777', 'abcd', ''), 9) AS hex",
+        "overlay(left(base64(unhex(hex)), 76), if(n % 7 = 0, 'data', ''), 9) AS b64",
+        "translate(hex, '0123456789abcdef', 'eeaiounrsthlcdmg') AS letters",
         "translate(b64, '+/', '') AS alnum",
         "translate(hex, 'abcdef', '') AS digits",
         *(f"{_choice(DICTIONARY, name)} AS {name}" for name in ("one", "two", "three")),
