@@ -84,15 +84,16 @@ def mix_sources(
 
     The result depends on the rows and the seed, not on their layout. Null is a source like any other. Documents whose
     size is null or 0, as for a null or empty text, are never drawn. Rows with a repeated or null id each count as a
-    document, and lie side by side in their stream. An empty table gives an empty mixture.
+    document; those of equal id and size may stand in for each other. An empty table gives an empty mixture.
     """
     spark = docs.sparkSession
     rows = boxed(
         docs,
         F.col("source").cast("string").alias("source"),
         F.greatest(word_count() if size is None else as_column(size).cast("bigint"), F.lit(0)).alias("size"),
-        F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint")).alias("draw"),
-    ).withColumns({"stream": F.xxhash64("source"), "slice": slice_of(spark, "draw")})
+    )
+    draw = F.xxhash64(F.lit(seed), F.col("row.doc_id").cast("bigint"), "size")
+    rows = rows.withColumns({"stream": F.xxhash64("source"), "draw": draw, "slice": slice_of(spark, draw)})
     slices = materialise(rows.groupBy("source", "stream", "slice").agg(F.sum("size").alias("size")), "slices")
 
     measured = _measure_sources(slices)
@@ -115,7 +116,7 @@ def mix_sources(
     position = F.col("start") + F.col("within")
     room = F.col("quota") - position
     drawn = (
-        rows.withColumn("within", total_before("size", ["stream", "slice"], "draw", "size"))
+        rows.withColumn("within", total_before("size", ["stream", "slice"], "draw"))
         .join(_passes(slices, sources, blocks, block_size), ["stream", "slice"])
         .where((F.col("size") > 0) & (2 * room >= F.col("size") if whole_documents else room > 0))
         .withColumns(

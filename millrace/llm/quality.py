@@ -84,9 +84,10 @@ RULES = (
         bad="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
         good="word_chars > 3.5 * n_words AND word_chars < 7.5 * n_words",
     ),
+    Rule("stutters", bad="n_stutters > 0.15 * n_words", good="n_stutters < 0.03 * n_words"),
     Rule(
         "repetition",
-        bad="n_stutters > 0.1 * n_words OR n_dup_lines > 0.5 * n_lines",
+        bad="n_repeat_words > 0.4 * n_words OR n_dup_lines > 0.5 * n_lines",
         good="n_repeat_words < 0.2 * n_words",
     ),
     Rule("sentences", bad="n_closed_lines < 0.3 * n_lines", good="n_closed_lines > 0.7 * n_lines"),
