@@ -20,7 +20,7 @@ from millrace.llm.near_duplicates import drop_near_duplicates
 from millrace.llm.packing import pack, pieces_of
 from millrace.llm.quality import keep_good
 from millrace.llm.queries import read_table, standard_recipe
-from millrace.llm.secret_scan import fit_secret_forest, mask_secrets
+from millrace.llm.secret_scan import fit_secret_forest, scan_secrets
 from millrace.llm.starter_findings import starter_findings
 from millrace.session import build_session
 from millrace.sources.scratch import scratch_folder, scratch_scope, store_as
@@ -37,9 +37,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets in the texts and count their characters anew. No document goes."""
-    masked = mask_secrets(docs, fit_secret_forest(starter_findings(spark)), path="source")
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask secrets, and count the characters of those texts anew. No document goes, and no other changes."""
+    forest = fit_secret_forest(starter_findings(spark))
+    scanned = scan_secrets(boxed(docs, "text", "source", "n_chars"), forest, path="source")
+    n_chars = F.expr("if(size(secrets) > 0, length(masked_text), n_chars)")
+    return unboxed(scanned.withColumns({"text": F.col("masked_text"), "n_chars": n_chars}), "text", "n_chars")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
