@@ -61,12 +61,14 @@ def shared_tags(texts: DataFrame, length: int, total_bytes: int) -> DataFrame:
     """For each `text_hash` of `texts` (text_hash, text), the `tags` of those anchors that another text has too.
 
     Anchors travel as arrays of 12 bytes apiece, to as many buckets as it takes for each to fit a task's memory.
+    Where one goes also depends on the texts beside it. So they are sorted, and a task that is run again posts the same.
     """
     anchors = 2 * total_bytes / (length - _anchor_bytes(length) + 2)
     tasks = tasks_for(texts.sparkSession, anchors, _ANCHORS_PER_BUCKET)
     post = partial(_post_anchors, length=length, buckets=max(tasks, ceil(anchors / _ANCHORS_PER_BUCKET)))
     return (
-        texts.mapInArrow(post, "bucket int, tags array<int>, holders array<bigint>")
+        texts.sortWithinPartitions("text_hash")
+        .mapInArrow(post, "bucket int, tags array<int>, holders array<bigint>")
         .repartitionById(tasks, F.col("bucket"))
         .sortWithinPartitions("bucket")
         .mapInArrow(_find_shared, "text_hash bigint, tags array<int>")

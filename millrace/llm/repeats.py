@@ -134,17 +134,17 @@ def _cut_fragments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
             tag_rows = np.repeat(np.arange(len(texts)), tags.value_lengths())
             wanted = pa.array((tag_rows << 32) + tags.flatten().to_numpy())
             shared = np.flatnonzero(pc.is_in((found.rows << 32) + tags_of(found.anchors), wanted))
-            holders, starts, sizes = found.rows[shared], found.starts[shared], found.windows[shared] + length - 1
-            yield pa.record_batch(
-                {
-                    **{name: batch[name][rows].take(holders) for name in _KEY},
-                    "start": (starts - texts.bounds[holders]).astype(np.int32),
-                    "tag": tags_of(found.anchors[shared]),
-                    "content": Texts(texts.codes[ranges(starts, sizes)].tobytes(), bounds_of(sizes))
-                    .to_arrow()
-                    .cast(pa.binary()),
-                }
-            )
+            for some in np.split(shared, range(_STEP, len(shared), _STEP)):
+                holders, starts, sizes = found.rows[some], found.starts[some], found.windows[some] + length - 1
+                contents = Texts(texts.codes[ranges(starts, sizes)].tobytes(), bounds_of(sizes))
+                yield pa.record_batch(
+                    {
+                        **{name: batch[name][rows].take(holders) for name in _KEY},
+                        "start": (starts - texts.bounds[holders]).astype(np.int32),
+                        "tag": tags_of(found.anchors[some]),
+                        "content": contents.to_arrow().cast(pa.binary()),
+                    }
+                )
 
 
 def _search_shard(batches: Iterable[pa.RecordBatch], length: int, memory_bytes: int) -> Iterator[pa.RecordBatch]:
