@@ -3,7 +3,11 @@
 Equal vectors count as one. Each distinct vector goes to its home cell and its probed cells in every table (see
 `lattice`), where a task multiplies the cell's residents with all who came. A pair may meet in many cells, but is
 counted only at its first meeting, which the task works out from the two vectors. So it can return one count and one
-link per vector, and pairs are never listed. A crowded cell is cut into tiles, and each pair of tiles is a task's work.
+link per vector, and pairs are never listed.
+
+Cells get crowded when a vector has many close copies. Those within half the threshold's angle of the crowd's centre
+form a ball, in which all are linked by the triangle inequality and need no comparing. What else a crowded cell holds
+is cut into tiles, which meet each other and the tiles of the ball in tasks of their own.
 """
 
 from __future__ import annotations
@@ -11,10 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import as_lists, run_bounds, whole_groups
@@ -27,7 +32,12 @@ from millrace.sources.scratch import materialise
 
 TILE_VECTORS = 1024
 
+# Cells of unrelated vectors fill a few tiles too. Balls are looked for only in larger ones.
+_TILES_OF_A_CROWD = 8
+
 _VISITS_PER_TASK = 100_000
+_ROUNDING = 1e-9
+_VISITOR = ("node", "copies", "ball", "slot")
 _USABLE = "exists(embedding, x -> x != 0) AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
 
 
@@ -60,13 +70,15 @@ def embedding_duplicates(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
     distinct = materialise(distinct.withColumn("cells", _cells_udf(tables)("vector")), "cells")
-    found = materialise(
+    distinct = _with_balls(distinct, threshold, tile_vectors)
+    in_rooms = (
         _visits(distinct, tile_vectors)
         .repartition(tasks, "room")
         .sortWithinPartitions("room", "node")
-        .mapInArrow(partial(_compare, tables=tables, threshold=threshold), "node long, neighbour long, links long"),
-        "links",
+        .mapInArrow(partial(_compare, tables=tables, threshold=threshold), "node long, neighbour long, links long")
     )
+    in_balls = distinct.where("ball_copies > copies").selectExpr("node", "ball", "ball_copies - copies")
+    found = materialise(in_rooms.union(in_balls), "links")
 
     of_vector = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -93,21 +105,69 @@ def _cells_udf(tables: LatticeTables):
     return F.arrow_udf(cells, "array<bigint>")
 
 
+def _with_balls(distinct: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
+    """Add each vector's `ball`, named by its smallest node, and the `ball_copies` in it. Most are alone in theirs."""
+    visits = distinct.select("node", F.explode("cells").alias("cell"))
+    crowded = visits.groupBy("cell").count().where(F.col("count") > _TILES_OF_A_CROWD * tile_vectors)
+    crowded = materialise(crowded, "crowded")
+    if crowded.isEmpty():
+        return distinct.withColumns({"ball": F.col("node"), "ball_copies": F.col("copies")})
+
+    crowds = visits.join(crowded, "cell").groupBy("node").agg(F.max(F.struct("count", "cell"))["cell"].alias("crowd"))
+    members = materialise(distinct.join(crowds, "node").select("node", "copies", "crowd", _unit("vector")), "crowds")
+    centres = (
+        members.select("crowd", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("crowd", "axis")
+        .agg(F.sum(F.col("value").cast("decimal(8, 6)")).cast("double").alias("value"))
+        .groupBy("crowd")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    )
+    cosine = F.expr("aggregate(zip_with(vector, centre, (x, y) -> x * y), 0D, (total, term) -> total + term)")
+    inside = join_summary(members, centres.select("crowd", _unit("centre")), "crowd")
+    inside = inside.where(cosine >= sqrt((1 + threshold) / 2) + _ROUNDING).select("node", "copies", "crowd")
+    inside = materialise(inside, "balls")
+    balls = inside.groupBy("crowd").agg(F.min("node").alias("ball"), F.sum("copies").alias("ball_copies"))
+    placed = distinct.join(join_summary(inside, balls, "crowd").drop("copies", "crowd"), "node", "left")
+    alone = {"ball": F.coalesce("ball", "node"), "ball_copies": F.coalesce("ball_copies", "copies")}
+    return materialise(placed.withColumns(alone), "cells")
+
+
+def _unit(vector: str) -> Column:
+    length = f"aggregate({vector}, 0D, (so_far, x) -> hypot(so_far, x))"
+    scaled = f"zip_with({vector}, array_repeat({length}, size({vector})), (x, length) -> try_divide(x, length))"
+    return F.expr(scaled).alias(vector)
+
+
 def _visits(distinct: DataFrame, tile_vectors: int) -> DataFrame:
-    """One row per vector and `room`: a cell, or two tiles of it. `side` tells these two apart, and is else 0."""
-    visits = distinct.select("node", "copies", "vector", F.posexplode("cells").alias("slot", "cell"))
-    crowded = visits.groupBy("cell").agg(F.ceil(F.count("*") / tile_vectors).alias("tiles")).where("tiles > 1")
+    """One row per vector and `room`: a cell, or two tiles of it. `side` tells these two apart, and is else 0.
+
+    The tiles of a crowded cell's largest ball are numbered last, and never meet each other.
+    """
+    visits = distinct.select("node", "copies", "ball", "vector", F.posexplode("cells").alias("slot", "cell"))
+    crowded = (
+        visits.groupBy("cell", "ball")
+        .count()
+        .groupBy("cell")
+        .agg(F.sum("count").alias("all"), F.max(F.struct("count", "ball")).alias("largest"))
+        .where(F.col("all") > tile_vectors)
+        .selectExpr(
+            "cell",
+            "largest.ball AS main_ball",
+            f"ceil(largest.count / {tile_vectors}) AS ball_tiles",
+            f"ceil((all - largest.count) / {tile_vectors}) AS other_tiles",
+        )
+    )
     # Stored, so that Spark can tell that few cells are crowded before it shuffles all vectors to find out.
+    tiled = visits.join(materialise(crowded, "crowded"), "cell", "left").fillna({"ball_tiles": 0, "other_tiles": 1})
+    tile = "if(ball = main_ball, other_tiles + pmod(xxhash64(node), ball_tiles), pmod(xxhash64(node), other_tiles))"
+    tiles_to_meet = "other_tiles + if(ball = main_ball, 0, ball_tiles)"
     return (
-        visits.join(materialise(crowded, "crowded"), "cell", "left")
-        .withColumn("tile", F.expr("pmod(xxhash64(node), coalesce(tiles, 1))"))
-        .withColumn("other", F.expr("explode(sequence(0, coalesce(tiles, 1) - 1))"))
+        tiled.where("other_tiles > 0")
+        .selectExpr("*", f"{tile} AS tile", f"explode(sequence(0, {tiles_to_meet} - 1)) AS met")
         .selectExpr(
-            "xxhash64(cell, least(tile, other), greatest(tile, other)) AS room",
-            "tinyint(sign(tile - other)) AS side",
-            "slot",
-            "node",
-            "copies",
+            "xxhash64(cell, least(tile, met), greatest(tile, met)) AS room",
+            "tinyint(sign(tile - met)) AS side",
+            *_VISITOR,
             "vector",
         )
     )
@@ -125,17 +185,17 @@ def _units(matrix: np.ndarray) -> np.ndarray:
 
 def _compare(batches: Iterable[pa.RecordBatch], tables: LatticeTables, threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "room"):
-        nodes, copies, sides, slots = (batch[name].to_numpy() for name in ("node", "copies", "side", "slot"))
+        nodes, copies, balls, slots, sides = (batch[name].to_numpy() for name in (*_VISITOR, "side"))
         links, neighbours = np.zeros_like(nodes), nodes.copy()
         for first, last in pairwise(run_bounds(batch["room"].to_numpy()).tolist()):
             table, probe = np.divmod(slots[first:last], 1 + tables.probes)
             if last - first == 1 or probe.all():
                 continue
-            matrix, side = _matrix(batch["vector"][first:last]), sides[first:last]
+            matrix, side, ball = _matrix(batch["vector"][first:last]), sides[first:last], balls[first:last]
             residents = np.flatnonzero(probe == 0)
             squares = np.einsum("ij,ij->i", matrix, matrix)
             close = matrix[residents] @ matrix.T / np.sqrt(squares[residents, None] * squares) >= threshold
-            close &= (side[residents, None] == -side) & (residents[:, None] != np.arange(len(matrix)))
+            close &= (side[residents, None] == -side) & (ball[residents, None] != ball)
             if close.any():
                 one, other = _first_meetings(close, residents, matrix, table[0], tables)
                 np.add.at(links[first:last], one, copies[first:last][other])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from millrace.llm import embedding_duplicates as duplicates
 from millrace.llm.embedding_duplicates import embedding_duplicates
 from millrace.llm.lattice import NEIGHBOURS, LatticeTables, nearest_points, reaches
 from millrace.operators.frames import small_frame
@@ -42,7 +43,7 @@ def test_tables_for_any_size_reach_their_recall_at_the_threshold(vectors):
     assert (keys[..., 0] == far[..., 0]).mean() * vectors < 3_000
 
 
-@pytest.mark.parametrize("tile_vectors", [1_000, 12])
+@pytest.mark.parametrize("tile_vectors", [1_000, 8])
 def test_links_and_groups_equal_those_of_all_cosines_whatever_the_tile_size(spark, tile_vectors):
     random = np.random.default_rng(2)
     lone = units(random.standard_normal((200, 64)))
@@ -63,3 +64,14 @@ def test_unusable_vectors_repeated_and_null_ids_and_clashing_columns(spark):
     found = embedding_duplicates(with_clashing_columns(small_frame(spark, [*enumerate(unusable * 2), *rows], SCHEMA)))
     alone = [(no, 0, no, True) for no in range(12)]
     assert tuples(found) == [(None, 0, None, True), *alone, (20, 1, 20, True), (21, 1, 20, False), (22, 0, 22, True)]
+
+
+def test_a_crowd_of_close_copies_is_linked_without_being_compared(spark, monkeypatch):
+    random, visits = np.random.default_rng(3), []
+    lone = units(random.standard_normal((400, 64)))
+    vectors = np.concatenate([turned(random, lone[[0] * 3_000], 0.99), lone[1:]])
+    deal = duplicates._visits
+    monkeypatch.setattr(duplicates, "_visits", lambda *args: visits.append(deal(*args)) or visits[-1])
+    found = embedding_duplicates(small_frame(spark, enumerate(vectors.tolist()), SCHEMA), tile_vectors=100)
+    assert tuples(found.groupBy("n_links").count()) == [(0, 399), (2_999, 3_000)]
+    assert visits[0].count() < 15 * len(vectors)
