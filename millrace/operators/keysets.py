@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from millrace.operators.dedupe import join_null_safe
 
+# Ids are also noted by the stretch that they lie in, which is about a day for ids from the clock. Stretches are
+# numbered round and round, so that any number of keys has a bounded set of them.
+_STRETCH = "pmod({} DIV 65536, 4096)"
+
 
 class KeySet:
     """The keys of some rows, measured in one pass. Null equals null.
@@ -23,16 +27,17 @@ class KeySet:
         ids = [name for name, kind in self._keys.dtypes if kind == "bigint"]
         partitions, *ranges = rows.agg(
             F.expr(f"collect_set(array(string({partition_by or 'NULL'})))"),
-            *(F.array(F.min(name), F.max(name)) for name in ids),
+            *(F.expr(f"struct(min({name}), max({name}), collect_set({_STRETCH.format(name)}))") for name in ids),
         ).first()
         self.is_empty = not partitions
         self.partitions = {value for (value,) in partitions}
         self._id_ranges = dict(zip(ids, ranges, strict=True))
 
     def within_range(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ids are null or within the range of these keys. The others are skipped in the scan."""
-        for name, (least, greatest) in self._id_ranges.items():
-            rows = rows.where(F.col(name).between(least, greatest) | F.isnull(name))
+        """The rows whose ids are null or near those of these keys. The others are shed without a shuffle."""
+        for name, (least, greatest, stretches) in self._id_ranges.items():
+            is_near = F.expr(f"{_STRETCH.format(name)} IN ({', '.join(map(str, stretches)) or 'NULL'})")
+            rows = rows.where(F.col(name).between(least, greatest) & is_near | F.isnull(name))
         return rows
 
     def keep_in(self, rows: DataFrame) -> DataFrame:

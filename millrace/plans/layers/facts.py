@@ -99,6 +99,13 @@ def read_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return performance_fact(sessions_of(export), read_spend(spark, source_dir), keys_cannot_collide(flatten(export)))
 
 
+def read_additive_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact without `users`, which no report can add up. With all visitors taken as one, none is shuffled."""
+    export = WEB_SESSIONS.read(spark, source_dir)
+    sessions = sessions_of(export).withColumn("user_pseudo_id", F.lit(""))
+    return performance_fact(sessions, read_spend(spark, source_dir), keys_cannot_collide(flatten(export))).drop("users")
+
+
 def channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store what each channel group brought in and cost on each day, and read it back."""
     store = TableStore.temporary(spark)

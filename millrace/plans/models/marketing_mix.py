@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.channels import DISPLAY, GROUPS, PAID_SEARCH
 from millrace.functions.measures import sum_usd
-from millrace.plans.layers.facts import read_performance
+from millrace.plans.layers.facts import read_additive_fact
 from millrace.plans.models.evaluation import publish_report
 from millrace.sources.scratch import materialise
 from millrace.sources.store import Table
@@ -117,7 +117,7 @@ def fitted_effects(parts: DataFrame) -> DataFrame:
 
 def marketing_mix_model(spark: SparkSession, source_dir: str, report_dir: str | None = None) -> DataFrame:
     """Daily revenue split into a seasonal baseline and what each paid group's spend added to it."""
-    parts = materialise(split_by_group(read_performance(spark, source_dir)), "mix")
+    parts = materialise(split_by_group(read_additive_fact(spark, source_dir)), "mix")
     publish_report(MIX_EFFECTS, fitted_effects(parts), report_dir)
     return daily_mix(parts)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans.layers.facts import read_performance
+from millrace.plans.layers.facts import read_additive_fact
 
 LEAST_DAYS = 3
 
@@ -35,4 +35,4 @@ def fit_response(fact: DataFrame) -> DataFrame:
 
 def spend_response_curves(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each channel group's elasticity of sessions to spend, which measures diminishing returns."""
-    return fit_response(read_performance(spark, source_dir))
+    return fit_response(read_additive_fact(spark, source_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions.channels import PAID_GROUPS
 from millrace.functions.dates import month_of
 from millrace.functions.measures import cost_per_acquisition, minus_usd, or_zero, ratio, return_on_ad_spend, sum_usd
-from millrace.plans.layers.facts import read_performance
+from millrace.plans.layers.facts import read_additive_fact
 
 
 def fact_totals() -> tuple[Column, ...]:
@@ -89,17 +89,17 @@ def by_funding(fact: DataFrame) -> DataFrame:
 
 def headline_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """The key results of the whole period in one row."""
-    return headlines(read_performance(spark, source_dir))
+    return headlines(read_additive_fact(spark, source_dir))
 
 
 def channel_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which channel groups bring revenue, and which only traffic."""
-    return scorecard(read_performance(spark, source_dir))
+    return scorecard(read_additive_fact(spark, source_dir))
 
 
 def paid_vs_unpaid(spark: SparkSession, source_dir: str) -> DataFrame:
     """The revenue of the channels that cost money beside that of the free ones."""
-    return by_funding(read_performance(spark, source_dir))
+    return by_funding(read_additive_fact(spark, source_dir))
 
 
 def _best(name: str, measure: str, is_candidate: Column) -> Column:

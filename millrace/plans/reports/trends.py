@@ -18,6 +18,7 @@ from millrace.plans.layers.facts import (
     DAY_AND_GROUP,
     FUNNEL_EVENTS,
     funnel_fact,
+    read_additive_fact,
     read_performance,
     with_funnel_rates,
 )
@@ -135,7 +136,7 @@ def seasonality(sessions: DataFrame) -> DataFrame:
 
 def monthly_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions, revenue and spend by month, with growth and the peak month."""
-    return by_month(read_performance(spark, source_dir))
+    return by_month(read_additive_fact(spark, source_dir))
 
 
 def dashboard_filtered(
@@ -158,12 +159,12 @@ def funnel_dashboard(
 
 def trailing_return_on_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each paid group's return over the trailing week and four weeks, and its running profit or loss."""
-    return trailing_returns(read_performance(spark, source_dir))
+    return trailing_returns(read_additive_fact(spark, source_dir))
 
 
 def underperforming_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """The days on which a paid group earned less than half of what its spend had lately been earning."""
-    return flag_shortfalls(read_performance(spark, source_dir))
+    return flag_shortfalls(read_additive_fact(spark, source_dir))
 
 
 def seasonal_index(spark: SparkSession, source_dir: str) -> DataFrame:

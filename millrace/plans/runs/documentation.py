@@ -42,7 +42,8 @@ def describe_fields(name: str, rows: DataFrame) -> DataFrame:
 
 def describe_sources(store: TableStore) -> DataFrame:
     """The fields of both raw tables as they are stored."""
-    return stacked(*(describe_fields(table.name, store.read(table)) for table in (RAW_SESSIONS, RAW_SPEND)))
+    described = (describe_fields(table.name, store.read(table)) for table in (RAW_SESSIONS, RAW_SPEND))
+    return stacked(*described).drop("position")
 
 
 def describe_models(models: Models) -> DataFrame:

@@ -97,6 +97,11 @@ def test_keys_are_matched_with_null_equal_to_null(spark):
     assert tuples(key_set.remove_from(rows)) == others
 
 
+def test_one_stray_id_does_not_let_all_rows_through(spark):
+    day, keys = 86_400, small_frame(spark, [(-1,), (200 * 86_400,), (2**62,)], "id bigint")
+    assert tuples(KeySet(keys, ["id"]).within_range(spark.range(day, 365 * day, day))) == [(200 * day,)]
+
+
 def brute_force_components(edges):
     groups = {}
     for one, other in edges:

@@ -163,6 +163,7 @@ def test_the_source_catalog_counts_nested_fields_and_explains_each(spark, tmp_pa
     rows = [visit("1", usd=1, hits=[hit(), None, hit(None, path="")]), visit("2", hits=None), visit("", hits=[])]
     source_dir = write_exports(tmp_path, web_sessions=rows, ad_spend=[(date(2017, 1, 2), None, 1.0)] * 2)
     catalog = source_catalog(spark, source_dir).toPandas().set_index("field_path")
+    assert list(catalog) == ["table_name", "data_type", "value_count", "null_count", "description"]
     counts = catalog[["data_type", "value_count", "null_count"]].apply(tuple, axis=1)
     assert counts["event_date"] == ("date", 3, 0) and counts["full_visitor_id"] == ("string", 3, 0)
     assert counts["totals.transactions"] == ("bigint", 3, 2) and counts["channel"] == ("string", 2, 2)
