@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from millrace.operators.dedupe import join_null_safe
 
-# Ids are also noted by the stretch that they lie in, which is about a day for ids from the clock. Stretches are
-# numbered round and round, so that any number of keys has a bounded set of them.
+# Ids are also noted by the stretch that they lie in, which is about a day for ids from the clock. The stretches'
+# numbers wrap, so that any number of keys has a bounded set of them.
 _STRETCH = "pmod({} DIV 65536, 4096)"
 
 
