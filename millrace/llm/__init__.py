@@ -2,6 +2,20 @@
 
 Operators take a DataFrame of documents, with an integer `doc_id` and a string `text`. `queries` applies each of
 them to a stored corpus. This package uses the library's general helpers, and nothing else there uses it.
+
+    operator               the method's own parts
+    quality                label_model
+    toxicity               mentions, lexicon
+    secret_scan            forest, starter_findings
+    licences               suffix_automaton, licences.toml
+    near_duplicates        minhash
+    repeats                anchors, suffix_sort, spill
+    embedding_duplicates   lattice
+    mixing
+    sharding
+    packing                differencing, tokens
+
+They share `frames` for DataFrame steps, and `texts` and `arrays` for the work within a task.
 """
 
 import sys

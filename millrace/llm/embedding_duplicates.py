@@ -56,6 +56,9 @@ def embedding_duplicates(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
     spark = vectors.sparkSession
+    # Single precision is kept for the shuffle, which it halves.
+    if vectors.select("embedding").dtypes[0][1] != "array<float>":
+        vectors = vectors.withColumn("embedding", F.col("embedding").cast("array<double>"))
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", f"if({_USABLE}, embedding, NULL) AS vector")
     named = first_per_key(rows.where("vec_id IS NOT NULL"), ["vec_id"], F.desc("vector"))
     digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))

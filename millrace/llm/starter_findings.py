@@ -1,7 +1,7 @@
 """Labelled findings for a team that has judged none of its own yet.
 
 Each kind of finding pairs the shapes that values take with the places they stand in. Every value is derived from a
-hash, so none is a real credential. Add findings from your own reviews to these and train again: the forest can only
+hash, so none is a real credential. Add findings that you have judged to these and train again: the forest can only
 tell apart what it has been shown.
 """
 

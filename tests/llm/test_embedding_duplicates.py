@@ -66,6 +66,12 @@ def test_unusable_vectors_repeated_and_null_ids_and_clashing_columns(spark):
     assert tuples(found) == [(None, 0, None, True), *alone, (20, 1, 20, True), (21, 1, 20, False), (22, 0, 22, True)]
 
 
+@pytest.mark.parametrize(("embedding", "n_links"), [("NULL", 0), ("array(9, id)", 1), ("array(9.5BD, id)", 1)])
+def test_embeddings_of_other_types_are_read_as_doubles(spark, embedding, n_links):
+    vectors = spark.range(2).selectExpr("int(id) AS vec_id", f"{embedding} AS embedding")
+    assert tuples(embedding_duplicates(vectors), "n_links") == [(n_links,)] * 2
+
+
 def test_a_crowd_of_close_copies_is_linked_without_being_compared(spark, monkeypatch):
     random, visits = np.random.default_rng(3), []
     lone = units(random.standard_normal((400, 64)))
