@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import as_lists, mix, odd_constants, ranges, run_bounds, stable_order, whole_groups
+from millrace.llm.arrays import as_lists, mix, odd_constants, ranges, run_bounds, run_starts, stable_order, whole_groups
 from millrace.llm.frames import tasks_for
 from millrace.llm.texts import Texts, slices
 
@@ -71,9 +71,9 @@ def shared_tags(texts: DataFrame, length: int, total_bytes: int) -> DataFrame:
         .mapInArrow(post, "bucket int, tags array<int>, holders array<bigint>")
         .repartitionById(tasks, F.col("bucket"))
         .sortWithinPartitions("bucket")
-        .mapInArrow(_find_shared, "text_hash bigint, tags array<int>")
+        .mapInArrow(_find_shared, "text_hash bigint, tag int")
         .groupBy("text_hash")
-        .agg(F.array_distinct(F.flatten(F.collect_set("tags"))).alias("tags"))
+        .agg(F.collect_set("tag").alias("tags"))
     )
 
 
@@ -103,9 +103,10 @@ def _least_hashes(texts: Texts, length: int) -> np.ndarray:
 def _post_anchors(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     def held_anchors() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
-            for rows, texts in slices(batch["text"]):
+            distinct = batch.filter(run_starts(batch["text_hash"].to_numpy()))
+            for rows, texts in slices(distinct["text"]):
                 fragments = fragments_of(texts, length)
-                yield fragments.anchors, batch["text_hash"][rows].to_numpy()[fragments.rows]
+                yield fragments.anchors, distinct["text_hash"][rows].to_numpy()[fragments.rows]
 
     found = held_anchors()
     while some := list(islice(found, _SLICES_PER_POSTING)):
@@ -131,12 +132,7 @@ def _find_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = np.repeat(batch["bucket"].to_numpy().astype(np.int64), batch["tags"].value_lengths())
         anchors = (buckets << 32) + batch["tags"].flatten().to_numpy()
         anchors, holders, _, shared = _grouped(anchors, batch["holders"].flatten().to_numpy())
-        shared = shared[np.argsort(holders[shared], kind="stable")]
-        shared = shared[run_bounds(holders[shared], anchors[shared])[:-1]]
-        bounds = run_bounds(holders[shared])
-        yield pa.record_batch(
-            {"text_hash": holders[shared[bounds[:-1]]], "tags": as_lists(tags_of(anchors[shared]), bounds)}
-        )
+        yield pa.record_batch({"text_hash": holders[shared], "tag": tags_of(anchors[shared])})
 
 
 def _grouped(anchors: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

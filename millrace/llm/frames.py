@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName
 from millrace.operators.components import connected_components
+from millrace.operators.dedupe import first_per_key
 from millrace.operators.skew import shuffle_tasks
 
 # Spark's scheduler slows down beyond about this many tasks in a stage.
@@ -34,6 +35,13 @@ def document_key() -> list[Column]:
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_bytes()).alias("text_hash")]
 
 
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the `text`, as bytes, to rows that name a document by its key. Repeated rows of `docs` count once."""
+    key = ["doc_id", "text_hash"]
+    texts = first_per_key(docs.select(*document_key(), text_bytes().alias("text")), key, "doc_id")
+    return texts.join(wanted.hint("merge"), key)
+
+
 def boxed(rows: DataFrame, *working: ColumnOrName) -> DataFrame:
     """The caller's columns put away in the struct `row`, so that no name clashes with the `working` columns."""
     return rows.select(F.struct("*").alias("row"), *working)

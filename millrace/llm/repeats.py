@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.anchors import fragments_of, shared_tags, tags_of
 from millrace.llm.arrays import bounds_of, ranges, run_bounds, segment_numbers
-from millrace.llm.frames import boxed, document_key, join_summary, tasks_for, text_bytes, unboxed
+from millrace.llm.frames import boxed, document_key, join_summary, tasks_for, text_bytes, unboxed, with_texts
 from millrace.llm.spill import Spool
 from millrace.llm.suffix_sort import MEMORY_BYTES, suffix_array
 from millrace.llm.texts import Texts, slices
@@ -73,12 +73,12 @@ def _repeated_stretches(docs: DataFrame, length: int, crowd: int, memory_bytes:
     texts = docs.select(*document_key(), text_bytes().alias("text"))
     texts = texts.where(f"doc_id IS NOT NULL AND length(text) >= {length}")
     wholes = texts.selectExpr(*_KEY, "0 AS start", "length(text) AS end", "unhex(sha2(text, 256)) AS content")
-    originals, copies = _first_and_later(materialise(wholes, "texts"))
+    originals, copies = _first_and_later(materialise(wholes.distinct(), "texts"))
 
     total_bytes = originals.agg(F.sum("end")).first()[0] or 0
     tags = shared_tags(texts.select("text_hash", "text"), length, total_bytes)
-    marked = materialise(originals.select(*_KEY).distinct().join(tags, "text_hash"), "tags")
-    fragments = texts.join(marked, _KEY).mapInArrow(
+    marked = materialise(originals.select(*_KEY).join(tags, "text_hash"), "tags")
+    fragments = with_texts(marked, docs).mapInArrow(
         partial(_cut_fragments, length=length), "doc_id bigint, text_hash bigint, start int, tag int, content binary"
     )
 
