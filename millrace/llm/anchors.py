@@ -79,7 +79,7 @@ def shared_tags(texts: DataFrame, length: int, total_bytes: int) -> DataFrame:
 
 def _anchor_bytes(length: int) -> int:
     """Shorter substrings make longer fragments, but are more often shared by chance."""
-    return max(8, length * 12 // 25)
+    return max(8, length * 27 // 50)
 
 
 def _least_hashes(texts: Texts, length: int) -> np.ndarray:

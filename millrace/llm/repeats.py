@@ -154,24 +154,35 @@ def _search_shard(batches: Iterable[pa.RecordBatch], length: int, memory_bytes:
 
 
 class _Shard:
-    """The distinct fragments of a task as one text, with the smallest document known to hold each window of it."""
+    """The distinct fragments of a task, sorted by tag, with the smallest document known to hold each of their windows.
+
+    They are joined into one `text`. A fragment that is the only one of its tag has nothing to meet, and is left out.
+    """
 
     def __init__(self, batches: Iterable[pa.RecordBatch], length: int, memory_bytes: int):
-        text, is_window, holders, uses = (Spool(kind, memory_bytes) for kind in (np.uint8, bool, np.int64, np.int64))
-        for batch in batches:
+        text = Spool(np.uint8, memory_bytes)
+        window_places, holders, uses = (Spool(np.int64, memory_bytes) for _ in range(3))
+        for batch in filter(len, batches):
             encoded = batch["content"].cast(pa.binary()).dictionary_encode()
             numbers = encoded.indices.to_numpy()
             distinct = Texts.of(pc.binary_join_element_wise(encoded.dictionary, b"", _SEPARATOR))
-            sizes = np.diff(distinct.bounds)
-            firsts = np.full(len(distinct), np.iinfo(np.int64).max)
+            starts, sizes = distinct.bounds[:-1], np.diff(distinct.bounds)
+            firsts, tags = np.full((2, len(distinct)), np.iinfo(np.int64).max)
             np.minimum.at(firsts, numbers, batch["doc_id"].to_numpy())
-            places, windows = text.length + distinct.bounds[numbers], sizes[numbers] - length
+            tags[numbers] = batch["tag"].to_numpy()
+            # The first and the last tag may have more fragments in the neighbouring batches.
+            same_tag = np.concatenate([[True], tags[1:] == tags[:-1], [True]])
+            rivals = same_tag[:-1] | same_tag[1:]
+
+            joined = ranges(starts[rivals], sizes[rivals])
+            starts_window = ranges(length - sizes[rivals], sizes[rivals]) < 0
+            text.append(distinct.codes[joined])
+            window_places.append(np.where(starts_window, holders.length + joined, -1))
+            places, windows = holders.length + starts[numbers], sizes[numbers] - length
             uses.append(np.column_stack([batch["doc_id"], batch["text_hash"], batch["start"], places, windows]))
-            text.append(distinct.codes)
-            is_window.append(ranges(length - sizes, sizes) < 0)
             holders.append(np.repeat(firsts, sizes))
         self._length = length
-        self.text, self._is_window, self._holders = text.finish(), is_window.finish(), holders.finish()
+        self.text, self._window_places, self._holders = text.finish(), window_places.finish(), holders.finish()
         self._uses = uses.finish().reshape(-1, 5)
 
     def spread_first_holders(self, positions: np.ndarray, common: np.ndarray) -> None:
@@ -181,8 +192,9 @@ class _Shard:
             end = start + _STEP
             while end < len(positions) and common[end] == self._length:
                 end += 1
-            windows = np.flatnonzero(self._is_window[positions[start:end]])
-            places = positions[start:end][windows]
+            places = self._window_places[positions[start:end]]
+            windows = np.flatnonzero(places >= 0)
+            places = places[windows]
             groups = run_bounds(np.cumsum(common[start:end] < self._length)[windows])
             self._holders[places] = np.repeat(np.minimum.reduceat(self._holders[places], groups[:-1]), np.diff(groups))
             start = end
