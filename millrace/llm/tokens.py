@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
@@ -20,6 +21,13 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _BYTES_PER_CALL = 64 * 1024
 _WORDS_PER_STRING = 64
 
+# An encoder forgets its words once they and their ids take up this much memory.
+_REMEMBERED_BYTES = 48 * 1024**2
+
+_BLANKS, _STOPS = " \n", ".,;:!?"
+_BLANK_OR_STOP = byte_class(f"[{_BLANKS}{_STOPS}]".encode())
+_BLANK = np.frombuffer(byte_class(f"[{_BLANKS}]".encode()), bool)
+_ALPHANUMERIC = np.frombuffer(byte_class(rb"[A-Za-z0-9]"), bool)
 _VISIBLE_ASCII = np.frombuffer(byte_class(rb"[!-~]"), bool)
 # No white space is among the two-byte characters that start with these.
 _STARTS_SHORT_LETTER = np.frombuffer(byte_class(rb"[\xC3-\xDF]"), bool)
@@ -32,17 +40,19 @@ def default_tokenizer_path() -> str:
 class Encoder:
     """Gives exactly the ids that the tokenizer gives each whole text when it adds no special tokens."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_bytes: int = _REMEMBERED_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
+        self._remembered_bytes = remembered_bytes
+        self._forget()
 
     def encode(self, texts: Texts) -> Iterator[np.ndarray]:
         """The ids of each text, which must be valid UTF-8.
 
-        A byte-level tokenizer never lets a token run from a visible character into a space. So texts are cut there,
-        and each distinct word is tokenized once, which spares about three quarters of the work.
+        A byte-level tokenizer never lets a token run from a visible character into white space, nor from a letter or
+        digit into punctuation. So texts are cut there, and only words that the encoder has not met are tokenized.
         """
         if self._token_bytes is None:
             yield from (np.array(ids, np.uint32) for ids in self._encode_whole(texts))
@@ -50,11 +60,26 @@ class Encoder:
         cuts = _safe_cuts(texts)
         cuts[texts.bounds] = True
         edges = np.flatnonzero(cuts)
-        words = Texts(texts.data, edges).to_arrow().dictionary_encode()
-        ids, bounds = self._encode_words(Texts.of(words.dictionary))
-        numbers, counts = words.indices.to_numpy(), np.diff(bounds)
-        for first, last in pairwise(np.searchsorted(edges, texts.bounds)):
-            yield ids[ranges(bounds[numbers[first:last]], counts[numbers[first:last]])]
+        numbers = self._look_up(Texts(texts.data, edges).to_arrow())
+        for first, last in pairwise(np.searchsorted(edges, texts.bounds).tolist()):
+            starts, ends = self._bounds.take(numbers[first:last]), self._bounds[1:].take(numbers[first:last])
+            yield self._ids.take(ranges(starts, ends - starts))
+
+    def _forget(self) -> None:
+        """Start without words. Word i of `_words` has the ids _ids[_bounds[i]:_bounds[i + 1]]."""
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """Each word's number among the remembered ones, to which the new ones are added."""
+        if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > self._remembered_bytes:
+            self._forget()
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        ids, bounds = self._encode_words(Texts.of(numbered.dictionary[known:]))
+        self._bounds = np.append(self._bounds, len(self._ids) + bounds[1:])
+        self._words, self._ids = numbered.dictionary, np.append(self._ids, ids)
+        return numbered.indices[known:].to_numpy()
 
     def _encode_words(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and each word's bounds in them. Words go in as runs, since each string has its cost."""
@@ -81,7 +106,8 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added.values())
+        and all(set(token.content).isdisjoint(_BLANKS + _STOPS) for token in added.values())
     )
     if not plain:
         return None
@@ -91,9 +117,11 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
 
 
 def _safe_cuts(texts: Texts) -> np.ndarray:
-    """For each place between bytes, both ends included: is a space after it and a visible character before it?"""
+    """For each place between bytes, both ends included: is it sure that no token crosses it?"""
     codes = texts.codes
-    spaces = np.flatnonzero(codes[2:] == ord(" "))
+    places = 2 + np.flatnonzero(np.frombuffer(texts.data.translate(_BLANK_OR_STOP), bool)[2:])
+    before = codes[places - 1]
+    after_visible = _VISIBLE_ASCII[before] | _STARTS_SHORT_LETTER[codes[places - 2]]
     cuts = np.zeros(len(codes) + 1, bool)
-    cuts[2:][spaces] = _VISIBLE_ASCII[codes[1:][spaces]] | _STARTS_SHORT_LETTER[codes[spaces]]
+    cuts[places] = _ALPHANUMERIC[before] | _BLANK[codes[places]] & after_visible
     return cuts

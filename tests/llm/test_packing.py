@@ -62,13 +62,18 @@ def test_windows_hold_each_item_once_within_capacity_and_spare_room(sizes, spare
     assert 30 * len(windows) - sum(sizes) <= max(spare_room, 29)
 
 
-@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_tokenizing_word_by_word_changes_no_id(vocabulary):
+@pytest.mark.parametrize(
+    "vocabulary, remembered_bytes",
+    [("byte_bpe_50k.json", 10**9), ("byte_bpe_50k.json", 20_000), ("word_bpe_49k.json", 0)],
+)
+def test_tokenizing_word_by_word_changes_no_id(vocabulary, remembered_bytes):
     random, definition = Random(0), Path(os.environ["TOKENIZER_DIR"], vocabulary).read_text(encoding="utf-8")
-    parts = [*"    \n\t\xa0\x85 　\x1caé漢1.'", "'s", "'ll", "word", "<|endoftext|>", "\U0001f600"]
+    parts = [*"    \n\t\xa0\x85 　\x1caé漢1.,!:'\r×", "'s", "'ll", "word", "<|endoftext|>", "\U0001f600"]
     texts = [text or "" for text in ODD_TEXTS]
     texts += ["".join(random.choices(parts, k=random.randrange(40))) for _ in range(3_000)]
-    found = Encoder(definition).encode(Texts.of(pa.array(texts)))
+    calls = [[""], [], *(texts[first : first + 50] for first in range(0, len(texts), 50)), texts[-50:], [""]]
+    encoder, texts = Encoder(definition, remembered_bytes), sum(calls, [])
+    found = [ids for call in calls for ids in encoder.encode(Texts.of(pa.array(call, pa.string())))]
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     assert [ids.tolist() for ids in found] == [each.ids for each in expected]
 
