@@ -43,7 +43,3 @@ class KeySet:
     def keep_in(self, rows: DataFrame) -> DataFrame:
         """The rows with one of these keys."""
         return join_null_safe(self.within_range(rows), self._keys, self._keys.columns, "left_semi")
-
-    def remove_from(self, rows: DataFrame) -> DataFrame:
-        """The rows with none of these keys."""
-        return rows if self.is_empty else join_null_safe(rows, self._keys, self._keys.columns, "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions import ColumnOrName, as_column
 from millrace.operators.dedupe import first_per_key, join_null_safe
 from millrace.operators.keysets import KeySet
+from millrace.operators.removal import remove_rows
 from millrace.sources.scratch import materialise
 from millrace.sources.store import Table, TableStore
 
@@ -58,10 +59,11 @@ def displaced_by(winners: DataFrame) -> DataFrame:
 def swap_rows(store: TableStore, table: Table, keys: Sequence[str], outgoing: DataFrame, incoming: DataFrame) -> None:
     """Remove the stored rows that `outgoing` names by keys and partition, and add `incoming`.
 
-    A partition that just gains rows gets one more file. It is rewritten only if it loses a row or has grown
-    by too many such files.
+    A partition that gains rows gets one more file, and one that loses rows is copied without them. The rows that
+    stay are shuffled only to compact a partition that has grown by too many files.
     """
     leaving = KeySet(outgoing, keys, table.partition_by)
-    rewritten = leaving.partitions | store.fragmented(table)
-    staying = leaving.remove_from(store.read(table, rewritten))
-    store.replace_partitions(table, rewritten, staying.union(incoming.select(*staying.columns)))
+    fragmented = store.fragmented(table)
+    remove_rows(store, table, leaving, within=leaving.partitions)
+    scattered = store.read(table, fragmented)
+    store.replace_partitions(table, fragmented, scattered.union(incoming.select(*scattered.columns)))

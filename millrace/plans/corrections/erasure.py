@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from millrace.functions.channels import session_group
 from millrace.operators.frames import stacked
 from millrace.operators.keysets import KeySet
+from millrace.operators.removal import remove_rows
 from millrace.plans.behaviour.robots import busy_days
 from millrace.plans.layers.facts import CONVERSION_FUNNEL, DAY_AND_GROUP, funnel_fact, refresh_performance
 from millrace.plans.layers.raw import RAW_SESSIONS, RAW_SPEND, load_sessions, load_spend, read_shards
@@ -22,7 +23,7 @@ from millrace.plans.runs.steps import WITHOUT_DELAY, Policy, run_steps
 from millrace.plans.runs.warehouse import Published, Warehouse, silver_models, write_facts
 from millrace.sources.exports import AD_SPEND
 from millrace.sources.scratch import materialise, scratch_scope
-from millrace.sources.store import Partitions, Table, TableStore, partitions_of
+from millrace.sources.store import Partitions, Table, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -79,11 +80,7 @@ def visitor_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _erase_from(store: TableStore, table: Table, listed: DataFrame) -> Partitions:
     """Rewrite the days that hold a listed visitor, and return them. Of other days, only the visitors are read."""
-    visitors = KeySet(listed, listed.columns)
-    days = partitions_of(visitors.keep_in(store.read(table)), table.partition_by)
-    if days:
-        store.replace_partitions(table, days, visitors.remove_from(store.read(table, days)))
-    return days
+    return remove_rows(store, table, KeySet(listed, listed.columns))
 
 
 def _built_without_gates(spark: SparkSession, source_dir: str) -> Warehouse:

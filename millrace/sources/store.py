@@ -121,6 +121,11 @@ class TableStore:
     def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
         self._add(table, rows, kept=self.folders(table), rebalance=rebalance)
 
+    def drop_partitions(self, table: Table, partitions: Partitions) -> None:
+        """Empty some partitions of an existing table. What was read from them before stays readable."""
+        kept = [folder for folder in self.folders(table) if _partition_of(folder) not in partitions]
+        self._tables[table.name] = {**self._tables[table.name], "folders": kept}
+
     def replace_partitions(self, table: Table, partitions: Partitions, rows: DataFrame) -> None:
         """Empty the given partitions, then add `rows`. The files of other partitions stay as they are."""
         self._add(table, rows, kept=[f for f in self.folders(table) if _partition_of(f) not in partitions])

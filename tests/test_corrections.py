@@ -79,7 +79,7 @@ def test_a_merge_reads_wide_rows_only_from_the_days_that_lose_one(spark, store,
     build_sessions(store, export_of(spark, AFTER_MIDNIGHT, UNRELATED))
     written.clear()
     merge_late_rows(store, export_of(spark, BEFORE_MIDNIGHT))
-    matching, rewriting = written
+    matching, _, rewriting, _ = written
     (scan,) = nodes(plan_of(matching), "Scan parquet")
     assert "ReadSchema: struct<full_visitor_id:string,visit_id:bigint,session_start:timestamp>" in scan
     assert [str(TUESDAY) in file for file in rewriting.inputFiles() if MERGED_SESSIONS.name in file] == [True]
@@ -96,6 +96,25 @@ def test_a_restatement_reads_wide_rows_only_from_the_shards_that_it_concerns(spa
     assert "= 20170102" in wide_filters[0] and "= 20170103" in wide_filters[1]
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("table", [MERGED_SESSIONS, STAGED_SESSIONS], ids=["merge", "restatement"])
+def test_no_wide_row_of_an_untouched_visit_is_shuffled(spark, store, written, plan_of, table):
+    export = export_of(spark, AFTER_MIDNIGHT, visit("4", at="2017-01-03 10:00"), UNRELATED)
+    if table is MERGED_SESSIONS:
+        build_sessions(store, export)
+    else:
+        build_restatable(store, export, frame(spark, AD_SPEND, []))
+    written.clear()
+    (merge_late_rows if table is MERGED_SESSIONS else apply_restatement)(store, export_of(spark, BEFORE_MIDNIGHT))
+    (reading_wide_rows,) = (
+        plan
+        for plan in map(plan_of, written)
+        if any(f"/{table.name}/" in scan and "device_category" in scan for scan in nodes(plan, "Scan parquet"))
+    )
+    assert not nodes(reading_wide_rows, "Exchange")
+    assert tuples(store.read(table), "session_date") == [(MONDAY,), (TUESDAY,), (FRIDAY,)]
+
+
 def test_an_erasure_equals_a_rebuild_and_spares_other_days(spark, tmp_path):
     def built(name, *visits):
         source_dir = write_exports(tmp_path / name, web_sessions=visits, ad_spend=[(TUESDAY, "banner / cpm", 4.0)])

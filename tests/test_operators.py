@@ -16,12 +16,13 @@ from millrace.operators.components import connected_components
 from millrace.operators.dedupe import first_per_key
 from millrace.operators.frames import small_frame
 from millrace.operators.keysets import KeySet
+from millrace.operators.removal import remove_rows
 from millrace.operators.running import SLICE, count_of, highest, look_ahead, look_back, lowest
 from millrace.operators.skew import LEAST_HEAVY_ROWS_SETTING, heavy_keys, lookup_join, salts_by_key, shuffle_tasks
 from millrace.operators.upsert import upsert
 from millrace.session import setting
 from millrace.sources.store import Table
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, nodes, tuples
 
 
 @pytest.fixture
@@ -87,14 +88,37 @@ def test_null_keys_are_equal_and_null_sorts_first(spark):
     assert tuples(first_per_key(rows, ["key"], "place")) == [(None, 1), ("a", None)]
 
 
-def test_keys_are_matched_with_null_equal_to_null(spark):
+def test_keys_are_matched_with_null_equal_to_null(spark, store):
     chosen, others = [(None, None), (None, 2), ("a", 4)], [("a", 1), ("b", 3), ("c", 5)]
     rows, keys = (small_frame(spark, each, "name string, id bigint") for each in (chosen + others, chosen))
     key_set = KeySet(keys, ["name", "id"], partition_by="name")
     assert key_set.partitions == {None, "a"}
     assert tuples(key_set.within_range(rows)) == [*chosen, ("b", 3)]
     assert tuples(key_set.keep_in(rows)) == chosen
-    assert tuples(key_set.remove_from(rows)) == others
+    table = Table("named", partition_by="name")
+    store.replace(table, rows)
+    assert remove_rows(store, table, key_set) == key_set.partitions
+    assert tuples(store.read(table)) == others
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("masks_per_pass", "passes"), [(1, 4), (40, 2), (10**6, 1)])
+def test_a_removal_equals_a_filter_and_shuffles_only_keys(spark, store, written, plan_of, masks_per_pass, passes):
+    table, leaves = Table("parts", partition_by="part"), "id < 6000 AND id % 3 != 1 AND (id % 7 < 3 OR id % 64 = 63)"
+    rows = spark.range(9_000, numPartitions=3).selectExpr("id", "nullif(id % 3, 0) AS part", "md5(string(id)) AS wide")
+    store.replace(table, rows, rebalance=False)
+    untouched, leaving = store.read(table, {"1"}).inputFiles(), KeySet(rows.where(leaves), ["id"])
+    written.clear()
+    assert remove_rows(store, table, leaving, masks_per_pass=masks_per_pass) == {None, "2"}
+    assert_same_rows(store.read(table), rows.where(f"NOT ({leaves})"))
+    assert store.read(table, {"1"}).inputFiles() == untouched
+
+    matching, *copying = map(plan_of, written)
+    assert "wide#" not in matching and len(copying) == passes
+    assert not any(nodes(plan, "Exchange") for plan in copying)
+
+    folders = store.folders(table)
+    assert remove_rows(store, table, leaving) == set() and store.folders(table) == folders
 
 
 def test_one_stray_id_does_not_let_all_rows_through(spark):
