@@ -18,40 +18,46 @@ MOST_EDITS = 2
 # A mask has one bit per letter of a word and must leave room for a shift.
 LONGEST_TERM = 28
 
+# A term that ends in this is a stem, and stands for all words that start with it.
+ANY_ENDING = "*"
+
 
 def edits_allowed(term: str) -> int:
-    """A short term has too many innocent neighbours to be matched loosely."""
-    return 0 if len(term) < 5 else 1 if len(term) < 8 else MOST_EDITS
+    """A short term or a stem has too many innocent neighbours to be matched loosely."""
+    return 0 if len(term) < 5 or term.endswith(ANY_ENDING) else 1 if len(term) < 8 else MOST_EDITS
 
 
 class LexiconTrie:
     """The nodes are numbered level by level, so that each one's children are a range."""
 
     def __init__(self, terms: Sequence[str]):
-        if not all(0 < len(term) <= LONGEST_TERM for term in terms):
+        spellings = [term.removesuffix(ANY_ENDING) for term in terms]
+        if not all(0 < len(spelling) <= LONGEST_TERM for spelling in spellings):
             raise ValueError(f"a term must have 1 to {LONGEST_TERM} characters")
-        prefixes = {""} | {term[:end] for term in terms for end in range(1, len(term) + 1)}
+        prefixes = {""} | {spelling[:end] for spelling in spellings for end in range(1, len(spelling) + 1)}
         nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda each: (len(each), each)))}
         parents = [nodes[prefix[:-1]] for prefix in nodes if prefix]
         self._children = 1 + np.searchsorted(parents, np.arange(len(nodes) + 1))
         self._letters = np.array([ord(prefix[-1:] or "\0") for prefix in nodes], np.uint32)
-        self._terms = np.full(len(nodes), -1)
+        self._terms, self._stems = np.full((2, len(nodes)), -1)
         # For the terms below each node: the most edits allowed, and the lengths of the words that could match.
         self._edits, self._longest = np.zeros((2, len(nodes)), int)
         self._shortest = np.full(len(nodes), LONGEST_TERM)
-        for number, term in enumerate(terms):
-            path, edits = [nodes[term[:end]] for end in range(1, len(term) + 1)], edits_allowed(term)
-            self._terms[path[-1]] = number
+        for number, (term, spelling) in enumerate(zip(terms, spellings, strict=True)):
+            path, edits = [nodes[spelling[:end]] for end in range(1, len(spelling) + 1)], edits_allowed(term)
+            is_stem = term != spelling
+            (self._stems if is_stem else self._terms)[path[-1]] = number
             np.maximum.at(self._edits, path, edits)
-            np.maximum.at(self._longest, path, len(term) + edits)
-            np.minimum.at(self._shortest, path, len(term) - edits)
+            np.maximum.at(self._longest, path, LONGEST_TERM if is_stem else len(spelling) + edits)
+            np.minimum.at(self._shortest, path, len(spelling) - edits)
         self._term_edits = np.array([edits_allowed(term) for term in terms], int)
 
     def nearest(self, words: str) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the number of the nearest term within its allowed edits, or -1; and that distance.
 
         Each word in `words` is followed by a line feed. Its first letter must be the term's, as misspellings that are
-        meant to be read keep it. Of equally near terms, the first wins.
+        meant to be read keep it. A word no longer than a term can be is one edit from a stem that it starts with.
+        Of equally near terms, the first wins.
         """
         letters = np.frombuffer((words + "\0" * 2 * MOST_EDITS).encode("utf-32-le"), np.uint32)
         ends = np.flatnonzero(letters == ord("\n"))
@@ -76,6 +82,8 @@ class LexiconTrie:
             terms, distances = self._terms[nodes[ending]], (states[:, ending] & final[ending] == 0).sum(axis=0)
             near = distances <= self._term_edits[terms]
             np.minimum.at(best, word[ending[near]], (distances * term_count + terms)[near])
+            inflected = np.flatnonzero((self._stems[nodes] >= 0) & (states[0] > 0) & (lengths[word] <= LONGEST_TERM))
+            np.minimum.at(best, word[inflected], term_count + self._stems[nodes[inflected]])
 
             alive = np.flatnonzero(states[self._edits[nodes], np.arange(len(nodes))])
             counts = np.diff(self._children)[nodes[alive]]

@@ -4,6 +4,7 @@ Each mention of a term, found by `lexicon` and judged in its context by `mention
 term's weight. A logistic model turns a text's evidence into a probability. All of it works from a seed lexicon alone.
 Labelled documents add the terms that mark toxic ones, show which terms have innocent look-alikes, and calibrate the
 probability. Each document helps calibrate with a lexicon learned without it, so that chance terms earn no trust.
+Stems are learned beside whole words, since few labels show each inflected form of an insult once at most.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import as_lists, run_bounds
 from millrace.llm.frames import text_or_empty, with_fields
-from millrace.llm.lexicon import LONGEST_TERM, MOST_EDITS, LexiconTrie
+from millrace.llm.lexicon import ANY_ENDING, LONGEST_TERM, MOST_EDITS, LexiconTrie
 from millrace.llm.mentions import Mentions, find_mentions, plain_words, spelled_out
 from millrace.llm.texts import Texts, per_text
 from millrace.operators.dedupe import first_per_key
@@ -33,6 +34,7 @@ SEED_TERMS = """
 """.split()
 
 _FOLDS = 5
+_STEM_LETTERS = 5
 
 # Before any label is seen: a seed term's weight as a count of toxic documents, the share of a term's documents that
 # are toxic, the number of terms in a corpus, and how much of a term's weight each edit leaves.
@@ -63,7 +65,7 @@ class ToxicityModel:
     def from_terms(
         cls, terms: Sequence[str] = SEED_TERMS, weights: np.ndarray | float = _TERM_PRECISION
     ) -> ToxicityModel:
-        """A model that needs no labels. Terms are single words in lower case."""
+        """A model that needs no labels. Terms are single words in lower case, or stems that end in `*`."""
         return cls(terms, np.outer(np.broadcast_to(weights, len(terms)), _EDIT_DISCOUNTS), _PRIOR_COEFFICIENTS)
 
 
@@ -132,7 +134,10 @@ class _Suspects:
 
         def uses(rows: DataFrame) -> DataFrame:
             words = per_text(_distinct_words, "words array<string>")["words"]
-            return rows.select("doc_id", "fold", "toxic", F.explode(words).alias("word"))
+            long_words = f"filter(words, word -> length(word) > {_STEM_LETTERS})"
+            stems = F.expr(f"transform({long_words}, word -> left(word, {_STEM_LETTERS}) || '{ANY_ENDING}')")
+            word = F.explode(F.array_union("words", stems)).alias("word")
+            return rows.withColumn("words", words).select("doc_id", "fold", "toxic", word)
 
         counts = uses(examples).groupBy("word").agg(
             F.count_if("toxic").alias("in_toxic"),
@@ -142,10 +147,11 @@ class _Suspects:
         counts = materialise(counts, "words")
         is_seed = F.col("word").isin(seed_terms)
         suspects = counts.where(F.expr("in_toxic >= 2 AND 5 * in_toxic >= 2 * in_all") | is_seed)
+        rivals = F.count("*").over(Window.partitionBy("doc_id", F.col("word").endswith(ANY_ENDING)))
         blame = (
             uses(examples.where("toxic"))
             .join(suspects, "word", "left_semi")
-            .withColumn("blame", F.least(F.lit(1), _BLAMED_WORDS / F.count("*").over(Window.partitionBy("doc_id"))))
+            .withColumn("blame", F.least(F.lit(1), _BLAMED_WORDS / rivals))
             .groupBy("word")
             .agg(F.expr(by_fold("blame")).alias("blame"), F.sum("blame").alias("total"))
         )

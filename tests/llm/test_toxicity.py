@@ -10,14 +10,22 @@ import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millrace.llm.lexicon import LexiconTrie, edits_allowed
+from millrace.llm.lexicon import ANY_ENDING, LONGEST_TERM, LexiconTrie, edits_allowed
 from millrace.llm.queries import toxicity_scores
 from millrace.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from millrace.operators.frames import small_frame
-from tests.llm.support import ODD_TEXTS, assert_own_columns_survive, corpus, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_own_columns_survive,
+    corpus,
+    invented_words,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, tuples
 
 WORDS = st.text("abé", min_size=1, max_size=11)
+STEMS = WORDS.map(lambda word: word + ANY_ENDING)
 
 
 def edit_distance(one, other):
@@ -29,17 +37,26 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def distance_to(word, term):
+    if term.endswith(ANY_ENDING):
+        return 1 if word.startswith(term[:-1]) and len(word) <= LONGEST_TERM else None
+    distance = edit_distance(word, term)
+    return distance if word[0] == term[0] and distance <= edits_allowed(term) else None
+
+
 def scores(spark, texts, model):
     return [score for _, score in tuples(score_toxicity(corpus(spark, texts), model), "doc_id", "score")]
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=200)
-@given(st.lists(WORDS, max_size=30, unique=True), st.lists(WORDS, max_size=30))
-def test_the_automaton_finds_the_nearest_term(terms, others):
+@given(st.lists(WORDS, max_size=30, unique=True), st.sets(STEMS, max_size=5), st.lists(WORDS, max_size=30))
+def test_the_automaton_finds_the_nearest_term(terms, stems, others):
     words = [*others, "a" * 70, *(term[:3] + extra + term[4:] for term in terms for extra in ("", "b", "éé", "aba"))]
+    words += [stem[:-1].ljust(length, "b") for stem in stems for length in (0, 12, LONGEST_TERM, LONGEST_TERM + 1)]
+    terms = sorted([*terms, *stems], key=lambda term: crc32(term.encode()))
     for word, term, distance in zip(words, *LexiconTrie(terms).nearest("\n".join([*words, ""])), strict=True):
-        measured = ((edit_distance(word, each), no) for no, each in enumerate(terms) if each[0] == word[0])
-        nearest = min((pair for pair in measured if pair[0] <= edits_allowed(terms[pair[1]])), default=None)
+        measured = ((distance_to(word, each), no) for no, each in enumerate(terms))
+        nearest = min((pair for pair in measured if pair[0] is not None), default=None)
         assert (None if term < 0 else (distance, term)) == nearest
 
 
@@ -65,6 +82,16 @@ def test_labels_teach_new_terms_and_innocent_look_alikes(spark):
     assert [score >= 0.5 for score in found] == [True, True, False, False]
 
 
+def test_forms_that_are_each_seen_once_teach_their_stem(spark):
+    random = Random(0)
+    insults = (" ".join(f"snork{ending}" for ending in invented_words(random, 3 * (no % 5 == 0))) for no in range(200))
+    texts = [f"{prose(random, 40)} {insult}" for insult in insults]
+    labels = small_frame(spark, [(no, int(no % 5 == 0)) for no in range(200)], "doc_id bigint, toxic int")
+    unseen = ["a snorkish, snorky snorkwit", 'He wrote "a snorkish, snorky snorkwit" there.', "snoring and snorting"]
+    found = scores(spark, unseen, fit_toxicity(corpus(spark, texts), labels))
+    assert [score >= 0.5 for score in found] == [True, False, False]
+
+
 def test_held_out_documents_are_told_apart(spark, large_dir):
     labels = pq.read_table(f"{large_dir}/labels.parquet").to_pandas()
     found = toxicity_scores(spark, large_dir).toPandas()
