@@ -13,7 +13,7 @@ from millrace.operators.dedupe import first_per_key
 from millrace.operators.skew import shuffle_tasks
 
 # Spark's scheduler slows down beyond about this many tasks in a stage.
-_MOST_TASKS = 200_000
+MOST_TASKS = 200_000
 _SLICES_PER_TASK = 4
 
 
@@ -63,7 +63,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def tasks_for(spark: SparkSession, amount: float, per_task: float) -> int:
     """Enough tasks for each to get about `per_task` of an amount, and no fewer than the session uses anyway."""
-    return max(shuffle_tasks(spark), min(_MOST_TASKS, ceil(amount / per_task)))
+    return max(shuffle_tasks(spark), min(MOST_TASKS, ceil(amount / per_task)))
 
 
 def slice_of(spark: SparkSession, draw: ColumnOrName) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from millrace.errors import Refused
 from millrace.functions import ColumnOrName, as_column
 from millrace.llm.arrays import mix, odd_constants, ranges
-from millrace.llm.frames import boxed, slice_of, total_before, unboxed, word_count
+from millrace.llm.frames import MOST_TASKS, boxed, slice_of, total_before, unboxed, word_count
 from millrace.operators.frames import small_frame
 from millrace.operators.skew import shuffle_tasks
 from millrace.sources.scratch import materialise
@@ -78,7 +78,7 @@ def mix_sources(
     """Draw each `source` up to its target. Amounts are in the unit of `size`, by default the words of `text`.
 
     The rows are those of `docs`, once for each time they are drawn, with `epoch` (from 0), `taken` (how much of the
-    document counts), `shard` and `shuffle_key`; these replace columns of the same name. Each shard is one partition,
+    document counts), `shard` and `shuffle_key`; these replace columns of the same name. A shard lies in one partition,
     sorted by that key. With `whole_documents`, a source misses its target by at most half a document. Without, only
     the first `taken` units of its last document count, and the rounded target is met exactly.
 
@@ -127,8 +127,12 @@ def mix_sources(
             }
         )
     )
-    mixed = unboxed(drawn, "epoch", "taken", "shard", "shuffle_key").repartitionById(tree.shards, F.col("shard"))
-    return Mixture(mixed.sortWithinPartitions("shuffle_key"), sources.select("source", "source_size", "target"))
+    mixed = (
+        unboxed(drawn, "epoch", "taken", "shard", "shuffle_key")
+        .repartitionById(min(tree.shards, MOST_TASKS), F.col("shard"))
+        .sortWithinPartitions("shard", "shuffle_key")
+    )
+    return Mixture(mixed, sources.select("source", "source_size", "target"))
 
 
 def _measure_sources(slices: DataFrame) -> list[tuple[Source, int, int]]:

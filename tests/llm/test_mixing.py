@@ -83,3 +83,16 @@ def test_empty_and_long_texts_repeated_and_null_ids_and_clashing_columns(spark):
     mixed = mix_sources(docs, lambda sizes: {source: 2 * size for source, size in sizes.items()}).rows
     assert tuples(mixed, "doc_id", "epoch") == [(None, 0), (None, 1), (1, 0), (1, 0), (1, 1), (1, 1), (4, 0), (4, 1)]
     assert_own_columns_survive(mixed, "epoch", "taken", "shard")
+
+
+def test_shards_beyond_the_most_tasks_share_partitions_and_stay_the_same(spark, monkeypatch):
+    docs = spark.range(500).selectExpr("id AS doc_id", "string(id % 3) AS source", "1 + id % 7 AS size")
+
+    def mixed():
+        rows = mix_sources(docs, dict, size="size", block_size=10, shard_size=300).rows
+        return rows.selectExpr("spark_partition_id()", "shard", "shuffle_key", "doc_id").collect()
+
+    apart = mixed()
+    monkeypatch.setattr("millrace.llm.mixing.MOST_TASKS", 2)
+    assert len({row.shard for row in apart}) == 7
+    assert list(map(tuple, mixed())) == sorted((row.shard % 2, *row[1:]) for row in apart)
