@@ -64,7 +64,7 @@ def pack(
     A document is the ids of its whole `text` and then `end_id`; each of them lies in exactly one piece. `ids` are
     little-endian unsigned 32-bit numbers, padded to `length`. A document's remainder is cut further only to keep the
     padding within `most_padding` of the tokens, beyond what rounding a pool up to whole sequences takes. The tokenizer
-    file defaults to the one in the folder that TOKENIZER_DIR names.
+    file defaults to the one in the folder that TOKENIZER_DIR names. A special token spelled out in a text gets its id.
 
     Sequence ids are unique but not consecutive, and depend on how `docs` is partitioned. Each partition is sorted
     first, so a task that is run again makes the same sequences. A null text is empty and gives only `end_id`. Rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import subprocess
 import sys
+from collections import Counter
 from random import Random
 
 import duckdb
@@ -16,7 +17,7 @@ from millrace.llm.__main__ import main
 from millrace.operators.frames import small_frame
 from millrace.sources.scratch import materialise
 from millrace.specs import spec_of
-from tests.llm.support import ODD_TEXTS, assert_own_columns_survive, edited, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, assert_own_columns_survive, edited, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, tuples
 
 SCHEMAS = {
@@ -98,6 +99,39 @@ def test_each_stages_decisions_take_effect(spark):
     assert tuples(pieces.where("start = 0"), "doc_id") == tuples(mixed, "doc_id")
 
 
+@pytest.fixture(scope="module")
+def odd_documents(spark):
+    """Odd texts with ids from 0, then a very long one (20), a repeated row (21) and one without an id."""
+    random = Random(1)
+    texts = [*enumerate(ODD_TEXTS), (20, prose(random, 60_000)), *[(21, prose(random))] * 2, (None, prose(random))]
+    rows = [(doc_id, text, None, None, None) for doc_id, text in texts]
+    return materialise(with_clashing_columns(small_frame(spark, rows, SCHEMAS["documents"])), "odd")
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.filter_quality, [None, 20, 21, 21]),
+        (corpus_pipeline.drop_copies, [None, 0, 1, 2, 3, 5, 7, 8, 9, 10, 20, 21]),
+        (corpus_pipeline.mask_credentials, [None, *range(len(ODD_TEXTS)), 20, 21, 21]),
+    ],
+)
+def test_a_stage_hands_on_the_odd_rows_that_it_keeps_unchanged(spark, odd_documents, stage, kept):
+    by_id = {row[0]: row for row in tuples(odd_documents)}
+    assert tuples(stage(spark, odd_documents, "")) == [by_id[doc_id] for doc_id in kept]
+
+
+def test_the_mixing_stage_draws_each_odd_row_with_words_once_or_twice(spark, odd_documents):
+    worded = Counter(row for row in tuples(odd_documents) if words_of(row[1]))
+    assert worded <= Counter(tuples(corpus_pipeline.mix_by_weight(spark, odd_documents, ""))) <= worded + worded
+
+
+def test_the_packing_stage_takes_each_odd_row(spark, odd_documents):
+    firsts = tuples(corpus_pipeline.pack_sequences(spark, odd_documents, "").where("start = 0"), "doc_id", "doc_tokens")
+    blank = tuples(odd_documents.selectExpr("doc_id", "coalesce(text, '') = ''"))
+    assert [(doc_id, tokens == 1) for doc_id, tokens in firsts] == blank
+
+
 @pytest.mark.parametrize("task", [repeats._search_shard, packing._pack_partition, toxicity._score, licences._Scanner])
 def test_python_tasks_load_where_this_package_is_not_installed(task):
     executor = "import pickle, sys; sys.modules['millrace'] = None; pickle.load(sys.stdin.buffer)"
