@@ -1,8 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, mask secrets, mix and pack.
 
 Each stage takes all that the one before kept. Its result is written as Parquet in the shared scratch folder and read
-again, so that a lost executor costs part of one stage at most. All stages but the last return their input's columns.
-How each treats nulls, empty texts, repeated rows and empty tables is stated at the operator that it calls.
+again, so that a lost executor costs part of one stage at most. All stages but the last return their input's columns,
+also extra ones of any name. Every stage reads whole texts of any length, and makes an empty table of an empty one.
 
     spark-submit corpus_pipeline.py --source FOLDER --output FOLDER
 """
@@ -27,17 +27,27 @@ from millrace.sources.scratch import scratch_folder, scratch_scope, store_as
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts go, as too short. Nulls in other columns have no say, and repeated rows share one verdict.
+    """
     return keep_good(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Texts that are null or have no words are nobody's copy, and stay; so do all rows with a null id. Of rows that share
+    an id, only the one with most shingles can stay, and a hash settles ties.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets, and count the characters of those texts anew. No document goes, and no other changes."""
+    """Mask secrets, and count the characters of those texts anew. No document goes, and no other changes.
+
+    Null and empty texts stay as they are, a null source is an empty path, and repeated rows are masked alike.
+    """
     forest = fit_secret_forest(starter_findings(spark))
     scanned = scan_secrets(boxed(docs, "text", "source", "n_chars"), forest, path="source")
     n_chars = F.expr("if(size(secrets) > 0, length(masked_text), n_chars)")
@@ -45,13 +55,20 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents so that each source meets its target. A repeat keeps its `doc_id`."""
+    """Leave out or repeat whole documents so that each source meets its target. A repeat keeps its `doc_id`.
+
+    Null is a source like any other. Texts that are null or have no words are never drawn. Each row counts as a
+    document, also if its id is null or repeated.
+    """
     sized = boxed(docs, "doc_id", "source", word_count().alias("size"))
     return unboxed(mix_sources(sized, standard_recipe, size="size").rows)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all training sequences, each with its token ids and their checksum."""
+    """The pieces of all training sequences, each with its token ids and their checksum.
+
+    A null or empty text is just the end token. Each row is packed, also if its id is null or repeated.
+    """
     return pieces_of(pack(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
