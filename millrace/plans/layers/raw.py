@@ -17,7 +17,7 @@ from millrace.functions.hits import ACTIONS, hit_count
 from millrace.functions.measures import or_zero
 from millrace.operators.frames import small_frame
 from millrace.sources.exports import AD_SPEND, WEB_SESSIONS
-from millrace.sources.store import Table, TableStore
+from millrace.sources.store import Table, TableStore, small_scans
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,9 @@ RAW_SPEND = Table("raw_spend")
 _SCALAR_COLUMNS = ("date_text", "full_visitor_id", "visit_id", "visit_number", "visit_start_time", "channel_grouping")
 _NESTED_COLUMNS = ("totals", "traffic_source", "device", "hits")
 
+# From this many rows on, a file of their own is several times smaller than the same rows in a shuffle.
+_LEAST_FILE_ROWS = 1_000
+
 
 @dataclass(frozen=True)
 class ShardRange:
@@ -91,10 +94,17 @@ def file_sizes(selected: DataFrame) -> dict[str, int]:
 
 
 def lies_by_shard(rows: DataFrame) -> bool:
-    """Whether many tasks read the rows and each meets only a few shards, so that it can write what it reads."""
-    pieces = rows.select(F.spark_partition_id().alias("task"), "shard_suffix").distinct()
-    piece_count, tasks, shards = pieces.agg(F.count("*"), *map(F.count_distinct, pieces.columns)).first()
-    return 2 * tasks >= rows.sparkSession.sparkContext.defaultParallelism and piece_count <= 2 * (tasks + shards)
+    """Whether many tasks read the rows and each can write what it reads, as one file per shard that it meets.
+
+    Those files must be few, or else hold many rows each. So a shard may be delivered in any number of large pieces.
+    """
+    spark, keys = rows.sparkSession, ("task", "shard_suffix")
+    pieces = rows.select(F.spark_partition_id().alias("task"), "shard_suffix").groupBy(*keys).count()
+    totals = pieces.agg(or_zero(F.sum("count")), F.count("*"), *map(F.count_distinct, keys))
+    with small_scans(spark):
+        row_count, piece_count, tasks, shards = totals.first()
+    most_pieces = max(2 * (tasks + shards), row_count // _LEAST_FILE_ROWS)
+    return 2 * tasks >= spark.sparkContext.defaultParallelism and piece_count <= most_pieces
 
 
 def write_by_day(store: TableStore, table: Table, export: DataFrame, *also: str, append: bool = False) -> None:

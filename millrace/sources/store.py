@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
@@ -38,6 +39,9 @@ _MOST_FOLDERS = 16
 # Left to its size in bytes, a group of narrow rows grows too long for filters to skip or tasks to share.
 _ROW_GROUPS = {"parquet.block.row.count.limit": 200_000}
 
+# An eighth of Spark's defaults, so that a task still takes as many small files.
+_SMALL_SCAN_BYTES = {"spark.sql.files.maxPartitionBytes": 16 * 2**20, "spark.sql.files.openCostInBytes": 2**19}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -158,6 +162,19 @@ class TableStore:
         self._tables[table.name] = {"schema": rows.schema.jsonValue(), "folders": kept + added, "load": load}
 
 
+@contextmanager
+def small_scans(spark: SparkSession) -> Iterator[None]:
+    """Within a block, give each task no more of the input files than it can sort in memory.
+
+    Nested rows are about twenty times larger there than in Parquet. Settings that are smaller already stay.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with ExitStack() as settings:
+        for name, most in _SMALL_SCAN_BYTES.items():
+            settings.enter_context(setting(spark, name, min(most, as_bytes(spark.conf.get(name)))))
+        yield
+
+
 def _write(rows: DataFrame, table: Table, target: Folder, rebalance: bool) -> None:
     """Write sorted files of even size. Rebalancing gathers a partition's rows, and splits it if it is large."""
     partition_by = [table.partition_by] if table.partition_by else []
@@ -165,8 +182,9 @@ def _write(rows: DataFrame, table: Table, target: Folder, rebalance: bool) -> No
         rows = rows.hint("rebalance", *partition_by)
     if order := [*partition_by, *table.cluster_by]:
         rows = rows.sortWithinPartitions(*order)
+    scans = small_scans(rows.sparkSession) if partition_by and not rebalance else nullcontext()
     # Left alone, Spark would merge a small table into one task, which then creates hundreds of files in a row.
-    with setting(rows.sparkSession, _LEAST_TASK_BYTES_SETTING, "8k" if partition_by else None):
+    with scans, setting(rows.sparkSession, _LEAST_TASK_BYTES_SETTING, "8k" if partition_by else None):
         rows.write.options(**_ROW_GROUPS, **target.write_options).parquet(target.path, partitionBy=partition_by)
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from millrace.operators.skew import LEAST_HEAVY_ROWS_SETTING
 from millrace.session import build_session, setting
+from millrace.sources.exports import WEB_SESSIONS
 from millrace.sources.store import TableStore
 from tests.rough_exports import rough_exports
-from tests.support import write_exports
+from tests.support import EXPORTS, visit, write_exports, write_file
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +53,20 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_exports(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def pieced_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """An export from several senders, each with one file that holds a large piece of every shard."""
+    folder, days = tmp_path_factory.mktemp("pieced"), range(20170110, 20170116)
+    for sender in range(max(4, spark.sparkContext.defaultParallelism)):
+        firsts = [visit(str(sender), day, at=str(day), actions="23") for day in days]
+        rows = [{**first, "full_visitor_id": f"{sender}-{no}"} for first in firsts for no in range(1_200)]
+        write_file(folder / "web_sessions.parquet" / f"{sender}.parquet", WEB_SESSIONS, rows)
+    for export in EXPORTS:
+        if export is not WEB_SESSIONS:
+            write_file(folder / f"{export.name}.parquet", export, [])
+    return str(folder)
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

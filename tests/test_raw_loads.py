@@ -64,6 +64,14 @@ def test_the_hits_of_the_export_are_read_once_and_not_shuffled(spark, store, sha
     assert len(nodes(plan, "Scan parquet")) == 1 and not nodes(plan, "Exchange")
 
 
+def test_shards_in_many_large_pieces_land_whole_without_a_shuffle(spark, store, pieced_dir, written, plan_of):
+    export = read_shards(spark, pieced_dir, None)
+    load_sessions(store, export)
+    (plan,) = (plan for plan in map(plan_of, written) if "web_sessions" in plan)
+    assert not nodes(plan, "Exchange")
+    assert as_json(store.read(RAW_SESSIONS)) == as_json(raw_rows(export))
+
+
 def test_only_the_files_of_the_chosen_shards_count_against_the_budget(spark, sharded_dir):
     folder = WEB_SESSIONS.path(sharded_dir)
     expected = sum(os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder) if int(name) % 4 == 0)

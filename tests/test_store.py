@@ -93,6 +93,18 @@ def test_a_large_partition_is_written_by_several_tasks(spark, store):
     assert store.read(DAILY).count() == 50_000
 
 
+def test_rows_written_where_they_lie_are_sorted_in_small_parts(spark, store, tmp_path):
+    name = F.concat(*(F.sha2(F.concat(F.hex("id"), F.lit(salt)), 512) for salt in "wxyz")).alias("name")
+    forty_megabytes = spark.range(80_000, numPartitions=1).select(F.lit(MONDAY).alias("day"), name)
+    forty_megabytes.write.option("parquet.block.size", 2**21).parquet(path := str(tmp_path / "in"), compression="none")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with setting(spark, "spark.sql.files.minPartitionNum", 1):
+        store.replace(DAILY, spark.read.parquet(path), rebalance=False)
+    sizes = [size for _, size in store.read(DAILY).groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 80_000 and max(sizes) < 40_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
 def test_a_root_may_have_blanks_and_commas_in_its_name(spark, tmp_path, rows):
     root = str(tmp_path / "shop data, 2017")
     TableStore(spark, root).publish(DAILY, rows((MONDAY, "a"), (TUESDAY, "b")))
