@@ -16,7 +16,8 @@ from millrace.plans.layers.sessions import STAGED_SESSIONS, as_staged, read_sess
 from millrace.plans.models import marketing_mix
 from millrace.plans.quality.data_tests import run_data_tests
 from millrace.sources import schemas
-from tests.support import nodes
+from millrace.specs import spec_of
+from tests.support import assert_same_rows, nodes, run_sql
 
 
 def test_copies_are_dropped_and_hits_are_counted_before_the_only_shuffle(spark, small_dir, plan_of):
@@ -50,6 +51,22 @@ def test_the_stored_fact_is_made_without_an_expansion(spark, small_dir, plan_of,
     assert not nodes(plan_of(fact), "Expand")
 
 
+@pytest.mark.parametrize(
+    ("name", "writes"),
+    [
+        ("daily_run_gate_stop", 2),
+    ],
+)
+def test_a_job_lands_shards_in_many_pieces_without_shuffling_hits(spark, pieced_dir, plan_of, written, name, writes):
+    assert_same_rows(QUERIES[name](spark, pieced_dir), run_sql(pieced_dir, spec_of(QUERIES[name])))
+    landings = [
+        plan
+        for plan in map(plan_of, written)
+        if any("web_sessions" in scan and "page_path" in scan for scan in nodes(plan, "Scan parquet"))
+    ]
+    assert len(landings) == writes and not any(nodes(plan, "Exchange") for plan in landings)
+
+
 def test_the_reconciliation_scans_the_export_once(spark, small_dir, plan_of):
     accounts = QUERIES["raw_to_staged_reconciliation"](spark, small_dir)
     accounts.collect()
