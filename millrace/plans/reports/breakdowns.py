@@ -2,34 +2,46 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.channels import device_or_unknown
 from millrace.functions.dates import month_of
 from millrace.functions.measures import or_zero, ratio, sum_usd
+from millrace.operators.skew import shuffle_tasks
 from millrace.plans.layers.facts import DAY_AND_GROUP, daily_spend, set_against_spend
 from millrace.plans.layers.sessions import VISITOR, read_complete_sessions, read_sessions, sales
 from millrace.plans.layers.spend import read_spend
+from millrace.sources.exports import WEB_SESSIONS
 
 UNALLOCATED = "(unallocated)"
 
 # A subset of these is a number with one bit for each that it keeps.
 _DIMENSIONS = ("month", "channel_group", "device_category")
 
+SESSIONS_PER_TASK = 100_000
+
 
-def roll_up(sessions: DataFrame) -> DataFrame:
+def roll_up(sessions: DataFrame, expected_sessions: int | None = None) -> DataFrame:
     """Complete sessions by every subset of month, group and device, with exact users and buyers in each.
 
     A cube with distinct counts would shuffle every visitor once per subset. Here a visitor's sessions
     are summed into cells and the cells are brought together. Each then notes the subsets in which it
     is the first of its visitor, so that users and buyers become plain sums.
+
+    The number of tasks that sort the cells follows `expected_sessions`, which never changes the result.
+    Without it, the sessions are counted first.
     """
+    if expected_sessions is None:
+        expected_sessions = sessions.count()
+    tasks = max(shuffle_tasks(sessions.sparkSession), ceil(expected_sessions / SESSIONS_PER_TASK))
     cells = (
         sessions.withColumns({"month": month_of("session_date"), "device_category": device_or_unknown()})
         .groupBy(VISITOR, *_DIMENSIONS)
         .agg(F.count("*").alias("sessions"), *sales(), F.bool_or("converts").alias("bought"))
-        .repartition(VISITOR)
+        .repartition(tasks, VISITOR)
     )
     sums = (
         F.sum("sessions").alias("sessions"),
@@ -37,7 +49,7 @@ def roll_up(sessions: DataFrame) -> DataFrame:
         sum_usd("revenue_usd").alias("revenue_usd"),
     )
     alike = (
-        cells.withColumns({"as_user": _subsets_opened(F.lit(True)), "as_buyer": _subsets_opened(F.col("bought"))})
+        _with_subsets_opened(cells)
         .groupBy(*_DIMENSIONS, "as_user", "as_buyer")
         .agg(F.count("*").alias("visitors"), *sums)
     )
@@ -87,7 +99,7 @@ def allocate_to_devices(sessions: DataFrame, spend: DataFrame) -> DataFrame:
 
 def channel_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions, users, buyers and revenue by month, channel group and device, with every subtotal."""
-    return roll_up(read_complete_sessions(spark, source_dir))
+    return roll_up(read_complete_sessions(spark, source_dir), WEB_SESSIONS.read(spark, source_dir).count())
 
 
 def source_medium_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,19 +112,31 @@ def device_spend_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     return allocate_to_devices(read_complete_sessions(spark, source_dir), read_spend(spark, source_dir))
 
 
-def _subsets_opened(counts: Column) -> Column:
-    """One bit for each subset in which a cell is the first of its visitor that `counts`.
+def _with_subsets_opened(cells: DataFrame) -> DataFrame:
+    """Add `as_user` and `as_buyer`: one bit for each subset in which a cell is its visitor's first, or first to buy.
 
-    Every subset of three dimensions starts one of their three rotations, so three sorts are enough.
+    Every subset of three dimensions starts one of their three rotations, so three sorts are enough. What a sort
+    finds is turned into bits at once, so that the next one does not carry it.
     """
-    opened = {}
+    roles = {"as_user": F.lit(True), "as_buyer": F.col("bought")}
+    cells, done = cells.withColumns(dict.fromkeys(roles, F.lit(0))), set()
     for turn in range(len(_DIMENSIONS)):
         order = _DIMENSIONS[turn:] + _DIMENSIONS[:turn]
+        subsets = [order[:size] for size in range(len(order) + 1) if frozenset(order[:size]) not in done]
+        done.update(map(frozenset, subsets))
         earlier = Window.partitionBy(VISITOR).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        previous = F.last(F.when(counts, F.struct(*order)), ignorenulls=True).over(earlier)
-        subset, differs = 0, previous.isNull()
-        opened.setdefault(subset, differs)
-        for name in order:
-            subset, differs = subset | 1 << _DIMENSIONS.index(name), differs | (previous[name] != F.col(name))
-            opened.setdefault(subset, differs)
-    return sum((counts & differs).cast("int") * 2**subset for subset, differs in opened.items())
+        previous, bits = {}, {}
+        for role, counts in roles.items():
+            name = f"previous_{role}"
+            previous[name] = F.last(F.when(counts, F.struct(*order)), ignorenulls=True).over(earlier)
+            bits[role] = F.col(role) + counts.cast("int") * sum(_bit_if_new(each, F.col(name)) for each in subsets)
+        cells = cells.withColumns(previous).withColumns(bits).drop(*previous)
+    return cells
+
+
+def _bit_if_new(subset: tuple[str, ...], previous: Column) -> Column:
+    """The bit of a subset of the dimensions, or 0 if a cell agrees with the `previous` one in all of them."""
+    differs = previous.isNull()
+    for name in subset:
+        differs = differs | (previous[name] != F.col(name))
+    return differs.cast("int") * 2 ** sum(1 << _DIMENSIONS.index(name) for name in subset)

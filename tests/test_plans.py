@@ -11,13 +11,15 @@ from pyspark import cloudpickle
 
 from millrace.catalog import QUERIES
 from millrace.operators import bootstrap, components
+from millrace.operators.skew import shuffle_tasks
 from millrace.plans.layers.raw import REPORTED_SHARDS, read_shards
 from millrace.plans.layers.sessions import STAGED_SESSIONS, as_staged, read_sessions
 from millrace.plans.models import marketing_mix
 from millrace.plans.quality.data_tests import run_data_tests
+from millrace.plans.reports import breakdowns
 from millrace.sources import schemas
 from millrace.specs import spec_of
-from tests.support import assert_same_rows, nodes, run_sql
+from tests.support import assert_same_rows, nodes, run_sql, visit, write_exports
 
 
 def test_copies_are_dropped_and_hits_are_counted_before_the_only_shuffle(spark, small_dir, plan_of):
@@ -78,6 +80,19 @@ def test_the_rollup_sorts_a_visitors_cells_three_times(spark, small_dir, plan_of
     assert sum("bought" in window for window in windows) == 3
 
 
+@pytest.mark.parametrize("growth", [2, 4])
+def test_the_rollup_sorts_in_more_tasks_as_the_sessions_grow(spark, tmp_path, plan_of, monkeypatch, growth):
+    monkeypatch.setattr(breakdowns, "SESSIONS_PER_TASK", 5)
+    tasks, groups = growth * shuffle_tasks(spark), ("Direct", "Social")
+    visits = [
+        visit(str(no % 7), no, f"20170{1 + no % 3}02", groups[no % 2], usd=no % 5 or None) for no in range(5 * tasks)
+    ]
+    source_dir = write_exports(tmp_path, web_sessions=visits)
+    rollup = breakdowns.channel_rollup(spark, source_dir)
+    assert re.search(rf"hashpartitioning\(full_visitor_id#\d+, {tasks}\), REPARTITION_BY_NUM", plan_of(rollup))
+    assert_same_rows(rollup, run_sql(source_dir, spec_of(breakdowns.channel_rollup)))
+
+
 def test_the_channel_view_reads_the_staged_table_without_a_shuffle(spark, small_dir, plan_of):
     view = QUERIES["sessions_with_channel"](spark, small_dir)
     assert all(STAGED_SESSIONS.name in file for file in view.inputFiles())
