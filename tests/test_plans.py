@@ -58,6 +58,7 @@ def test_the_stored_fact_is_made_without_an_expansion(spark, small_dir, plan_of,
     [
         ("daily_run_gate_stop", 2),
         ("visitor_erasure", 1),
+        ("restated_shard_backfill", 1),
     ],
 )
 def test_a_job_lands_shards_in_many_pieces_without_shuffling_hits(spark, pieced_dir, plan_of, written, name, writes):
