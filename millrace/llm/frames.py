@@ -16,6 +16,9 @@ from millrace.operators.skew import shuffle_tasks
 MOST_TASKS = 200_000
 _SLICES_PER_TASK = 4
 
+# A sieve has this many masks of 64 bits at most, whatever the size of the corpus.
+SIEVE_MASKS = 2**18
+
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -42,6 +45,20 @@ def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return texts.join(wanted.hint("merge"), key)
 
 
+def sieved(docs: DataFrame, wanted: DataFrame, masks: int = SIEVE_MASKS) -> DataFrame:
+    """`doc_id` and `text` of all documents with an id in `wanted`, and of some others. No text is shuffled.
+
+    Each wanted id sets one bit of a bitmap, which is broadcast. The fuller that is, the more others get through,
+    so an exact join must follow.
+    """
+    draw = F.xxhash64(F.col("doc_id").cast("bigint"))
+    place = F.pmod(F.shiftright(draw, 6), F.lit(masks))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(draw, F.lit(64)).cast("int"))
+    sieve = wanted.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("mask"))
+    passes = (place == F.col("place")) & (F.col("mask").bitwiseAND(bit) != 0)
+    return docs.select("doc_id", "text").join(F.broadcast(sieve), passes, "left_semi")
+
+
 def boxed(rows: DataFrame, *working: ColumnOrName) -> DataFrame:
     """The caller's columns put away in the struct `row`, so that no name clashes with the `working` columns."""
     return rows.select(F.struct("*").alias("row"), *working)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import as_lists, bounds_of, mix, run_bounds, segment_sums, whole_groups
-from millrace.llm.frames import boxed, document_key, join_summary, smallest_reachable, unboxed, with_texts
+from millrace.llm.frames import boxed, document_key, join_summary, sieved, smallest_reachable, unboxed, with_texts
 from millrace.llm.minhash import Similarity, join_alike
 from millrace.llm.texts import SLICE_BYTES, Texts, per_text
 from millrace.operators.dedupe import first_per_key
@@ -152,7 +152,8 @@ def _rare_shingle_buckets(crowded: DataFrame, docs: DataFrame, similarity: Simil
         return {"all": as_lists(shingles.values.view(np.int64), shingles.bounds)}
 
     texts = materialise(crowded.select(*_TEXT).distinct(), "crowded")
-    sets = with_texts(texts, docs).select("doc_id", per_text(shingles_of, "all array<bigint>")["all"].alias("all"))
+    sets = with_texts(texts, sieved(docs, texts))
+    sets = sets.select("doc_id", per_text(shingles_of, "all array<bigint>")["all"].alias("all"))
     shingles = materialise(sets, "shingles").select("doc_id", F.explode("all").alias("bucket"))
     percent = similarity.percent
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)["bucket"]
@@ -238,7 +239,7 @@ def _tile(count: str) -> Column:
 def _join_cells(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     wanted = materialise(members.groupBy(*_KEY, "rank").agg(F.collect_set("cell").alias("cells")), "cells")
     links = (
-        with_texts(wanted, docs)
+        with_texts(wanted, sieved(docs, wanted))
         .select(F.explode("cells").alias("cell"), "rank", "doc_id", "text")
         .repartition(shuffle_tasks(docs.sparkSession), "cell")
         .sortWithinPartitions("cell", "rank", "doc_id")

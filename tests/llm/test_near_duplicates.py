@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from importlib import import_module
 from itertools import combinations
 from random import Random
 
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from millrace.llm.frames import sieved, with_texts
 from millrace.llm.minhash import Similarity
 from millrace.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from millrace.llm.texts import Texts
@@ -61,6 +63,28 @@ def test_groups_equal_those_of_all_pairs_whatever_the_tile_size(spark, tile_word
     assert tuples(near_duplicates(corpus(spark, texts), tile_words=tile_words), *RESULT) == brute_force(texts)
 
 
+def test_texts_that_resemble_no_other_are_not_shuffled(spark, monkeypatch):
+    random, shuffled = Random(5), []
+    base = prose(random, 150)
+    texts = [edited(random, base, 1) for _ in range(20)] + [" ".join(invented_words(random, 50)) for _ in range(100)]
+
+    def note_and_join(wanted, docs):
+        shuffled.append({doc_id for (doc_id,) in tuples(docs, "doc_id")})
+        return with_texts(wanted, docs)
+
+    monkeypatch.setattr(import_module(near_duplicates.__module__), "with_texts", note_and_join)
+    assert tuples(near_duplicates(corpus(spark, texts), tile_words=3_000), *RESULT) == brute_force(texts)
+    assert len(shuffled) > 1 and all(ids <= set(range(20)) for ids in shuffled)
+
+
+@pytest.mark.parametrize("masks", [1, 8, 2**18])
+def test_a_sieve_of_any_size_lets_every_wanted_document_through_once(spark, masks):
+    docs = spark.range(-500, 500).selectExpr("int(id) AS doc_id", "string(id) AS text", "0 AS mask")
+    wanted = spark.range(-500, 500, 5).toDF("doc_id")
+    found = sieved(docs, wanted.union(wanted), masks).where("doc_id % 5 = 0")
+    assert tuples(found) == [(no, str(no)) for no in range(-500, 500, 5)]
+
+
 def test_the_threshold_is_exact_and_whole_long_texts_count(spark):
     random = Random(2)
     first, second, long = invented_words(random, 104), invented_words(random, 104), invented_words(random, 200_000)
