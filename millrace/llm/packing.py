@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from millrace.llm.differencing import Part, fit_windows
 from millrace.llm.frames import text_or_empty
-from millrace.llm.texts import slices
+from millrace.llm.texts import release_freed_memory, slices
 from millrace.llm.tokens import Encoder, default_tokenizer_path
 
 _ID = np.dtype("<u4")
@@ -32,8 +33,10 @@ _SCHEMA = """
     pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>
 """
 
-# The more text is tokenized at a time, the more of its words are repeats.
-_TOKENIZED_BYTES = 12 * 1024**2
+# Cutting text into words takes about ten times its size, so little is cut at a time.
+_TOKENIZED_BYTES = 1024**2
+
+_SEQUENCES_PER_BATCH = 256
 
 # A pool of documents is packed once it reaches either size; that bounds a task's memory.
 _POOL_DOCUMENTS = 4096
@@ -97,10 +100,10 @@ def _pack_partition(
         pool.append((doc_id, np.append(ids, shape.end_id).astype(_ID)))
         tokens += len(ids) + 1
         if len(pool) >= _POOL_DOCUMENTS or tokens >= _POOL_TOKENS:
-            yield _pack_pool(pool, shape)
+            yield from _pack_pool(pool, shape)
             pool, tokens = [], 0
     if pool:
-        yield _pack_pool(pool, shape)
+        yield from _pack_pool(pool, shape)
 
 
 def _tokenized(batches: Iterable[pa.RecordBatch], definition: Broadcast) -> Iterator[_Document]:
@@ -111,9 +114,11 @@ def _tokenized(batches: Iterable[pa.RecordBatch], definition: Broadcast) -> Iter
         encoder = encoder or Encoder(definition.value)
         for rows, texts in slices(batch["text"], _TOKENIZED_BYTES):
             yield from zip(batch["doc_id"][rows].to_pylist(), encoder.encode(texts), strict=True)
+            # The encoder's arrays grow, so they never fit the blocks that they have left.
+            release_freed_memory()
 
 
-def _pack_pool(pool: list[_Document], shape: _Format) -> pa.RecordBatch:
+def _pack_pool(pool: list[_Document], shape: _Format) -> Iterator[pa.RecordBatch]:
     sizes, length = [len(ids) for _, ids in pool], shape.length
     alone = [[Part(n, start, length)] for n, size in enumerate(sizes) for start in range(0, size - length + 1, length)]
     rests = [Part(n, size - size % length, size % length) for n, size in enumerate(sizes) if size % length]
@@ -121,7 +126,9 @@ def _pack_pool(pool: list[_Document], shape: _Format) -> pa.RecordBatch:
         [Part(rests[rest].item, rests[rest].start + start, count) for rest, start, count in window]
         for window in fit_windows([rest.length for rest in rests], length, int(shape.most_padding * sum(sizes)))
     ]
-    return pa.RecordBatch.from_pylist([_sequence(parts, pool, shape) for parts in alone + shared], shape.schema)
+    sequences = (_sequence(parts, pool, shape) for parts in alone + shared)
+    while batch := list(islice(sequences, _SEQUENCES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(batch, shape.schema)
 
 
 def _sequence(parts: list[Part], pool: list[_Document], shape: _Format) -> dict[str, object]:

@@ -120,6 +120,12 @@ def slices(column: pa.Array, size_bytes: int = SLICE_BYTES) -> Iterator[tuple[sl
         yield slice(first, last), Texts.of(column[first:last])
 
 
+def release_freed_memory() -> None:
+    """Hand back what the allocators keep for reuse. A Python worker outlives its task, and would hold it while idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def per_text(compute: Callable[[Texts], Mapping[str, Any]], schema: str) -> Column:
     """A struct column worked out from `text`, null counting as empty. `compute` gives an array for each field."""
     struct = StructType.fromDDL(schema)
@@ -131,6 +137,7 @@ def per_text(compute: Callable[[Texts], Mapping[str, Any]], schema: str) -> Colu
             found = compute(texts)
             fields = [pa.array(found[field.name], field.type) for field in kind]
             parts.append(pa.StructArray.from_arrays(fields, type=kind))
+        release_freed_memory()
         return pa.concat_arrays(parts)
 
     # The mark only keeps the optimizer from running the function again for each filter on its result.

@@ -8,12 +8,13 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from millrace.llm.arrays import bounds_of, ranges, run_bounds
-from millrace.llm.texts import Texts, byte_class
+from millrace.llm.texts import Texts, Words, byte_class
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -66,20 +67,43 @@ class Encoder:
             yield self._ids.take(ranges(starts, ends - starts))
 
     def _forget(self) -> None:
-        """Start without words. Word i of `_words` has the ids _ids[_bounds[i]:_bounds[i + 1]]."""
-        self._words = pa.array([], pa.large_binary())
-        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        """Start with only the empty word. Word i of `_words` has the ids _ids[_bounds[i]:_bounds[i + 1]].
+
+        `_hashes` are sorted, and `_numbers` tells the word of each. The empty word closes them, so every search ends.
+        """
+        self._words = pa.array([b""], pa.large_binary())
+        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(2, np.int64)
+        self._hashes, self._numbers = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
-        """Each word's number among the remembered ones, to which the new ones are added."""
-        if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > self._remembered_bytes:
+        """Each word's number among the remembered ones, to which the new ones are added.
+
+        A hash only proposes a remembered word. If its bytes differ, the word counts as new.
+        """
+        remembered = (self._words, self._ids, self._bounds, self._hashes, self._numbers)
+        if sum(array.nbytes for array in remembered) > self._remembered_bytes:
             self._forget()
+        numbered = words.dictionary_encode()
+        distinct = Texts.of(numbered.dictionary)
+        hashes = Words(distinct, distinct.bounds[:-1], distinct.bounds[1:], np.arange(len(distinct) + 1)).hashes()
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        numbers = np.empty(len(distinct), np.int32)
+        numbers[order] = self._numbers[places]
+        is_new = pc.not_equal(self._words.take(numbers), numbered.dictionary).to_numpy(zero_copy_only=False)[order]
+        new, places = order[is_new], places[is_new]
+        numbers[new] = self._remember(numbered.dictionary.take(new))
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._numbers = np.insert(self._numbers, places, numbers[new])
+        return numbers[numbered.indices.to_numpy()]
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Tokenize new words, and give the numbers that they have from now on."""
         known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids, bounds = self._encode_words(Texts.of(numbered.dictionary[known:]))
+        ids, bounds = self._encode_words(Texts.of(words))
         self._bounds = np.append(self._bounds, len(self._ids) + bounds[1:])
-        self._words, self._ids = numbered.dictionary, np.append(self._ids, ids)
-        return numbered.indices[known:].to_numpy()
+        self._words, self._ids = pa.concat_arrays([self._words, words]), np.append(self._ids, ids)
+        return np.arange(known, len(self._words))
 
     def _encode_words(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and each word's bounds in them. Words go in as runs, since each string has its cost."""

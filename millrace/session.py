@@ -37,6 +37,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A setting that names a size, such as `16m`, in bytes."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name))
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int | None) -> Iterator[None]:
     """Change one setting of the session for the length of a block; None leaves it as it is."""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import defaultdict
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 from zlib import crc32
 
 import numpy as np
@@ -14,12 +16,14 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
+from millrace.llm import packing
 from millrace.llm.differencing import balance, fit_windows
 from millrace.llm.packing import pack, pieces_of
 from millrace.llm.queries import packed_pieces
-from millrace.llm.texts import Texts
+from millrace.llm.texts import Texts, Words
 from millrace.llm.tokens import Encoder, default_tokenizer_path
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.support import nodes, tuples
@@ -78,6 +82,30 @@ def test_tokenizing_word_by_word_changes_no_id(vocabulary, remembered_bytes):
     assert [ids.tolist() for ids in found] == [each.ids for each in expected]
 
 
+def test_words_with_equal_hashes_keep_their_own_ids(ids_of, monkeypatch):
+    monkeypatch.setattr(Words, "hashes", lambda words: ~((words.ends - words.starts) % 3).astype(np.uint64))
+    encoder = Encoder(Path(default_tokenizer_path()).read_text(encoding="utf-8"))
+    for text in (prose(Random(no % 3), 200) for no in range(6)):
+        (ids,) = encoder.encode(Texts.of(pa.array([text])))
+        assert ids.tolist() == ids_of(text)[:-1].tolist()
+
+
+def test_a_task_packs_a_large_batch_in_little_memory(spark, ids_of):
+    text = prose(Random(2), 800)
+    batch = pa.record_batch({"doc_id": range(3_000), "text": [text] * 3_000})
+    definition = SimpleNamespace(value=Path(default_tokenizer_path()).read_text(encoding="utf-8"))
+    schema = to_arrow_schema(pack(corpus(spark, [text])).drop("sequence_id").schema)
+    tracemalloc.start()
+    try:
+        packed = packing._pack_partition([batch], definition, packing._Format(1024, 0, 0, 0.01, schema))
+        tokens = sum(sum(sequences["n_tokens"].to_pylist()) for sequences in packed)
+        _, most_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert tokens == len(batch) * len(ids_of(text))
+    assert most_bytes < 40 * 1024**2
+
+
 def test_odd_long_and_repeated_documents_come_back_out_of_their_sequences(spark, ids_of):
     texts = [*ODD_TEXTS, prose(Random(1), 150_000), " a" * 63, "twice", "twice"]
     doc_ids = [*range(len(texts) - 2), None, None]

@@ -8,6 +8,7 @@ from collections import Counter
 from random import Random
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
@@ -15,6 +16,7 @@ import corpus_pipeline
 from millrace.llm import licences, packing, queries, repeats, toxicity
 from millrace.llm.__main__ import main
 from millrace.operators.frames import small_frame
+from millrace.session import setting
 from millrace.sources.scratch import materialise
 from millrace.specs import spec_of
 from tests.llm.support import ODD_TEXTS, assert_own_columns_survive, edited, prose, with_clashing_columns, words_of
@@ -132,6 +134,15 @@ def test_the_packing_stage_takes_each_odd_row(spark, odd_documents):
     assert [(doc_id, tokens == 1) for doc_id, tokens in firsts] == blank
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.filter_quality, corpus_pipeline.pack_sequences])
+def test_a_stage_has_long_texts_handed_to_python_in_small_batches(spark, stage):
+    docs = spark.range(2_000, numPartitions=1).selectExpr("id AS doc_id", "repeat(concat(id, ' '), 2500) AS text")
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "64m"):
+        stage(spark, docs, "")
+        sizes = docs.mapInArrow(lambda batches: (pa.record_batch({"n": [each.nbytes]}) for each in batches), "n bigint")
+        assert max(size for (size,) in sizes.collect()) < 5 * 1024**2
+
+
 @pytest.mark.parametrize("task", [repeats._search_shard, packing._pack_partition, toxicity._score, licences._Scanner])
 def test_python_tasks_load_where_this_package_is_not_installed(task):
     executor = "import pickle, sys; sys.modules['millrace'] = None; pickle.load(sys.stdin.buffer)"
