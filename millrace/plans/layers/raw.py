@@ -17,7 +17,7 @@ from millrace.functions.hits import ACTIONS, hit_count
 from millrace.functions.measures import or_zero
 from millrace.operators.frames import small_frame
 from millrace.sources.exports import AD_SPEND, WEB_SESSIONS
-from millrace.sources.store import Table, TableStore, small_scans
+from millrace.sources.store import Table, TableStore, small_scans, without_large_sorts
 
 log = logging.getLogger(__name__)
 
@@ -120,7 +120,8 @@ def write_by_day(store: TableStore, table: Table, export: DataFrame, *also: str,
         return
     rows = raw_rows(export, *also, came_on_time().alias("on_time"))
     placed = rows.withColumn("event_date", F.expr("if(event_date IS NOT NULL AND on_time, event_date, NULL)"))
-    write(table, placed.drop("on_time"), rebalance=False)
+    with without_large_sorts(export):
+        write(table, placed.drop("on_time"), rebalance=False)
     store.replace_partitions(table, {None}, raw_rows(store.read(table, {None}), *also))
 
 

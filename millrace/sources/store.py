@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from millrace.errors import MissingTable
 from millrace.functions import ColumnOrName, as_column
-from millrace.session import setting
+from millrace.session import bytes_setting, setting
 from millrace.sources.folders import Folder
 from millrace.sources.journal import Journal
 from millrace.sources.scratch import scratch_folder
@@ -42,6 +42,11 @@ _ROW_GROUPS = {"parquet.block.row.count.limit": 200_000}
 # An eighth of Spark's defaults, so that a task still takes as many small files.
 _SMALL_SCAN_BYTES = {"spark.sql.files.maxPartitionBytes": 16 * 2**20, "spark.sql.files.openCostInBytes": 2**19}
 
+# A task with more rows than a small scan gives keeps files open instead of sorting. Each takes a few MB of heap.
+MOST_SORTED_ROWS = 400_000
+_MOST_OPEN_FILES = 64
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -168,10 +173,23 @@ def small_scans(spark: SparkSession) -> Iterator[None]:
 
     Nested rows are about twenty times larger there than in Parquet. Settings that are smaller already stay.
     """
-    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     with ExitStack() as settings:
         for name, most in _SMALL_SCAN_BYTES.items():
-            settings.enter_context(setting(spark, name, min(most, as_bytes(spark.conf.get(name)))))
+            settings.enter_context(setting(spark, name, min(most, bytes_setting(spark, name))))
+        yield
+
+
+@contextmanager
+def without_large_sorts(rows: DataFrame) -> Iterator[None]:
+    """Within a block, spare the tasks that write `rows` where they lie a sort that could spill.
+
+    No scan is smaller than a row group, and the sender chooses those. If one is too large, tasks hand each row straight
+    to the open file of its partition. Only a task that meets too many partitions sorts the rows that it has left.
+    """
+    spark = rows.sparkSession
+    with small_scans(spark):
+        fits = rows.groupBy(F.spark_partition_id()).count().where(F.col("count") > MOST_SORTED_ROWS).isEmpty()
+    with setting(spark, _OPEN_FILES_SETTING, None if fits else _MOST_OPEN_FILES):
         yield
 
 
@@ -180,8 +198,9 @@ def _write(rows: DataFrame, table: Table, target: Folder, rebalance: bool) -> No
     partition_by = [table.partition_by] if table.partition_by else []
     if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
-    if order := [*partition_by, *table.cluster_by]:
-        rows = rows.sortWithinPartitions(*order)
+    # Spark adds a sort by the partition alone wherever it needs one.
+    if table.cluster_by:
+        rows = rows.sortWithinPartitions(*partition_by, *table.cluster_by)
     scans = small_scans(rows.sparkSession) if partition_by and not rebalance else nullcontext()
     # Left alone, Spark would merge a small table into one task, which then creates hundreds of files in a row.
     with scans, setting(rows.sparkSession, _LEAST_TASK_BYTES_SETTING, "8k" if partition_by else None):

@@ -11,7 +11,7 @@ from millrace.session import build_session, setting
 from millrace.sources.exports import WEB_SESSIONS
 from millrace.sources.store import TableStore
 from tests.rough_exports import rough_exports
-from tests.support import EXPORTS, visit, write_exports, write_file
+from tests.support import EXPORTS, nodes, visit, write_exports, write_file
 
 
 @pytest.fixture(scope="session")
@@ -95,6 +95,22 @@ def written(monkeypatch) -> list:
     return frames
 
 
+@pytest.fixture
+def landings(spark: SparkSession, monkeypatch) -> list[str]:
+    """The executed plan of each write of whole export rows during the test, with what Spark added to it."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, *args, **options):
+        write(writer, *args, **options)
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+        if any("web_sessions" in scan and "page_path" in scan for scan in nodes(plan, "Scan parquet")):
+            plans.append(plan)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    return plans
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of large ones: a few rows are a heavy key, and nothing is small."""
