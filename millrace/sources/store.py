@@ -39,6 +39,9 @@ _MOST_FOLDERS = 16
 # Left to its size in bytes, a group of narrow rows grows too long for filters to skip or tasks to share.
 _ROW_GROUPS = {"parquet.block.row.count.limit": 200_000}
 
+# A correction copies whole days, and the replaced files stay. Snappy cannot shrink their hexadecimal keys and digits.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
 # An eighth of Spark's defaults, so that a task still takes as many small files.
 _SMALL_SCAN_BYTES = {"spark.sql.files.maxPartitionBytes": 16 * 2**20, "spark.sql.files.openCostInBytes": 2**19}
 
@@ -204,7 +207,8 @@ def _write(rows: DataFrame, table: Table, target: Folder, rebalance: bool) -> No
     scans = small_scans(rows.sparkSession) if partition_by and not rebalance else nullcontext()
     # Left alone, Spark would merge a small table into one task, which then creates hundreds of files in a row.
     with scans, setting(rows.sparkSession, _LEAST_TASK_BYTES_SETTING, "8k" if partition_by else None):
-        rows.write.options(**_ROW_GROUPS, **target.write_options).parquet(target.path, partitionBy=partition_by)
+        writer = rows.write.options(**_ROW_GROUPS, **_COMPRESSION, **target.write_options)
+        writer.parquet(target.path, partitionBy=partition_by)
 
 
 def partitions_of(rows: DataFrame, value: ColumnOrName) -> set[str | None]:

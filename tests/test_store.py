@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from millrace.errors import ConcurrentChange, MissingTable, Refused
 from millrace.operators.frames import small_frame
+from millrace.operators.keysets import KeySet
+from millrace.operators.removal import remove_rows
 from millrace.session import setting
 from millrace.sources.scratch import materialise, scratch_folder
 from millrace.sources.store import Table, TableStore
@@ -105,6 +107,15 @@ def test_rows_written_where_they_lie_are_sorted_in_small_parts(spark, store, tmp
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
 
 
+def test_a_day_that_is_copied_without_a_row_takes_far_less_room_than_its_keys(spark, store):
+    keyed = spark.range(20_000).select(F.lit(MONDAY).alias("day"), F.md5(F.hex("id")).alias("name"))
+    store.replace(DAILY, keyed)
+    remove_rows(store, DAILY, KeySet(keyed.where("name = md5('0')"), ["name"]))
+    files = store.read(DAILY).groupBy("_metadata.file_path", "_metadata.file_size").count().collect()
+    assert sum(count for *_, count in files) == 19_999
+    assert sum(size for _, size, _ in files) < 0.6 * 32 * 20_000
+
+
 def test_a_root_may_have_blanks_and_commas_in_its_name(spark, tmp_path, rows):
     root = str(tmp_path / "shop data, 2017")
     TableStore(spark, root).publish(DAILY, rows((MONDAY, "a"), (TUESDAY, "b")))
