@@ -30,7 +30,7 @@ from millrace.plans.layers.sessions import (
 from millrace.plans.layers.spend import spend_view
 from millrace.sources.exports import AD_SPEND, RESTATED_SESSIONS, WEB_SESSIONS
 from millrace.sources.scratch import materialise
-from millrace.sources.store import Table, TableStore, in_partitions, partitions_of
+from millrace.sources.store import Table, TableStore, in_partitions, partitions_of, without_large_sorts
 
 # Raw rows with one folder per shard, so that a shard is replaced without touching any other.
 RAW_SHARDS = Table("raw_shards", partition_by="shard")
@@ -87,7 +87,12 @@ def impact_of(export: DataFrame, restated: DataFrame) -> DataFrame:
 
 def build_restatable(store: TableStore, export: DataFrame, spend: DataFrame) -> None:
     """Build raw shards, raw spend, staged sessions and the channel fact, ready for `apply_restatement`."""
-    store.replace(RAW_SHARDS, _as_shards(export, revision=0), rebalance=not lies_by_shard(export))
+    shards = _as_shards(export, revision=0)
+    if lies_by_shard(export):
+        with without_large_sorts(export):
+            store.replace(RAW_SHARDS, shards, rebalance=False)
+    else:
+        store.replace(RAW_SHARDS, shards)
     store.replace(RAW_SPEND, spend)
     write_staged(store, export)
     sessions = from_staged(store.read(STAGED_SESSIONS))

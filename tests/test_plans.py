@@ -71,7 +71,7 @@ def test_a_job_lands_shards_in_many_pieces_without_shuffling_hits(spark, pieced_
     assert len(landings) == writes and not any(nodes(plan, "Exchange") for plan in landings)
 
 
-@pytest.mark.parametrize("name", ["daily_run_gate_stop"])
+@pytest.mark.parametrize("name", ["daily_run_gate_stop", "restated_shard_backfill"])
 def test_a_job_lands_large_row_groups_without_sorting_hits(spark, pieced_dir, landings, monkeypatch, name):
     monkeypatch.setattr("millrace.sources.store.MOST_SORTED_ROWS", 5_000)
     assert_same_rows(QUERIES[name](spark, pieced_dir), run_sql(pieced_dir, spec_of(QUERIES[name])))
